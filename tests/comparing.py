@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.expected import expected_sql
+from tillhouse.expected import expected_sql, with_shared_tables
 from tillhouse.schemas import INPUT_TABLES
 
 
@@ -19,7 +19,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
+
+
+def run_shared(query: str, data_dir: str) -> list[tuple]:
+    """The rows of a query that may use the shared tables."""
+    return list(zip(*(column.to_pylist() for column in run_sql(with_shared_tables(query), data_dir))))
 
 
 def _plain(value):

@@ -10,10 +10,12 @@ from collections.abc import Callable
 from pathlib import Path
 
 
+def with_shared_tables(query: str) -> str:
+    shared = Path(__file__).with_name("shared.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{query}\n)"
+
+
 def expected_sql(job: Callable) -> str | None:
     """One self-contained query for the job's result; None if SQL cannot state it."""
     own = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    if not own.exists():
-        return None
-    shared = Path(__file__).with_name("shared.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{own.read_text(encoding='utf-8')})"
+    return with_shared_tables(own.read_text(encoding="utf-8")) if own.exists() else None

@@ -5,10 +5,6 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
 
-# The spellings of a flag, compared without regard to case.
-TRUE_WORDS = ("1", "t", "true", "y", "yes")
-FALSE_WORDS = ("0", "f", "false", "n", "no")
-
 # Narrower than Spark's cast, which would also take "NaN", "inf" and "1d".
 NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
@@ -33,13 +29,12 @@ def empty_to_null(text: Column) -> Column:
 
 
 def parse_flag(text: Column) -> Column:
-    word = F.lower(strip(text.cast("string")))
-    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+    """1, t, true, y, yes or 0, f, false, n, no, ignoring case and outer white space."""
+    return text.try_cast("boolean")
 
 
 def parse_number(text: Column) -> Column:
     """A decimal-point number, ignoring outer white space; `6,5` is unreadable."""
-    text = text.cast("string")
     return F.when(matches(text, rf"\s*{NUMBER}\s*"), text.try_cast("double"))
 
 

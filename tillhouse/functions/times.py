@@ -20,7 +20,6 @@ def parse_time(text: Column) -> Column:
     Spark's cast alone would accept `2024` and refuse `2024-01-01T10:00Z`, so the shape is checked
     first and then spelled out in full. The tills' own format takes a short cut.
     """
-    text = text.cast("string")
     bare = strip(text)
     with_clock = F.regexp_replace(bare, r"^(.{10})\z", "$1T00:00")
     with_seconds = F.regexp_replace(with_clock, r"^(.{16})(?!:)", "$1:00")

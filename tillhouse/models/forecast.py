@@ -23,8 +23,8 @@ HALF_LIFE_DAYS = 28
 # A café's own weekday pattern is blended with this many orders that follow the chain's.
 CHAIN_PATTERN_ORDERS = 200
 
-# The chance that a café has closed, before its recent silence is taken into account.
-CLOSURE_PRIOR = 0.01
+# The chance that a café closes for good on any one day.
+DAILY_CLOSURE = 0.001
 
 WEEK = 7
 
@@ -54,7 +54,7 @@ def _fit(daily: DataFrame) -> DataFrame:
     lifetime_rate = _total(F.col("weekday")) / F.greatest(F.col("age") - F.col("silence"), F.lit(WEEK))
     # Cafés rest on some weekdays, so only silence beyond two days is held against one.
     quiet_if_open = F.exp(-lifetime_rate * F.greatest(F.col("silence") - 2, F.lit(0)))
-    still_open = quiet_if_open / (quiet_if_open + CLOSURE_PRIOR / (1 - CLOSURE_PRIOR))
+    still_open = quiet_if_open / (quiet_if_open + DAILY_CLOSURE * F.col("silence"))
     return cafes.where(F.col("age").isNotNull()).select(
         "establishment_id", level.alias("level"), still_open.alias("open"), "weekday", "recent"
     )

@@ -5,30 +5,33 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import empty_to_null, named, or_fail, parse_flag, parse_number
+from tillhouse.functions.text import named, or_fail, parse_flag, parse_number
 
 
-def _present(rows: DataFrame, names: Iterable[str]) -> list[str]:
-    """The listed names that the table has. Others are skipped, as deliveries vary; case counts."""
-    columns = set(rows.columns)
-    return [name for name in names if name in columns]
+def _texts(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """The listed names that are text columns. Others are skipped, as deliveries vary; case counts."""
+    kinds = dict(rows.dtypes)
+    return [name for name in names if kinds.get(name) == "string"]
 
 
 def trim_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Remove outer spaces from the listed columns; tabs and no-break spaces stay."""
-    return rows.withColumns({name: F.trim(named(name)) for name in _present(rows, names)})
+    return rows.withColumns({name: F.trim(named(name)) for name in _texts(rows, names)})
 
 
 def parse_columns(
     rows: DataFrame, names: Iterable[str], parse: Callable[[Column], Column], strict: bool = False
 ) -> DataFrame:
-    """Retype the listed columns. Unreadable text gives null, or fails the query if `strict`."""
+    """Retype those of the listed columns that are still text.
+
+    Unreadable text gives null, or fails the query if `strict`.
+    """
 
     def read(name: str) -> Column:
-        parsed = parse(named(name))
-        return or_fail(parsed, named(name), name) if strict else parsed
+        text = named(name)
+        return or_fail(parse(text), text, name) if strict else parse(text)
 
-    return rows.withColumns({name: read(name) for name in _present(rows, names)})
+    return rows.withColumns({name: read(name) for name in _texts(rows, names)})
 
 
 def parse_flag_columns(rows: DataFrame, names: Iterable[str], strict: bool = False) -> DataFrame:
@@ -41,8 +44,7 @@ def parse_number_columns(rows: DataFrame, names: Iterable[str], strict: bool = F
 
 def nullify_empty_text(rows: DataFrame) -> DataFrame:
     """Treat empty text as missing, which is what an empty CSV field means."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: empty_to_null(named(name)) for name in texts})
+    return rows.replace("", None)
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

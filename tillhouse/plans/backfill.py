@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_label, parse_time, utc_date
 from tillhouse.operators.enrich import enrich_orders
+from tillhouse.operators.layout import for_partitioned_write
 from tillhouse.sources.tables import read_parquet, read_table
 from tillhouse.workspace import new_folder
 
@@ -26,7 +27,7 @@ def _fact_rows(orders: DataFrame) -> DataFrame:
 def rebuild_orders(orders: DataFrame, path: str) -> None:
     """Replace the fact with one row per order, in one partition per `order_month`."""
     month = F.coalesce(F.substring("order_date", 1, 7), F.lit(UNDATED))
-    rows = _fact_rows(orders).withColumn("order_month", month).hint("rebalance", "order_month")
+    rows = for_partitioned_write(_fact_rows(orders).withColumn("order_month", month), "order_month")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("order_month").parquet(path)
 

@@ -1,9 +1,9 @@
 """The warehouse load as a job for an hourly schedule.
 
 Each start works off whatever has arrived since the last one. The landing and the two fact loads
-are streams with a checkpoint each, and write through Spark's file sink, which publishes a batch
-together with its number. So a start may be stopped or repeated at any point, also between the two
-facts, and every response still enters each fact exactly once.
+are streams with a checkpoint each, and their targets commit a batch together with its number. So a
+start may be stopped or repeated at any point, also between the two facts, and every response still
+enters each fact exactly once.
 """
 
 from collections.abc import Callable
@@ -28,9 +28,9 @@ from tillhouse.plans.warehouse import (
     load_menu,
 )
 from tillhouse.sinks import landing
-from tillhouse.sinks.warehouse import ParquetWarehouse
-from tillhouse.sources.tables import read_parquet, stream_parquet
-from tillhouse.streaming.runner import append_writer, drain
+from tillhouse.sinks.warehouse import Warehouse
+from tillhouse.sources.tables import stream_parquet
+from tillhouse.streaming.runner import drain
 from tillhouse.tasks import Retries, run_together
 
 
@@ -38,23 +38,25 @@ def run_waiting_hours(
     spark: SparkSession,
     sources: Sources,
     landing_dir: str,
-    warehouse: ParquetWarehouse,
+    warehouse: Warehouse,
     retries: Retries = Retries(),
 ) -> None:
     """Land the new responses, then replace both dimensions and extend both facts.
 
     A step that fails is tried again on its own. The facts record in `run_hour` the UTC hour in
     which a sale was fetched, so one that arrives after its hour was run still counts for it.
+    Progress is kept under `landing_dir`, which therefore belongs to this one warehouse.
     """
+    progress = f"{landing_dir}/_checkpoints"
 
     def land() -> None:
         responses = stream_parquet(spark, sources.responses, schemas.API_RESPONSES)
-        drain(landing.landing_writer(responses, landing_dir, f"{landing_dir}/_checkpoint"))
+        drain(landing.landing_writer(responses, landing_dir, f"{progress}/landing"))
 
     def extend(table: str, kind: str, enrich: Callable[[DataFrame], DataFrame]) -> None:
         rows = _with_run_hour(enrich(landing.stream_landed(spark, landing_dir, kind)))
         dated = rows.drop(*DELIVERY).withColumn("run_date", utc_date(F.col("run_hour")))
-        drain(append_writer(dated, warehouse.path(table)).partitionBy("run_date"))
+        drain(warehouse.append_stream(table, dated, f"{progress}/{table}", "run_date"))
 
     retries.run("landing", land)
     run_together(
@@ -73,11 +75,11 @@ def _with_run_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_hour", period_start(F.col("fetched_at"), HOUR))
 
 
-def hourly_ledger(spark: SparkSession, landing_dir: str, warehouse: ParquetWarehouse) -> DataFrame:
+def hourly_ledger(spark: SparkSession, landing_dir: str, warehouse: Warehouse) -> DataFrame:
     """For each hour with a response, how many came and what the facts hold from it."""
 
     def fact(table: str, columns: str) -> DataFrame:
-        return read_parquet(spark, warehouse.path(table), StructType.fromDDL(columns))
+        return warehouse.read(table, StructType.fromDDL(columns))
 
     receipts = _with_run_hour(landing.read_landed(spark, landing_dir, landing.RECEIPTS))
     parts = {

@@ -33,17 +33,19 @@ def _stem_of(file_name: Column) -> Column:
     return F.substring_index(file_name, ".csv", 1)
 
 
-def convert_csv_folder(spark: SparkSession, source_dir: str, raw: ParquetWarehouse) -> DataFrame:
+def convert_csv_folder(
+    spark: SparkSession, source_dir: str, raw: ParquetWarehouse, multiline: bool = False
+) -> DataFrame:
     """Convert the source files of one folder, which may be of any size.
 
     Returns `table_name`, `status` and the `row_count` read back. A missing file is reported and
-    skipped, and its table is left as it is.
+    skipped, and its table is left as it is. `multiline` allows line breaks in quoted fields.
     """
 
     def convert(file_name: str) -> DataFrame:
         table, path = _stem(file_name), f"{source_dir}/{file_name}"
         if storage.exists(spark, path):
-            raw.replace(table, read_csv_inferred(spark, path))
+            raw.replace(table, read_csv_inferred(spark, path, multiline))
             status, rows = CONVERTED, raw.read(table).agg(F.count("*").alias("row_count"))
         else:
             log.warning("%s is missing", path)

@@ -98,13 +98,11 @@ def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("lines"),
         )
     )
-    merged = groups.agg(
+    # Grouped by something always true, because Spark fails on merging no sketches at all.
+    merged = groups.groupBy(F.col("lines") > 0).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
         F.sum("lines").alias("total_lines"),
     )
     frequent = F.inline(F.call_function("approx_top_k_estimate", "sketch", most))
-    return (
-        merged.where(F.col("total_lines") > 0)
-        .select(frequent.alias("menu_item_id", "estimated_lines"), "total_lines")
-        .where(F.col("estimated_lines") >= F.col("total_lines") * BEST_SELLER_SHARE)
-    )
+    counts = merged.select(frequent.alias("menu_item_id", "estimated_lines"), "total_lines")
+    return counts.where(F.col("estimated_lines") >= F.col("total_lines") * BEST_SELLER_SHARE)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
+from tillhouse.operators.layout import for_partitioned_write
 from tillhouse.sources.tables import empty_table
 
 NULL_LABEL = "none"
@@ -113,13 +114,12 @@ class VersionedTable:
     def stage(self, rows: DataFrame, file_per: Column | None = None) -> frozenset[str]:
         """Write rows without making them live, and return their folders.
 
-        Spark sizes the files, merging small partitions into one task and splitting large ones.
-        With `file_per`, a partition instead gets one file per value of that expression.
+        A partition gets as many files as its size calls for, or one per value of `file_per`.
         """
         keys = {"part": self.label()} | ({} if file_per is None else {"file": file_per})
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         keyed = rows.select(*typed, *[key.alias(name) for name, key in keys.items()])
-        spread = keyed.hint("rebalance", "part") if file_per is None else keyed.repartition(*keys)
+        spread = for_partitioned_write(keyed, *keys, may_split=file_per is None)
         write = uuid.uuid4().hex
         spread.write.partitionBy(*keys).parquet(f"{self.path}/data/{write}")
         return self._folders_of(write)

@@ -4,6 +4,10 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from tillhouse.sources.tables import read_parquet
 
 
 class Warehouse(Protocol):
@@ -15,13 +19,22 @@ class Warehouse(Protocol):
     def append(self, table: str, rows: DataFrame) -> None:
         """Add `rows` to those the table has, creating it if absent."""
 
-    def read(self, table: str) -> DataFrame:
-        """The table's current rows."""
+    def append_stream(
+        self, table: str, rows: DataFrame, checkpoint: str, partition_by: str
+    ) -> DataStreamWriter:
+        """A writer that adds each batch of a stream exactly once, also across restarts."""
+
+    def read(self, table: str, columns: StructType | None = None) -> DataFrame:
+        """The table's current rows, with all columns or the given ones."""
 
 
 @dataclass(frozen=True)
 class ParquetWarehouse:
-    """One plain Parquet folder per table under `root`."""
+    """One plain Parquet folder per table under `root`.
+
+    A table that a stream appends to is read through the stream's own log of files, so it must not
+    also be appended to in batch.
+    """
 
     spark: SparkSession
     root: str
@@ -35,5 +48,13 @@ class ParquetWarehouse:
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(table))
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def append_stream(
+        self, table: str, rows: DataFrame, checkpoint: str, partition_by: str
+    ) -> DataStreamWriter:
+        writer = rows.writeStream.format("parquet").partitionBy(partition_by)
+        return writer.options(path=self.path(table), checkpointLocation=checkpoint)
+
+    def read(self, table: str, columns: StructType | None = None) -> DataFrame:
+        if columns is None:
+            return self.spark.read.parquet(self.path(table))
+        return read_parquet(self.spark, self.path(table), columns)

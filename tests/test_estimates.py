@@ -16,7 +16,8 @@ def wide_dir(tmp_path_factory) -> str:
     """Far more different items and amounts than any of the sketches has room for."""
     chance = np.random.default_rng(5)
     amounts = chance.lognormal(2, 1, 60_000).round(2)
-    orders = [order(n, f"2024-0{1 + n % 2}-0{1 + n % 3} 09:00", total_amount=a) for n, a in enumerate(amounts)]
+    days = ["2024-01-30", "2024-01-31", "2024-02-01"]
+    orders = [order(n, days[n % 3], total_amount=amount) for n, amount in enumerate(amounts)]
     items = np.where(chance.random(200_000) < 0.5, chance.zipf(1.2, 200_000), np.arange(200_000) + 10**6)
     lines = [line(n, n % len(orders), menu_item_id=int(item)) for n, item in enumerate(items)]
     folder = tmp_path_factory.mktemp("wide")

@@ -10,7 +10,7 @@ from tests.comparing import assert_as_expected, rows_of
 from tests.stopping import stop_before_commit
 from tillhouse import schemas
 from tillhouse.plans import compaction, merges
-from tillhouse.plans.backfill import backfill_orders_fact
+from tillhouse.plans.backfill import MONTHLY_TABLE, backfill_orders_fact
 from tillhouse.plans.curated import publish_curated_tables
 from tillhouse.plans.daily_summary import refresh_daily_sales
 from tillhouse.quality.values import CHECKS, quarantine_unreadable_values
@@ -93,13 +93,18 @@ def test_an_older_delivery_that_is_merged_later_loses(spark, out):
 
 
 def test_a_merge_rewrites_only_the_buckets_of_its_orders(spark, out):
-    store = merges.orders_store(spark, out, merges.IdBuckets(width=10, count=4))
-    merges.start_orders(store, frame(spark, schemas.ORDER, [order(n) for n in range(-20, 100)]))
+    history = frame(spark, schemas.ORDER, [order(n) for n in range(-20, 100)])
+    store = merges.orders_store(spark, out, history, merges.IdBuckets(width=10, count=4))
     merges.merge_orders(store, frame(spark, schemas.API_RESPONSES, [response(1, {"order": order(105)})]))
     assert store.partitions() == ["0", "1", "2", "3"]
     assert store.partitions_changed_since(1) == ["2"]
 
 
+def test_buckets_widen_with_the_history():
+    assert merges.IdBuckets.for_history(0) == merges.IdBuckets.for_history(10**7)
+    assert merges.IdBuckets.for_history(10**12).width * 1024 == pytest.approx(10**12)
+
+
 def test_a_refresh_touches_only_affected_days_and_survives_a_stop(spark, tables, out):
     history = [order(1, "2024-06-01 09:00"), order(2, "2024-06-02 09:00"), order(3, "2024-06-03 09:00")]
     moved, resent = order(1, "2024-06-04 09:00", establishment_id=2), history[1]
@@ -155,13 +160,13 @@ def test_one_month_can_be_reloaded_alone(spark, tmp_path, tables, out):
     history = [order(1, "2024-01-31 23:30-03:00"), order(2, "2024-01-05"), order(3, "soon")]
     data_dir = tables(sales_orders=history)
     backfill_orders_fact(spark, data_dir, out)
-    january = sorted(Path(out, "order_month=2024-01").iterdir())
+    january = sorted(Path(out, MONTHLY_TABLE, "order_month=2024-01").iterdir())
 
     tables(sales_orders=[history[0], order(4, "2024-02-10"), order(5, "2024-01-10"), order(6, None)])
     backfill_orders_fact(spark, data_dir, out, month="2024-02")
     fact = backfill_orders_fact(spark, data_dir, out, month="undated")
     assert rows_of(fact, "id") == [(1,), (2,), (3,), (4,), (6,)]
-    assert sorted(Path(out, "order_month=2024-01").iterdir()) == january
+    assert sorted(Path(out, MONTHLY_TABLE, "order_month=2024-01").iterdir()) == january
     with pytest.raises(ValueError):
         backfill_orders_fact(spark, data_dir, out, month="../2024-01")
 

@@ -179,7 +179,9 @@ def test_every_unlabelled_item_gets_a_training_label(spark, awkward, awkward_dir
     labels = {item["id"]: (item["category"] or "").strip().lower() or None for item in awkward["menu_items"]}
     found = rows_of(categories.fill_menu_categories(spark, awkward_dir))
     assert [row[:3] for row in found] == [
-        (n, "holdout" if label else "unlabelled", label) for n, label in labels.items() if not label or n % 5 == 0
+        (n, "holdout" if label else "unlabelled", label)
+        for n, label in labels.items()
+        if not label or n % 5 == 0
     ]
     assert {row[3] for row in found} <= {label for n, label in labels.items() if label and n % 5}
 
@@ -238,7 +240,9 @@ def test_planted_orders_score_highest_and_only_at_their_own_cafe(spark):
     }
     orders = usual + night_club + list(planted.values())
     lines = [line(o["id"], o["id"], quantity=200 if o["id"] == 1004 else 2) for o in orders]
-    scores = outliers.score_orders(frame(spark, schemas.ORDER, orders), frame(spark, schemas.ORDER_ITEM, lines))
+    scores = outliers.score_orders(
+        frame(spark, schemas.ORDER, orders), frame(spark, schemas.ORDER_ITEM, lines)
+    )
     top = scores.orderBy(F.desc("score")).limit(4)
     assert rows_of(top, "order_id", "main_reason") == [(o["id"], name) for name, o in planted.items()]
 

@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import rows_of
 from tillhouse.operators.components import connected_groups
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.operators.layout import for_partitioned_write
 from tillhouse.operators.pairs import pairs_within
 from tillhouse.operators.running import running
@@ -89,6 +89,20 @@ def test_a_hot_key_is_split_even_against_a_grouped_dimension(spark, settings, ho
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_spreads_identical_rows_and_changes_no_result(spark, settings, monkeypatch, how):
+    settings(NO_COALESCING | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tillhouse.operators.layout.SMALL_BYTES", 0)
+    key = F.element_at(F.array(F.lit(7), F.lit(None), F.col("id") % 2000), (F.col("id") % 3 + 1).cast("int"))
+    facts = spark.range(0, 30_000, numPartitions=40).select(key.alias("key"))
+    dimension = frame(spark, "key bigint, name string", [(n, f"n{n}") for n in [None, *range(1000)]])
+
+    joined = salted_lookup(facts, dimension, "key", how)
+    assert rows_of(joined) == rows_of(facts.join(dimension, "key", how))
+    per_task = Counter(row.task for row in joined.select(F.spark_partition_id().alias("task")).collect())
+    assert max(per_task.values()) < 7000
+
+
 def test_a_large_output_folder_is_written_by_several_tasks(spark, settings, monkeypatch):
     settings(AS_IF_LARGE)
     monkeypatch.setattr("tillhouse.operators.layout.SMALL_BYTES", 0)

@@ -82,9 +82,10 @@ def test_each_column_gets_the_narrowest_type_of_all_its_values(spark, data_dir):
 def test_every_expected_file_is_reported(spark, data_dir):
     counts = {(folder, name): len(rows) for folder, name, _, rows in delivered(data_dir)}
     expected = sorted(
-        (folder, name[:-4], "converted" if (folder, name) in counts else "missing", counts.get((folder, name)))
+        (folder, name[:-4], "missing" if count is None else "converted", count)
         for folder in {folder for folder, _ in counts}
         for name in SOURCE_FILES
+        for count in [counts.get((folder, name))]
     )
     assert rows_of(csv_to_raw_parquet(spark, data_dir)) == expected
 

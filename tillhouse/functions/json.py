@@ -28,8 +28,8 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant; null unless it is exactly one JSON value without repeated keys.
+def parse_document(text: Column, shape: DataType = VariantType()) -> Column:
+    """The text cast to `shape`; null unless it is exactly one JSON value without repeated keys.
 
     The parser stops after the first value, so the text is parsed as the first element of an
     array. Only if nothing trails it does the end mark come second.
@@ -39,7 +39,7 @@ def parse_document(text: Column) -> Column:
         wrapped,
         lambda both: F.when(
             F.try_variant_get(both, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(both, "$[0]", "variant"),
+            F.try_variant_get(both, "$[0]", shape.simpleString()),
         ),
     )
 
@@ -84,5 +84,5 @@ def decode(text: Column, schema: StructType | ArrayType) -> Column:
     A missing or mistyped field or element is null and leaves its neighbours intact. Keys are
     case-sensitive, and unknown ones are ignored.
     """
-    shaped = parse_document(text).try_cast(_with_variant_leaves(schema))
+    shaped = parse_document(text, _with_variant_leaves(schema))
     return _bind(shaped, lambda value: _with_typed_leaves(value, schema))

@@ -18,16 +18,15 @@ def parse_time(text: Column) -> Column:
     """An ISO date or date-time as a timestamp, UTC unless it has an offset; else null.
 
     Spark's cast alone would accept `2024` and refuse `2024-01-01T10:00Z`, so the shape is checked
-    first and then spelled out in full. The tills' own format takes a short cut.
+    first and then spelled out in full. The tills' own format takes a short cut past time zones.
     """
     bare = strip(text)
     with_clock = F.regexp_replace(bare, r"^(.{10})\z", "$1T00:00")
     with_seconds = F.regexp_replace(with_clock, r"^(.{16})(?!:)", "$1:00")
     with_zone = F.regexp_replace(with_seconds, r"^(.{19}[.\d]*)\z", "$1Z")
-    return (
-        F.when(matches(text, TILL_TIME), F.concat(text, F.lit(":00Z")))
-        .when(matches(bare, ISO_TIME), with_zone)
-        .try_cast("timestamp")
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr("timestamp_ntz'1970-01-01'")
+    return F.when(matches(text, TILL_TIME), F.timestamp_seconds(since_epoch.cast("long"))).when(
+        matches(bare, ISO_TIME), with_zone.try_cast("timestamp")
     )
 
 

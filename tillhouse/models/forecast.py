@@ -1,11 +1,12 @@
 """Forecasting each café's daily orders.
 
-The forecast is a café's recent level, times the weight of the weekday, times the chance that the
-café is still open. All three are aggregates, so fitting a model per café is a single `groupBy`.
+A forecast is the product of four factors: the café's level, the chance that it is still open, the
+weight of the weekday, and the chain's current pace. One café has too few orders to show a recent
+change, so its level looks far back, and the pace corrects for that lag. All four are aggregates,
+which makes fitting a model per café a single `groupBy`.
 """
 
 import datetime
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,52 +17,58 @@ from tillhouse.workspace import materialise
 
 CUT_OFF = datetime.date(2024, 6, 17)
 HORIZON_DAYS = 14
+WEEK = 7
 
 # A day this long ago counts half as much towards the level as yesterday.
 HALF_LIFE_DAYS = 28
 
+# The pace compares the orders of the last days with the levels, and starts from this many at par.
+PACE_DAYS = 2 * WEEK
+PACE_PRIOR_ORDERS = 50
+
 # A café's own weekday pattern is blended with this many orders that follow the chain's.
-CHAIN_PATTERN_ORDERS = 200
+PATTERN_PRIOR_ORDERS = 200
 
-# The chance that a café closes for good on any one day.
+# The chance that a café closes for good on any one day, and the quiet days that mean nothing.
 DAILY_CLOSURE = 0.001
+REST_DAYS = 2
 
-WEEK = 7
-
-
-def _fit(daily: DataFrame) -> DataFrame:
-    """Per café: `level`, `open` chance, orders by `weekday`, and the `recent` days' orders.
 
-    `day` counts from the cut-off, so it is negative for all that may be learned from.
-    """
+def _summarise(daily: DataFrame) -> DataFrame:
+    """One row per café that had an order before the cut-off, from which `day` counts."""
     day, orders = F.col("day"), F.col("orders")
-    decay = math.pow(0.5, 1 / HALF_LIFE_DAYS)
+    decay = 0.5 ** (1 / HALF_LIFE_DAYS)
 
-    def learned(value: Column) -> Column:
-        return F.when(day < 0, value)
+    def past_sum(weight: Column) -> Column:
+        return F.sum(F.when(day < 0, orders * weight))
 
-    weekdays = [F.sum(learned(orders * (F.pmod(day, WEEK) == n).cast("int"))) for n in range(WEEK)]
-    recent = F.collect_list(F.when(day >= -WEEK, F.struct(day, orders)))
     cafes = daily.groupBy("establishment_id").agg(
-        F.sum(learned(orders * F.pow(decay, -day - 1))).alias("weighted_orders"),
-        (-F.min(learned(day))).alias("age"),
-        (-F.max(learned(day)) - 1).alias("silence"),
-        F.array(*weekdays).alias("weekday"),
-        F.map_from_entries(recent).alias("recent"),
-    )
-    # Days since the first order count, also those without orders. A new café gets at least a week.
-    level = F.col("weighted_orders") * (1 - decay) / (1 - F.pow(decay, F.greatest("age", F.lit(WEEK))))
-    lifetime_rate = _total(F.col("weekday")) / F.greatest(F.col("age") - F.col("silence"), F.lit(WEEK))
-    # Cafés rest on some weekdays, so only silence beyond two days is held against one.
-    quiet_if_open = F.exp(-lifetime_rate * F.greatest(F.col("silence") - 2, F.lit(0)))
-    still_open = quiet_if_open / (quiet_if_open + DAILY_CLOSURE * F.col("silence"))
-    return cafes.where(F.col("age").isNotNull()).select(
-        "establishment_id", level.alias("level"), still_open.alias("open"), "weekday", "recent"
+        past_sum(F.lit(1)).alias("orders"),
+        past_sum(F.pow(decay, -day - 1)).alias("weighted"),
+        past_sum((day >= -PACE_DAYS).cast("int")).alias("latest"),
+        F.array(*[past_sum((F.pmod(day, WEEK) == n).cast("int")) for n in range(WEEK)]).alias("week"),
+        (-F.min(day)).alias("age"),
+        (-F.max(F.when(day < 0, day)) - 1).alias("silence"),
+        # Only shown beside the forecast, never learned from.
+        F.map_from_entries(F.collect_list(F.when(day >= -WEEK, F.struct(day, orders)))).alias("seen"),
     )
 
+    # Every day since the first order counts, also those without any; a new café gets a full week.
+    age, silence = F.greatest("age", F.lit(WEEK)), F.col("silence")
+    level = F.col("weighted") * (1 - decay) / (1 - F.pow(decay, age))
+    usual_rate = F.col("orders") / F.greatest(F.col("age") - silence, F.lit(WEEK))
+    silent_yet_open = F.exp(-usual_rate * F.greatest(silence - REST_DAYS, F.lit(0)))
+    still_open = silent_yet_open / (silent_yet_open + DAILY_CLOSURE * silence)
+    return cafes.where(F.col("age") > 0).withColumns({"level": level, "open": still_open})
+
 
-def _total(weekdays: Column) -> Column:
-    return sum(weekdays[n] for n in range(WEEK))
+def _chain_factors(cafes: DataFrame) -> Column:
+    """The chain's `pace`, and the `shares` of its orders by weekday."""
+    actual = F.sum(F.col("open") * F.col("latest"))
+    at_level = F.sum(F.col("open") * F.col("level") * F.least("age", F.lit(PACE_DAYS)))
+    pace = (actual + PACE_PRIOR_ORDERS) / (at_level + PACE_PRIOR_ORDERS)
+    shares = F.array(*[F.sum(F.col("week")[n]) / F.sum("orders") for n in range(WEEK)])
+    return cafes.select(F.struct(pace.alias("pace"), shares.alias("shares"))).scalar()
 
 
 def forecast_orders(
@@ -69,30 +76,36 @@ def forecast_orders(
 ) -> DataFrame:
     """A forecast per café and day from `cut_off` on, learned only from the orders before it.
 
-    Beside it stand the actual orders, and as a baseline those of the same weekday in the last week.
+    Beside it stand the actual orders, and as a baseline those of the same weekday a week before
+    the cut-off.
     """
+    day = F.col("day")
     daily = (
         cafe_orders(orders)
         .groupBy("establishment_id", F.datediff("order_date", F.lit(cut_off)).alias("day"))
         .agg(F.count("*").alias("orders"))
     )
-    cafes = materialise(_fit(daily.where(F.col("day") < horizon_days)), "forecast")
-    own = F.col("weekday")
-    chain = cafes.select(F.array(*[F.sum(own[n]) / F.sum(_total(own)) for n in range(WEEK)])).scalar()
+    cafes = materialise(_summarise(daily.where(day < horizon_days)), "forecast")
 
-    day = F.col("day")
-    weekday = day % WEEK
-    share = (own[weekday] + CHAIN_PATTERN_ORDERS * chain[weekday]) / (_total(own) + CHAIN_PATTERN_ORDERS)
+    weekday, chain = day % WEEK, F.col("chain")
+    share = (F.col("week")[weekday] + PATTERN_PRIOR_ORDERS * chain["shares"][weekday]) / (
+        F.col("orders") + PATTERN_PRIOR_ORDERS
+    )
+    expected = F.col("level") * F.col("open") * WEEK * share * chain["pace"]
 
     def orders_on(offset: Column) -> Column:
-        return F.coalesce(F.try_element_at("recent", offset), F.lit(0))
-
-    return cafes.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1)))).select(
-        "establishment_id",
-        F.date_add(F.lit(cut_off), day).alias("forecast_date"),
-        F.round(F.col("level") * F.col("open") * WEEK * share, 6).alias("forecast_orders"),
-        orders_on(day).alias("actual_orders"),
-        orders_on(weekday - WEEK).alias("baseline_orders"),
+        return F.coalesce(F.try_element_at("seen", offset), F.lit(0))
+
+    return (
+        cafes.withColumn("chain", _chain_factors(cafes))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
+        .select(
+            "establishment_id",
+            F.date_add(F.lit(cut_off), day).alias("forecast_date"),
+            F.round(expected, 6).alias("forecast_orders"),
+            orders_on(day).alias("actual_orders"),
+            orders_on(weekday - WEEK).alias("baseline_orders"),
+        )
     )
 
 

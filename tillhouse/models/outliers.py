@@ -62,9 +62,9 @@ def _norms(aspects: DataFrame) -> DataFrame:
         mean = F.try_divide(total, count)
         norms[f"{name}_mean"] = mean
         norms[f"{name}_variance"] = F.try_divide(squares, count) - mean**2 + MIN_SPREAD**2
-    cells = cells.withColumns(norms).withColumns(
-        {f"{name}_orders": F.sum("orders").over(Window.partitionBy("establishment_id", name)) for name in HABITS}
-    )
+    alike = {name: Window.partitionBy("establishment_id", name) for name in HABITS}
+    counts = {f"{name}_orders": F.sum("orders").over(alike[name]) for name in HABITS}
+    cells = cells.withColumns(norms | counts)
     surprises = [
         F.ln(F.max(f"{name}_orders").over(cafe) / F.col(f"{name}_orders")).alias(f"{name}_surprise")
         for name in HABITS

@@ -1,21 +1,20 @@
 """The sales history with every order and line counted once.
 
-Rows that share an id are copies. Callers name the columns they need, because Spark cannot prune
-columns through `distinct`, and the narrow rows keep that shuffle small.
+Rows that share an id are copies. They are dropped within each task first, so any number of them is
+harmless. Times are parsed before the shuffle, which then carries only the columns asked for, and
+leaves orders partitioned by id for a join with their lines.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_time, utc_date
-from tillhouse.operators.columns import compute_once
 
 
 def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
     """`order_id` and the named columns, among which `order_time` is the parsed `created_at`."""
-    if "order_time" in columns:
-        orders = compute_once(orders, "order_time", parse_time(F.col("created_at")))
-    return orders.select(F.col("id").alias("order_id"), *columns).distinct()
+    timed = orders.withColumn("order_time", parse_time(F.col("created_at")))
+    return timed.select(F.col("id").alias("order_id"), *columns).dropDuplicates(["order_id"])
 
 
 def timed_orders(orders: DataFrame, *columns: str) -> DataFrame:
@@ -35,4 +34,4 @@ def cafe_orders(orders: DataFrame, *columns: str) -> DataFrame:
 
 def distinct_lines(items: DataFrame, *columns: str) -> DataFrame:
     """`item_id` and the named columns of each order line."""
-    return items.select(F.col("id").alias("item_id"), *columns).distinct()
+    return items.select(F.col("id").alias("item_id"), *columns).dropDuplicates(["item_id"])

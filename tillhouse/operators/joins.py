@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.layout import is_small
+
+# A key is hot from this share of the rows on, so at most 100 are. Each is split into this many parts.
+HOT_SHARE = 0.01
+HOT_PARTS = 1024
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -21,3 +27,20 @@ def lookup(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     return facts.join(dimension.withColumn(keys[0], F.explode(F.array(keys[0]))), keys, how)
+
+
+def salted_lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`lookup` for facts that come straight from storage, repeated rows included.
+
+    Adaptive execution measures skew in compressed bytes, and millions of identical rows compress
+    to almost nothing. So the hot keys are found in a pass over the key column, and their rows are
+    split by the task that read them; the dimension's rows for those keys go to every part.
+    """
+    if is_small(facts):
+        return lookup(facts, dimension, key, how)
+    (candidates,) = facts.select(key).freqItems([key], HOT_SHARE).first()
+    hot = F.col(key).isNull() | F.col(key).isin([value for value in candidates if value is not None])
+    part = F.when(hot, F.spark_partition_id() % HOT_PARTS).otherwise(0)
+    parts = F.explode(F.sequence(F.lit(0), F.when(hot, HOT_PARTS - 1).otherwise(0)))
+    known = dimension.where(F.col(key).isNotNull()).withColumn("_part", parts)
+    return facts.withColumn("_part", part).join(known, [key, "_part"], how).drop("_part")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 # Up to this size, any one task can take all of the rows.
-SMALL_BYTES = 128 * 2**20
+SMALL_BYTES = 32 * 2**20
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -11,6 +11,16 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_BYTES
 
 
+def for_parsing(documents: DataFrame) -> DataFrame:
+    """Deal a small table of text to all cores. It is read in one piece, but is costly to parse.
+
+    A large table already comes in many pieces, and is left as it is.
+    """
+    if documents.isStreaming or not is_small(documents):
+        return documents
+    return documents.repartition(documents.sparkSession.sparkContext.defaultParallelism)
+
+
 def for_partitioned_write(rows: DataFrame, *keys: str, may_split: bool = True) -> DataFrame:
     """Bring the rows of each output folder together, so that it gets few files.
 

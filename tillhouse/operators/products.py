@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import name_key, parse_number
 from tillhouse.operators.history import distinct_lines, distinct_orders
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 
 
 def menu_products(menu: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def basket_contents(items: DataFrame, menu: DataFrame) -> DataFrame:
     """Each `order_id` with each `product` bought in it, once; refunds are not purchases."""
     bought = items.where(F.col("order_id").isNotNull() & (F.col("quantity") > 0))
     products = menu_products(menu).select("menu_item_id", "product")
-    named = lookup(bought.select("order_id", "menu_item_id"), products, "menu_item_id", "inner")
+    named = salted_lookup(bought.select("order_id", "menu_item_id"), products, "menu_item_id", "inner")
     return named.select("order_id", "product").distinct()
 
 

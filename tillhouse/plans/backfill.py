@@ -11,6 +11,8 @@ from tillhouse.operators.layout import for_partitioned_write
 from tillhouse.sources.tables import read_parquet, read_table
 from tillhouse.workspace import new_folder
 
+MONTHLY_TABLE = "orders_by_month"
+
 # The partition of orders without a readable time.
 UNDATED = "undated"
 MONTH = re.compile(rf"\d{{4}}-\d\d|{UNDATED}")
@@ -47,7 +49,7 @@ def backfill_orders_fact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str | None = None
 ) -> DataFrame:
     """Rebuild the orders fact free of repeats, or only the given month of it, and return it."""
-    path = output_dir or new_folder(spark, "orders-by-month")
+    path = f"{output_dir or new_folder(spark, 'warehouse')}/{MONTHLY_TABLE}"
     orders = read_table(spark, data_dir, "sales_orders")
     if month is None:
         rebuild_orders(orders, path)

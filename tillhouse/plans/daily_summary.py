@@ -7,7 +7,7 @@ from tillhouse.functions.money import EXACT_SUM, exact_sum, sum_to_cents
 from tillhouse.functions.times import parse_time, utc_date
 from tillhouse.operators.columns import compute_once
 from tillhouse.sinks.updates import add_to_totals, signed_changes
-from tillhouse.plans.merges import merge_orders, orders_store, start_orders
+from tillhouse.plans.merges import merge_orders, orders_store
 from tillhouse.sinks.versioned import VersionedTable
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import new_folder
@@ -63,9 +63,8 @@ def refresh_daily_sales(
 ) -> DataFrame:
     """Bring the daily summary up to date with the polled orders, and list what that changed."""
     folder = output_dir or new_folder(spark, "daily-sales")
-    orders = orders_store(spark, f"{folder}/orders")
+    orders = orders_store(spark, f"{folder}/orders", read_table(spark, data_dir, "sales_orders"))
     summary = summary_store(spark, f"{folder}/daily_sales")
-    start_orders(orders, read_table(spark, data_dir, "sales_orders"))
     refresh_summary(summary, orders)
     before = summary.current.version
 

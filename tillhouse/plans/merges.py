@@ -23,55 +23,76 @@ from tillhouse.workspace import cached, new_folder
 
 ORDER_VALUES = ("establishment_id", "created_at", "payment_method", "total_amount")
 
+# `change` says what an order's latest delivery did to its row; `source` where a line came from.
+ORDER_COLUMNS = (
+    "id bigint, establishment_id bigint, created_at string, payment_method string, "
+    "total_amount double, change string, fetched_at timestamp, fetch_id bigint"
+)
+ITEM_COLUMNS = (
+    "id bigint, menu_item_id bigint, order_id bigint, quantity bigint, unit_price double, "
+    "source string, fetched_at timestamp, fetch_id bigint"
+)
+
 
 @dataclass(frozen=True)
 class IdBuckets:
     """Partitions that each take every `count`-th block of `width` consecutive order ids.
 
     Ids are issued in rising runs, so recent sales fall into few blocks and a merge rewrites few
-    partitions, where hashing would make it rewrite them all. Choose `width` near the number of
-    orders in one merge. However ids are spread, there are never more than `count` partitions.
+    partitions, where hashing would make it rewrite them all. However ids are spread, there are
+    never more than `count` partitions.
     """
 
     width: int = 2**20
     count: int = 1024
 
+    @classmethod
+    def for_history(cls, rows: int) -> "IdBuckets":
+        """Blocks so wide that a history of this size fills each partition about once."""
+        return cls(width=max(rows // cls.count, 2**16))
+
     def of(self, column: str) -> str:
         return f"pmod({column} div {self.width}, {self.count})"
 
 
-def orders_store(spark: SparkSession, path: str, buckets: IdBuckets = IdBuckets()) -> VersionedTable:
-    """One row per order. `change` says what the order's latest delivery did to the row."""
-    columns = (
-        "id bigint, establishment_id bigint, created_at string, payment_method string, "
-        "total_amount double, change string, fetched_at timestamp, fetch_id bigint"
-    )
-    return VersionedTable(spark, path, columns, buckets.of("id"))
-
-
-def items_store(spark: SparkSession, path: str, buckets: IdBuckets = IdBuckets()) -> VersionedTable:
-    """The lines of each order, from the `source` 'history' or 'feed'."""
-    columns = (
-        "id bigint, menu_item_id bigint, order_id bigint, quantity bigint, unit_price double, "
-        "source string, fetched_at timestamp, fetch_id bigint"
-    )
-    return VersionedTable(spark, path, columns, buckets.of("order_id"))
-
-
-def _start_from(store: VersionedTable, history: DataFrame, **labels: str) -> None:
-    if store.current.version == 0:
-        constants = dict.fromkeys(DELIVERY) | labels
-        store.replace(history.distinct().withColumns({k: F.lit(v) for k, v in constants.items()}))
-
-
-def start_orders(store: VersionedTable, history: DataFrame) -> None:
-    """Fill a new store with the order history; an existing one is left as it is."""
-    _start_from(store, history, change="kept")
-
-
-def start_items(store: VersionedTable, history: DataFrame) -> None:
-    """Fill a new store with the history of order lines; an existing one is left as it is."""
-    _start_from(store, history, source="history")
+def _open_or_start(
+    spark: SparkSession,
+    path: str,
+    columns: str,
+    order_id: str,
+    history: DataFrame | None,
+    buckets: IdBuckets | None,
+) -> VersionedTable:
+    if VersionedTable.exists(spark, path):
+        return VersionedTable.open(spark, path)
+    if history is None:
+        return VersionedTable(spark, path, columns, (buckets or IdBuckets()).of(order_id))
+    buckets = buckets or IdBuckets.for_history(history.count())
+    store = VersionedTable(spark, path, columns, buckets.of(order_id))
+    store.replace(history.distinct().withColumns(dict.fromkeys(DELIVERY, F.lit(None))))
+    return store
+
+
+def orders_store(
+    spark: SparkSession,
+    path: str,
+    history: DataFrame | None = None,
+    buckets: IdBuckets | None = None,
+) -> VersionedTable:
+    """The table with one row per order. Only if it is new is it filled from `history`."""
+    labelled = None if history is None else history.withColumn("change", F.lit("kept"))
+    return _open_or_start(spark, path, ORDER_COLUMNS, "id", labelled, buckets)
+
+
+def items_store(
+    spark: SparkSession,
+    path: str,
+    history: DataFrame | None = None,
+    buckets: IdBuckets | None = None,
+) -> VersionedTable:
+    """The table with each order's lines. Only if it is new is it filled from `history`."""
+    labelled = None if history is None else history.withColumn("source", F.lit("history"))
+    return _open_or_start(spark, path, ITEM_COLUMNS, "order_id", labelled, buckets)
 
 
 def _fields(row: Column, names: tuple[str, ...]) -> Column:
@@ -129,8 +150,8 @@ def merge_order_items(store: VersionedTable, responses: DataFrame) -> None:
 
 def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the polled orders into the stored history, and return each order's latest version."""
-    store = orders_store(spark, output_dir or new_folder(spark, "orders"))
-    start_orders(store, read_table(spark, data_dir, "sales_orders"))
+    history = read_table(spark, data_dir, "sales_orders")
+    store = orders_store(spark, output_dir or new_folder(spark, "orders"), history)
     merge_orders(store, read_table(spark, data_dir, "api_responses"))
     return store.read().drop(*DELIVERY)
 
@@ -139,7 +160,7 @@ def upsert_order_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the polled lines into the stored history, and return each order's latest lines."""
-    store = items_store(spark, output_dir or new_folder(spark, "order-items"))
-    start_items(store, read_table(spark, data_dir, "sales_orders_items"))
+    history = read_table(spark, data_dir, "sales_orders_items")
+    store = items_store(spark, output_dir or new_folder(spark, "order-items"), history)
     merge_order_items(store, read_table(spark, data_dir, "api_responses"))
     return store.read().drop(*DELIVERY)

@@ -10,7 +10,7 @@ from tillhouse.functions import rules, times
 from tillhouse.operators.dimensions import cafe_dimension, menu_dimension
 from tillhouse.operators.enrich import enrich_order_items
 from tillhouse.operators.history import distinct_lines, distinct_orders
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.sinks.warehouse import ParquetWarehouse
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import new_folder
@@ -20,7 +20,7 @@ WIDE_TABLE = "sales_wide"
 
 def _attach(facts: DataFrame, dimension: DataFrame, key: str, found: str) -> DataFrame:
     """The facts' columns, whether a row matched, and then the dimension's columns."""
-    joined = lookup(facts, dimension.withColumn(found, F.lit(True)), key)
+    joined = salted_lookup(facts, dimension.withColumn(found, F.lit(True)), key)
     attached = [name for name in dimension.columns if name != key]
     return joined.select(*facts.columns, F.col(found).isNotNull().alias(found), *attached)
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.running import running
 from tillhouse.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame
             F.lit(relationship).alias("relationship"), F.col(column).alias("missing_key"), "id"
         )
         known = read_table(spark, data_dir, parent).select(F.col("id").alias("missing_key"))
-        return lookup(referring, known.distinct(), "missing_key", "left_anti")
+        return salted_lookup(referring, known.distinct(), "missing_key", "left_anti")
 
     # Copies are removed last, when only the orphans are left to shuffle.
     return (

@@ -9,7 +9,7 @@ from tillhouse.functions.rules import day_period
 from tillhouse.functions.times import month_label, utc_hour
 from tillhouse.operators.dimensions import cafe_dimension
 from tillhouse.operators.history import distinct_orders, timed_orders
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.sinks.warehouse import ParquetWarehouse
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import new_folder
@@ -52,7 +52,7 @@ def daily_item_sketches(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One `sketch` per `order_date` of the menu items bought that day."""
     bought = items.where(F.col("menu_item_id").isNotNull() & (F.col("quantity") > 0))
     return (
-        lookup(bought.select("order_id", "menu_item_id"), timed_orders(orders), "order_id", "inner")
+        salted_lookup(bought.select("order_id", "menu_item_id"), timed_orders(orders), "order_id", "inner")
         .groupBy("order_date")
         .agg(F.hll_sketch_agg("menu_item_id", HLL_PRECISION).alias("sketch"))
     )

@@ -61,6 +61,10 @@ class VersionedTable:
         self._definition = {"columns": columns, "partition_by": partition_by}
         self.current = self._snapshot(_latest_version(spark, path))
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return _latest_version(spark, path) > 0
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
         """An existing table, with the definition it was created with."""

@@ -13,6 +13,7 @@ from tillhouse.functions.csv import header_names, record_lines, split_fields
 from tillhouse.functions.text import NUMBER, empty_to_null, matches
 from tillhouse.functions.times import ISO_DATE, ISO_TIME, parse_time
 from tillhouse.operators.columns import compute_once
+from tillhouse.operators.layout import for_parsing
 
 INTEGER = r"[+-]?\d+"
 
@@ -61,7 +62,7 @@ def infer_column_types(files: DataFrame, file_names: Sequence[str]) -> DataFrame
     Columns: `file_name`, `column_name`, `position` (the earliest in any header), `inferred_type`
     and `value_count`. Values are judged untrimmed, and a column without any is a string.
     """
-    chosen = files.where(F.col("file_name").isin(*file_names))
+    chosen = for_parsing(files.where(F.col("file_name").isin(*file_names)))
     headed = compute_once(chosen, "_header", header_names(F.col("content")))
     name = F.posexplode("_header").alias("position", "column_name")
     declared = headed.select("file_name", name, F.lit(None).cast("string").alias("value"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tillhouse import schemas
 from tillhouse.functions.json import decode
 from tillhouse.operators.columns import compute_once
+from tillhouse.operators.layout import for_parsing
 
 # The two files of a landed sale.
 ORDER_FILE = "orders_data.json"
@@ -19,7 +20,7 @@ FILE_COLUMNS = ("file_id", "run_id", "landed_at")
 
 
 def _documents(files: DataFrame, file_name: str, schema: StructType | ArrayType) -> DataFrame:
-    chosen = files.where(F.col("file_name") == file_name)
+    chosen = for_parsing(files.where(F.col("file_name") == file_name))
     decoded = compute_once(chosen, "document", decode(F.col("content"), schema))
     return decoded.where(F.col("document").isNotNull())
 

@@ -6,6 +6,9 @@ from pyspark.sql.types import StructType
 from tillhouse import storage
 from tillhouse.schemas import INPUT_TABLES
 
+# A backlog is worked off in batches of this size, so that a stop loses little work.
+MAX_BATCH_SIZE = 256 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -30,7 +33,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
         # A file stream wants a folder or a pattern; this pattern matches just the one file.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_SIZE}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

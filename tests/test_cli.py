@@ -4,9 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.building import new_database, order, response
+from tests.building import CAFES_CSV, MENU_CSV, new_database, order, response
 from tests.comparing import assert_as_expected
-from tests.test_warehouse import CAFES_CSV, MENU_CSV
 from tillhouse import cli, workspace
 from tillhouse.reports.trading import payment_method_mix
 

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame
+from tests.building import AS_IF_LARGE, NO_COALESCING, frame
 from tests.comparing import rows_of
 from tillhouse.operators.components import connected_groups
 from tillhouse.operators.joins import lookup, salted_lookup
@@ -15,18 +15,6 @@ from tillhouse.operators.layout import for_partitioned_write
 from tillhouse.operators.pairs import pairs_within
 from tillhouse.operators.running import running
 
-# Keeps small data in many partitions, as large data would be.
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
-# Makes a few kilobytes count as too large to broadcast, and as skewed.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-}
-
 
 @pytest.mark.parametrize("by", [["group"], []])
 def test_running_aggregates_across_ranges(spark, settings, by):

@@ -5,8 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.building import line, order, write_tables
-from tests.test_operators import AS_IF_LARGE
+from tests.building import AS_IF_LARGE, NO_COALESCING, line, order, write_tables
 from tillhouse.catalog import find_jobs
 from tillhouse.plans import curated, previews, star
 from tillhouse.reports import menu, trading
@@ -86,7 +85,7 @@ def giant_order_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("job", [star.join_items_orders, menu.top_items_per_cafe, menu.unsold_menu_items])
 def test_a_giant_order_is_split_over_tasks(spark, settings, giant_order_dir, job):
-    settings(AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(AS_IF_LARGE | NO_COALESCING)
     result = job(spark, giant_order_dir)
     result.collect()
     assert "skew=true" in plan_of(result)

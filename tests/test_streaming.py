@@ -8,6 +8,7 @@ import pytest
 from tests.building import at, order, response
 from tests.comparing import assert_as_expected, rows_of
 from tests.stopping import stop_before_commit
+from tillhouse.plans.compaction import compact
 from tillhouse.sinks.versioned import VersionedTable
 from tillhouse.streaming import corrections, facts, matching, resent, sessions, totals
 
@@ -74,6 +75,15 @@ def test_a_late_sale_joins_two_sessions_across_midnight(spark, tables, tmp_path)
     assert changed == ["2024-07-01", "2024-07-02"]
 
 
+def test_compacting_the_counted_orders_does_not_count_them_again(spark, tables, tmp_path):
+    out = str(tmp_path / "out")
+    for number in range(3):
+        data_dir = tables(api_responses=[sold(number, "2024-07-01 09:00")])
+        found = sessions.stream_trading_sessions(spark, data_dir, out)
+        compact(VersionedTable.open(spark, f"{out}/orders"))
+    assert rows_of(found, "orders") == [(3,)]
+
+
 def test_a_correction_takes_an_order_and_its_time_from_a_cafe(spark, tables, tmp_path):
     out = str(tmp_path / "out")
     data_dir = tables(

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.building import at, line, new_database, order, response, write_tables
+from tests.building import CAFES_CSV, MENU_CSV, at, line, new_database, order, response, write_tables
 from tests.comparing import rows_of
 from tillhouse import schemas
 from tillhouse.plans.hourly import hourly_ledger, run_waiting_hours
@@ -28,15 +28,6 @@ from tillhouse.sources.files import read_csv, read_csv_text, read_whole_files
 from tillhouse.sources.landed import landed_items, landed_orders
 from tillhouse.tasks import Retries
 
-CAFES_CSV = (
-    ",id,name,map_url,img_url,location,has_sockets,has_toilet,has_wifi,can_take_calls,seats\n"
-    '0,1," The ""Bean"", Ltd ","https://maps.example/@1,2",,North ,1,1,1,0,50+\n'
-    '1,2,"Two\nLines",,C:\\pictures\\,South,0,0,0,0,0 - 10\n'
-)
-MENU_CSV = (
-    "id,establishment_id,name,category,cost,price,is_available,is_vegan,is_gluten_free,created_at\n"
-    "1,1,Pão de Queijo, food,3.0,9.0,True,False,True,2024-01-01\n"
-)
 AT_ONCE = Retries(delay_seconds=0)
 
 

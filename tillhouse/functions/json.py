@@ -2,7 +2,7 @@
 
 `from_json` is too forgiving for sales: it ignores text after the value and turns numbers into
 strings. It is also too harsh, losing a whole array to one stray element. Going through Spark's
-variant type lets each value be judged alone, still inside the JVM.
+variant type lets each value be checked alone, still inside the JVM.
 """
 
 from collections.abc import Callable

@@ -1,7 +1,7 @@
 """Money arithmetic.
 
 Amounts are stored as doubles but added up as decimals, so that a total does not depend on how
-rows were partitioned or batched. Halves round away from zero, judged on a double's shortest
+rows were partitioned or batched. Halves round away from zero, going by a double's shortest
 decimal form: 1.005 gives 1.01.
 """
 

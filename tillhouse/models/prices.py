@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import parse_number, strip
-from tillhouse.functions.times import DAY, MICROS
+from tillhouse.functions.text import strip
 from tillhouse.operators.components import connected_groups
 from tillhouse.operators.history import distinct_lines, timed_orders
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.listings import with_recent_listings
 from tillhouse.operators.products import cafe_prices
 from tillhouse.sources.tables import read_table
 from tillhouse.tasks import run_together
@@ -59,7 +59,7 @@ def _cafe_effects(offers: DataFrame) -> DataFrame:
         )
         probed = materialise(probed, "effects")
         previous_error, error = error, sums.get["error"]
-        if error <= TOLERANCE**2 * sums.get["offers"]:
+        if not error or error <= TOLERANCE**2 * sums.get["offers"]:
             return probed.select(_CAFE, "products", "effect")
 
         momentum = error / previous_error if step else 0.0
@@ -87,9 +87,6 @@ def cafe_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = prices.groupBy("product").count().where(F.col("count") > 1)
     offers = lookup(prices, shared, "product", "left_semi")
     offers = materialise(offers.select(_CAFE, "product", F.ln("price").alias("value")), "offers")
-    if offers.isEmpty():
-        return offers.select(_CAFE, F.lit(0).cast("long").alias("products"), F.lit(0.0).alias("price_index"))
-
     parts = run_together(
         spark,
         {
@@ -108,50 +105,25 @@ def cafe_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _units_after_listing(exports: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The `units` of each `menu_item_id` bought in the days after each listing at a `price`.
-
-    Time is cut into blocks as long as that window, so a line meets only the listings of two blocks.
-    """
-    window = SALES_WINDOW_DAYS * DAY * MICROS
-    start, time = F.col("start"), F.col("time")
-    listings = (
-        exports.select(
-            F.col("id").alias("menu_item_id"),
-            F.unix_micros("exported_at").alias("start"),
-            parse_number(F.col("price")).alias("price"),
-        )
-        .distinct()
-        .where(F.col("price") > 0)
-        .withColumn("block", F.explode(F.array(F.floor(start / window), F.floor(start / window) + 1)))
-    )
-    bought = distinct_lines(items.where(F.col("quantity") > 0), "order_id", "menu_item_id", "quantity")
-    sales = (
-        lookup(bought, timed_orders(orders), "order_id", "inner")
-        .withColumn("time", F.unix_micros("order_time"))
-        .withColumn("block", F.floor(time / window))
-    )
-    return (
-        lookup(sales, listings, ["menu_item_id", "block"], "inner")
-        .where((time >= start) & (time < start + window))
-        .groupBy("menu_item_id", "start", "price")
-        .agg(F.sum("quantity").alias("units"))
-    )
-
-
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the percent by which an item's units move when its price moves by one.
 
-    This is the slope of log units on log price with an intercept per item, so only changes in an
-    item's own price count; it is null if no item's price ever changed.
+    An observation is an item's price in a copy of the menu, with the units bought in the four weeks
+    after. The result is the slope of log units on log price with an intercept per item, so only
+    changes in an item's own price count; it is null if no item's price ever changed.
     """
-    observations = _units_after_listing(
-        read_table(spark, data_dir, "menu_exports"),
-        read_table(spark, data_dir, "sales_orders_items"),
-        read_table(spark, data_dir, "sales_orders"),
+    bought = read_table(spark, data_dir, "sales_orders_items").where(F.col("quantity") > 0)
+    lines = distinct_lines(bought, "order_id", "menu_item_id", "quantity")
+    sales = lookup(lines, timed_orders(read_table(spark, data_dir, "sales_orders")), "order_id", "inner")
+    observations = (
+        with_recent_listings(sales, read_table(spark, data_dir, "menu_exports"), SALES_WINDOW_DAYS)
+        .where(F.col("menu_price") > 0)
+        .groupBy("menu_item_id", "exported_at", "menu_price")
+        .agg(F.sum("quantity").alias("units"))
     )
-    price, units, count = F.ln("price"), F.ln("units"), F.count("*")
-    repriced = F.min("price") < F.max("price")
+
+    price, units, count = F.ln("menu_price"), F.ln("units"), F.count("*")
+    repriced = F.min("menu_price") < F.max("menu_price")
     per_item = observations.groupBy("menu_item_id").agg(
         count.alias("observations"),
         F.when(repriced, F.covar_pop(price, units) * count).alias("covariation"),

@@ -18,20 +18,15 @@ UNDATED = "undated"
 MONTH = re.compile(rf"\d{{4}}-\d\d|{UNDATED}")
 
 
-def _order_month() -> Column:
-    return F.coalesce(month_label(utc_date(parse_time(F.col("created_at")))), F.lit(UNDATED))
-
-
-def _fact_rows(orders: DataFrame) -> DataFrame:
-    return enrich_orders(orders.distinct())
+def _month_of(time: Column) -> Column:
+    return F.coalesce(month_label(utc_date(time)), F.lit(UNDATED))
 
 
 def rebuild_orders(orders: DataFrame, path: str) -> None:
     """Replace the fact with one row per order, in one partition per `order_month`."""
-    month = F.coalesce(F.substring("order_date", 1, 7), F.lit(UNDATED))
-    rows = for_partitioned_write(_fact_rows(orders).withColumn("order_month", month), "order_month")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("order_month").parquet(path)
+    rows = enrich_orders(orders.distinct()).withColumn("order_month", _month_of(F.col("created_at")))
+    writer = for_partitioned_write(rows, "order_month").write.partitionBy("order_month")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def reload_month(orders: DataFrame, path: str, month: str) -> None:
@@ -41,8 +36,8 @@ def reload_month(orders: DataFrame, path: str, month: str) -> None:
     """
     if not MONTH.fullmatch(month):
         raise ValueError(f"not a month: {month!r}")
-    rows = _fact_rows(orders.where(_order_month() == month))
-    rows.write.mode("overwrite").parquet(f"{path}/order_month={month}")
+    of_month = orders.where(_month_of(parse_time(F.col("created_at"))) == month)
+    enrich_orders(of_month.distinct()).write.mode("overwrite").parquet(f"{path}/order_month={month}")
 
 
 def backfill_orders_fact(

@@ -64,9 +64,8 @@ def compact(
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     staged = table.stage(table.read(wanted), F.pmod(place, _per_partition(table, wanted)))
     after = footprints(table, staged)
-    if {label: found.rows for label, found in after.items()} != {
-        label: before[label].rows for label in wanted
-    }:
+    counted = {label: found.rows for label, found in after.items()}
+    if counted != {label: before[label].rows for label in wanted}:
         raise RuntimeError(f"the rewritten files of {table.path} hold other rows than the old ones")
     table.commit(staged, replacing=wanted)
     return before, before | after

@@ -47,10 +47,10 @@ def with_problems(rows: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
 def quarantine(rows: DataFrame, checks: Mapping[str, Check], path: str) -> DataFrame:
     """Store each distinct row under `status=clean` or `status=quarantined`; return the latter."""
     status = F.when(F.size("problems") > 0, QUARANTINED).otherwise(CLEAN)
-    judged = with_problems(rows.distinct(), checks).withColumn("status", status)
-    writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    checked = with_problems(rows.distinct(), checks).withColumn("status", status)
+    writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("status").parquet(path)
-    stored = rows.sparkSession.read.schema(judged.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(checked.schema).parquet(path)
     return stored.where(F.col("status") == QUARANTINED)
 
 

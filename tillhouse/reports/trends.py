@@ -9,7 +9,7 @@ from tillhouse.operators.dimensions import cafe_dimension
 from tillhouse.operators.history import cafe_orders
 from tillhouse.sources.tables import read_table
 
-# A day is judged against up to 28 earlier trading days, and against no fewer than 14.
+# A day is measured against up to 28 earlier trading days, and against no fewer than 14.
 BASELINE_DAYS = 28
 MIN_BASELINE_DAYS = 14
 ANOMALY_Z_SCORE = 3

@@ -17,15 +17,17 @@ from tillhouse.operators.layout import for_parsing
 
 INTEGER = r"[+-]?\d+"
 
-# The types a column can be given, narrowest first, and what their values look like.
-TYPE_PATTERNS = {
-    "int": INTEGER,
-    "bigint": INTEGER,
-    "double": NUMBER,
-    "boolean": "(?i)true|false",
-    "date": ISO_DATE,
-    "timestamp": ISO_TIME,
+# The types a column can be given, narrowest first: what a value of each looks like, and the
+# narrower types whose values it can hold as well.
+COLUMN_TYPES = {
+    "int": (INTEGER, ()),
+    "bigint": (INTEGER, ("int",)),
+    "double": (NUMBER, ("int", "bigint")),
+    "boolean": ("(?i)true|false", ()),
+    "date": (ISO_DATE, ()),
+    "timestamp": (ISO_TIME, ("date",)),
 }
+TEXT_TYPE = "string"
 
 
 def typed(text: Column, type_name: str) -> Column:
@@ -33,10 +35,9 @@ def typed(text: Column, type_name: str) -> Column:
     return parse_time(text) if type_name == "timestamp" else text.try_cast(type_name)
 
 
-def _records(files: DataFrame, *carried: Column | str) -> DataFrame:
-    per_file = files.select(*carried, record_lines(F.col("content")).alias("_lines"))
-    lines = per_file.withColumn("_line", F.explode("_lines"))
-    return compute_once(lines, "_fields", split_fields(F.col("_line")))
+def _with_headers(files: DataFrame, *file_names: str) -> DataFrame:
+    chosen = for_parsing(files.where(F.col("file_name").isin(*file_names)))
+    return compute_once(chosen, "header", header_names(F.col("content")))
 
 
 def read_delivered(files: DataFrame, file_name: str, columns: Sequence[str]) -> DataFrame:
@@ -44,54 +45,51 @@ def read_delivered(files: DataFrame, file_name: str, columns: Sequence[str]) ->
 
     Absent columns, missing last fields and empty fields are null; other columns are dropped.
     """
-    chosen = files.where(F.col("file_name") == file_name)
-    headed = compute_once(chosen, "_header", header_names(F.col("content")))
-    places = F.array(*[F.array_position("_header", name) - 1 for name in columns])
-    return _records(headed, "folder", places.cast("array<int>").alias("_places")).select(
-        "folder",
-        *[
-            empty_to_null(F.get("_fields", F.col("_places")[index])).alias(name)
-            for index, name in enumerate(columns)
-        ],
+    places = F.array(*[F.array_position("header", name) - 1 for name in columns])
+    lines = (
+        _with_headers(files, file_name)
+        .withColumn("places", places.cast("array<int>"))
+        .withColumn("line", F.explode(record_lines(F.col("content"))))
     )
+    values = [
+        empty_to_null(F.get("fields", F.col("places")[index])).alias(name)
+        for index, name in enumerate(columns)
+    ]
+    return compute_once(lines, "fields", split_fields(F.col("line"))).select("folder", *values)
+
+
+def _narrowest_type(value: Column) -> Column:
+    fitting = [
+        F.when(matches(value, pattern) & typed(value, name).isNotNull(), name)
+        for name, (pattern, _) in COLUMN_TYPES.items()
+    ]
+    return F.when(value.isNotNull(), F.coalesce(*fitting, F.lit(TEXT_TYPE)))
 
 
 def infer_column_types(files: DataFrame, file_names: Sequence[str]) -> DataFrame:
     """For each file name and header name, the narrowest type that fits every value.
 
     Columns: `file_name`, `column_name`, `position` (the earliest in any header), `inferred_type`
-    and `value_count`. Values are judged untrimmed, and a column without any is a string.
+    and `value_count`. Values are taken untrimmed, and a column without any is a string.
     """
-    chosen = for_parsing(files.where(F.col("file_name").isin(*file_names)))
-    headed = compute_once(chosen, "_header", header_names(F.col("content")))
-    name = F.posexplode("_header").alias("position", "column_name")
-    declared = headed.select("file_name", name, F.lit(None).cast("string").alias("value"))
-    values = (
-        _records(headed, "file_name", "_header")
-        .select("*", name)
-        .where(F.array_position("_header", F.col("column_name")) == F.col("position") + 1)
-        .withColumn("value", empty_to_null(F.get("_fields", F.col("position"))))
-        .select(*declared.columns)
+    # A file without records still declares its columns, through one line that is null.
+    lines = _with_headers(files, *file_names).withColumn(
+        "line", F.explode_outer(record_lines(F.col("content")))
     )
-
-    value = F.col("value")
-    always_fits = {
-        type_name: F.bool_and(matches(value, pattern) & _in_range(value, type_name))
-        for type_name, pattern in TYPE_PATTERNS.items()
-    }
-    narrowest = F.coalesce(
-        *[F.when(fits, type_name) for type_name, fits in always_fits.items()], F.lit("string")
+    position = F.col("position")
+    cells = (
+        compute_once(lines, "fields", split_fields(F.col("line")))
+        .select("file_name", "header", "fields", F.posexplode("header").alias("position", "column_name"))
+        .where(F.array_position("header", F.col("column_name")) == position + 1)
+        .withColumn("value", empty_to_null(F.get("fields", position)))
+        .withColumn("kind", _narrowest_type(F.col("value")))
     )
-    return (
-        declared.unionByName(values)
-        .groupBy("file_name", "column_name")
-        .agg(
-            F.min("position").alias("position"),
-            narrowest.alias("inferred_type"),
-            F.count(value).alias("value_count"),
-        )
+    holding_all = [
+        F.when(F.bool_and(F.col("kind").isin(name, *narrower)), name)
+        for name, (_, narrower) in COLUMN_TYPES.items()
+    ]
+    return cells.groupBy("file_name", "column_name").agg(
+        F.min(position).alias("position"),
+        F.coalesce(*holding_all, F.lit(TEXT_TYPE)).alias("inferred_type"),
+        F.count("kind").alias("value_count"),
     )
-
-
-def _in_range(value: Column, type_name: str) -> Column:
-    return F.when(value.isNotNull(), typed(value, type_name).isNotNull())

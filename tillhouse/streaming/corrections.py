@@ -37,7 +37,8 @@ def refresh_cafe_totals(totals: VersionedTable, orders: VersionedTable) -> None:
         F.when(sign < 0, fetched_at).alias("removed"),
     )
     stored, added, removed = F.max("last_fetched_at"), F.max("added"), F.max("removed")
-    lost_latest = removed.eqNullSafe(stored) & stored.isNotNull() & ~F.coalesce(added >= stored, F.lit(False))
+    lost_latest = (removed == stored) & (added.isNull() | (added < stored))
+    known_latest = F.when(lost_latest, None).otherwise(F.greatest(stored, added))
     updated = (
         totals.read()
         .unionByName(moves, allowMissingColumns=True)
@@ -45,7 +46,7 @@ def refresh_cafe_totals(totals: VersionedTable, orders: VersionedTable) -> None:
         .agg(
             F.sum("orders").alias("orders"),
             exact_sum(F.col("revenue")).alias("revenue"),
-            F.when(~lost_latest, F.greatest(stored, added)).alias("last_fetched_at"),
+            known_latest.alias("last_fetched_at"),
         )
         .where(F.col("orders") > 0)
     )

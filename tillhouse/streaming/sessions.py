@@ -60,8 +60,11 @@ def extend_sessions(sessions: VersionedTable, counted: VersionedTable) -> None:
     days = sessions.partitions()
     in_reach = days[max(bisect_left(days, new_days[0]) - 1, 0) :]
 
+    # Orders that were only moved to other files, as by a compaction, are not new.
+    removed, added = counted.changes_since(followed)
+    orders = added.join(removed, counted.schema.names, "left_anti")
+
     # Orders within one gap-long period are surely one spell, so a café sorts at most a row an hour.
-    _, orders = counted.changes_since(followed)
     spells = orders.groupBy(
         "establishment_id", period_number(F.col("order_time"), SESSION_GAP_SECONDS).alias("period")
     ).agg(

@@ -1,13 +1,15 @@
 """The command line, and the workspace it runs in."""
 
+import json
 from types import SimpleNamespace
 
 import pytest
 
-from tests.building import CAFES_CSV, MENU_CSV, new_database, order, response
-from tests.comparing import assert_as_expected
+from tests.building import CAFES_CSV, MENU_CSV, line, new_database, order, response
+from tests.comparing import assert_as_expected, rows_of
 from tillhouse import cli, workspace
 from tillhouse.reports.trading import payment_method_mix
+from tillhouse.sinks.versioned import VersionedTable
 
 
 @pytest.fixture(autouse=True)
@@ -60,6 +62,36 @@ def test_database_settings_come_from_the_environment(spark, load_options, monkey
     assert database.read("cafes_table").count() == 2
 
 
+def test_a_folder_of_source_files_is_published(spark, tmp_path):
+    files = {
+        "cafes.csv": CAFES_CSV,
+        "menu_items.csv": MENU_CSV,
+        "orders_data.json": json.dumps(order(1), indent=2),
+        "orders_items_data.json": json.dumps([line(1, 1), line(2, 1, quantity=3)], indent=2),
+    }
+    (tmp_path / "source").mkdir()
+    for name, content in files.items():
+        (tmp_path / "source" / name).write_text(content, encoding="utf-8")
+    cli.main(["publish", f"{tmp_path}/source", f"{tmp_path}/curated"])
+
+    def published(table: str, column: str) -> list:
+        return [value for (value,) in rows_of(spark.read.parquet(f"{tmp_path}/curated/{table}"), column)]
+
+    assert published("cafes", "avg_seats") == [5, 50]
+    assert published("menu_items", "margin_percentage") == [66.67]
+    assert published("sales_orders", "day_of_week") == ["Monday"]
+    assert published("sales_orders_items", "total_price") == [5.0, 15.0]
+
+
+def test_a_versioned_table_is_compacted(spark, tmp_path, capsys):
+    table = VersionedTable(spark, f"{tmp_path}/table", "id bigint")
+    for _ in range(3):
+        table.append(spark.range(2))
+    cli.main(["compact", table.path])
+    assert capsys.readouterr().out == "3 files before, 1 after\n"
+    assert VersionedTable.open(spark, table.path).read().count() == 6
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def session(folder):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -57,6 +57,16 @@ def test_similar_menus_with_many_copies_and_near_copies(spark, tables):
     assert_as_expected(job, job(spark, data_dir), data_dir)
 
 
+def test_menus_that_only_share_a_core_range_are_not_compared(spark):
+    core = [f"core{n}" for n in range(12)]
+    menus = {menu: [*core, f"own{menu}", f"special{menu}"] for menu in range(300)}
+    menus[300] = [*core, "own7"]
+    rows = [(menu, product) for menu, products in menus.items() for product in products]
+    candidates = lookalikes.candidate_menus(frame(spark, "menu bigint, product string", rows))
+    assert {menu for (menu,) in rows_of(candidates, "menu_a")} == {300}
+    assert (300, 7, 27) in rows_of(candidates)
+
+
 def least_squares_index(offers: list[tuple[int, str, float]]) -> dict[int, float]:
     """With the product effects taken out, the shortest solution averages 0 in every group."""
     sellers = Counter(product for _, product, _ in offers)

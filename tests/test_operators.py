@@ -12,7 +12,7 @@ from tests.comparing import rows_of
 from tillhouse.operators.components import connected_groups
 from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.operators.layout import for_partitioned_write
-from tillhouse.operators.pairs import pairs_within
+from tillhouse.operators.pairs import pairs_across, pairs_within
 from tillhouse.operators.running import running
 
 
@@ -44,6 +44,15 @@ def test_each_pair_comes_once_whatever_the_chunk_size(spark, chunk_size):
     assert rows_of(pairs_within(members, ["g"], "m", chunk_size)) == expected
 
 
+@pytest.mark.parametrize("chunk_size", [1, 7, 256])
+def test_pairs_across_two_sides_whatever_the_chunk_size(spark, chunk_size):
+    lefts = [(1, n) for n in range(40)] + [(2, 5), (2, 5), (3, None), (None, 1)]
+    rights = [(1, n) for n in range(30)] + [(2, 6), (3, 7), (4, 8), (None, 9)]
+    left, right = frame(spark, "g bigint, a bigint", lefts), frame(spark, "g bigint, b bigint", rights)
+    expected = [(g, a, b) for g, a in lefts for h, b in rights if g == h and g is not None]
+    assert rows_of(pairs_across(left, right, ["g"], chunk_size), "g", "a", "b") == expected
+
+
 def test_groups_follow_long_chains_and_hot_keys(spark):
     chance = random.Random(3)
     nodes = chance.sample(range(-500, 500), 420)

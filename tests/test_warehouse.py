@@ -1,10 +1,12 @@
 """The warehouse loads, into Parquet and into a database, with failures along the way."""
 
+import csv
 import json
 from dataclasses import dataclass, field, replace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.building import CAFES_CSV, MENU_CSV, at, line, new_database, order, response, write_tables
 from tests.comparing import rows_of
@@ -71,13 +73,25 @@ class Flaky:
 
 
 def test_csv_keeps_quotes_padding_and_backslashes(spark, sources):
-    cafes = read_csv_text(spark, sources.cafes, multiline=True)
+    cafes = read_csv_text(spark, sources.cafes)
     assert rows_of(cafes, "_c0", "id", "name", "map_url", "img_url", "location") == [
         ("0", "1", ' The "Bean", Ltd ', "https://maps.example/@1,2", None, "North "),
         ("1", "2", "Two\nLines", None, "C:\\pictures\\", "South"),
     ]
 
 
+@pytest.mark.parametrize("last_name, is_split", [('5" sub', True), ("Two\nLines", False)])
+def test_a_large_file_is_split_unless_a_record_spans_lines(spark, settings, tmp_path, last_name, is_split):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    rows = [(str(n), f'The "{n}", Ltd') for n in range(2000)] + [("last", last_name)]
+    with open(tmp_path / "large.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("id", "name"), *rows])
+
+    read = read_csv_text(spark, str(tmp_path / "large.csv"))
+    assert rows_of(read, "id", "name") == sorted(rows)
+    assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_declared_columns_are_found_by_name(spark, sources):
     menu = read_csv(spark, sources.menu, schemas.MENU_ITEMS)
     assert rows_of(menu, "id", "price", "cost") == [(1, "9.0", "3.0")]

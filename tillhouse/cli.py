@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import find_jobs
+from tillhouse.plans.compaction import compact
+from tillhouse.plans.curated import publish_folder
 from tillhouse.plans.extract import poll_tills
 from tillhouse.plans.hourly import run_waiting_hours
 from tillhouse.plans.raw_layer import convert_csv_folder
 from tillhouse.plans.warehouse import Sources, load_warehouse
 from tillhouse.session import build_session
 from tillhouse.sinks.database import Database
+from tillhouse.sinks.versioned import VersionedTable
 from tillhouse.sinks.warehouse import ParquetWarehouse, Warehouse
 from tillhouse.tasks import Retries
 
@@ -56,8 +59,17 @@ def _hourly(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _convert(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    raw = ParquetWarehouse(spark, arguments.raw)
-    return convert_csv_folder(spark, arguments.source, raw, arguments.multiline)
+    return convert_csv_folder(spark, arguments.source, ParquetWarehouse(spark, arguments.raw))
+
+
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return publish_folder(spark, arguments.source, ParquetWarehouse(spark, arguments.curated))
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    states = compact(VersionedTable.open(spark, arguments.table))
+    before, after = (sum(found.files for found in state.values()) for state in states)
+    print(f"{before} files before, {after} after")
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
@@ -109,7 +121,12 @@ def _parser() -> argparse.ArgumentParser:
     convert = command("convert", _convert, "convert a folder of CSV sources to raw Parquet")
     convert.add_argument("source")
     convert.add_argument("raw")
-    convert.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
+
+    publish = command("publish", _publish, "enrich a folder of source files into curated Parquet")
+    publish.add_argument("source", help="holds cafes.csv, menu_items.csv and the sales' JSON files")
+    publish.add_argument("curated")
+
+    command("compact", _compact, "merge the small files of a versioned table").add_argument("table")
 
     command("list", None, "name the jobs that `run` can run")
 

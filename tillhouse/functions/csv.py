@@ -22,6 +22,12 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
 
 
+def is_whole_record(line: Column) -> Column:
+    """Whether every quoted field that opens in the line also closes in it."""
+    field = f'(?:{_QUOTED}|(?!")[^,]*+)'
+    return ~line.contains('"') | matches(line, f"\ufeff?+{field}(?:,{field})*+")
+
+
 def header_names(content: Column) -> Column:
     """The names in a file's first line; a blank one is called `_c` and its position."""
     first_line = F.regexp_replace(F.substring_index(content, "\n", 1), r"\r\z", "")

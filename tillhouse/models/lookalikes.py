@@ -1,19 +1,22 @@
 """Cafés that resemble each other: one place listed twice, or nearly the same menu."""
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import name_key
 from tillhouse.operators.components import connected_groups
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.pairs import pairs_within
+from tillhouse.operators.pairs import pairs_across, pairs_within
 from tillhouse.operators.products import cafe_menus
+from tillhouse.operators.running import running
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import materialise
 
-MIN_SIMILARITY = 0.8
+MIN_SIMILARITY = Fraction(4, 5)
 
-# Two menus become candidates if all hashes of one band agree. At a similarity of 0.8 that happens
+# Two menus share a bucket if all hashes of one band agree. At a similarity of 0.8 that happens
 # to 99.99% of pairs, and at 0.1 to three in 100,000.
 BANDS = 30
 HASHES_PER_BAND = 6
@@ -47,23 +50,58 @@ def _menu_of_each_cafe(listings: DataFrame) -> DataFrame:
     return lookup(cafes, firsts, "fingerprint", "inner").drop("fingerprint")
 
 
-def _candidates(products: DataFrame) -> DataFrame:
-    """Pairs of menus that MinHash proposes and whose sizes allow the similarity."""
+def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
+    return part * share.denominator >= whole * share.numerator
+
+
+def _shared_buckets(products: DataFrame) -> DataFrame:
+    """Each `menu` with its MinHash `bucket` of every band in which it is not alone."""
     minima = [F.min(F.xxhash64("product", "band", F.lit(n))) for n in range(HASHES_PER_BAND)]
     buckets = (
         products.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
         .groupBy("menu", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"), F.count("*").alias("size"))
-        .select("bucket", F.struct("size", "menu").alias("member"))
+        .agg(F.xxhash64("band", *minima).alias("bucket"))
+        .drop("band")
+    )
+    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    return lookup(buckets, shared, "bucket", "left_semi")
+
+
+def _rare_products(products: DataFrame) -> DataFrame:
+    """Each `menu` and its `size` with the products that can be the rarest it shares with a match.
+
+    If that product comes too late in a menu's order from rare to common, too few are `left` to
+    share. This is the prefix filter of Xiao et al., "Efficient Similarity Joins" (2008).
+    """
+    spread = products.groupBy("product").agg(F.count("*").alias("menus"))
+    counted = lookup(products, spread, "product", "inner").withColumn("rank", F.lit(1))
+    ranked = running(counted, ["menus", "product"], by=["menu"], sums=["rank"])
+    size, left = F.col("rank_total"), F.col("rank_total") - F.col("rank_before")
+    return ranked.where(_at_least(left, size, MIN_SIMILARITY)).select(
+        "menu", "product", size.alias("size"), left.alias("left")
     )
-    pairs = pairs_within(materialise(buckets, "buckets"), ["bucket"], "member")
+
+
+def candidate_menus(products: DataFrame) -> DataFrame:
+    """The pairs of menus worth comparing, from the rows of `menu` and `product`.
+
+    They must share both a bucket and a rare product. Buckets part the menus that differ widely. Rare
+    products part those that have the chain's core range in common, and with it their buckets.
+    """
+    entries = lookup(_rare_products(products), _shared_buckets(products), "menu", "inner").select(
+        F.xxhash64("bucket", "product").alias("key"), "menu", "size", "left"
+    )
+    entries = materialise(entries, "buckets")
+
+    # The smaller menu of a pair must give a greater part of itself.
+    smaller = entries.where(_at_least(F.col("left"), F.col("size"), 2 / (1 + 1 / MIN_SIMILARITY)))
+    a, b = (F.struct("size", "menu").alias(side) for side in "ab")
+    pairs = pairs_across(smaller.select("key", a), entries.select("key", b), ["key"])
+    size_a, size_b = F.col("a.size"), F.col("b.size")
     return (
-        pairs.where(F.col("first.size") / F.col("second.size") >= MIN_SIMILARITY)
-        .select(
-            F.col("first.menu").alias("menu_a"),
-            F.col("second.menu").alias("menu_b"),
-            (F.col("first.size") + F.col("second.size")).alias("sizes"),
-        )
+        pairs.where((F.col("a") < F.col("b")) & _at_least(size_a, size_b, MIN_SIMILARITY))
+        .select(F.col("a.menu"), F.col("b.menu"), size_a + size_b)
+        .toDF("menu_a", "menu_b", "sizes")
         .distinct()
     )
 
@@ -79,14 +117,15 @@ def similar_cafe_menus(spark: SparkSession, data_dir: str) -> DataFrame:
     cafes = materialise(_menu_of_each_cafe(listings), "menus")
     firsts = cafes.where(F.col("establishment_id") == F.col("menu"))
     products = lookup(listings, firsts, "establishment_id", "inner").select("menu", "product")
+    products = materialise(products, "menus")
 
-    of_a = _candidates(products).join(products.toDF("menu_a", "product"), "menu_a")
+    of_a = candidate_menus(products).join(products.toDF("menu_a", "product"), "menu_a")
     shared = F.count("*")
     similar = (
         of_a.join(products.toDF("menu_b", "product"), ["menu_b", "product"], "left_semi")
         .groupBy("menu_a", "menu_b", "sizes")
         .agg(shared.alias("shared"), (shared / (F.col("sizes") - shared)).alias("similarity"))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
+        .where(F.col("similarity") >= float(MIN_SIMILARITY))
     )
     owners = cafes.select("menu", "establishment_id")
     near = similar.join(owners.toDF("menu_a", "first"), "menu_a").join(

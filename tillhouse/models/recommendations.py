@@ -6,7 +6,7 @@ same random numbers, so two of them meet about as often as their sales overlap (
 "Maximally Consistent Sampling", 2018). Every group then votes for its best sellers.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -38,6 +38,11 @@ def _peer_groups(shares: DataFrame, cafes: DataFrame) -> DataFrame:
     return peers.select(_CAFE, "group").unionByName(cafes.withColumn("group", F.lit(WHOLE_CHAIN)))
 
 
+def _page(rank: Column) -> Column:
+    """Each page of a chart is twice as long as the one before, so any depth takes few requests."""
+    return F.floor(F.log2(rank + 1))
+
+
 def recommend(sales: DataFrame, listings: DataFrame, suggestions: int = SUGGESTIONS) -> DataFrame:
     """The best products that each café does not list, by `position`.
 
@@ -67,11 +72,13 @@ def recommend(sales: DataFrame, listings: DataFrame, suggestions: int = SUGGESTI
 
     # A café reads each chart deep enough to find its suggestions even below all that it lists.
     sizes = members.groupBy("group").agg((F.count("*") + SMALL_GROUP_PENALTY).alias("voters"))
+    rank, deepest = F.col("rank"), F.col("listed") + suggestions - 1
     requests = lookup(members.join(cafes, _CAFE), sizes, "group", "inner").withColumn(
-        "rank", F.explode(F.sequence(F.lit(0).cast("long"), F.col("listed") + suggestions - 1))
+        "page", F.explode(F.sequence(F.lit(0).cast("long"), _page(deepest)))
     )
     scores = (
-        lookup(requests, charts, ["group", "rank"], "inner")
+        lookup(requests, charts.withColumn("page", _page(rank)), ["group", "page"], "inner")
+        .where(rank <= deepest)
         .groupBy(_CAFE, "product")
         .agg((F.sum(F.col("weight") / F.col("voters")) / (LOTTERIES + 1)).cast("double").alias("score"))
         .join(listings, [_CAFE, "product"], "left_anti")

@@ -10,6 +10,26 @@ from tillhouse.operators.joins import lookup
 CHUNK_SIZE = 256
 
 
+def pairs_across(
+    left: DataFrame, right: DataFrame, group: Sequence[str], chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
+    """Each row of `left` with each row of `right` that is in the same group.
+
+    A group's left rows are hashed into chunks, and its right rows are repeated for each chunk. So a
+    row meets about `chunk_size` others at most, and the work of a large group is spread like its
+    bytes. `left` is read three times.
+    """
+    chunks = F.col("_chunks")
+    sizes = left.groupBy(*group).agg(F.ceil(F.count("*") / chunk_size).alias("_chunks"))
+    dealt = lookup(left, sizes, group, "inner").select(
+        *left.columns, F.pmod(F.xxhash64(*left.columns), chunks).alias("_chunk")
+    )
+    repeated = lookup(right, sizes, group, "inner").select(
+        *right.columns, F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("_chunk")
+    )
+    return repeated.join(dealt, [*group, "_chunk"]).drop("_chunk")
+
+
 def pairs_within(
     members: DataFrame, group: Sequence[str], member: str, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:

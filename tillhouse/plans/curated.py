@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.operators.enrich import enrich_cafes, enrich_menu, enrich_order_items, enrich_orders
 from tillhouse.sinks.warehouse import ParquetWarehouse, Warehouse
+from tillhouse.sources.files import read_csv, read_whole_files
 from tillhouse.sources.landed import landed_items, landed_orders
 from tillhouse.sources.tables import read_table
 from tillhouse.tasks import run_together
@@ -19,6 +20,7 @@ ENRICHMENTS = {
     "sales_orders": enrich_orders,
     "sales_orders_items": enrich_order_items,
 }
+DIMENSIONS = ("cafes", "menu_items")
 
 
 def publish(spark: SparkSession, inputs: dict[str, DataFrame], curated: Warehouse) -> None:
@@ -48,6 +50,22 @@ def null_counts(curated: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, map(profile, ENRICHMENTS))
 
 
+def _landed_sales(files: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "sales_orders": landed_orders(files).select(*schemas.ORDER.names),
+        "sales_orders_items": landed_items(files).select(*schemas.ORDER_ITEM.names),
+    }
+
+
+def publish_folder(spark: SparkSession, source_dir: str, curated: Warehouse) -> DataFrame:
+    """Publish a folder's café and menu CSV and the sales landed in or below it, and profile them."""
+    dimensions = {
+        name: read_csv(spark, f"{source_dir}/{name}.csv", schemas.INPUT_TABLES[name]) for name in DIMENSIONS
+    }
+    publish(spark, dimensions | _landed_sales(read_whole_files(spark, source_dir, "*.json")), curated)
+    return null_counts(curated)
+
+
 def _layer(spark: SparkSession, output_dir: str | None) -> ParquetWarehouse:
     return ParquetWarehouse(spark, output_dir or new_folder(spark, "curated"))
 
@@ -66,14 +84,8 @@ def publish_landed_sales(
 ) -> DataFrame:
     """Publish cafés, menu and the sales in the landed files, and profile the published tables."""
     curated = _layer(spark, output_dir)
-    files = read_table(spark, data_dir, "landed_files")
-    inputs = {
-        "cafes": read_table(spark, data_dir, "cafes"),
-        "menu_items": read_table(spark, data_dir, "menu_items"),
-        "sales_orders": landed_orders(files).select(*schemas.ORDER.names),
-        "sales_orders_items": landed_items(files).select(*schemas.ORDER_ITEM.names),
-    }
-    publish(spark, inputs, curated)
+    dimensions = {name: read_table(spark, data_dir, name) for name in DIMENSIONS}
+    publish(spark, dimensions | _landed_sales(read_table(spark, data_dir, "landed_files")), curated)
     return null_counts(curated)
 
 

@@ -36,14 +36,12 @@ class Sources:
 
 def load_cafes(spark: SparkSession, csv_path: str, warehouse: Warehouse) -> None:
     """Replace the café dimension with the enriched café file."""
-    cafes = read_csv(spark, csv_path, schemas.CAFES, multiline=True)
-    warehouse.replace(CAFES_TABLE, enrich_cafes(cafes))
+    warehouse.replace(CAFES_TABLE, enrich_cafes(read_csv(spark, csv_path, schemas.CAFES)))
 
 
 def load_menu(spark: SparkSession, csv_path: str, warehouse: Warehouse) -> None:
     """Replace the menu dimension with the enriched menu file."""
-    menu = read_csv(spark, csv_path, schemas.MENU_ITEMS, multiline=True)
-    warehouse.replace(MENU_TABLE, enrich_menu(menu))
+    warehouse.replace(MENU_TABLE, enrich_menu(read_csv(spark, csv_path, schemas.MENU_ITEMS)))
 
 
 def append_orders(orders: DataFrame, warehouse: Warehouse) -> None:

@@ -21,6 +21,7 @@ BOUNDED_BROADCASTS = {
     "missing_order_ids",
     "feed_outages",
     "sale_arrival_delays",
+    "order_corrections",
 }
 
 

@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import DataType
 
-from tests.building import at
+from tests.building import at, frame
 from tests.comparing import rows_of
 from tillhouse import schemas
+from tillhouse.plans.curated import ENRICHMENTS, publish_franchise_files
 from tillhouse.plans.raw_layer import (
     SOURCE_FILES,
     convert_csv_folder,
@@ -112,3 +114,31 @@ def test_a_missing_source_file_is_reported_and_skipped(spark, tmp_path):
         ("sales_orders_items", "missing", None),
     ]
     assert raw.read("menu_items").dtypes == [("id", "int"), ("price", "double"), ("is_vegan", "boolean")]
+
+
+def declared(text: str | None, kind: DataType) -> str | int | float | None:
+    if not text or kind == schemas.TEXT:
+        return text or None
+    try:
+        value = int(text) if kind == schemas.ID else float(text)
+    except ValueError:
+        return None
+    return value if kind == schemas.AMOUNT or abs(value) < 2**63 else None
+
+
+def test_franchisees_are_published_by_the_rules_of_the_chain(spark, data_dir, tmp_path):
+    profile = publish_franchise_files(spark, data_dir, str(tmp_path))
+    sizes = {}
+    for table, enrich in ENRICHMENTS.items():
+        schema = schemas.INPUT_TABLES[table]
+        rows = [
+            (folder, *(declared(record.get(field.name), field.dataType) for field in schema))
+            for folder, name, _, records in delivered(data_dir)
+            if name == f"{table}.csv"
+            for record in records
+        ]
+        expected = enrich(frame(spark, f"folder string, {schema.toDDL()}", rows))
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{table}")) == rows_of(expected)
+        sizes |= Counter((row[0], table) for row in rows)
+    reported = rows_of(profile.where("column_name = 'id'"), "folder", "table_name", "row_count")
+    assert reported == sorted((*key, size) for key, size in sizes.items())

@@ -18,6 +18,9 @@ EMPTY = "empty"
 # The columns that identify a delivery, in the order that makes one later than another.
 DELIVERY = ("fetched_at", "fetch_id")
 
+# The columns in which two deliveries of an order can differ.
+ORDER_VALUES = ("establishment_id", "created_at", "payment_method", "total_amount")
+
 FIRST_ERROR_STATUS = 400
 
 

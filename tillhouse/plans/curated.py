@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.operators.enrich import enrich_cafes, enrich_menu, enrich_order_items, enrich_orders
 from tillhouse.sinks.warehouse import ParquetWarehouse, Warehouse
+from tillhouse.sources.deliveries import read_delivered_as
 from tillhouse.sources.files import read_csv, read_whole_files
 from tillhouse.sources.landed import landed_items, landed_orders
 from tillhouse.sources.tables import read_table
@@ -31,8 +32,8 @@ def publish(spark: SparkSession, inputs: dict[str, DataFrame], curated: Warehous
     run_together(spark, steps)
 
 
-def null_counts(curated: Warehouse) -> DataFrame:
-    """For each column of the curated tables, the rows and how many of them are null."""
+def null_counts(curated: Warehouse, *by: str) -> DataFrame:
+    """For each column of the curated tables, the rows and how many are null, per group if `by`."""
 
     def profile(table: str) -> DataFrame:
         rows = curated.read(table)
@@ -44,8 +45,9 @@ def null_counts(curated: Warehouse) -> DataFrame:
                 (F.count("*") - F.count(rows[name])).alias("null_count"),
             )
             for name in rows.columns
+            if name not in by
         ]
-        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        return rows.groupBy(*by).agg(F.array(*columns).alias("columns")).select(*by, F.inline("columns"))
 
     return reduce(DataFrame.unionByName, map(profile, ENRICHMENTS))
 
@@ -89,6 +91,22 @@ def publish_landed_sales(
     return null_counts(curated)
 
 
+def publish_franchise_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the franchisees' CSV files by the chain's rules, and profile each franchisee's rows.
+
+    The nulls show which columns a franchisee lacks or spells unreadably, before joining the warehouse.
+    """
+    curated = _layer(spark, output_dir)
+    files = read_table(spark, data_dir, "csv_files")
+    inputs = {
+        name: read_delivered_as(files, f"{name}.csv", schemas.INPUT_TABLES[name]) for name in ENRICHMENTS
+    }
+    publish(spark, inputs, curated)
+    return null_counts(curated, "folder")
+
+
 def publish_menu(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace only the curated menu, as after a price change, and return it."""
     curated = _layer(spark, output_dir)

@@ -13,6 +13,7 @@ from tillhouse import schemas
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.payloads import (
     DELIVERY,
+    ORDER_VALUES,
     delivered_baskets,
     delivered_orders,
     latest_delivery,
@@ -21,8 +22,6 @@ from tillhouse.sinks.versioned import VersionedTable
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import cached, new_folder
 
-ORDER_VALUES = ("establishment_id", "created_at", "payment_method", "total_amount")
-
 # `change` says what an order's latest delivery did to its row; `source` where a line came from.
 ORDER_COLUMNS = (
     "id bigint, establishment_id bigint, created_at string, payment_method string, "

@@ -8,12 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.csv import header_names, record_lines, split_fields
-from tillhouse.functions.text import NUMBER, empty_to_null, matches
+from tillhouse.functions.text import NUMBER, empty_to_null, matches, parse_number
 from tillhouse.functions.times import ISO_DATE, ISO_TIME, parse_time
 from tillhouse.operators.columns import compute_once
 from tillhouse.operators.layout import for_parsing
+from tillhouse.schemas import AMOUNT
 
 INTEGER = r"[+-]?\d+"
 
@@ -58,6 +60,17 @@ def read_delivered(files: DataFrame, file_name: str, columns: Sequence[str]) ->
     return compute_once(lines, "fields", split_fields(F.col("line"))).select("folder", *values)
 
 
+def read_delivered_as(files: DataFrame, file_name: str, schema: StructType) -> DataFrame:
+    """`read_delivered` with the declared types; an unreadable id or amount is null."""
+
+    def declared(field: StructField) -> Column:
+        text = F.col(field.name)
+        return parse_number(text) if field.dataType == AMOUNT else text.try_cast(field.dataType)
+
+    records = read_delivered(files, file_name, schema.names)
+    return records.withColumns({field.name: declared(field) for field in schema})
+
+
 def _narrowest_type(value: Column) -> Column:
     fitting = [
         F.when(matches(value, pattern) & typed(value, name).isNotNull(), name)

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.building import AS_IF_LARGE, NO_COALESCING, frame
@@ -16,6 +17,11 @@ from tillhouse.operators.pairs import pairs_across, pairs_within
 from tillhouse.operators.running import running
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return list(tasks.values())
+
+
 @pytest.mark.parametrize("by", [["group"], []])
 def test_running_aggregates_across_ranges(spark, settings, by):
     settings(NO_COALESCING)
@@ -53,6 +59,17 @@ def test_pairs_across_two_sides_whatever_the_chunk_size(spark, chunk_size):
     assert rows_of(pairs_across(left, right, ["g"], chunk_size), "g", "a", "b") == expected
 
 
+def test_the_pairs_of_one_large_group_come_from_many_tasks(spark, settings):
+    settings(NO_COALESCING | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    members = spark.range(200).select((F.col("id") % 1).alias("g"), F.col("id").alias("m"))
+    for pairs in (
+        pairs_within(members, ["g"], "m", chunk_size=10),
+        pairs_across(members, members.toDF("g", "n"), ["g"], chunk_size=5),
+    ):
+        sizes = rows_per_task(pairs)
+        assert max(sizes) < 0.3 * sum(sizes)
+
+
 def test_groups_follow_long_chains_and_hot_keys(spark):
     chance = random.Random(3)
     nodes = chance.sample(range(-500, 500), 420)
@@ -86,6 +103,16 @@ def test_a_hot_key_is_split_even_against_a_grouped_dimension(spark, settings, ho
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_hot_key_is_split_even_if_an_aggregate_by_it_follows(spark, settings):
+    settings(AS_IF_LARGE)
+    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 1000)
+    facts = spark.range(0, 30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+
+    highest = lookup(facts, spark.range(1000).toDF("key"), "key").groupBy("key").max("x")
+    assert len(highest.collect()) == 1000
+    assert "skew=true" in highest._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_salting_spreads_identical_rows_and_changes_no_result(spark, settings, monkeypatch, how):
     settings(NO_COALESCING | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -96,8 +123,7 @@ def test_salting_spreads_identical_rows_and_changes_no_result(spark, settings, m
 
     joined = salted_lookup(facts, dimension, "key", how)
     assert rows_of(joined) == rows_of(facts.join(dimension, "key", how))
-    per_task = Counter(row.task for row in joined.select(F.spark_partition_id().alias("task")).collect())
-    assert max(per_task.values()) < 7000
+    assert max(rows_per_task(joined)) < 7000
 
 
 def test_a_large_output_folder_is_written_by_several_tasks(spark, settings, monkeypatch):
@@ -105,9 +131,5 @@ def test_a_large_output_folder_is_written_by_several_tasks(spark, settings, monk
     monkeypatch.setattr("tillhouse.operators.layout.SMALL_BYTES", 0)
     rows = spark.range(0, 30_000, numPartitions=8).select(F.lit("hot").alias("day"), F.xxhash64("id"))
 
-    def tasks(**options) -> int:
-        spread = for_partitioned_write(rows, "day", **options)
-        return len({row.task for row in spread.withColumn("task", F.spark_partition_id()).collect()})
-
-    assert tasks() > 1
-    assert tasks(may_split=False) == 1
+    assert len(rows_per_task(for_partitioned_write(rows, "day"))) > 1
+    assert len(rows_per_task(for_partitioned_write(rows, "day", may_split=False))) == 1

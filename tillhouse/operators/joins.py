@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.layout import is_small
+from tillhouse.operators.layout import forget_partitioning, is_small
 
 # A key is hot from this share of the rows on, so at most 100 are. Each is split into this many parts.
 HOT_SHARE = 0.01
@@ -21,12 +21,12 @@ def lookup(
     broadcasts the dimension while its size is under the session's threshold. Beyond that it
     shuffles both sides, and adaptive execution splits the partition of a hot key over many tasks.
 
-    It makes that split only if both sides come straight from a shuffle. A dimension that was just
-    grouped by the key would be joined where it lies, leaving the hot key in one task, so the key
-    is passed through a generator, which makes the planner forget that partitioning.
+    It makes that split only if both sides come straight from a shuffle, and if no later step counts
+    on a key's rows being together. So neither the dimension nor the result keeps its partitioning.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return facts.join(dimension.withColumn(keys[0], F.explode(F.array(keys[0]))), keys, how)
+    joined = facts.join(forget_partitioning(dimension, keys[0]), keys, how)
+    return forget_partitioning(joined, keys[0])
 
 
 def salted_lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:

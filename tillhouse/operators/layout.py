@@ -1,6 +1,7 @@
 """Spreading rows over tasks where Spark, which goes by bytes alone, would use too few or too many."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Up to this size, any one task can take all of the rows.
 SMALL_BYTES = 32 * 2**20
@@ -11,14 +12,25 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_BYTES
 
 
+def forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, but no longer known to be partitioned by `key`; nothing is moved.
+
+    Spark saves a shuffle wherever rows already lie together by some of the columns it needs, which
+    leaves all rows of a hot key in one task. It cannot follow a column through a generator.
+    """
+    return rows.withColumn(key, F.explode(F.array(key)))
+
+
+def deal_to_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def for_parsing(documents: DataFrame) -> DataFrame:
     """Deal a small table of text to all cores. It is read in one piece, but is costly to parse.
 
     A large table already comes in many pieces, and is left as it is.
     """
-    if documents.isStreaming or not is_small(documents):
-        return documents
-    return documents.repartition(documents.sparkSession.sparkContext.defaultParallelism)
+    return documents if documents.isStreaming or not is_small(documents) else deal_to_cores(documents)
 
 
 def for_partitioned_write(rows: DataFrame, *keys: str, may_split: bool = True) -> DataFrame:
@@ -28,5 +40,5 @@ def for_partitioned_write(rows: DataFrame, *keys: str, may_split: bool = True) -
     in opening files, so the folders are dealt to all cores instead of being merged into one task.
     """
     if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+        return deal_to_cores(rows, *keys)
     return rows.hint("rebalance", *keys) if may_split else rows.repartition(*keys)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
+from tillhouse.operators.layout import deal_to_cores, is_small
 from tillhouse.schemas import INPUT_TABLES
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
@@ -29,12 +30,15 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The same rows as a stream that takes each file once, as it arrives."""
-    if storage.is_file(spark, path):
-        # A file stream wants a folder or a pattern; this pattern matches just the one file.
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_SIZE}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    reader = spark.readStream.schema(schema).options(
+        recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_SIZE
+    )
+    if not storage.is_file(spark, path):
+        return reader.parquet(path)
+    # A file stream wants a folder or a pattern; this pattern matches just the one file.
+    folder, separator, name = path.rpartition("/")
+    rows = reader.parquet(f"{folder}{separator}{{{name}}}")
+    return deal_to_cores(rows) if is_small(read_parquet(spark, path, schema)) else rows
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import EXACT_SUM, exact_sum, to_cents
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.payloads import answered
 from tillhouse.plans.merges import merge_orders, orders_store
 from tillhouse.sinks.updates import signed_changes
@@ -24,7 +23,7 @@ def refresh_cafe_totals(totals: VersionedTable, orders: VersionedTable) -> None:
     """Apply to the totals what has changed in `orders` since they last followed it.
 
     Counts and sums move by the difference. A latest time cannot be subtracted, so the orders are
-    searched again, but only for the cafés that lost their latest order and got no newer one.
+    searched again, but only if a café has lost its latest order and got no newer one.
     """
     if orders.current.version == 0 or totals.has_reached(orders.current.version):
         return
@@ -57,14 +56,9 @@ def refresh_cafe_totals(totals: VersionedTable, orders: VersionedTable) -> None:
 def _with_latest_times(totals: DataFrame, orders: VersionedTable) -> DataFrame:
     # As a struct, the key also matches for the orders without a café.
     cafe = F.struct("establishment_id").alias("cafe")
-    unknown = totals.where(F.col("last_fetched_at").isNull()).select(cafe)
-    if unknown.isEmpty():
+    if totals.where(F.col("last_fetched_at").isNull()).isEmpty():
         return totals
-    found = (
-        lookup(orders.read().select(cafe, "fetched_at"), unknown, "cafe", "left_semi")
-        .groupBy("cafe")
-        .agg(F.max("fetched_at").alias("found"))
-    )
+    found = orders.read().groupBy(cafe).agg(F.max("fetched_at").alias("found"))
     return (
         totals.select("*", cafe)
         .join(found, "cafe", "left")

@@ -117,6 +117,12 @@ def test_a_further_run_keeps_the_dimensions_and_adds_only_its_sales(spark, tmp_p
     assert rows_of(warehouse.read(ORDERS_TABLE), "created_at")[0] == (at("2024-07-01 09:00"),)
 
 
+@pytest.mark.parametrize("table", ["", "..", "orders/../.."])
+def test_a_table_name_cannot_reach_outside_its_folder(spark, tmp_path, table):
+    with pytest.raises(ValueError, match="not a plain name"):
+        ParquetWarehouse(spark, str(tmp_path / "deep" / "warehouse")).replace(table, spark.range(1))
+
+
 def test_a_failed_step_fails_the_run(spark, tmp_path, sources):
     warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

@@ -24,7 +24,7 @@ def poll_tills(
     sales for newer ones. Returns the stored poll.
     """
     spark = tills.sparkSession
-    folder = f"{responses_dir}/poll={poll_id}"
+    folder = f"{responses_dir}/poll={storage.plain_name(poll_id)}"
     answers = request_sales(tills, fetch, timeout)
     if not storage.exists(spark, f"{folder}/_SUCCESS"):
         answers.write.mode("overwrite").parquet(folder)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillhouse import storage
 from tillhouse.sources.tables import read_parquet
 
 
@@ -40,7 +41,7 @@ class ParquetWarehouse:
     root: str
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return f"{self.root}/{storage.plain_name(table)}"
 
     def replace(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self.path(table))

@@ -1,5 +1,6 @@
 """Folder listings and small control files, on whichever file system a path names."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def plain_name(name: str) -> str:
+    """The name, provided that as part of a path it cannot lead out of its folder."""
+    if not re.fullmatch(r"\w[\w.-]*", name):
+        raise ValueError(f"not a plain name: {name!r}")
+    return name
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

@@ -1,5 +1,7 @@
 """Every job against the SQL that states its result, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_as_expected
@@ -10,22 +12,31 @@ JOBS = find_jobs()
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables(spark, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir).toArrow()
-    assert result.num_rows > 0
-    assert_as_expected(JOBS[name], result, awkward_dir)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The coming result of each selected case. One small job alone would leave most cores idle."""
+
+    def run(name: str, data_dir: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_as_expected(JOBS[name], JOBS[name](spark, sample_dir), sample_dir)
+@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "empty_dir"])
+def test_the_result_is_as_stated(request, results, name, data):
+    result = results[name, data].result()
+    assert result.num_rows > 0 or data != "awkward_dir"
+    assert_as_expected(JOBS[name], result, request.getfixturevalue(data))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_as_expected(JOBS[name], result, empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+@pytest.mark.parametrize("data", ["empty_dir"])
+def test_the_other_jobs_make_nothing_of_nothing(results, name, data):
+    assert results[name, data].result().num_rows == 0

@@ -11,9 +11,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(matches(field, _QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-        field
-    )
+    return F.when(matches(field, _QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:

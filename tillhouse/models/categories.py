@@ -37,9 +37,7 @@ def _clues() -> Column:
         "gluten_free": parse_flag(F.col("is_gluten_free")),
         "price": F.floor(F.log2(parse_number(F.col("price"))) * 2),
     }
-    marked = [
-        F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()
-    ]
+    marked = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
     return F.array_union(words, F.array(*marked))
 
 

@@ -37,9 +37,7 @@ def _lowest_parents(links: DataFrame, node: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every child up to its parent's lowest parent."""
     above = _lowest_parents(links, "node").withColumnRenamed("node", "parent")
-    return lookup(links, above, "parent").select(
-        "child", F.coalesce("lowest", "parent").alias("parent")
-    )
+    return lookup(links, above, "parent").select("child", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -12,9 +12,7 @@ HOT_SHARE = 0.01
 HOT_PARTS = 1024
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left"
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to a `dimension` that has few rows per key, on equally named columns.
 
     Cafés, menus and orders all grow with the chain, so nothing is forced into a broadcast. Spark

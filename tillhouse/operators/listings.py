@@ -26,9 +26,7 @@ def _block(time: Column) -> Column:
     return period_number(time, BLOCK_SECONDS)
 
 
-def _join_periods(
-    sales: DataFrame, sale_block: Column, periods: DataFrame, last_block: Column
-) -> DataFrame:
+def _join_periods(sales: DataFrame, sale_block: Column, periods: DataFrame, last_block: Column) -> DataFrame:
     """Each sale with the item's periods, from `exported_at` to before `until`, that hold its time."""
     blocks = F.explode(F.sequence(_block(F.col("exported_at")), last_block))
     keys = ["menu_item_id", "block"]

@@ -86,9 +86,7 @@ def append_hourly(table: VersionedTable, files: DataFrame) -> None:
     table.commit(table.stage(lines, file_per=utc_hour(landed_at)), replacing=())
 
 
-def compact_order_items_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def compact_order_items_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compact the items fact by day, loading it first if it is new, and report each day."""
     table = items_by_load_date(spark, output_dir or new_folder(spark, "order-items"))
     if table.current.version == 0:

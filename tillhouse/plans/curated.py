@@ -26,9 +26,7 @@ DIMENSIONS = ("cafes", "menu_items")
 
 def publish(spark: SparkSession, inputs: dict[str, DataFrame], curated: Warehouse) -> None:
     """Replace the curated table of each named input with its enriched rows; none is dropped."""
-    steps = {
-        name: partial(curated.replace, name, ENRICHMENTS[name](rows)) for name, rows in inputs.items()
-    }
+    steps = {name: partial(curated.replace, name, ENRICHMENTS[name](rows)) for name, rows in inputs.items()}
     run_together(spark, steps)
 
 
@@ -72,18 +70,14 @@ def _layer(spark: SparkSession, output_dir: str | None) -> ParquetWarehouse:
     return ParquetWarehouse(spark, output_dir or new_folder(spark, "curated"))
 
 
-def publish_curated_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def publish_curated_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish cafés, menu and the whole sales history, and profile the published tables."""
     curated = _layer(spark, output_dir)
     publish(spark, {name: read_table(spark, data_dir, name) for name in ENRICHMENTS}, curated)
     return null_counts(curated)
 
 
-def publish_landed_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def publish_landed_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish cafés, menu and the sales in the landed files, and profile the published tables."""
     curated = _layer(spark, output_dir)
     dimensions = {name: read_table(spark, data_dir, name) for name in DIMENSIONS}
@@ -91,9 +85,7 @@ def publish_landed_sales(
     return null_counts(curated)
 
 
-def publish_franchise_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def publish_franchise_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the franchisees' CSV files by the chain's rules, and profile each franchisee's rows.
 
     The nulls show which columns a franchisee lacks or spells unreadably, before joining the warehouse.
@@ -114,8 +106,6 @@ def publish_menu(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return curated.read("menu_items")
 
 
-def select_menu_price_list(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def select_menu_price_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the menu and read back only the columns of a price list."""
     return publish_menu(spark, data_dir, output_dir).select("id", "name", "price", "price_category")

@@ -58,9 +58,7 @@ def summary_changes(summary: VersionedTable, version: int) -> DataFrame:
     )
 
 
-def refresh_daily_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def refresh_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the daily summary up to date with the polled orders, and list what that changed."""
     folder = output_dir or new_folder(spark, "daily-sales")
     orders = orders_store(spark, f"{folder}/orders", read_table(spark, data_dir, "sales_orders"))

@@ -43,9 +43,7 @@ def _land_table(spark: SparkSession, data_dir: str, output_dir: str | None) -> s
     return land_run(responses, output_dir or new_folder(spark, "landing"))
 
 
-def extract_land_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def extract_land_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the polled sales as JSON and report what became of each response."""
     receipts = landing.read_landed(spark, _land_table(spark, data_dir, output_dir), landing.RECEIPTS)
     return receipts.select("fetch_id", "outcome", "has_order", "order_id", "item_count")

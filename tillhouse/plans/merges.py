@@ -155,9 +155,7 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return store.read().drop(*DELIVERY)
 
 
-def upsert_order_items(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def upsert_order_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the polled lines into the stored history, and return each order's latest lines."""
     history = read_table(spark, data_dir, "sales_orders_items")
     store = items_store(spark, output_dir or new_folder(spark, "order-items"), history)

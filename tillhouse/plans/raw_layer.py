@@ -109,9 +109,7 @@ def _storable_names(names: Iterable[str]) -> list[str]:
     return list(taken.values())
 
 
-def csv_to_raw_parquet(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def csv_to_raw_parquet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert the franchisees' CSV files to the raw layer and report each expected file."""
     raw = ParquetWarehouse(spark, output_dir or new_folder(spark, "raw"))
     return convert_deliveries(read_table(spark, data_dir, "csv_files"), raw)

@@ -67,9 +67,7 @@ def join_orders_cafes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _attach(orders, cafes, "establishment_id", "cafe_found")
 
 
-def flatten_sales(
-    items: DataFrame, orders: DataFrame, menu: DataFrame, cafes: DataFrame
-) -> DataFrame:
+def flatten_sales(items: DataFrame, orders: DataFrame, menu: DataFrame, cafes: DataFrame) -> DataFrame:
     """One row per distinct order line, with what its order, café and menu item say about it."""
     line_columns = ["order_id", "menu_item_id", "quantity"]
     cafe_columns = ["cafe_name", "location", "establishment_type"]
@@ -92,9 +90,7 @@ def flatten_sales(
     )
 
 
-def sales_wide_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def sales_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace and return the flat table of order lines that reporting tools read."""
     inputs = ("sales_orders_items", "sales_orders", "menu_items", "cafes")
     warehouse = ParquetWarehouse(spark, output_dir or new_folder(spark, "warehouse"))

@@ -54,9 +54,7 @@ def append_order_items(items: DataFrame, warehouse: Warehouse) -> None:
     warehouse.append(ITEMS_TABLE, enrich_order_items(items))
 
 
-def load_warehouse(
-    spark: SparkSession, sources: Sources, landing_dir: str, warehouse: Warehouse
-) -> str:
+def load_warehouse(spark: SparkSession, sources: Sources, landing_dir: str, warehouse: Warehouse) -> str:
     """Run the whole load once and return the folder in which its sales were landed.
 
     The four tables are loaded side by side once the landing is complete, and any failure is
@@ -112,9 +110,7 @@ def orders_by_date(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def load_orders_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def load_orders_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the landed order files to the orders fact, and return the fact."""
     warehouse = ParquetWarehouse(spark, output_dir or new_folder(spark, "warehouse"))
     orders = landed_orders(read_table(spark, data_dir, "landed_files"))
@@ -122,9 +118,7 @@ def load_orders_fact(
     return warehouse.read(ORDERS_TABLE)
 
 
-def load_order_items_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def load_order_items_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the landed item files to the order items fact, and return the fact."""
     warehouse = ParquetWarehouse(spark, output_dir or new_folder(spark, "warehouse"))
     items = landed_items(read_table(spark, data_dir, "landed_files"))

@@ -21,9 +21,7 @@ OUTAGE_MIN_POLLS = 3
 LATE_AFTER_SECONDS = HOUR
 
 
-def feed_outages(
-    spark: SparkSession, data_dir: str, min_polls: int = OUTAGE_MIN_POLLS
-) -> DataFrame:
+def feed_outages(spark: SparkSession, data_dir: str, min_polls: int = OUTAGE_MIN_POLLS) -> DataFrame:
     """Each stretch of consecutive failed polls of one till, and when the till answered again.
 
     The polls of an outage and the success that ends it all have the same number of successes

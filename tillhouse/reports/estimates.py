@@ -77,9 +77,7 @@ def approx_distinct_items_sold(
     """Store a sketch of each day's items, and estimate from those how many different ones sold."""
     warehouse = ParquetWarehouse(spark, output_dir or new_folder(spark, "warehouse"))
     items = read_table(spark, data_dir, "sales_orders_items")
-    warehouse.replace(
-        SKETCH_TABLE, daily_item_sketches(items, read_table(spark, data_dir, "sales_orders"))
-    )
+    warehouse.replace(SKETCH_TABLE, daily_item_sketches(items, read_table(spark, data_dir, "sales_orders")))
     return distinct_items_by_period(warehouse.read(SKETCH_TABLE))
 
 

@@ -32,9 +32,7 @@ def _share_within(*group: str) -> Column:
 
 def daily_cafe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue, average ticket and units for each café and day."""
-    orders = timed_orders(
-        read_table(spark, data_dir, "sales_orders"), "establishment_id", "total_amount"
-    )
+    orders = timed_orders(read_table(spark, data_dir, "sales_orders"), "establishment_id", "total_amount")
     units = (
         distinct_lines(read_table(spark, data_dir, "sales_orders_items"), "order_id", "quantity")
         .groupBy("order_id")
@@ -102,9 +100,7 @@ def district_type_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's share of a month's orders, beside its share the month before."""
-    orders = timed_orders(
-        read_table(spark, data_dir, "sales_orders"), "payment_method", "total_amount"
-    )
+    orders = timed_orders(read_table(spark, data_dir, "sales_orders"), "payment_method", "total_amount")
     monthly = orders.groupBy(
         F.trunc("order_date", "month").alias("month"),
         F.lower(F.trim("payment_method")).alias("payment_method"),
@@ -181,9 +177,7 @@ def basket_size_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def busiest_hour_per_cafe(
-    spark: SparkSession, data_dir: str, span_seconds: int = PEAK_SECONDS
-) -> DataFrame:
+def busiest_hour_per_cafe(spark: SparkSession, data_dir: str, span_seconds: int = PEAK_SECONDS) -> DataFrame:
     """For each café and month, the span starting at an order that holds the most orders.
 
     The earliest span wins a tie. A span's figures are the difference of two running totals, taken

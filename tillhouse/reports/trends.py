@@ -17,9 +17,7 @@ ANOMALY_Z_SCORE = 3
 
 def _takings(spark: SparkSession, data_dir: str, period: Column) -> DataFrame:
     orders = cafe_orders(read_table(spark, data_dir, "sales_orders"), "total_amount")
-    return orders.groupBy("establishment_id", period).agg(
-        exact_sum(F.col("total_amount")).alias("takings")
-    )
+    return orders.groupBy("establishment_id", period).agg(exact_sum(F.col("total_amount")).alias("takings"))
 
 
 def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +28,7 @@ def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         .orderBy(F.year("month") * 12 + F.month("month"))
         .rangeBetween(-12, -12)
     )
-    comparable = monthly.withColumn("prior", F.first("takings").over(year_earlier)).dropna(
-        subset=["prior"]
-    )
+    comparable = monthly.withColumn("prior", F.first("takings").over(year_earlier)).dropna(subset=["prior"])
     types = cafe_dimension(read_table(spark, data_dir, "cafes"), "establishment_type")
     revenue, prior = to_cents(F.sum("takings")), to_cents(F.sum("prior"))
     return (
@@ -93,9 +89,7 @@ def daily_revenue_anomalies(
     daily = _takings(spark, data_dir, F.col("order_date")).select(
         "establishment_id", "order_date", to_cents(F.col("takings")).alias("revenue")
     )
-    baseline = (
-        Window.partitionBy("establishment_id").orderBy("order_date").rowsBetween(-BASELINE_DAYS, -1)
-    )
+    baseline = Window.partitionBy("establishment_id").orderBy("order_date").rowsBetween(-BASELINE_DAYS, -1)
     # Equal revenues have a deviation of exactly 0, which leaves the day without a score.
     z_score = F.try_divide(F.col("revenue") - F.col("baseline_mean"), "baseline_stddev")
     return (

@@ -55,18 +55,14 @@ MENU_ITEMS = _record(
 
 MENU_EXPORTS = StructType([StructField("exported_at", TIME), *MENU_ITEMS.fields])
 
-ORDER = _record(
-    created_at=TEXT, establishment_id=ID, id=ID, payment_method=TEXT, total_amount=AMOUNT
-)
+ORDER = _record(created_at=TEXT, establishment_id=ID, id=ID, payment_method=TEXT, total_amount=AMOUNT)
 
 ORDER_ITEM = _record(id=ID, menu_item_id=ID, order_id=ID, quantity=LongType(), unit_price=AMOUNT)
 
 # The body of a till's answer.
 SALE = _record(order=ORDER, items=ArrayType(ORDER_ITEM))
 
-API_RESPONSES = _record(
-    fetch_id=ID, url=TEXT, fetched_at=TIME, status_code=IntegerType(), body=TEXT
-)
+API_RESPONSES = _record(fetch_id=ID, url=TEXT, fetched_at=TIME, status_code=IntegerType(), body=TEXT)
 
 LANDED_FILES = _record(file_id=ID, run_id=ID, file_name=TEXT, landed_at=TIME, content=TEXT)
 

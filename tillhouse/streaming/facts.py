@@ -24,17 +24,13 @@ def _catch_up(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def stream_orders_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_orders_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the newly polled orders to the orders fact, and return the fact."""
     responses = stream_table(spark, data_dir, "api_responses")
     return _catch_up(order_facts(responses), output_dir or new_folder(spark, "orders"))
 
 
-def stream_order_items_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_order_items_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the newly polled lines to the order items fact, and return the fact."""
     responses = stream_table(spark, data_dir, "api_responses")
     return _catch_up(item_facts(responses), output_dir or new_folder(spark, "order-items"))

@@ -70,9 +70,7 @@ def rematch(matches: VersionedTable, arrivals: VersionedTable) -> None:
     matches.replace(paired, days, arrivals.current.version)
 
 
-def matching_writer(
-    files: DataFrame, arrivals: VersionedTable, matches: VersionedTable
-) -> DataStreamWriter:
+def matching_writer(files: DataFrame, arrivals: VersionedTable, matches: VersionedTable) -> DataStreamWriter:
     orders = landed_orders(files).select(*FILE_COLUMNS, F.col("id").alias("order_id"), "total_amount")
     nothing = F.lit(0).cast(CENTS)
     total = F.aggregate(
@@ -95,9 +93,7 @@ def matching_writer(
     return batch_writer(both.withColumn("day", utc_date(F.col("landed_at"))), arrivals.path, apply)
 
 
-def stream_match_orders_items(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_match_orders_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each landed order, with the count and total of its items if they landed within an hour."""
     folder = output_dir or new_folder(spark, "matches")
     arrivals = arrivals_store(spark, f"{folder}/arrivals")

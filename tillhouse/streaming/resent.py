@@ -32,9 +32,7 @@ def versions_writer(responses: DataFrame, versions: VersionedTable) -> DataStrea
     return batch_writer(orders, versions.path, lambda batch, n: append_unseen(versions, batch, n))
 
 
-def stream_drop_resent_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_drop_resent_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the order versions not seen before, and return all versions as delivered."""
     versions = versions_store(spark, output_dir or new_folder(spark, "order-versions"))
     drain(versions_writer(stream_table(spark, data_dir, "api_responses"), versions))

@@ -11,9 +11,7 @@ def append_writer(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").options(path=path, checkpointLocation=_progress(path))
 
 
-def batch_writer(
-    rows: DataFrame, path: str, on_batch: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
+def batch_writer(rows: DataFrame, path: str, on_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each batch and its number to `on_batch`, which may see the last one again after a stop."""
     return rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", _progress(path))
 

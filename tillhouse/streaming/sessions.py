@@ -94,9 +94,7 @@ def sessions_writer(
     return batch_writer(orders, counted.path, apply)
 
 
-def stream_trading_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_trading_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each café's sessions: orders with no more than an hour between one and the next."""
     folder = output_dir or new_folder(spark, "sessions")
     counted = counted_orders_store(spark, f"{folder}/orders")

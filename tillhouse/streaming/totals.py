@@ -71,9 +71,7 @@ def category_profit_store(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, columns, "fetch_date")
 
 
-def category_profit_writer(
-    responses: DataFrame, menu: DataFrame, totals: VersionedTable
-) -> DataStreamWriter:
+def category_profit_writer(responses: DataFrame, menu: DataFrame, totals: VersionedTable) -> DataStreamWriter:
     lines = (
         delivered_items(responses)
         .dropna(subset=["quantity", "unit_price"])
@@ -106,9 +104,7 @@ def category_profit_writer(
     return batch_writer(lines, totals.path, add)
 
 
-def stream_category_profit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_category_profit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Units, revenue and profit per day of arrival and menu category."""
     totals = category_profit_store(spark, output_dir or new_folder(spark, "category-profit"))
     responses = stream_table(spark, data_dir, "api_responses")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tests.building import at, frame
@@ -21,6 +22,7 @@ from tillhouse.plans.raw_layer import (
     read_cafe_csv_files,
 )
 from tillhouse.sinks.warehouse import ParquetWarehouse
+from tillhouse.sources.deliveries import PIECE_LINES, read_delivered
 
 
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
@@ -142,3 +144,12 @@ def test_franchisees_are_published_by_the_rules_of_the_chain(spark, data_dir, tm
         sizes |= Counter((row[0], table) for row in rows)
     reported = rows_of(profile.where("column_name = 'id'"), "folder", "table_name", "row_count")
     assert reported == sorted((*key, size) for key, size in sizes.items())
+
+
+def test_a_long_file_is_parsed_whole_by_several_tasks(spark):
+    count = 8 * PIECE_LINES + 1
+    content = "name,id\n" + "".join(f"n{n},{n}\r\n" for n in range(count))
+    files = frame(spark, schemas.CSV_FILES, [(1, "a", "cafes.csv", content)])
+    records = read_delivered(files, "cafes.csv", ["id", "name"]).withColumn("task", F.spark_partition_id())
+    assert rows_of(records, "id", "name") == sorted((str(n), f"n{n}") for n in range(count))
+    assert records.select("task").distinct().count() > 1

@@ -33,12 +33,17 @@ def for_parsing(documents: DataFrame) -> DataFrame:
     return documents if documents.isStreaming or not is_small(documents) else deal_to_cores(documents)
 
 
+def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle the rows into tasks of equal size, keeping those of a key together as far as they fit.
+
+    Small data is dealt to all cores, where Spark would merge it into one task.
+    """
+    return deal_to_cores(rows, *keys) if is_small(rows) else rows.hint("rebalance", *keys)
+
+
 def for_partitioned_write(rows: DataFrame, *keys: str, may_split: bool = True) -> DataFrame:
     """Bring the rows of each output folder together, so that it gets few files.
 
-    A large folder is split over several tasks unless that is forbidden. With small data the cost is
-    in opening files, so the folders are dealt to all cores instead of being merged into one task.
+    A large folder is split over several tasks unless that is forbidden.
     """
-    if is_small(rows):
-        return deal_to_cores(rows, *keys)
-    return rows.hint("rebalance", *keys) if may_split else rows.repartition(*keys)
+    return spread_evenly(rows, *keys) if may_split or is_small(rows) else rows.repartition(*keys)

@@ -14,9 +14,12 @@ from tillhouse.functions.csv import header_names, record_lines, split_fields
 from tillhouse.functions.text import NUMBER, empty_to_null, matches, parse_number
 from tillhouse.functions.times import ISO_DATE, ISO_TIME, parse_time
 from tillhouse.operators.columns import compute_once
-from tillhouse.operators.layout import for_parsing
+from tillhouse.operators.layout import spread_evenly
 from tillhouse.schemas import AMOUNT
 
+# A file is parsed in pieces of this many lines, so that a long one does not fall to a single task.
+PIECE_LINES = 1000
+
 INTEGER = r"[+-]?\d+"
 
 # The types a column can be given, narrowest first: what a value of each looks like, and the
@@ -37,9 +40,17 @@ def typed(text: Column, type_name: str) -> Column:
     return parse_time(text) if type_name == "timestamp" else text.try_cast(type_name)
 
 
-def _with_headers(files: DataFrame, *file_names: str) -> DataFrame:
-    chosen = for_parsing(files.where(F.col("file_name").isin(*file_names)))
-    return compute_once(chosen, "header", header_names(F.col("content")))
+def _pieces(files: DataFrame, *file_names: str) -> DataFrame:
+    """The named files cut into pieces and spread over tasks: each with `header` and some `lines`.
+
+    A file without records gives one empty piece.
+    """
+    chosen = files.where(F.col("file_name").isin(*file_names)).withColumns(
+        {"header": header_names(F.col("content")), "lines": record_lines(F.col("content"))}
+    )
+    starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(PIECE_LINES))
+    cut = F.transform(starts, lambda start: F.slice("lines", start, PIECE_LINES))
+    return spread_evenly(chosen.select("folder", "file_name", "header", F.explode(cut).alias("lines")))
 
 
 def read_delivered(files: DataFrame, file_name: str, columns: Sequence[str]) -> DataFrame:
@@ -49,9 +60,9 @@ def read_delivered(files: DataFrame, file_name: str, columns: Sequence[str]) ->
     """
     places = F.array(*[F.array_position("header", name) - 1 for name in columns])
     lines = (
-        _with_headers(files, file_name)
+        _pieces(files, file_name)
         .withColumn("places", places.cast("array<int>"))
-        .withColumn("line", F.explode(record_lines(F.col("content"))))
+        .withColumn("line", F.explode("lines"))
     )
     values = [
         empty_to_null(F.get("fields", F.col("places")[index])).alias(name)
@@ -86,9 +97,7 @@ def infer_column_types(files: DataFrame, file_names: Sequence[str]) -> DataFrame
     and `value_count`. Values are taken untrimmed, and a column without any is a string.
     """
     # A file without records still declares its columns, through one line that is null.
-    lines = _with_headers(files, *file_names).withColumn(
-        "line", F.explode_outer(record_lines(F.col("content")))
-    )
+    lines = _pieces(files, *file_names).withColumn("line", F.explode_outer("lines"))
     position = F.col("position")
     cells = (
         compute_once(lines, "fields", split_fields(F.col("line")))

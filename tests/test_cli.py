@@ -48,7 +48,7 @@ def test_a_wrong_call_is_refused(arguments):
 
 def test_hourly_starts_load_a_response_once(spark, tmp_path, load_options):
     for _ in range(2):
-        cli.main(["hourly", *load_options, f"--warehouse={tmp_path}/warehouse"])
+        cli.main(["hourly", *load_options, "--retries=0", f"--warehouse={tmp_path}/warehouse"])
     assert spark.read.parquet(f"{tmp_path}/warehouse/orders_table").count() == 1
 
 

@@ -31,6 +31,8 @@ def test_frequent_sets_are_exact_with_giant_baskets(spark, tables):
     orders = [set(chance.sample(names[:12], chance.randint(1, 5))) for _ in range(150)]
     # Four catering orders hold everything, and make a set of rare products just frequent.
     orders += [set(names)] * 4 + [set(names[690:694]), set(names[20:400:2][:3])]
+    # A set meal makes up a third of all orders.
+    orders += [set(names[9:14])] * 75
     data_dir = tables(
         menu_items=menu_of((1, name, 1) for name in names),
         sales_orders_items=[

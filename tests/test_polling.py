@@ -14,7 +14,7 @@ from tillhouse import schemas
 from tillhouse.plans.extract import land_run, poll_tills
 from tillhouse.sinks import landing
 from tillhouse.sources.endpoints import http_get
-from tillhouse.sources.tables import read_parquet
+from tillhouse.sources.tables import read_arrivals
 
 
 def made_up_network():
@@ -42,7 +42,7 @@ def test_a_completed_poll_is_not_made_again(spark, tmp_path):
         rows_of(poll_tills(tills, str(tmp_path), poll_id, made_up_network())) for poll_id in "aab"
     )
     assert first == again != later
-    stored = read_parquet(spark, str(tmp_path), schemas.API_RESPONSES)
+    stored = read_arrivals(spark, str(tmp_path), schemas.API_RESPONSES)
     assert stored.select("fetch_id").distinct().count() == 80
 
 

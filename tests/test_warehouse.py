@@ -3,12 +3,13 @@
 import csv
 import json
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.building import CAFES_CSV, MENU_CSV, at, line, new_database, order, response, write_tables
+from tests.building import CAFES_CSV, MENU_CSV, at, frame, line, new_database, order, response, write_tables
 from tests.comparing import rows_of
 from tillhouse import schemas
 from tillhouse.plans.hourly import hourly_ledger, run_waiting_hours
@@ -28,9 +29,10 @@ from tillhouse.plans.warehouse import (
 from tillhouse.sinks.warehouse import ParquetWarehouse, Warehouse
 from tillhouse.sources.files import read_csv, read_csv_text, read_whole_files
 from tillhouse.sources.landed import landed_items, landed_orders
-from tillhouse.tasks import Retries
+from tillhouse.tasks import NO_RETRIES, Retries
 
 AT_ONCE = Retries(delay_seconds=0)
+LOADS = {"batch": load_warehouse, "hourly": partial(run_waiting_hours, retries=NO_RETRIES)}
 
 
 def sale(number: int, time: str) -> dict:
@@ -99,6 +101,16 @@ def test_declared_columns_are_found_by_name(spark, sources):
         read_csv(spark, sources.cafes, schemas.MENU_ITEMS)
 
 
+def test_the_files_of_a_folder_must_share_their_header(spark, tmp_path):
+    for name, content in (("a", ",price,cost\n0,9,3\n"), ("b", "\ufeff,price,cost\r\n1,8,2"), ("c", "")):
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    assert rows_of(read_csv_text(spark, str(tmp_path))) == [("0", "9", "3"), ("1", "8", "2")]
+
+    (tmp_path / "d.csv").write_text(",cost,price\n2,3,9\n")
+    with pytest.raises(ValueError, match="another header"):
+        read_csv_text(spark, str(tmp_path))
+
+
 def test_a_further_run_keeps_the_dimensions_and_adds_only_its_sales(spark, tmp_path, sources, warehouse):
     landing = str(tmp_path / "landing")
     load_warehouse(spark, sources, landing, warehouse)
@@ -117,6 +129,15 @@ def test_a_further_run_keeps_the_dimensions_and_adds_only_its_sales(spark, tmp_p
     assert rows_of(warehouse.read(ORDERS_TABLE), "created_at")[0] == (at("2024-07-01 09:00"),)
 
 
+@pytest.mark.parametrize("load", LOADS)
+def test_loose_responses_beside_a_poll_are_loaded_too(spark, tmp_path, sources, load):
+    polled = frame(spark, schemas.API_RESPONSES, [sale(2, "2024-07-01 11:05")])
+    polled.write.parquet(f"{sources.responses}/poll=1")
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+    LOADS[load](spark, sources, str(tmp_path / "landing"), warehouse)
+    assert rows_of(warehouse.read(ORDERS_TABLE), "id") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("table", ["", "..", "orders/../.."])
 def test_a_table_name_cannot_reach_outside_its_folder(spark, tmp_path, table):
     with pytest.raises(ValueError, match="not a plain name"):
@@ -151,6 +172,26 @@ def test_hours_accumulate_once_across_a_stop_between_the_facts(spark, tmp_path,
         ]
 
 
+@pytest.mark.parametrize("first, second", [("batch", "hourly"), ("hourly", "batch")])
+def test_batch_and_hourly_loads_cannot_share_a_parquet_fact(spark, tmp_path, sources, first, second):
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+    LOADS[first](spark, sources, str(tmp_path / "landing"), warehouse)
+    with pytest.raises(ValueError, match="is appended to"):
+        LOADS[second](spark, sources, str(tmp_path / "landing"), warehouse)
+    assert warehouse.read(ORDERS_TABLE).count() == 1
+
+
+def test_progress_and_warehouse_must_belong_together(spark, tmp_path, sources):
+    def run(landing: str, warehouse: str) -> None:
+        target = ParquetWarehouse(spark, str(tmp_path / warehouse))
+        run_waiting_hours(spark, sources, str(tmp_path / landing), target, NO_RETRIES)
+
+    run("landing", "warehouse")
+    for folders in (("other", "warehouse"), ("landing", "new")):
+        with pytest.raises(ValueError, match="do not belong together"):
+            run(*folders)
+
+
 def test_a_retry_repeats_only_the_failed_step(spark, tmp_path, sources):
     warehouse = Flaky(ParquetWarehouse(spark, str(tmp_path / "warehouse")), MENU_TABLE, failures=2)
     run_waiting_hours(spark, sources, str(tmp_path / "landing"), warehouse, AT_ONCE)

@@ -2,7 +2,7 @@
 
 Frequent sets grow one product at a time, as in Eclat (Zaki, 2000): two frequent sets that differ
 only in their last product, and meet in a basket, propose their union. So a basket only ever pairs
-up what is already known to be frequent.
+up what is already known to be frequent, and equal baskets, such as a set meal, do so only once.
 
 The largest baskets, catering orders, pair up nothing at all. A set that needs `n` baskets must be
 in one that is not among the `n - 1` largest, so those can be set aside without losing any set. A
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.pairs import pairs_within
-from tillhouse.operators.products import basket_contents
+from tillhouse.operators.products import basket_contents, range_fingerprint
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import materialise
 
@@ -56,14 +56,27 @@ def _single_products(contents: DataFrame, min_baskets: int) -> tuple[DataFrame,
     )
     occurrences = lookup(placed.where(F.col("place") == 0), products, "product", "inner")
     no_prefix = F.array().cast("array<string>").alias("prefix")
-    return products, occurrences.select("order_id", no_prefix, "product", "mask")
+    return products, _different_baskets(occurrences.select("order_id", no_prefix, "product", "mask"))
+
+
+def _different_baskets(occurrences: DataFrame) -> DataFrame:
+    """One order for all that hold the same two or more products, with their number as `weight`."""
+    kinds = (
+        occurrences.groupBy("order_id")
+        .agg(F.count("*").alias("size"), range_fingerprint().alias("fingerprint"))
+        .where(F.col("size") > 1)
+        .groupBy("fingerprint")
+        .agg(F.min("order_id").alias("order_id"), F.count("*").alias("weight"))
+    )
+    return materialise(lookup(occurrences, kinds.drop("fingerprint"), "order_id", "inner"), "baskets")
 
 
 def _proposals(occurrences: DataFrame) -> DataFrame:
     """The occurrences of the sets that are one product larger."""
-    members = occurrences.select("order_id", "prefix", F.struct("product", "mask").alias("last"))
-    return pairs_within(members, ["order_id", "prefix"], "last").select(
+    members = occurrences.withColumn("last", F.struct("product", "mask"))
+    return pairs_within(members, ["order_id", "weight", "prefix"], "last").select(
         "order_id",
+        "weight",
         F.array_append("prefix", F.col("first.product")).alias("prefix"),
         "second.product",
         F.col("first.mask").bitwiseAND(F.col("second.mask")).alias("mask"),
@@ -71,9 +84,8 @@ def _proposals(occurrences: DataFrame) -> DataFrame:
 
 
 def _frequent(proposals: DataFrame, min_baskets: int) -> DataFrame:
-    counted = proposals.groupBy(*_SET, "mask").count()
-    baskets = (F.col("count") + F.bit_count("mask")).alias("baskets")
-    return counted.select(*_SET, baskets).where(F.col("baskets") >= min_baskets)
+    counted = proposals.groupBy(*_SET, "mask").agg((F.sum("weight") + F.bit_count("mask")).alias("baskets"))
+    return counted.drop("mask").where(F.col("baskets") >= min_baskets)
 
 
 def product_pair_affinity(

@@ -9,7 +9,7 @@ from tillhouse.functions.text import name_key
 from tillhouse.operators.components import connected_groups
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.pairs import pairs_across, pairs_within
-from tillhouse.operators.products import cafe_menus
+from tillhouse.operators.products import cafe_menus, range_fingerprint
 from tillhouse.operators.running import running
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import materialise
@@ -42,9 +42,8 @@ def duplicate_cafe_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _menu_of_each_cafe(listings: DataFrame) -> DataFrame:
     """`establishment_id`, the menu's `size`, and as `menu` the first café with the same products."""
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "product")) for seed in (1, 2)]
     cafes = listings.groupBy("establishment_id").agg(
-        F.count("*").alias("size"), F.array(F.count("*"), *digests).alias("fingerprint")
+        F.count("*").alias("size"), range_fingerprint().alias("fingerprint")
     )
     firsts = cafes.groupBy("fingerprint").agg(F.min("establishment_id").alias("menu"))
     return lookup(cafes, firsts, "fingerprint", "inner").drop("fingerprint")

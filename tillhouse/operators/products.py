@@ -1,6 +1,6 @@
 """What cafés list and sell. Menu items that bear the same name are one product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import name_key, parse_number
@@ -8,6 +8,11 @@ from tillhouse.operators.history import distinct_lines, distinct_orders
 from tillhouse.operators.joins import lookup, salted_lookup
 
 
+def range_fingerprint() -> Column:
+    """Aggregate over distinct `product`s: their number and two hashes, which equal ranges share."""
+    return F.array(F.count("*"), *[F.bit_xor(F.xxhash64(F.lit(seed), "product")) for seed in (1, 2)])
+
+
 def menu_products(menu: DataFrame) -> DataFrame:
     """`menu_item_id`, `establishment_id`, `product` and numeric `price` of each named item."""
     return menu.select(

@@ -29,10 +29,13 @@ from tillhouse.plans.warehouse import (
 )
 from tillhouse.sinks import landing
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.tables import stream_parquet
+from tillhouse.sources.tables import stream_arrivals
 from tillhouse.streaming.runner import drain
 from tillhouse.tasks import Retries, run_together
 
+# Where in the landing zone the hours accumulate, apart from the folders of single runs.
+HOURLY_FOLDER = "hourly"
+
 
 def run_waiting_hours(
     spark: SparkSession,
@@ -47,14 +50,14 @@ def run_waiting_hours(
     which a sale was fetched, so one that arrives after its hour was run still counts for it.
     Progress is kept under `landing_dir`, which therefore belongs to this one warehouse.
     """
-    progress = f"{landing_dir}/_checkpoints"
+    landed, progress = f"{landing_dir}/{HOURLY_FOLDER}", f"{landing_dir}/_checkpoints"
 
     def land() -> None:
-        responses = stream_parquet(spark, sources.responses, schemas.API_RESPONSES)
-        drain(landing.landing_writer(responses, landing_dir, f"{progress}/landing"))
+        responses = stream_arrivals(spark, sources.responses, schemas.API_RESPONSES)
+        drain(landing.landing_writer(responses, landed, f"{progress}/landing"))
 
     def extend(table: str, kind: str, enrich: Callable[[DataFrame], DataFrame]) -> None:
-        rows = _with_run_hour(enrich(landing.stream_landed(spark, landing_dir, kind)))
+        rows = _with_run_hour(enrich(landing.stream_landed(spark, landed, kind)))
         dated = rows.drop(*DELIVERY).withColumn("run_date", utc_date(F.col("run_hour")))
         drain(warehouse.append_stream(table, dated, f"{progress}/{table}", "run_date"))
 
@@ -81,9 +84,9 @@ def hourly_ledger(spark: SparkSession, landing_dir: str, warehouse: Warehouse) -
     def fact(table: str, columns: str) -> DataFrame:
         return warehouse.read(table, StructType.fromDDL(columns))
 
-    receipts = _with_run_hour(landing.read_landed(spark, landing_dir, landing.RECEIPTS))
+    receipts = landing.read_landed(spark, f"{landing_dir}/{HOURLY_FOLDER}", landing.RECEIPTS)
     parts = {
-        "responses": receipts.select("run_hour"),
+        "responses": _with_run_hour(receipts).select("run_hour"),
         "orders_loaded": fact(ORDERS_TABLE, "run_hour timestamp, total_amount double"),
         "items_loaded": fact(ITEMS_TABLE, "run_hour timestamp"),
     }

@@ -14,7 +14,7 @@ from tillhouse.sinks import landing
 from tillhouse.sinks.warehouse import ParquetWarehouse, Warehouse
 from tillhouse.sources.files import read_csv
 from tillhouse.sources.landed import landed_items, landed_orders
-from tillhouse.sources.tables import read_parquet, read_table
+from tillhouse.sources.tables import read_arrivals, read_table
 from tillhouse.tasks import run_together
 from tillhouse.workspace import new_folder
 
@@ -61,7 +61,7 @@ def load_warehouse(spark: SparkSession, sources: Sources, landing_dir: str, ware
     raised. Every response under `sources.responses` is loaded; `run_waiting_hours` is the variant
     that remembers what it has loaded before.
     """
-    run = land_run(read_parquet(spark, sources.responses, schemas.API_RESPONSES), landing_dir)
+    run = land_run(read_arrivals(spark, sources.responses, schemas.API_RESPONSES), landing_dir)
     orders = landing.read_landed(spark, run, landing.ORDERS).select(*schemas.ORDER.names)
     items = landing.read_landed(spark, run, landing.ITEMS).select(*schemas.ORDER_ITEM.names)
     run_together(

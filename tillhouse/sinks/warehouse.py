@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from tillhouse import storage
 from tillhouse.sources.tables import read_parquet
 
+# The folder in which Spark lists the files that a stream has added to a table.
+STREAM_LOG = "_spark_metadata"
+
 
 class Warehouse(Protocol):
     """What a load needs of its target; met by `ParquetWarehouse` and `Database`."""
@@ -33,8 +36,8 @@ class Warehouse(Protocol):
 class ParquetWarehouse:
     """One plain Parquet folder per table under `root`.
 
-    A table that a stream appends to is read through the stream's own log of files, so it must not
-    also be appended to in batch.
+    A table that a stream appends to is read through the stream's own log of files, which would
+    hide any others. So a table is appended to either in batch or by one stream, and all else fails.
     """
 
     spark: SparkSession
@@ -47,11 +50,14 @@ class ParquetWarehouse:
         rows.write.mode("overwrite").parquet(self.path(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
+        if storage.exists(self.spark, f"{self.path(table)}/{STREAM_LOG}"):
+            raise ValueError(f"{self.path(table)} is appended to by a stream")
         rows.write.mode("append").parquet(self.path(table))
 
     def append_stream(
         self, table: str, rows: DataFrame, checkpoint: str, partition_by: str
     ) -> DataStreamWriter:
+        self._check_continues(self.path(table), checkpoint)
         writer = rows.writeStream.format("parquet").partitionBy(partition_by)
         return writer.options(path=self.path(table), checkpointLocation=checkpoint)
 
@@ -59,3 +65,17 @@ class ParquetWarehouse:
         if columns is None:
             return self.spark.read.parquet(self.path(table))
         return read_parquet(self.spark, self.path(table), columns)
+
+    def _check_continues(self, path: str, checkpoint: str) -> None:
+        """Spark skips a batch whose number the table has seen, even if that was another stream's."""
+
+        def has_batches(log: str) -> bool:
+            return any(name[0].isdigit() for name in storage.list_names(self.spark, log))
+
+        names = storage.list_names(self.spark, path)
+        if names and STREAM_LOG not in names:
+            raise ValueError(f"{path} is appended to in batch")
+        # A batch is noted under `offsets` before it is stored, and under `commits` after.
+        stored = has_batches(f"{path}/{STREAM_LOG}")
+        if stored != has_batches(f"{checkpoint}/{'offsets' if stored else 'commits'}"):
+            raise ValueError(f"{path} and the progress in {checkpoint} do not belong together")

@@ -20,16 +20,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    return stream_arrivals(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of the Parquet files at or below `path`."""
+    """The declared columns of a Parquet table, which may be partitioned."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The same rows as a stream that takes each file once, as it arrives."""
+def read_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of every Parquet file at or below `path`; the names of folders mean nothing.
+
+    Read as a partitioned table, loose files beside a folder such as `poll=1` would be passed over.
+    """
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def stream_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of `read_arrivals` as a stream that takes each file once, as it arrives."""
     reader = spark.readStream.schema(schema).options(
         recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_SIZE
     )
@@ -38,7 +46,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
     # A file stream wants a folder or a pattern; this pattern matches just the one file.
     folder, separator, name = path.rpartition("/")
     rows = reader.parquet(f"{folder}{separator}{{{name}}}")
-    return deal_to_cores(rows) if is_small(read_parquet(spark, path, schema)) else rows
+    return deal_to_cores(rows) if is_small(read_arrivals(spark, path, schema)) else rows
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

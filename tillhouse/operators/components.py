@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.workspace import materialise
+from tillhouse.workspace import materialise, release
 
 
 def connected_groups(keyed: DataFrame, node: str, key: str) -> DataFrame:
@@ -19,10 +19,16 @@ def connected_groups(keyed: DataFrame, node: str, key: str) -> DataFrame:
     """
     keyed = keyed.where(F.col(key).isNotNull()).select(F.col(node).alias("child"), key)
     hubs = keyed.groupBy(key).agg(F.min("child").alias("parent"))
-    links = _stored(lookup(keyed, hubs, key, "inner"))
+    return connected_pairs(lookup(keyed, hubs, key, "inner"), "child", "parent").toDF(node, "group_id")
+
+
+def connected_pairs(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """`node` and `group_id` as above, for nodes that are linked in pairs."""
+    links = _stored(pairs.select(F.greatest(one, other).alias("child"), F.least(one, other).alias("parent")))
     while not _only_stars(links):
-        links = _stored(_small_star(_large_star(links)))
-    return links.select(F.col("child").alias(node), F.col("parent").alias("group_id"))
+        superseded, links = links, _stored(_small_star(_large_star(links)))
+        release(superseded)
+    return links.toDF("node", "group_id")
 
 
 def _stored(links: DataFrame) -> DataFrame:

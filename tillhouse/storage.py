@@ -56,3 +56,9 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has made under a name of its own choosing."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

@@ -4,9 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import storage
+
+# The folder behind each result of `materialise`. Only these can be released.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may go without one."""
@@ -26,7 +32,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillhouse/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, purpose: str = "step") -> DataFrame:
+def materialise(rows: DataFrame, purpose: str = "step", compression: str | None = None) -> DataFrame:
     """Compute `rows` once and continue from a copy that outlives any executor.
 
     A written table is used because it also gives the planner a true size for the next joins;
@@ -34,8 +40,17 @@ def materialise(rows: DataFrame, purpose: str = "step") -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the space of results of `materialise` that nothing will read again; others are ignored."""
+    for step in steps:
+        if path := _FOLDERS.pop(step, None):
+            storage.remove_scratch(step.sparkSession, path)
 
 
 @contextmanager

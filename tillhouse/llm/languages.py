@@ -151,7 +151,7 @@ def identify_languages(evidence: DataFrame, model: LanguageModel, keep: Sequence
 
     def likeliest(chances: str) -> Column:
         best = F.element_at(languages, F.array_position(chances, F.array_max(chances)).cast("int"))
-        return F.coalesce(best, F.lit(UNKNOWN))
+        return F.when(F.col(chances).isNull(), UNKNOWN).otherwise(best)
 
     results = {
         "language": likeliest("posterior"),

@@ -31,8 +31,11 @@ from tillhouse.workspace import release
 WIDTH = 5
 PERCENT = 75
 
-# Pivots are tried again while more comparisons than this remain for each posting.
-COMPARISONS_PER_POSTING = 32
+# While more comparisons than this remain for each posting, a text is first tried against a few of a
+# signature's others: against this many, and then against this many times more.
+COMPARISONS_PER_POSTING = 4
+FIRST_PARTNERS = 8
+MORE_PARTNERS = 16
 
 _SIGNATURES_PER_BATCH = 200_000
 
@@ -90,7 +93,7 @@ def jaccard_links(
     """
     index = _Index.of(documents, width, percent, class_limits)
     everyone = index.postings.withColumns({"label": F.col("node"), "outsider": F.lit(True)})
-    links, texts = index.verified(index.pairs_across_labels(everyone)), index.texts()
+    links, texts = index.verified(index.pairs_across_labels(everyone, F.lit(True))), index.texts()
     for side in ("one", "other"):
         links = lookup(links, texts.select(F.col("node").alias(side), F.col("first_id").alias(f"{side}_id")), side)
     ids = F.sort_array(F.array("one_id", "other_id"))
@@ -136,51 +139,50 @@ class _Index:
     def groups(self) -> DataFrame:
         """`node` and `group_id` for the linked texts.
 
-        Each signature's texts are first tried against one pivot, its smallest. That connects nearly
-        all there is to connect. Signatures that still hold several groups get new pivots for as long
-        as that halves a large amount of work, and are then compared in full across their groups.
+        Each signature's texts are first tried against one pivot, the text that reaches farthest and
+        so lies most in their middle. That connects nearly all there is to connect. Signatures that
+        still hold several groups are compared in full across them. Where that would be much work,
+        growing samples of partners come first, for as long as they connect anything.
         """
-        postings = self.postings
-        links = self.verified(self.pairs_with_pivots(postings, postings.where(self.indexed()), F.col("size")))
-        groups, work_before, attempt = connected_pairs(links, "one", "other"), float("inf"), 0
+        postings, partners = self.postings, FIRST_PARTNERS
+        groups = connected_pairs(self.verified(self.pairs_with_pivots()), "one", "other")
         while True:
             superseded, postings = postings, stored(self.unsettled(postings, groups), "postings")
             release(superseded)
-            size, work = postings.agg(F.count("*"), F.sum(F.when(F.col("outsider"), F.col("posted")))).first()
+            comparisons = F.sum(F.when(F.col("outsider"), F.col("posted")))
+            size, work, most = postings.agg(F.count("*"), comparisons, F.max("posted")).first()
             if not size:
                 return groups
-            last = work <= COMPARISONS_PER_POSTING * size or 2 * work > work_before
-            if last:
-                pairs = self.pairs_across_labels(postings)
+            last = work <= COMPARISONS_PER_POSTING * size or partners >= most
+            lot = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2.0**53
+            sampled = F.lit(True) if last else lot * F.col("posted") < partners
+            links = stored(self.verified(self.pairs_across_labels(postings, sampled)).select("one", "other"), "links")
+            if links.isEmpty():
+                partners = most
             else:
-                rank = F.xxhash64("node", F.lit(attempt))
-                pairs = self.pairs_with_pivots(postings, postings.where("outsider"), rank)
-            links = stored(self.verified(pairs).select("one", "other"), "links")
-            if not links.isEmpty():
-                groups = connected_pairs(links.union(groups), "one", "other")
+                groups, partners = connected_pairs(links.union(groups), "one", "other"), partners * MORE_PARTNERS
             if last:
                 return groups
-            work_before, attempt = work, attempt + 1
 
     def indexed(self) -> Column:
         """Whether a posting can be that of the smaller set of a link, whose prefix is shorter."""
         return F.col("reach") * (100 + self.percent) >= 2 * self.percent * F.col("size")
 
-    def pairs_with_pivots(self, postings: DataFrame, eligible: DataFrame, rank: Column) -> DataFrame:
-        first = F.min(F.struct(rank.alias("rank"), "node", "size", "reach"))
-        pivots = eligible.groupBy("signature").agg(first.alias("partner"))
-        return self._within_reach(lookup(postings, pivots, "signature", "inner"))
+    def pairs_with_pivots(self) -> DataFrame:
+        farthest = F.max(F.struct((F.col("reach") / F.col("size")).alias("share"), "node", "size", "reach"))
+        pivots = self.postings.where(self.indexed()).groupBy("signature").agg(farthest.alias("partner"))
+        return self._within_reach(lookup(self.postings, pivots, "signature", "inner"))
 
-    def pairs_across_labels(self, postings: DataFrame) -> DataFrame:
-        """Each indexed posting with those of other labels; the largest label never meets itself."""
+    def pairs_across_labels(self, postings: DataFrame, sampled: Column) -> DataFrame:
+        """Each outsider with the `sampled` postings of other labels, if one of the two is indexed."""
 
         def meet(probing: DataFrame, indexed: DataFrame) -> DataFrame:
             partner = F.struct("node", "size", "reach", "label").alias("partner")
             met = probing.join(indexed.where(self.indexed()).select("signature", partner), "signature")
             return self._within_reach(met.where(F.col("label") != F.col("partner.label")))
 
-        outsiders = postings.where("outsider")
-        return meet(postings, outsiders).union(meet(outsiders, postings.where("not outsider")))
+        outsiders, others = postings.where("outsider"), postings.where(sampled)
+        return meet(others, outsiders).union(meet(outsiders, others.where("not outsider")))
 
     def _within_reach(self, met: DataFrame) -> DataFrame:
         reach, sizes = F.least("reach", "partner.reach"), F.col("size") + F.col("partner.size")

@@ -62,7 +62,8 @@ def test_sequences_give_back_the_documents(spark, settings):
 
 
 def test_extra_columns_are_carried_and_bad_lengths_refused(spark):
-    pieces = spark.createDataFrame([(1, 0, 3, "a", "b", "c")], "doc_id long, piece int, length int, row string, lot string, offset string")
+    columns = "doc_id long, piece int, length int, row string, lot string, offset string"
+    pieces = spark.createDataFrame([(1, 0, 3, "a", "b", "c")], columns)
     assert [tuple(r) for r in packing.place_pieces(pieces, 4).collect()] == [(1, 0, 3, "a", "b", 0, 0)]
     with pytest.raises(ValueError, match="no length"):
         packing.place_pieces(pieces, 2)

@@ -84,14 +84,14 @@ def fit_language_model(
     sample = rows.join(F.broadcast(limits), "language").where("lot <= limit").select("language", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), _BUCKETS), np.int64)
+        counts = np.zeros(len(languages) * _BUCKETS, np.int64)
         for batch in batches:
             numbers = pc.index_in(batch["language"], pa.array(languages)).to_numpy()
             for part in slices(batch["text"]):
                 buckets, bounds = _trigrams(batch["text"][part])
-                np.add.at(counts, (np.repeat(numbers[part], np.diff(bounds)), buckets), 1)
+                np.add.at(counts, np.repeat(numbers[part] * _BUCKETS, np.diff(bounds)) + buckets, 1)
         cells = np.flatnonzero(counts)
-        yield pa.record_batch([cells, counts.ravel()[cells]], ["cell", "seen"])
+        yield pa.record_batch([cells, counts[cells]], ["cell", "seen"])
 
     cells = sample.mapInArrow(count, "cell long, seen long").groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
     counts = np.zeros((len(languages), _BUCKETS))
@@ -104,7 +104,8 @@ def fit_language_model(
 
 def page_evidence(pages: DataFrame, *keep: str | Column) -> DataFrame:
     """`text`, `host` and `declared` from the `url` and `html` of web pages, after the `keep` columns."""
-    declared = [F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in (_HTML_LANGUAGE, _META_LANGUAGE)]
+    patterns = (_HTML_LANGUAGE, _META_LANGUAGE)
+    declared = [F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in patterns]
     return pages.select(
         *keep,
         F.regexp_replace("html", _NOT_PROSE, " ").alias("text"),

@@ -5,9 +5,10 @@ strings. It is also too harsh, losing a whole array to one stray element. Going
 variant type lets each value be checked alone, still inside the JVM.
 """
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -20,7 +21,16 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-_END_MARK = "tillhouse:end-of-document"
+# Drawn anew by every process, so that no sender can put it into a text.
+_END_MARK = uuid.uuid4().hex
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count, as in most JSON readers, instead of refusing the text.
+
+    Spark offers this only as a setting, which it reads when a query runs. So it stays on in the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -29,11 +39,12 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def parse_document(text: Column, shape: DataType = VariantType()) -> Column:
-    """The text cast to `shape`; null unless it is exactly one JSON value without repeated keys.
+    """The text cast to `shape`; null unless it is exactly one JSON value.
 
     The parser stops after the first value, so the text is parsed as the first element of an
     array. Only if nothing trails it does the end mark come second.
     """
+    accept_repeated_keys(SparkSession.active())
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     return _bind(
         wrapped,
@@ -78,6 +89,16 @@ def _with_typed_leaves(value: Column, schema: DataType) -> Column:
     raise TypeError(f"JSON values cannot be decoded as {schema.simpleString()}")
 
 
+def typed_fields(fields: Column, schema: StructType) -> list[Column]:
+    """The columns of `schema` from an object's map of variants; missing and mistyped ones are null."""
+    return [_with_typed_leaves(fields[f.name], f.dataType).alias(f.name) for f in schema]
+
+
+def as_text(value: Column) -> Column:
+    """A string's own text, and any other variant as compact JSON."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).otherwise(F.to_json(value))
+
+
 def decode(text: Column, schema: StructType | ArrayType) -> Column:
     """The JSON text as a value of `schema`; null if it is invalid or of another shape.
 

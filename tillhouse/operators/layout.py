@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json import accept_repeated_keys
+
 # Up to this size, any one task can take all of the rows.
 SMALL_BYTES = 32 * 2**20
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner's estimate of the rows' size is small; after a join it errs to large."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_BYTES
+    return estimated_bytes(rows) <= SMALL_BYTES
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
@@ -25,6 +31,12 @@ def deal_to_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def for_decoding(documents: DataFrame) -> DataFrame:
+    """`for_parsing` for JSON, in whichever session the rows belong to."""
+    accept_repeated_keys(documents.sparkSession)
+    return for_parsing(documents)
+
+
 def for_parsing(documents: DataFrame) -> DataFrame:
     """Deal a small table of text to all cores. It is read in one piece, but is costly to parse.
 

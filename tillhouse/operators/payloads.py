@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tillhouse import schemas
 from tillhouse.functions.json import decode, parse_document
 from tillhouse.operators.columns import compute_once
-from tillhouse.operators.layout import for_parsing
+from tillhouse.operators.layout import for_decoding
 
 # What became of a response.
 LANDED = "landed"
@@ -36,7 +36,7 @@ def answered(responses: DataFrame) -> DataFrame:
 
 def _decoded(responses: DataFrame, *parts: str) -> DataFrame:
     wanted = StructType([schemas.SALE[part] for part in parts])
-    return compute_once(for_parsing(answered(responses)), "sale", decode(F.col("body"), wanted))
+    return compute_once(for_decoding(answered(responses)), "sale", decode(F.col("body"), wanted))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .otherwise(EMPTY)
     )
     return (
-        compute_once(for_parsing(responses), "sale", sale)
+        compute_once(for_decoding(responses), "sale", sale)
         .select(
             *responses.columns,
             "sale.order",

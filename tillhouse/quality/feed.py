@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json import json_type, parse_document
 from tillhouse.functions.times import HOUR, MICROS, parse_time, utc_date
 from tillhouse.operators.columns import compute_once
-from tillhouse.operators.layout import for_parsing
+from tillhouse.operators.layout import for_decoding
 from tillhouse.operators.payloads import (
     DELIVERY,
     answered,
@@ -97,7 +97,7 @@ def _fields_of(section: str, members: Column) -> Column:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key and JSON type seen in a sale, its order or its items, and when it was seen."""
-    responses = for_parsing(answered(read_table(spark, data_dir, "api_responses")))
+    responses = for_decoding(answered(read_table(spark, data_dir, "api_responses")))
     members = "map<string,variant>"
     sale = F.col("sale")
     items = F.coalesce(F.try_variant_get(sale, "$.items", f"array<{members}>"), F.array())

@@ -1,5 +1,7 @@
 -- The typed inputs that the jobs' expected results build on (DuckDB).
 -- A double is rounded by way of its text, as its shortest decimal form is what counts.
+-- Of a repeated key DuckDB reads the first value and the jobs the last, so these statements hold
+-- where a repeated key is unknown or repeats its value. They also need amounts below 10^20.
 WITH
 flag_words AS (
     SELECT unnest(['1', 't', 'true', 'y', 'yes']) AS word, true AS flag

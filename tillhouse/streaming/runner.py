@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.json import accept_repeated_keys
+
 
 def append_writer(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append a stream to a Parquet table, exactly once across restarts."""
@@ -13,6 +15,8 @@ def append_writer(rows: DataFrame, path: str) -> DataStreamWriter:
 
 def batch_writer(rows: DataFrame, path: str, on_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each batch and its number to `on_batch`, which may see the last one again after a stop."""
+    # The batches belong to a copy of the session, and the tables they are merged into to the original.
+    accept_repeated_keys(rows.sparkSession)
     return rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", _progress(path))
 
 

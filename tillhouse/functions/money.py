@@ -1,35 +1,88 @@
 """Money arithmetic.
 
-Amounts are stored as doubles but added up as decimals, so that a total does not depend on how
-rows were partitioned or batched. Halves round away from zero, going by a double's shortest
-decimal form: 1.005 gives 1.01.
+Amounts are doubles, but they are added up as decimals, so that a total does not depend on how rows
+were partitioned or batched. Halves round away from zero, going by a double's shortest decimal form:
+1.005 gives 1.01. A sum that is a double again can be added further without loss, up to 15 digits.
+
+An amount too large for a decimal is surely a till's mistake, but must neither stop a job nor vanish.
+Such amounts are added up apart, as doubles, in a sum's *excess*.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Six places keep every real price and shed float noise such as 12.100000000000001.
-EXACT = "decimal(28,6)"
-EXACT_SUM = "decimal(38,6)"
-CENTS = "decimal(28,2)"
+PLACES = 6
+CENTS = 2
+_WHOLE_DIGITS = 22
+
+
+def exact(amount: Column, places: int = PLACES) -> Column:
+    """The amount as a decimal; 0 if it is all `excess`."""
+    return F.when(_is_huge(amount), 0).otherwise(amount).cast(f"decimal({_WHOLE_DIGITS + places},{places})")
+
+
+def excess(amount: Column) -> Column:
+    """The amount if it is too large for a decimal, else 0."""
+    return F.when(_is_huge(amount), amount.cast("double")).otherwise(0.0)
+
+
+def _is_huge(amount: Column) -> Column:
+    return F.abs(amount) >= 10.0**_WHOLE_DIGITS
+
+
+def split_sum(amount: Column, name: str, places: int = PLACES) -> tuple[Column, Column]:
+    """Aggregates: the sum as the columns `name` and `name_excess`, with nulls as 0.
+
+    Each part can be added to and subtracted from on its own, so this is how running totals are kept.
+    """
+    parts = {name: exact(amount, places), f"{name}_excess": excess(amount)}
+    return tuple(F.coalesce(F.sum(part), F.lit(0)).alias(column) for column, part in parts.items())
+
+
+def split_columns(name: str) -> str:
+    """The columns of a `split_sum`, as DDL."""
+    return f"{name} decimal(38,{PLACES}), {name}_excess double"
+
+
+def rejoined(name: str) -> Column:
+    """The amount that a `split_sum` stands for."""
+    return F.col(name).cast("double") + F.col(f"{name}_excess")
+
+
+def in_cents(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with the two columns of each named `split_sum` made one amount, rounded to cents."""
+    amounts = {name: to_cents(rejoined(name)) for name in names}
+    return rows.withColumns(amounts).drop(*[f"{name}_excess" for name in names])
+
+
+def exact_sum(amount: Column, places: int = PLACES) -> Column:
+    """Aggregate: the sum of the amounts, each rounded to `places`, with nulls as 0."""
+    fitting, huge = split_sum(amount, "sum", places)
+    return fitting.cast("double") + huge
 
 
-def exact(amount: Column) -> Column:
-    return amount.cast(EXACT)
+def exact_total(*amounts: Column) -> Column:
+    """The sum of a row's amounts; null if one is."""
+    return sum(map(exact, amounts)).cast("double") + sum(map(excess, amounts))
 
 
-def exact_cents(amount: Column) -> Column:
-    return amount.cast(CENTS)
+def exact_array_sum(amounts: Column, places: int = PLACES) -> Column:
+    """`exact_sum` over the elements of an array."""
+    kind, present = f"decimal(37,{places})", F.array_compact(amounts)
+    fitting = F.aggregate(present, F.lit(0).cast(kind), lambda total, one: (total + exact(one, places)).cast(kind))
+    return fitting.cast("double") + F.aggregate(present, F.lit(0.0), lambda total, one: total + excess(one))
 
 
-def exact_sum(amount: Column) -> Column:
-    """Aggregate: the decimal sum, with nulls as 0."""
-    return F.coalesce(F.sum(exact(amount)), F.lit(0).cast(EXACT_SUM))
+def exact_product(count: Column, amount: Column) -> Column:
+    """A whole number times an amount; null if either is."""
+    product = F.try_multiply(count, exact(amount)).cast("double")
+    return F.coalesce(product + count * excess(amount), count * amount)
 
 
 def to_cents(amount: Column) -> Column:
     """The amount rounded to cents, as the double that reports show."""
-    return F.round(amount, 2).cast("double")
+    return F.round(amount, CENTS).cast("double")
 
 
 def sum_to_cents(amount: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact_cents, to_cents
+from tillhouse.functions.money import CENTS, exact_sum, to_cents
 
 # Establishment types, and the seat counts that part them.
 COFFEE_STAND = "Coffee Stand / To Go"
@@ -98,6 +98,6 @@ def line_total(quantity: Column, unit_price: Column) -> Column:
     return to_cents(quantity * unit_price)
 
 
-def exact_line_total(quantity: Column, unit_price: Column) -> Column:
-    """`line_total` as a decimal, for adding up."""
-    return exact_cents(quantity * unit_price)
+def sum_of_line_totals(quantity: Column, unit_price: Column) -> Column:
+    """Aggregate: the exact sum of `line_total`, with nulls as 0."""
+    return exact_sum(quantity * unit_price, CENTS)

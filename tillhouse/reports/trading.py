@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
-from tillhouse.functions.money import exact_sum, sum_to_cents, to_cents
+from tillhouse.functions.money import exact_sum, rejoined, split_sum, sum_to_cents, to_cents
 from tillhouse.functions.rules import day_period
 from tillhouse.operators.dimensions import cafe_dimension
 from tillhouse.operators.history import cafe_orders, distinct_lines, distinct_orders, timed_orders
@@ -66,7 +66,7 @@ def weekday_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         lookup(per_cafe, types, "establishment_id")
         .groupBy("establishment_type", "day_of_week", "day_period")
-        .agg(F.sum("orders").alias("orders"), to_cents(F.sum("takings")).alias("revenue"))
+        .agg(F.sum("orders").alias("orders"), sum_to_cents(F.col("takings")).alias("revenue"))
         .select("*", _share_within("establishment_type"))
     )
 
@@ -92,7 +92,7 @@ def district_type_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
             F.grouping_id().cast("int").alias("total_level"),
             F.sum("orders").alias("orders"),
             F.count_distinct("establishment_id").alias("cafes"),
-            to_cents(F.sum("takings")).alias("revenue"),
+            sum_to_cents(F.col("takings")).alias("revenue"),
         )
         .select("total_level", *axes, "orders", "cafes", "revenue")
     )
@@ -141,7 +141,7 @@ def revenue_per_seat(spark: SparkSession, data_dir: str) -> DataFrame:
     per_cafe = cafes.join(trade, "establishment_id", "left").fillna(0, ["trading_days", "revenue"])
 
     seat_days = F.col("avg_seats") * F.col("trading_days")
-    rated_revenue = exact_sum(F.when(seat_days > 0, F.col("revenue"))).cast("double")
+    rated_revenue = exact_sum(F.when(seat_days > 0, F.col("revenue")))
     per_type = per_cafe.groupBy("establishment_type").agg(
         F.try_divide(rated_revenue, F.sum(seat_days)).alias("type_per_seat_day")
     )
@@ -189,7 +189,7 @@ def busiest_hour_per_cafe(spark: SparkSession, data_dir: str, span_seconds: int
     instants = (
         cafe_orders(read_table(spark, data_dir, "sales_orders"), "total_amount")
         .groupBy("establishment_id", F.unix_micros("order_time").alias("time"))
-        .agg(*_orders_and_takings())
+        .agg(F.count("*").alias("orders"), *split_sum(F.col("total_amount"), "takings"))
         .withColumn("block", F.explode(F.sequence(first_block, own_block)))
     )
 
@@ -199,12 +199,11 @@ def busiest_hour_per_cafe(spark: SparkSession, data_dir: str, span_seconds: int
         to_end = F.sum(name).over(in_time.rangeBetween(Window.unboundedPreceding, span - 1))
         return to_end - F.sum(name).over(in_time) + F.col(name)
 
-    spans = instants.withColumns(
-        {"peak_orders": in_span("orders"), "peak_takings": in_span("takings")}
-    ).where(F.col("block") == own_block)
+    peaks = {f"peak_{name}": in_span(name) for name in ("orders", "takings", "takings_excess")}
+    spans = instants.withColumns(peaks).where(F.col("block") == own_block)
 
     order = F.struct("peak_orders", (-time).alias("earliness"))
-    best = F.max_by(F.struct("time", "peak_orders", "peak_takings"), order)
+    best = F.max_by(F.struct("time", "peak_orders", rejoined("peak_takings").alias("peak_takings")), order)
     month = F.trunc(times.utc_date(F.timestamp_micros(time)), "month")
     return (
         spans.groupBy("establishment_id", month.alias("month"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact_sum, to_cents
+from tillhouse.functions.money import CENTS, exact, exact_sum, excess, sum_to_cents, to_cents
 from tillhouse.functions.times import month_label
 from tillhouse.operators.dimensions import cafe_dimension
 from tillhouse.operators.history import cafe_orders
@@ -30,7 +30,7 @@ def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     comparable = monthly.withColumn("prior", F.first("takings").over(year_earlier)).dropna(subset=["prior"])
     types = cafe_dimension(read_table(spark, data_dir, "cafes"), "establishment_type")
-    revenue, prior = to_cents(F.sum("takings")), to_cents(F.sum("prior"))
+    revenue, prior = sum_to_cents(F.col("takings")), sum_to_cents(F.col("prior"))
     return (
         comparable.join(types, "establishment_id")
         .groupBy(month_label(F.col("month")).alias("order_month"), "establishment_type")
@@ -50,7 +50,8 @@ def rolling_cafe_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Each trading day also stands for the quiet days up to the next one.
     last_covered = F.coalesce(F.lead("order_date").over(by_date) - 1, "order_date")
-    cents = (F.round("takings", 2) * 100).cast("long")
+    parts = {"fitting": exact(F.col("revenue"), CENTS), "huge": excess(F.col("revenue"))}
+    sums = [F.sum(part).over(so_far).alias(name) for name, part in parts.items()]
     days = (
         _takings(spark, data_dir, F.col("order_date"))
         .withColumn("last_covered", last_covered)
@@ -58,9 +59,9 @@ def rolling_cafe_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "establishment_id",
             F.date_add("order_date", "offset").alias("order_date"),
-            F.when(F.col("offset") == 0, cents).otherwise(0).alias("cents"),
+            F.when(F.col("offset") == 0, to_cents(F.col("takings"))).otherwise(0).alias("revenue"),
         )
-        .withColumn("cumulative", F.sum("cents").over(so_far))
+        .withColumn("cumulative", F.struct(*sums))
     )
 
     cumulative = F.col("cumulative")
@@ -70,12 +71,13 @@ def rolling_cafe_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def since(earlier: Column) -> Column:
-        return (cumulative - F.coalesce(earlier, F.lit(0))) / 100
+        fitting, huge = (cumulative[part] - F.coalesce(earlier[part], F.lit(0)) for part in parts)
+        return fitting.cast("double") + huge
 
     return days.select(
         "establishment_id",
         "order_date",
-        (F.col("cents") / 100).alias("revenue"),
+        "revenue",
         since(F.lag(cumulative, 7).over(by_date)).alias("revenue_7d"),
         since(F.lag(cumulative, 28).over(by_date)).alias("revenue_28d"),
         since(before_month).alias("month_to_date"),

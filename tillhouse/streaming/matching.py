@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.money import CENTS, to_cents
-from tillhouse.functions.rules import exact_line_total
+from tillhouse.functions.money import CENTS, exact_array_sum, to_cents
 from tillhouse.functions.times import HOUR, MICROS, utc_date
 from tillhouse.operators.joins import lookup
 from tillhouse.sinks.versioned import VersionedTable
@@ -72,14 +71,7 @@ def rematch(matches: VersionedTable, arrivals: VersionedTable) -> None:
 
 def matching_writer(files: DataFrame, arrivals: VersionedTable, matches: VersionedTable) -> DataStreamWriter:
     orders = landed_orders(files).select(*FILE_COLUMNS, F.col("id").alias("order_id"), "total_amount")
-    nothing = F.lit(0).cast(CENTS)
-    total = F.aggregate(
-        "items",
-        nothing,
-        lambda so_far, item: (
-            so_far + F.coalesce(exact_line_total(item["quantity"], item["unit_price"]), nothing)
-        ).cast(CENTS),
-    )
+    total = exact_array_sum(F.transform("items", lambda item: item["quantity"] * item["unit_price"]), CENTS)
     item_lists = landed_item_lists(files).select(
         *FILE_COLUMNS, F.size("items").alias("item_count"), to_cents(total).alias("items_total")
     )

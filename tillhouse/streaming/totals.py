@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.money import EXACT_SUM, exact, exact_sum, to_cents
-from tillhouse.functions.rules import exact_line_total
+from tillhouse.functions.money import exact_product, exact_total, in_cents, split_columns, split_sum
+from tillhouse.functions.rules import sum_of_line_totals
 from tillhouse.functions.times import DAY, HOUR, MICROS, parse_time, period_start, utc_date
 from tillhouse.operators.columns import compute_once
 from tillhouse.operators.dimensions import menu_dimension
@@ -28,7 +28,7 @@ ALERT_MIN_FAILURES = 3
 def hourly_revenue_store(spark: SparkSession, path: str) -> VersionedTable:
     columns = (
         "order_date date, establishment_id bigint, hour_start timestamp, "
-        f"orders bigint, revenue {EXACT_SUM}, late_orders bigint"
+        f"orders bigint, {split_columns('revenue')}, late_orders bigint"
     )
     return VersionedTable(spark, path, columns, "order_date")
 
@@ -49,7 +49,7 @@ def hourly_revenue_writer(responses: DataFrame, totals: VersionedTable) -> DataS
     def add(batch: DataFrame, number: int) -> None:
         increments = batch.groupBy(*keys).agg(
             F.count_if(~late).alias("orders"),
-            exact_sum(F.when(~late, F.col("total_amount"))).alias("revenue"),
+            *split_sum(F.when(~late, F.col("total_amount")), "revenue"),
             F.count_if(late).alias("late_orders"),
         )
         add_to_totals(totals, increments, keys, number)
@@ -63,11 +63,13 @@ def stream_hourly_cafe_revenue(
     """Orders and revenue per café and hour of sale; those over a day late are counted apart."""
     totals = hourly_revenue_store(spark, output_dir or new_folder(spark, "hourly-revenue"))
     drain(hourly_revenue_writer(stream_table(spark, data_dir, "api_responses"), totals))
-    return totals.read().drop("order_date").withColumn("revenue", to_cents(F.col("revenue")))
+    return in_cents(totals.read().drop("order_date"), "revenue")
 
 
 def category_profit_store(spark: SparkSession, path: str) -> VersionedTable:
-    columns = f"fetch_date date, category string, units bigint, revenue {EXACT_SUM}, profit {EXACT_SUM}"
+    columns = (
+        f"fetch_date date, category string, units bigint, {split_columns('revenue')}, {split_columns('profit')}"
+    )
     return VersionedTable(spark, path, columns, "fetch_date")
 
 
@@ -75,12 +77,7 @@ def category_profit_writer(responses: DataFrame, menu: DataFrame, totals: Versio
     lines = (
         delivered_items(responses)
         .dropna(subset=["quantity", "unit_price"])
-        .select(
-            utc_date(F.col("fetched_at")).alias("fetch_date"),
-            "menu_item_id",
-            "quantity",
-            exact_line_total(F.col("quantity"), F.col("unit_price")).alias("total"),
-        )
+        .select(utc_date(F.col("fetched_at")).alias("fetch_date"), "menu_item_id", "quantity", "unit_price")
     )
     costs = menu_dimension(menu, "category", "cost")
     keys, takings = ("fetch_date", "category"), F.col("takings")
@@ -88,15 +85,16 @@ def category_profit_writer(responses: DataFrame, menu: DataFrame, totals: Versio
     def add(batch: DataFrame, number: int) -> None:
         # Lines are added up per item before the join, which makes the chain's best seller one row.
         per_item = batch.groupBy("fetch_date", "menu_item_id").agg(
-            F.sum("quantity").alias("units"), F.sum("total").alias("takings")
+            F.sum("quantity").alias("units"),
+            sum_of_line_totals(F.col("quantity"), F.col("unit_price")).alias("takings"),
         )
         increments = (
             lookup(per_item, costs, "menu_item_id")
             .groupBy(*keys)
             .agg(
                 F.sum("units").alias("units"),
-                exact_sum(takings).alias("revenue"),
-                exact_sum(takings - F.col("units") * exact(F.col("cost"))).alias("profit"),
+                *split_sum(takings, "revenue"),
+                *split_sum(exact_total(takings, -exact_product(F.col("units"), F.col("cost"))), "profit"),
             )
         )
         add_to_totals(totals, increments, keys, number)
@@ -109,7 +107,7 @@ def stream_category_profit(spark: SparkSession, data_dir: str, output_dir: str |
     totals = category_profit_store(spark, output_dir or new_folder(spark, "category-profit"))
     responses = stream_table(spark, data_dir, "api_responses")
     drain(category_profit_writer(responses, read_table(spark, data_dir, "menu_items"), totals))
-    return totals.read().withColumns({name: to_cents(F.col(name)) for name in ("revenue", "profit")})
+    return in_cents(totals.read(), "revenue", "profit")
 
 
 def poll_windows_store(spark: SparkSession, path: str) -> VersionedTable:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, line, order
 from tests.comparing import assert_as_expected, rows_of, run_shared
-from tillhouse import schemas
-from tillhouse.models import baskets, categories, forecast, lookalikes, outliers, prices, segments
+from tillhouse import schemas, storage, workspace
+from tillhouse.models import baskets, categories, forecast, lookalikes, outliers, prices, recommendations, segments
 from tillhouse.models.recommendations import menu_recommendations, recommend
 from tillhouse.sources.tables import read_table
 
@@ -103,6 +103,16 @@ def test_price_index_on_a_chain_of_cafes_and_on_separate_groups(spark, tables):
     check_price_index(spark, tables(menu_items=menu_of(chain + apart)))
 
 
+def test_the_price_index_keeps_one_table_however_many_iterations_it_takes(spark, tables, monkeypatch):
+    monkeypatch.setattr(prices, "OFFERS_PER_PART", 2)
+    folders, new_folder = [], workspace.new_folder
+    monkeypatch.setattr(workspace, "new_folder", lambda *place: folders.append(new_folder(*place)) or folders[-1])
+    chain = [(cafe, f"link{cafe + step}", 2 + cafe * step) for cafe in range(6) for step in (0, 1, 2)]
+    check_price_index(spark, tables(menu_items=menu_of(chain)))
+    steps = [storage.exists(spark, folder) for folder in folders if "/effects-" in folder]
+    assert len(steps) > 3 and sum(steps) == 1
+
+
 def segmented(spark, profiles: np.ndarray) -> np.ndarray:
     columns = ", ".join(["establishment_id bigint", *[f"{name} double" for name in segments.SHARES]])
     table = frame(spark, columns, [(n, *profile) for n, profile in enumerate(profiles.tolist())])
@@ -127,6 +137,19 @@ def test_all_segments_are_used_as_long_as_profiles_differ(spark):
     assert len(set(segmented(spark, near[:3]))) == 2
 
 
+def test_an_unsettled_grouping_is_never_returned(spark, monkeypatch):
+    profiles = np.random.default_rng(3).dirichlet(np.ones(5), 60)
+    monkeypatch.setattr(segments, "_starting_centres", lambda *_: profiles[:4].tolist())
+    monkeypatch.setattr(segments, "PATIENCE", 0)
+    labels = segmented(spark, profiles)
+    centres = np.array([profiles[labels == label].mean(axis=0) for label in range(4)])
+    assert (((profiles[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == labels).all()
+
+    monkeypatch.setattr(segments, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segmented(spark, profiles)
+
+
 def test_cafes_lie_nearest_their_own_segment_and_a_rerun_agrees(spark, sample_dir):
     first, second = (rows_of(segments.cafe_trade_segments(spark, sample_dir)) for _ in range(2))
     assert first == second
@@ -198,12 +221,45 @@ def test_every_unlabelled_item_gets_a_training_label(spark, awkward, awkward_dir
     assert {row[3] for row in found} <= {label for n, label in labels.items() if label and n % 5}
 
 
+def test_accents_are_folded_and_the_accuracy_is_stored(spark, tables, tmp_path):
+    names = {1: ("Pão", "food"), 2: ("Po", "tea"), 5: ("PAO", "food"), 10: ("Pa\u0303o", "food"), 15: ("po", "food")}
+    data_dir = tables(menu_items=[{"id": n, "name": name, "category": kind} for n, (name, kind) in names.items()])
+    proposals = categories.fill_menu_categories(spark, data_dir, str(tmp_path))
+    assert rows_of(proposals, "menu_item_id", "predicted_category") == [(5, "food"), (10, "food"), (15, "tea")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/{categories.ACCURACY_TABLE}")) == [(2 / 3,)]
+
+
 def test_a_single_label_is_enough(spark):
     menu = [{"id": 1, "name": "Latte", "category": "Coffee"}, {"id": 2}]
     proposals = categories.propose_categories(frame(spark, schemas.MENU_ITEMS, menu))
     assert rows_of(proposals) == [(2, "unlabelled", None, "coffee")]
 
 
+def test_suggestions_are_the_best_sums_over_whole_charts(spark, monkeypatch):
+    # Café 0 is in four groups. Each has favourites of its own, and only below them the product that
+    # all four sell, which wins in sum.
+    sales = [(cafe, f"own{cafe}-{n}", 20 + n) for cafe in range(1, 5) for n in range(9)]
+    sales += [(cafe, "shared", 15) for cafe in range(1, 5)] + [(0, "mine", 1)]
+    groups = [(cafe, group) for group in range(1, 5) for cafe in (0, group)]
+    monkeypatch.setattr(
+        recommendations, "_peer_groups", lambda *_: frame(spark, "establishment_id bigint, group bigint", groups)
+    )
+    totals, scores = Counter(), defaultdict(Counter)
+    for cafe, _, units in sales:
+        totals[cafe] += units
+    for (cafe, group), (peer, product, units) in itertools.product(groups, sales):
+        if (peer, group) in groups and not any(row[:2] == (cafe, product) for row in sales):
+            scores[cafe][product] += units / totals[peer] / (2 + recommendations.SMALL_GROUP_PENALTY) / 17
+    expected = [
+        (cafe, position, product, pytest.approx(score))
+        for cafe in sorted(scores)
+        for position, (product, score) in enumerate(sorted(scores[cafe].items(), key=lambda p: (-p[1], p[0]))[:5], 1)
+    ]
+    table = frame(spark, "establishment_id bigint, product string, units bigint", sales)
+    assert rows_of(recommend(table, table.drop("units"))) == expected
+    assert expected[0][:3] == (0, 1, "shared")
+
+
 def test_recommendations_find_hidden_products_better_than_popularity(spark):
     chance = random.Random(10)
     sales, hidden = [], {}

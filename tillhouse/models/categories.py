@@ -1,16 +1,18 @@
 """Proposing a category for the menu items that lack one, with a naive Bayes classifier."""
 
 import logging
+import unicodedata
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import empty_to_null, parse_flag, parse_number, strip
+from tillhouse.sinks.warehouse import ParquetWarehouse
 from tillhouse.sources.tables import read_table
-from tillhouse.workspace import materialise
+from tillhouse.workspace import materialise, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -21,15 +23,21 @@ TRAINING = "training"
 HOLDOUT = "holdout"
 UNLABELLED = "unlabelled"
 
-# The vocabulary, and with it the model, has a fixed greatest size.
-VOCABULARY = 2**18
-SMOOTHING = 0.05
+# Every word is hashed to one of this many features, so the model has a fixed size and drops no word.
+FEATURES = 2**18
+SMOOTHING = 0.001
+
+ACCURACY_TABLE = "holdout_accuracy"
+
+# The Latin letters beyond ASCII, and each without its accents.
+_ACCENTED = "".join(map(chr, range(0xC0, 0x250)))
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
 def _clues() -> Column:
     """The name's words, its last word, which mostly names the dish, the diets and the price."""
-    # Letters outside ASCII are dropped with their accents, however these are encoded.
-    plain = F.regexp_replace(F.lower("name"), r"\p{L}\p{M}+|[À-ɏ]", "")
+    # Accents are taken off, whether they are part of a letter or follow it.
+    plain = F.regexp_replace(F.translate(F.lower("name"), _ACCENTED, _UNACCENTED), r"\p{M}", "")
     words = F.coalesce(F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0), F.array())
     traits = {
         "dish": F.try_element_at(words, F.lit(-1)),
@@ -59,7 +67,7 @@ def propose_categories(menu: DataFrame) -> DataFrame:
 
     stages = [
         StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=VOCABULARY),
+        HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES),
         NaiveBayes(labelCol="class", smoothing=SMOOTHING),
     ]
     indexer, vectoriser, classifier = Pipeline(stages=stages).fit(training).stages
@@ -74,8 +82,11 @@ def holdout_accuracy(proposals: DataFrame) -> float | None:
     return proposals.where(F.col("role") == HOLDOUT).agg(F.avg(right)).first()[0]
 
 
-def fill_menu_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the missing categories, and log how accurate the model is on held-out items."""
+def fill_menu_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Propose the missing categories, and store how accurate the model is on held-out items."""
     proposals = propose_categories(read_table(spark, data_dir, "menu_items"))
-    log.info("accuracy on held-out menu items: %s", holdout_accuracy(proposals))
+    accuracy = holdout_accuracy(proposals)
+    reports = ParquetWarehouse(spark, output_dir or new_folder(spark, "categories"))
+    reports.replace(ACCURACY_TABLE, spark.range(1).select(F.lit(accuracy).cast("double").alias("accuracy")))
+    log.info("accuracy on held-out menu items: %s, stored in %s", accuracy, reports.path(ACCURACY_TABLE))
     return proposals

@@ -1,6 +1,6 @@
 """Least-squares models of menu prices: how dear a café is, and how demand answers to price."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import strip
@@ -11,11 +11,12 @@ from tillhouse.operators.listings import with_recent_listings
 from tillhouse.operators.products import cafe_prices
 from tillhouse.sources.tables import read_table
 from tillhouse.tasks import run_together
-from tillhouse.workspace import materialise
+from tillhouse.workspace import cached, materialise, release
 
 # The fit ends when the cafés' mean errors in log price are this small, as a root mean square.
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 10_000
+OFFERS_PER_PART = 1_000_000
 
 SALES_WINDOW_DAYS = 28
 
@@ -38,18 +39,43 @@ def _cafe_effects(offers: DataFrame) -> DataFrame:
     Taking out each product's mean leaves one linear equation per café. These are solved by
     preconditioned conjugate gradients, in the form of Chronopoulos and Gear (1989) that needs one
     pass per iteration. All vectors are columns of a table with a row per café; only two sums per
-    iteration leave the cluster.
+    iteration leave the cluster, and each iteration's table replaces the one before.
     """
-    listings = offers.select(_CAFE, "product")
     zeros = dict.fromkeys(["effect", "direction", "response"], F.lit(0.0))
     state = _excess_over_product_mean(offers).withColumnRenamed("excess", "residual")
     state = materialise(state.withColumns(zeros), "effects")
+    by_cafe, by_product = _laid_out(offers, _CAFE, "product"), _laid_out(offers, "product", _CAFE)
+    with cached(by_cafe), cached(by_product):
+        return _solve(state, by_cafe, by_product)
 
+
+def _laid_out(offers: DataFrame, key: str, other: str) -> DataFrame:
+    """The offers, shuffled once for all joins on `key`. A key with many offers has several parts."""
+    sizes = offers.groupBy(key).agg(_parts(F.count("*")).alias("parts"))
+    rows = lookup(offers, sizes, key, "inner").select(key, other, F.pmod(F.xxhash64(other), "parts").alias("part"))
+    return rows.repartition(key, "part").sortWithinPartitions(key, "part")
+
+
+def _parts(offers: Column) -> Column:
+    return F.floor(offers / OFFERS_PER_PART) + 1
+
+
+def _passed_on(offers: DataFrame, values: DataFrame, key: str, other: str) -> DataFrame:
+    """For each `other`, its number of `offers` and the sum of their keys' `value`; the offers stay put."""
+    spread = values.select(key, "value", F.explode(F.sequence(F.lit(0), _parts(F.col("offers")) - 1)).alias("part"))
+    joined = offers.join(spread, [key, "part"])
+    return joined.groupBy(other).agg(F.count("*").alias("offers"), F.sum("value").alias("sum"))
+
+
+def _solve(state: DataFrame, by_cafe: DataFrame, by_product: DataFrame) -> DataFrame:
+    stored = state
     guess = F.col("residual") / F.col("products")
     step = error = None
     for _ in range(MAX_ITERATIONS):
-        guesses = lookup(listings, state.select(_CAFE, guess.alias("value")), _CAFE, "inner")
-        probed = state.join(_excess_over_product_mean(guesses).drop("products"), _CAFE)
+        guesses = state.select(_CAFE, F.col("products").alias("offers"), guess.alias("value"))
+        means = _passed_on(by_cafe, guesses, _CAFE, "product").withColumn("value", F.col("sum") / F.col("offers"))
+        probed = state.join(_passed_on(by_product, means, "product", _CAFE), _CAFE)
+        probed = probed.withColumn("excess", F.col("residual") - F.col("sum"))
         sums = Observation()
         probed = probed.observe(
             sums,
@@ -58,6 +84,8 @@ def _cafe_effects(offers: DataFrame) -> DataFrame:
             F.sum("products").alias("offers"),
         )
         probed = materialise(probed, "effects")
+        release(stored)
+        stored = probed
         previous_error, error = error, sums.get["error"]
         if not error or error <= TOLERANCE**2 * sums.get["offers"]:
             return probed.select(_CAFE, "products", "effect")

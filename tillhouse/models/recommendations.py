@@ -6,6 +6,8 @@ same random numbers, so two of them meet about as often as their sales overlap (
 "Maximally Consistent Sampling", 2018). Every group then votes for its best sellers.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,11 @@ SMALL_GROUP_PENALTY = 5
 # The group of all cafés, which also serves those that have no sales yet.
 WHOLE_CHAIN = 0
 
+# A café whose suggestions are not yet certain reads its charts this many times deeper.
+DEEPENING = 4
+
 _CAFE = "establishment_id"
+_VOTE = "decimal(13,12)"
 
 
 def _peer_groups(shares: DataFrame, cafes: DataFrame) -> DataFrame:
@@ -44,10 +50,14 @@ def _page(rank: Column) -> Column:
 
 
 def recommend(sales: DataFrame, listings: DataFrame, suggestions: int = SUGGESTIONS) -> DataFrame:
-    """The best products that each café does not list, by `position`.
+    """The best products that each café does not list, by `position`; ties go by name.
 
     `sales` has the positive `units` per `establishment_id` and `product`, `listings` those two
-    columns. `score` estimates the share of a café's units that the product takes at its peers.
+    columns. `score` estimates the share of a café's units that the product takes at its peers: it is
+    the product's mean vote in all of the café's groups.
+
+    The heads of the groups' charts only supply candidates. A café reads deeper until its last
+    suggestion beats what a product below all heads could score (Fagin's threshold algorithm).
     """
     sales, listings = materialise(sales, "sales"), materialise(listings, "menus")
     totals = sales.groupBy(_CAFE).agg(F.sum("units").alias("total"))
@@ -56,36 +66,54 @@ def recommend(sales: DataFrame, listings: DataFrame, suggestions: int = SUGGESTI
         listings.select(_CAFE, F.lit(1).alias("listed"))
         .unionByName(totals.select(_CAFE, F.lit(0).alias("listed")))
         .groupBy(_CAFE)
-        .agg(F.sum("listed").alias("listed"))
+        .agg((F.sum("listed") + suggestions).alias("depth"))
     )
-    members = materialise(_peer_groups(shares, cafes.select(_CAFE)), "peers")
+    members = materialise(_peer_groups(shares, cafes.select(_CAFE)).join(cafes, _CAFE), "peers")
+    charts = materialise(_charts(shares, members), "charts")
 
-    # Shares are added as decimals, so that equal votes stay equal and ties break by name.
-    votes = (
-        shares.join(members, _CAFE)
-        .groupBy("group", "product")
-        .agg(F.sum(F.col("share").cast("decimal(12,10)")).alias("weight"), F.lit(1).alias("rank"))
-    )
-    charts = running(votes, [F.desc("weight"), "product"], by=["group"], sums=["rank"]).select(
-        "group", F.col("rank_before").alias("rank"), "product", "weight"
-    )
+    found = []
+    while not found or not members.isEmpty():
+        best = materialise(_best_of_heads(members, charts, listings, suggestions), "suggestions")
+        found.append(best.where("settled"))
+        deeper = members.join(best.where("not settled"), _CAFE, "left_semi")
+        members = materialise(deeper.withColumn("depth", F.col("depth") * DEEPENING), "peers")
+    score = (F.col("votes") / (LOTTERIES + 1)).cast("double").alias("score")
+    return reduce(DataFrame.union, found).select(_CAFE, "position", "product", score)
 
-    # A café reads each chart deep enough to find its suggestions even below all that it lists.
+
+def _charts(shares: DataFrame, members: DataFrame) -> DataFrame:
+    """Each group's products, ranked from 0 by their `vote`."""
+    # Shares are added as decimals, so that equal votes stay equal and ties break by name.
+    summed = F.sum(F.col("share").cast(_VOTE)).alias("sum")
+    weights = shares.join(members, _CAFE).groupBy("group", "product").agg(summed)
     sizes = members.groupBy("group").agg((F.count("*") + SMALL_GROUP_PENALTY).alias("voters"))
-    rank, deepest = F.col("rank"), F.col("listed") + suggestions - 1
-    requests = lookup(members.join(cafes, _CAFE), sizes, "group", "inner").withColumn(
-        "page", F.explode(F.sequence(F.lit(0).cast("long"), _page(deepest)))
+    votes = lookup(weights, sizes, "group", "inner").select(
+        "group", "product", (F.col("sum") / F.col("voters")).cast(_VOTE).alias("vote"), F.lit(1).alias("rank")
     )
+    ranked = running(votes, [F.desc("vote"), "product"], by=["group"], sums=["rank"])
+    return ranked.select("group", F.col("rank_before").alias("rank"), "product", "vote")
+
+
+def _best_of_heads(members: DataFrame, charts: DataFrame, listings: DataFrame, suggestions: int) -> DataFrame:
+    """Each café's best products among those down to its `depth`, and whether that has `settled` them.
+
+    A chart that goes deeper has more products in its head than the café lists and needs, so a café
+    with too few candidates has seen all there are.
+    """
+    rank, depth = F.col("rank"), F.col("depth")
+    requests = members.withColumn("page", F.explode(F.sequence(F.lit(0).cast("long"), _page(depth))))
+    heads = lookup(requests, charts.withColumn("page", _page(rank)), ["group", "page"], "inner").where(rank <= depth)
+    bounds = heads.where(rank == depth).groupBy(_CAFE).agg(F.sum("vote").alias("bound"))
+    candidates = heads.select(_CAFE, "product").distinct().join(listings, [_CAFE, "product"], "left_anti")
     scores = (
-        lookup(requests, charts.withColumn("page", _page(rank)), ["group", "page"], "inner")
-        .where(rank <= deepest)
+        lookup(lookup(candidates, members, _CAFE, "inner"), charts, ["group", "product"], "inner")
         .groupBy(_CAFE, "product")
-        .agg((F.sum(F.col("weight") / F.col("voters")) / (LOTTERIES + 1)).cast("double").alias("score"))
-        .join(listings, [_CAFE, "product"], "left_anti")
+        .agg(F.sum("vote").alias("votes"))
     )
-    ranking = Window.partitionBy(_CAFE).orderBy(F.desc("score"), "product")
-    ranked = scores.select(_CAFE, F.row_number().over(ranking).alias("position"), "product", "score")
-    return ranked.where(F.col("position") <= suggestions)
+    position = F.row_number().over(Window.partitionBy(_CAFE).orderBy(F.desc("votes"), "product"))
+    best = scores.withColumn("position", position).where(F.col("position") <= suggestions).join(bounds, _CAFE, "left")
+    settled = F.col("bound").isNull() | (F.min("votes").over(Window.partitionBy(_CAFE)) > F.col("bound"))
+    return best.withColumn("settled", settled)
 
 
 def product_sales(items: DataFrame, orders: DataFrame, menu: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ TRIAL_RUNS = 50
 MAX_ITERATIONS = 100
 SETTLED = 1e-7
 
+# A refinement that is still moving after this many passes ends once this share of cafés would stay.
+PATIENCE = 20
+STABLE_SHARE = 0.99
+MAX_PASSES = 1000
+
 
 def trade_profiles(orders: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Per café with enough orders, their number and the share in each period of the day."""
@@ -88,11 +93,14 @@ def _with_nearest(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
 
 
 def segment_profiles(profiles: DataFrame, k: int = SEGMENTS) -> DataFrame:
-    """Add each café's `segment`, from 0. Fewer than `k` are used only if fewer profiles differ."""
+    """Add each café's `segment`, from 0. Fewer than `k` are used only if fewer profiles differ.
+
+    At least `STABLE_SHARE` of the cafés are nearest to their own segment's mean, or this fails.
+    """
     profiles = materialise(profiles, "profiles")
     centres = _starting_centres(profiles, k)
     farthest = F.max(F.struct("distance", F.array(*SHARES).alias("profile"))).alias("farthest")
-    for _ in range(MAX_ITERATIONS):
+    for passes in range(MAX_PASSES):
         assigned = _with_nearest(profiles, centres)
         segments = sorted(assigned.groupBy("segment").agg(_mean_profile(), farthest).collect())
         means = [segment.mean for segment in segments]
@@ -100,9 +108,16 @@ def segment_profiles(profiles: DataFrame, k: int = SEGMENTS) -> DataFrame:
         if len(means) < k and distance > SETTLED**2:
             means.append(outlier)
         elif not means or (len(means) == len(centres) and np.allclose(means, centres, 0, SETTLED)):
-            break
+            return assigned.drop("distance")
+        elif passes >= PATIENCE and len(means) == len(centres) and _staying(assigned, means) >= STABLE_SHARE:
+            return assigned.drop("distance")
         centres = means
-    return assigned.drop("distance")
+    raise RuntimeError(f"the segments did not settle in {MAX_PASSES} passes")
+
+
+def _staying(assigned: DataFrame, centres: list[list[float]]) -> float:
+    again = _with_nearest(assigned.select(*SHARES, F.col("segment").alias("before")), centres)
+    return again.agg(F.avg((F.col("segment") == F.col("before")).cast("int"))).first()[0]
 
 
 def cafe_trade_segments(spark: SparkSession, data_dir: str) -> DataFrame:

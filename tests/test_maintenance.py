@@ -1,20 +1,22 @@
 """The jobs that change stored tables: what they leave alone, and what a stop leaves behind."""
 
+import json
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame, line, order, response
+from tests.building import AS_IF_LARGE, at, frame, line, order, response
 from tests.comparing import assert_as_expected, rows_of
 from tests.stopping import stop_before_commit
 from tillhouse import schemas
 from tillhouse.plans import compaction, merges
-from tillhouse.plans.backfill import MONTHLY_TABLE, backfill_orders_fact
+from tillhouse.plans.backfill import MONTHLY_TABLE, backfill_orders_fact, orders_of_month
 from tillhouse.plans.curated import publish_curated_tables
 from tillhouse.plans.daily_summary import refresh_daily_sales
 from tillhouse.quality.values import CHECKS, quarantine_unreadable_values
-from tillhouse.sinks.versioned import VersionedTable
+from tillhouse.sinks.versioned import VersionedTable, label_of
 from tillhouse.sources.tables import read_table
 
 COLUMNS = "day string, n bigint"
@@ -105,6 +107,29 @@ def test_buckets_widen_with_the_history():
     assert merges.IdBuckets.for_history(10**12).width * 1024 == pytest.approx(10**12)
 
 
+def test_buckets_keep_their_size_as_the_history_grows(spark, out, monkeypatch):
+    assert merges.IdBuckets.for_history(10**12, 10**14).count * merges.BUCKET_BYTES == pytest.approx(10**14, rel=1e-5)
+
+    monkeypatch.setattr(merges, "BUCKET_BYTES", 500)
+    history = frame(spark, schemas.ORDER, [order(n * 2**16) for n in range(12)])
+    store = merges.orders_store(spark, out, history, merges.IdBuckets(count=2))
+    merges.merge_orders(store, frame(spark, schemas.API_RESPONSES, [response(1, {"order": order(5)})]))
+    reopened = merges.orders_store(spark, out)
+    assert (len(reopened.partitions()), reopened.read().count()) == (12, 13)
+    with merges.order_changes(reopened, 1) as changes:
+        assert rows_of(changes, "id", "sign") == [(5, 1)]
+
+
+def test_only_changed_orders_reach_the_summary_and_no_stored_row_is_shuffled_to_find_them(spark, out):
+    store = merges.orders_store(spark, out, frame(spark, schemas.ORDER, [order(n) for n in range(100)]))
+    sales = [response(n, {"order": order(n, total_amount=3.0)}) for n in (7, 200)]
+    merges.merge_orders(store, frame(spark, schemas.API_RESPONSES, sales))
+    with merges.order_changes(store, 1) as changes:
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        assert re.search("BroadcastHashJoin.*LeftSemi", plan) and "Exchange hashpartitioning" not in plan
+        assert rows_of(changes, "id", "sign", "total_amount") == [(7, -1, 10.0), (7, 1, 3.0), (200, 1, 3.0)]
+
+
 def test_a_refresh_touches_only_affected_days_and_survives_a_stop(spark, tables, out):
     history = [order(1, "2024-06-01 09:00"), order(2, "2024-06-02 09:00"), order(3, "2024-06-03 09:00")]
     moved, resent = order(1, "2024-06-04 09:00", establishment_id=2), history[1]
@@ -142,6 +167,30 @@ def test_a_stopped_compaction_leaves_every_row_once(spark, hourly_files, out):
     assert compaction.compact(table) == (after, after)
 
 
+def test_a_compaction_reads_only_the_days_it_rewrites(spark, table, monkeypatch):
+    table.append(frame(spark, COLUMNS, [("a", 4)]))
+    read_folders, days = table.read_folders, set()
+
+    def noting(folders):
+        days.update(map(label_of, folders))
+        return read_folders(folders)
+
+    monkeypatch.setattr(table, "read_folders", noting)
+    _, after = compaction.compact(table)
+    assert (days, after["a"].files) == ({"a"}, 1)
+
+
+def test_a_large_hour_is_written_by_several_tasks(spark, settings, monkeypatch, out):
+    monkeypatch.setattr("tillhouse.operators.layout.SMALL_BYTES", 0)
+    settings(AS_IF_LARGE)
+    landed = {"file_name": "orders_items_data.json", "landed_at": at("2024-07-01 10:00")}
+    files = [landed | {"file_id": n, "content": json.dumps([line(n, n)])} for n in range(3000)]
+    table = compaction.items_by_load_date(spark, out)
+    compaction.append_hourly(table, frame(spark, schemas.INPUT_TABLES["landed_files"], files).repartition(4))
+    before, after = compaction.compact(table)
+    assert (before["2024-07-01"].files > 1, after["2024-07-01"].files, table.read().count()) == (True, 1, 3000)
+
+
 def test_a_large_day_is_compacted_into_several_files(hourly_files):
     before, after = compaction.compact(hourly_files, target_bytes=10_000)
     assert all(1 <= after[day].files <= before[day].files for day in before)
@@ -171,6 +220,16 @@ def test_one_month_can_be_reloaded_alone(spark, tmp_path, tables, out):
         backfill_orders_fact(spark, data_dir, out, month="../2024-01")
 
 
+def test_a_month_is_picked_by_a_filter_that_reaches_the_scan(spark, settings, tables):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    inside = ["2023-12-31 23:30-03:00", " \t2024-01-15 ", "2024-02-01T00:30+01:00"]
+    outside = ["2024-01-01 00:30+01:00", "2024-01-32", "2024-03-01", None]
+    data_dir = tables(sales_orders=[*map(order, range(7), inside + outside)])
+    january = orders_of_month(read_table(spark, data_dir, "sales_orders"), "2024-01")
+    assert rows_of(january, "id") == [(0,), (1,), (2,)]
+    assert "StringContains(created_at,2023-12-)" in january._jdf.queryExecution().executedPlan().toString()
+
+
 def test_publishing_twice_gives_the_same_tables(spark, awkward_dir, out):
     publish_curated_tables(spark, awkward_dir, out)
     assert_as_expected(publish_curated_tables, publish_curated_tables(spark, awkward_dir, out), awkward_dir)

@@ -9,7 +9,7 @@ from tests.building import at, order, response
 from tests.comparing import assert_as_expected, rows_of
 from tests.stopping import stop_before_commit
 from tillhouse.plans.compaction import compact
-from tillhouse.sinks.versioned import VersionedTable
+from tillhouse.sinks.versioned import VersionedTable, label_of
 from tillhouse.streaming import corrections, facts, matching, resent, sessions, totals
 
 # Each job, and how many versioned tables a batch commits to.
@@ -20,7 +20,7 @@ JOBS = {
     totals.stream_hourly_cafe_revenue: 1,
     totals.stream_category_profit: 1,
     totals.stream_feed_failure_alerts: 2,
-    corrections.stream_corrected_cafe_totals: 2,
+    corrections.stream_corrected_cafe_totals: 3,
     matching.stream_match_orders_items: 2,
     sessions.stream_trading_sessions: 2,
 }
@@ -75,6 +75,35 @@ def test_a_late_sale_joins_two_sessions_across_midnight(spark, tables, tmp_path)
     assert changed == ["2024-07-01", "2024-07-02"]
 
 
+def test_a_year_old_sale_leaves_the_later_sessions_untouched(spark, tables, tmp_path):
+    out = str(tmp_path / "out")
+    data_dir = tables(api_responses=[sold(day, f"2024-07-0{day} 09:00") for day in range(1, 8)])
+    sessions.stream_trading_sessions(spark, data_dir, out)
+    tables(api_responses=[sold(10, "2023-07-03 09:00"), sold(11, "2024-07-07 09:30")])
+    assert sessions.stream_trading_sessions(spark, data_dir, out).count() == 8
+    assert VersionedTable.open(spark, f"{out}/sessions").partitions_changed_since(1) == ["2023-07-03", "2024-07-07"]
+
+
+def test_a_moved_order_reads_only_its_own_bucket(spark, tables, tmp_path, monkeypatch):
+    out, times = str(tmp_path / "out"), ["2024-07-01 10:00", "2024-07-01 11:00", "2024-07-01 12:00"]
+    data_dir = tables(api_responses=[sold(n, "2024-07-01", time, id=n * 2**20) for n, time in enumerate(times)])
+    corrections.stream_corrected_cafe_totals(spark, data_dir, out)
+
+    read_folders, buckets = VersionedTable.read_folders, set()
+
+    def noting(table: VersionedTable, folders):
+        buckets.update(label_of(folder) for folder in folders if table.path.endswith("/orders"))
+        return read_folders(table, folders)
+
+    monkeypatch.setattr(VersionedTable, "read_folders", noting)
+    tables(api_responses=[sold(9, "2024-07-01", "2024-07-02 09:00", id=2 * 2**20, establishment_id=7)])
+    assert rows_of(corrections.stream_corrected_cafe_totals(spark, data_dir, out)) == [
+        (1, 2, 20.0, at("2024-07-01 11:00")),
+        (7, 1, 10.0, at("2024-07-02 09:00")),
+    ]
+    assert buckets == {"2"}
+
+
 def test_compacting_the_counted_orders_does_not_count_them_again(spark, tables, tmp_path):
     out = str(tmp_path / "out")
     for number in range(3):

@@ -1,6 +1,8 @@
 """Rebuilding the orders fact from the history, in whole or one month at a time."""
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import month_label, parse_time, utc_date
 from tillhouse.operators.enrich import enrich_orders
 from tillhouse.operators.layout import for_partitioned_write
+from tillhouse.sinks.folders import finish_replacing, replace_folder
 from tillhouse.sources.tables import read_parquet, read_table
 from tillhouse.workspace import new_folder
 
@@ -26,7 +29,23 @@ def rebuild_orders(orders: DataFrame, path: str) -> None:
     """Replace the fact with one row per order, in one partition per `order_month`."""
     rows = enrich_orders(orders.distinct()).withColumn("order_month", _month_of(F.col("created_at")))
     writer = for_partitioned_write(rows, "order_month").write.partitionBy("order_month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    replace_folder(orders.sparkSession, path, writer.parquet)
+
+
+def orders_of_month(orders: DataFrame, month: str) -> DataFrame:
+    """The rows of one `yyyy-MM` month, or `UNDATED`.
+
+    An offset can move a time into a neighbouring month, but no further. So only the texts that hold
+    one of three months are parsed, and that test is left to the scan.
+    """
+    if not MONTH.fullmatch(month):
+        raise ValueError(f"not a month: {month!r}")
+    if month != UNDATED:
+        number = int(month[:4]) * 12 + int(month[5:]) - 1
+        near = [f"{n // 12:04}-{n % 12 + 1:02}-" for n in (number - 1, number, number + 1)]
+        orders = orders.where(reduce(or_, map(F.col("created_at").contains, near)))
+    return orders.where(_month_of(parse_time(F.col("created_at"))) == month)
 
 
 def reload_month(orders: DataFrame, path: str, month: str) -> None:
@@ -34,10 +53,9 @@ def reload_month(orders: DataFrame, path: str, month: str) -> None:
 
     The month's own folder is written, so a month that no longer has orders ends up empty.
     """
-    if not MONTH.fullmatch(month):
-        raise ValueError(f"not a month: {month!r}")
-    of_month = orders.where(_month_of(parse_time(F.col("created_at"))) == month)
-    enrich_orders(of_month.distinct()).write.mode("overwrite").parquet(f"{path}/order_month={month}")
+    writer = enrich_orders(orders_of_month(orders, month).distinct()).write.mode("overwrite")
+    finish_replacing(orders.sparkSession, path)
+    replace_folder(orders.sparkSession, f"{path}/order_month={month}", writer.parquet)
 
 
 def backfill_orders_fact(

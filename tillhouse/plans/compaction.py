@@ -8,10 +8,11 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import storage
 from tillhouse.functions.money import sum_to_cents
 from tillhouse.functions.times import utc_date, utc_hour
 from tillhouse.operators.enrich import enrich_order_items
-from tillhouse.sinks.versioned import VersionedTable
+from tillhouse.sinks.versioned import VersionedTable, label_of
 from tillhouse.sources.landed import landed_items
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import new_folder
@@ -23,22 +24,22 @@ TARGET_FILE_BYTES = 256 * 2**20
 class Footprint:
     """What one partition holds."""
 
-    rows: int
-    files: int
-    size: int
+    files: int = 0
+    size: int = 0
 
 
 def footprints(table: VersionedTable, folders: frozenset[str]) -> dict[str, Footprint]:
-    """The footprint of each partition among the given data folders."""
-    if not folders:
-        return {}
-    per_file = (
-        table.read_folders(folders)
-        .groupBy(table.label().alias("label"), "_metadata.file_path", "_metadata.file_size")
-        .count()
-    )
-    totals = per_file.groupBy("label").agg(F.sum("count"), F.count("*"), F.sum("file_size"))
-    return {label: Footprint(*figures) for label, *figures in totals.collect()}
+    """The footprint of each partition among the given data folders, from listings alone."""
+    found = {}
+    for folder in folders:
+        files, size = storage.folder_size(table.spark, f"{table.path}/data/{folder}")
+        so_far = found.get(label_of(folder), Footprint())
+        found[label_of(folder)] = Footprint(so_far.files + files, so_far.size + size)
+    return found
+
+
+def _row_counts(table: VersionedTable, rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy(table.label()).count().collect())
 
 
 def _per_partition(table: VersionedTable, numbers: Mapping[str, int]) -> Column:
@@ -49,9 +50,9 @@ def _per_partition(table: VersionedTable, numbers: Mapping[str, int]) -> Column:
 def compact(
     table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES
 ) -> tuple[dict[str, Footprint], dict[str, Footprint]]:
-    """Rewrite each partition that has more files than its size calls for.
+    """Rewrite each partition that has more files than its size calls for; no other is read.
 
-    The new files are counted before the table switches to them, and until it does, readers see the
+    The new rows are counted before the table switches to them, and until it does, readers see the
     old ones. Returns the partitions' footprints before and after.
     """
     before = footprints(table, table.current.folders)
@@ -63,12 +64,10 @@ def compact(
     # A row's place in its old file spreads even identical rows, and survives a repeated task.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     staged = table.stage(table.read(wanted), F.pmod(place, _per_partition(table, wanted)))
-    after = footprints(table, staged)
-    counted = {label: found.rows for label, found in after.items()}
-    if counted != {label: before[label].rows for label in wanted}:
+    if _row_counts(table, table.read_folders(staged)) != _row_counts(table, table.read(wanted)):
         raise RuntimeError(f"the rewritten files of {table.path} hold other rows than the old ones")
     table.commit(staged, replacing=wanted)
-    return before, before | after
+    return before, before | footprints(table, staged)
 
 
 def items_by_load_date(spark: SparkSession, path: str) -> VersionedTable:
@@ -80,10 +79,10 @@ def items_by_load_date(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def append_hourly(table: VersionedTable, files: DataFrame) -> None:
-    """Append the lines of landed item files, with a separate file for each hour of landing."""
+    """Append the lines of landed item files, with separate files for each hour of landing."""
     landed_at = F.col("landed_at")
     lines = enrich_order_items(landed_items(files)).withColumn("load_date", utc_date(landed_at))
-    table.commit(table.stage(lines, file_per=utc_hour(landed_at)), replacing=())
+    table.commit(table.stage(lines, file_per=utc_hour(landed_at), may_split=True), replacing=())
 
 
 def compact_order_items_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

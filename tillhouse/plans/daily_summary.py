@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import EXACT_SUM, exact_sum, sum_to_cents
+from tillhouse.functions.money import rejoined, split_columns, split_sum, sum_to_cents
 from tillhouse.functions.times import parse_time, utc_date
 from tillhouse.operators.columns import compute_once
-from tillhouse.plans.merges import merge_orders, orders_store
+from tillhouse.plans.merges import merge_orders, order_changes, orders_store
 from tillhouse.sinks.updates import add_to_totals, signed_changes
 from tillhouse.sinks.versioned import VersionedTable
 from tillhouse.sources.tables import read_table
@@ -16,7 +16,7 @@ CAFE_DAY = ("establishment_id", "order_date")
 
 
 def summary_store(spark: SparkSession, path: str) -> VersionedTable:
-    columns = f"establishment_id bigint, order_date date, orders bigint, revenue {EXACT_SUM}"
+    columns = f"establishment_id bigint, order_date date, orders bigint, {split_columns('revenue')}"
     return VersionedTable(spark, path, columns, "order_date")
 
 
@@ -27,24 +27,21 @@ def refresh_summary(summary: VersionedTable, orders: VersionedTable) -> None:
     summary records the version of the orders that it reflects, so it also catches up on merges
     after which a job stopped early.
     """
-    changes = signed_changes(orders, summary.current.mark or 0)
-    dated = compute_once(changes, "order_date", utc_date(parse_time(F.col("created_at"))))
-    increments = (
-        dated.dropna(subset=list(CAFE_DAY))
-        .groupBy(*CAFE_DAY)
-        .agg(
-            F.sum("sign").alias("orders"),
-            exact_sum(F.col("sign") * F.col("total_amount")).alias("revenue"),
+    with order_changes(orders, summary.current.mark or 0) as changes:
+        dated = compute_once(changes, "order_date", utc_date(parse_time(F.col("created_at"))))
+        increments = (
+            dated.dropna(subset=list(CAFE_DAY))
+            .groupBy(*CAFE_DAY)
+            .agg(F.sum("sign").alias("orders"), *split_sum(F.col("sign") * F.col("total_amount"), "revenue"))
+            .where((F.col("orders") != 0) | (rejoined("revenue") != 0))
         )
-        .where((F.col("orders") != 0) | (F.col("revenue") != 0))
-    )
-    add_to_totals(summary, increments, CAFE_DAY, orders.current.version, keep=F.col("orders") > 0)
+        add_to_totals(summary, increments, CAFE_DAY, orders.current.version, keep=F.col("orders") > 0)
 
 
 def summary_changes(summary: VersionedTable, version: int) -> DataFrame:
     """The café days whose figures differ from those in an earlier version of the summary."""
     before, after = F.col("sign") < 0, F.col("sign") > 0
-    orders, revenue = F.col("orders"), F.col("revenue")
+    orders, revenue = F.col("orders"), rejoined("revenue")
     return (
         signed_changes(summary, version)
         .groupBy(*CAFE_DAY)

@@ -4,13 +4,17 @@ Each stored row remembers the delivery it came from, so responses may be merged
 any number of times. A merge becomes visible in a single commit.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.layout import estimated_bytes
 from tillhouse.operators.payloads import (
     DELIVERY,
     ORDER_VALUES,
@@ -22,10 +26,16 @@ from tillhouse.sinks.versioned import VersionedTable
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import cached, new_folder
 
-# `change` says what an order's latest delivery did to its row; `source` where a line came from.
+# What a merge rewrites for one changed order. Buckets are cut anew when they reach twice this size.
+BUCKET_BYTES = 128 * 2**20
+# The planner's estimate of a table's size can be far too large, but no row is larger than this.
+_WIDEST_ROW_BYTES = 128
+
+# `change` says what an order's latest delivery did to its row, and `merged_in` in which version of
+# the table. `source` says where a line came from.
 ORDER_COLUMNS = (
     "id bigint, establishment_id bigint, created_at string, payment_method string, "
-    "total_amount double, change string, fetched_at timestamp, fetch_id bigint"
+    "total_amount double, change string, fetched_at timestamp, fetch_id bigint, merged_in bigint"
 )
 ITEM_COLUMNS = (
     "id bigint, menu_item_id bigint, order_id bigint, quantity bigint, unit_price double, "
@@ -44,11 +54,13 @@ class IdBuckets:
 
     width: int = 2**20
     count: int = 1024
+    min_width: ClassVar[int] = 2**16
 
     @classmethod
-    def for_history(cls, rows: int) -> "IdBuckets":
-        """Blocks so wide that a history of this size fills each partition about once."""
-        return cls(width=max(rows // cls.count, 2**16))
+    def for_history(cls, rows: int, size: int = 0) -> "IdBuckets":
+        """Enough partitions for `size` bytes, with blocks so wide that the rows fill each about once."""
+        count = max(cls.count, size // BUCKET_BYTES)
+        return cls(max(rows // count, cls.min_width), count)
 
     def of(self, column: str) -> str:
         return f"pmod({column} div {self.width}, {self.count})"
@@ -66,7 +78,8 @@ def _open_or_start(
         return VersionedTable.open(spark, path)
     if history is None:
         return VersionedTable(spark, path, columns, (buckets or IdBuckets()).of(order_id))
-    buckets = buckets or IdBuckets.for_history(history.count())
+    rows = history.count()
+    buckets = buckets or IdBuckets.for_history(rows, min(estimated_bytes(history), rows * _WIDEST_ROW_BYTES))
     store = VersionedTable(spark, path, columns, buckets.of(order_id))
     store.replace(history.distinct().withColumns(dict.fromkeys(DELIVERY, F.lit(None))))
     return store
@@ -79,7 +92,7 @@ def orders_store(
     buckets: IdBuckets | None = None,
 ) -> VersionedTable:
     """The table with one row per order. Only if it is new is it filled from `history`."""
-    labelled = None if history is None else history.withColumn("change", F.lit("kept"))
+    labelled = None if history is None else history.withColumns({"change": F.lit("kept"), "merged_in": F.lit(1)})
     return _open_or_start(spark, path, ORDER_COLUMNS, "id", labelled, buckets)
 
 
@@ -98,53 +111,83 @@ def _fields(row: Column, names: tuple[str, ...]) -> Column:
     return F.struct(*[row[name].alias(name) for name in names])
 
 
+def _stored_for(store: VersionedTable, arrived: DataFrame, key: str) -> DataFrame:
+    """The stored rows of the cached `arrived` orders, whose known size lets Spark broadcast a few."""
+    return lookup(store.read(store.partitions_of(arrived)), arrived.select(key), key, "left_semi")
+
+
+def _put(store: VersionedTable, fresh: DataFrame, key: str) -> None:
+    """Put `fresh` in place of the stored rows of its orders; the others pass through unjoined."""
+    with cached(fresh):
+        if touched := store.partitions_of(fresh):
+            kept = lookup(store.read(touched), fresh.select(key), key, "left_anti")
+            store.replace(kept.unionByName(fresh), touched)
+            _keep_buckets_small(store, touched, key)
+
+
+def _keep_buckets_small(store: VersionedTable, touched: Sequence[str], key: str) -> None:
+    """Cut the table anew each time it has doubled, which over time costs as much as writing it once."""
+    limit = 2 * BUCKET_BYTES
+    if store.size(touched) > limit * len(touched) and (size := store.size()) > limit * len(store.partitions()):
+        buckets = IdBuckets.for_history(store.read().count(), size)
+        if store.read().select(F.expr(buckets.of(key))).distinct().count() > len(store.partitions()):
+            store.repartition(buckets.of(key))
+
+
 def merge_orders(store: VersionedTable, responses: DataFrame) -> None:
     """Insert or replace each polled order, unless the store has a later delivery of it."""
     fields = (*ORDER_VALUES, *DELIVERY)
     with cached(latest_delivery(delivered_orders(responses), "id")) as latest:
-        touched = store.partitions_of(latest)
-        if not touched:
-            return
-        stored = store.read(touched).select("id", F.struct(*fields).alias("old"), "change")
-        both = stored.join(latest.select("id", F.struct(*fields).alias("new")), "id", "full")
+        stored = _stored_for(store, latest, "id").select("id", F.struct(*fields).alias("old"))
+        both = latest.select("id", F.struct(*fields).alias("new")).join(stored, "id", "left")
 
         old, new = F.col("old"), F.col("new")
-        wins = new.isNotNull() & (
-            old["fetch_id"].isNull() | (_fields(new, DELIVERY) > _fields(old, DELIVERY))
-        )
+        wins = old["fetch_id"].isNull() | (_fields(new, DELIVERY) > _fields(old, DELIVERY))
         change = (
-            F.when(~wins, F.col("change"))
-            .when(old.isNull(), "inserted")
+            F.when(old.isNull(), "inserted")
             .when(_fields(new, ORDER_VALUES) == _fields(old, ORDER_VALUES), "unchanged")
             .otherwise("updated")
         )
-        merged = both.select("id", F.when(wins, new).otherwise(old).alias("row"), change.alias("change"))
-        store.replace(merged.select("id", "row.*", "change"), touched)
+        version = F.lit(store.current.version + 1).alias("merged_in")
+        _put(store, both.where(wins).select("id", "new.*", change.alias("change"), version), "id")
+
+
+@contextmanager
+def order_changes(store: VersionedTable, version: int) -> Iterator[DataFrame]:
+    """The orders merged since `version` with `sign` 1, and the rows that they replaced with -1.
+
+    The orders that were only rewritten because they share a bucket with one of these are left out.
+    """
+    removed, added = store.changes_since(version)
+    if not version:
+        yield added.withColumn("sign", F.lit(1))
+        return
+    with cached(added.where(F.col("merged_in") > version)) as merged:
+        # Counting fills the cache, which tells Spark whether the ids are few enough to broadcast.
+        merged.count()
+        replaced = removed.join(merged.select("id"), "id", "left_semi")
+        yield replaced.withColumn("sign", F.lit(-1)).unionByName(merged.withColumn("sign", F.lit(1)))
 
 
 def merge_order_items(store: VersionedTable, responses: DataFrame) -> None:
     """Replace all lines of each polled order, unless the store has a later delivery of it."""
     with cached(latest_delivery(delivered_baskets(responses), "order_id")) as latest:
-        touched = store.partitions_of(latest)
-        if not touched:
-            return
-        stored = store.read(touched)
         applied = (
-            stored.where(F.col("fetch_id").isNotNull())
+            _stored_for(store, latest, "order_id")
+            .where(F.col("fetch_id").isNotNull())
             .select("order_id", F.struct(*DELIVERY).alias("applied"))
             .distinct()
         )
         newer = latest.join(applied, "order_id", "left").where(
             F.col("applied").isNull() | (F.struct(*DELIVERY) > F.col("applied"))
         )
-        kept = lookup(stored, newer.select("order_id"), "order_id", "left_anti")
         fresh = newer.withColumn("item", F.explode("items")).select(
             "order_id",
             *[f"item.{name}" for name in schemas.ORDER_ITEM.names if name != "order_id"],
             F.lit("feed").alias("source"),
             *DELIVERY,
         )
-        store.replace(kept.unionByName(fresh), touched)
+        _put(store, fresh, "order_id")
 
 
 def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -152,7 +195,7 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     history = read_table(spark, data_dir, "sales_orders")
     store = orders_store(spark, output_dir or new_folder(spark, "orders"), history)
     merge_orders(store, read_table(spark, data_dir, "api_responses"))
-    return store.read().drop(*DELIVERY)
+    return store.read().drop(*DELIVERY, "merged_in")
 
 
 def upsert_order_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

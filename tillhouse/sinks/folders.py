@@ -1,0 +1,41 @@
+"""Replacing a plain folder of files so that a failure leaves the old one.
+
+Spark's overwrite deletes first and writes afterwards. Here it writes to a hidden spare folder beside
+the real one, and the two then change places. The old contents stay as the spare until the next time.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+from tillhouse import storage
+
+
+def _beside(path: str, role: str) -> str:
+    parent, separator, name = path.rpartition("/")
+    return f"{parent}{separator}.{name}.{role}"
+
+
+def replace_folder(spark: SparkSession, path: str, overwrite: Callable[[str], None]) -> None:
+    """Make what `overwrite` writes to the folder it is given the contents of `path`."""
+    finish_replacing(spark, path)
+    overwrite(_beside(path, "spare"))
+    if storage.exists(spark, path):
+        storage.rename(spark, path, _beside(path, "leaving"))
+        finish_replacing(spark, path)
+    else:
+        storage.rename(spark, _beside(path, "spare"), path)
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Complete a change of places that was stopped. One only begins once the spare is whole."""
+    if storage.exists(spark, _beside(path, "leaving")):
+        if not storage.exists(spark, path):
+            storage.rename(spark, _beside(path, "spare"), path)
+        storage.rename(spark, _beside(path, "leaving"), _beside(path, "spare"))
+
+
+def readable_folder(spark: SparkSession, path: str) -> str:
+    """`path`, or its old contents at the one moment of a change of places when it is missing."""
+    leaving = _beside(path, "leaving")
+    return leaving if not storage.exists(spark, path) and storage.exists(spark, leaving) else path

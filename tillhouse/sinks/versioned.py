@@ -59,7 +59,10 @@ class VersionedTable:
         self.path = path
         self.schema = StructType.fromDDL(columns)
         self._definition = {"columns": columns, "partition_by": partition_by}
-        self.current = self._snapshot(_latest_version(spark, path))
+        version = _latest_version(spark, path)
+        if version and (found := _read_commit(spark, path, version)["definition"]) != self._definition:
+            raise ValueError(f"{path} was created as {found}")
+        self.current = self._snapshot(version)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -83,6 +86,11 @@ class VersionedTable:
         """The labels of the partitions that `rows` belong in."""
         return sorted(row[0] for row in rows.select(self.label()).distinct().collect())
 
+    def size(self, partitions: Collection[str] | None = None) -> int:
+        """The bytes of the given partitions, or of all."""
+        folders = self._live_folders(partitions)
+        return sum(storage.folder_size(self.spark, f"{self.path}/data/{folder}")[1] for folder in folders)
+
     def has_reached(self, mark: int) -> bool:
         return self.current.mark is not None and self.current.mark >= mark
 
@@ -115,15 +123,21 @@ class VersionedTable:
         """Put `rows` in place of the given partitions, or of all."""
         self.commit(self.stage(rows), replacing=partitions, mark=mark)
 
-    def stage(self, rows: DataFrame, file_per: Column | None = None) -> frozenset[str]:
+    def repartition(self, partition_by: str) -> None:
+        """Rewrite all rows into other partitions. The table is then to be opened with `open`."""
+        self._definition = self._definition | {"partition_by": partition_by}
+        self.replace(self.read())
+
+    def stage(self, rows: DataFrame, file_per: Column | None = None, may_split: bool = False) -> frozenset[str]:
         """Write rows without making them live, and return their folders.
 
-        A partition gets as many files as its size calls for, or one per value of `file_per`.
+        A partition gets as many files as its size calls for, or one per value of `file_per`. With
+        `may_split` the values still share no file, but a large one is written by several tasks.
         """
         keys = {"part": self.label()} | ({} if file_per is None else {"file": file_per})
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         keyed = rows.select(*typed, *[key.alias(name) for name, key in keys.items()])
-        spread = for_partitioned_write(keyed, *keys, may_split=file_per is None)
+        spread = for_partitioned_write(keyed, *keys, may_split=may_split or file_per is None)
         write = uuid.uuid4().hex
         spread.write.partitionBy(*keys).parquet(f"{self.path}/data/{write}")
         return self._folders_of(write)
@@ -170,8 +184,6 @@ class VersionedTable:
         if version == 0:
             return Snapshot()
         commit = _read_commit(self.spark, self.path, version)
-        if commit["definition"] != self._definition:
-            raise ValueError(f"{self.path} was created as {commit['definition']}")
         return Snapshot(version, frozenset(commit["folders"]), commit["mark"])
 
 

@@ -36,6 +36,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files at or below a folder, and their bytes."""
+    system, location = _locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def rename(spark: SparkSession, path: str, unused_path: str) -> None:
+    system, location = _locate(spark, path)
+    _, target = _locate(spark, unused_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"could not rename {path} to {unused_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -4,61 +4,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.money import EXACT_SUM, exact_sum, to_cents
+from tillhouse.functions.money import in_cents, split_columns, split_sum
 from tillhouse.operators.payloads import answered
-from tillhouse.plans.merges import merge_orders, orders_store
-from tillhouse.sinks.updates import signed_changes
+from tillhouse.plans.merges import merge_orders, order_changes, orders_store
 from tillhouse.sinks.versioned import VersionedTable
 from tillhouse.sources.tables import stream_table
 from tillhouse.streaming.runner import batch_writer, drain
 from tillhouse.workspace import cached, new_folder
 
+_CAFE = "establishment_id"
+
 
 def cafe_totals_store(spark: SparkSession, path: str) -> VersionedTable:
-    columns = f"establishment_id bigint, orders bigint, revenue {EXACT_SUM}, last_fetched_at timestamp"
-    return VersionedTable(spark, path, columns)
+    """Partitioned by blocks of 4,096 cafés, so that a few cafés' sales rewrite few totals."""
+    columns = f"{_CAFE} bigint, orders bigint, {split_columns('revenue')}, last_fetched_at timestamp"
+    return VersionedTable(spark, path, columns, f"pmod({_CAFE} div 4096, 256)")
+
+
+def latest_times_store(spark: SparkSession, path: str) -> VersionedTable:
+    """Each café's latest delivery within each bucket of the stored orders."""
+    return VersionedTable(spark, path, f"bucket string, {_CAFE} bigint, fetched_at timestamp", "bucket")
 
 
-def refresh_cafe_totals(totals: VersionedTable, orders: VersionedTable) -> None:
+def refresh_latest_times(times: VersionedTable, orders: VersionedTable) -> None:
+    """Read the buckets that have changed since the times last followed them, and no others."""
+    if buckets := orders.partitions_changed_since(times.current.mark or 0):
+        per_bucket = orders.read(buckets).groupBy(orders.label().alias("bucket"), _CAFE)
+        times.replace(per_bucket.agg(F.max("fetched_at").alias("fetched_at")), buckets, orders.current.version)
+
+
+def refresh_cafe_totals(totals: VersionedTable, times: VersionedTable, orders: VersionedTable) -> None:
     """Apply to the totals what has changed in `orders` since they last followed it.
 
-    Counts and sums move by the difference. A latest time cannot be subtracted, so the orders are
-    searched again, but only if a café has lost its latest order and got no newer one.
+    Counts and sums move by the difference. A latest time cannot be subtracted, so it is looked up in
+    `times`, but only if a café has lost its latest order and got no newer one.
     """
     if orders.current.version == 0 or totals.has_reached(orders.current.version):
         return
+    refresh_latest_times(times, orders)
     sign, fetched_at = F.col("sign"), F.col("fetched_at")
-    moves = signed_changes(orders, totals.current.mark or 0).select(
-        "establishment_id",
-        sign.alias("orders"),
-        (sign * F.col("total_amount")).cast(EXACT_SUM).alias("revenue"),
-        F.when(sign > 0, fetched_at).alias("added"),
-        F.when(sign < 0, fetched_at).alias("removed"),
-    )
+    with order_changes(orders, totals.current.mark or 0) as changes:
+        moves = changes.groupBy(_CAFE).agg(
+            F.sum(sign).alias("orders"),
+            *split_sum(sign * F.col("total_amount"), "revenue"),
+            F.max(F.when(sign > 0, fetched_at)).alias("added"),
+            F.max(F.when(sign < 0, fetched_at)).alias("removed"),
+        )
+        with cached(moves):
+            touched = totals.partitions_of(moves)
+            with cached(_moved(totals.read(touched), moves)) as updated:
+                totals.replace(_with_latest_times(updated, times), touched, orders.current.version)
+
+
+def _moved(totals: DataFrame, moves: DataFrame) -> DataFrame:
+    """The new totals, without a latest time where that is no longer known."""
     stored, added, removed = F.max("last_fetched_at"), F.max("added"), F.max("removed")
     lost_latest = (removed == stored) & (added.isNull() | (added < stored))
     known_latest = F.when(lost_latest, None).otherwise(F.greatest(stored, added))
-    updated = (
-        totals.read()
-        .unionByName(moves, allowMissingColumns=True)
-        .groupBy("establishment_id")
-        .agg(
-            F.sum("orders").alias("orders"),
-            exact_sum(F.col("revenue")).alias("revenue"),
-            known_latest.alias("last_fetched_at"),
-        )
+    sums = [F.sum(name).alias(name) for name in ("orders", "revenue", "revenue_excess")]
+    return (
+        totals.unionByName(moves, allowMissingColumns=True)
+        .groupBy(_CAFE)
+        .agg(*sums, known_latest.alias("last_fetched_at"))
         .where(F.col("orders") > 0)
     )
-    with cached(updated):
-        totals.replace(_with_latest_times(updated, orders), mark=orders.current.version)
 
 
-def _with_latest_times(totals: DataFrame, orders: VersionedTable) -> DataFrame:
+def _with_latest_times(totals: DataFrame, times: VersionedTable) -> DataFrame:
     # As a struct, the key also matches for the orders without a café.
-    cafe = F.struct("establishment_id").alias("cafe")
+    cafe = F.struct(_CAFE).alias("cafe")
     if totals.where(F.col("last_fetched_at").isNull()).isEmpty():
         return totals
-    found = orders.read().groupBy(cafe).agg(F.max("fetched_at").alias("found"))
+    found = times.read().groupBy(cafe).agg(F.max("fetched_at").alias("found"))
     return (
         totals.select("*", cafe)
         .join(found, "cafe", "left")
@@ -67,12 +84,12 @@ def _with_latest_times(totals: DataFrame, orders: VersionedTable) -> DataFrame:
 
 
 def corrected_totals_writer(
-    responses: DataFrame, orders: VersionedTable, totals: VersionedTable
+    responses: DataFrame, orders: VersionedTable, times: VersionedTable, totals: VersionedTable
 ) -> DataStreamWriter:
     def apply(batch: DataFrame, _: int) -> None:
         # Merging a batch again changes no order, so no batch number is needed.
         merge_orders(orders, batch)
-        refresh_cafe_totals(totals, orders)
+        refresh_cafe_totals(totals, times, orders)
 
     return batch_writer(answered(responses).drop("url"), orders.path, apply)
 
@@ -83,6 +100,7 @@ def stream_corrected_cafe_totals(
     """Orders, revenue and the time of the last delivery per café, counting each order once."""
     folder = output_dir or new_folder(spark, "cafe-totals")
     orders = orders_store(spark, f"{folder}/orders")
+    times = latest_times_store(spark, f"{folder}/latest_times")
     totals = cafe_totals_store(spark, f"{folder}/totals")
-    drain(corrected_totals_writer(stream_table(spark, data_dir, "api_responses"), orders, totals))
-    return totals.read().withColumn("revenue", to_cents(F.col("revenue")))
+    drain(corrected_totals_writer(stream_table(spark, data_dir, "api_responses"), orders, times, totals))
+    return in_cents(totals.read(), "revenue")

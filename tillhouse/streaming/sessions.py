@@ -2,18 +2,18 @@
 
 from bisect import bisect_left
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.times import HOUR, MICROS, parse_time, period_number, utc_date
+from tillhouse.functions.times import DAY, HOUR, MICROS, parse_time, period_number, utc_date
 from tillhouse.operators.columns import compute_once
 from tillhouse.operators.payloads import delivered_orders
 from tillhouse.sinks.updates import append_unseen
 from tillhouse.sinks.versioned import VersionedTable
 from tillhouse.sources.tables import stream_table
 from tillhouse.streaming.runner import batch_writer, drain
-from tillhouse.workspace import new_folder
+from tillhouse.workspace import cached, new_folder
 
 # The longest pause within a session; less than a day.
 SESSION_GAP_SECONDS = HOUR
@@ -34,7 +34,12 @@ def sessions_store(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def join_spells(spells: DataFrame) -> DataFrame:
-    """Join each café's spells that overlap or are no more than the session gap apart."""
+    """Join each café's spells that overlap or are no more than the session gap apart.
+
+    A spell that is a stored session has its `last_day`. The result lists those in `absorbed`, and
+    says whether any other spell went into it.
+    """
+    stored = F.col("last_day").isNotNull()
     by_start = Window.partitionBy("establishment_id").orderBy("first_order_at", "last_order_at")
     reached = F.max("last_order_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("first_order_at") - F.unix_micros(reached)
@@ -46,13 +51,18 @@ def join_spells(spells: DataFrame) -> DataFrame:
             F.min("first_order_at").alias("first_order_at"),
             F.max("last_order_at").alias("last_order_at"),
             F.sum("orders").alias("orders"),
+            F.collect_list(F.when(stored, F.struct("first_order_at", "last_day"))).alias("absorbed"),
+            F.bool_or(~stored).alias("has_news"),
         )
         .drop("session")
     )
 
 
 def extend_sessions(sessions: VersionedTable, counted: VersionedTable) -> None:
-    """Work in the orders that were counted since the sessions last followed them."""
+    """Work in the orders that were counted since the sessions last followed them.
+
+    Only the days on which a changed session ends, or used to end, are rewritten.
+    """
     followed = sessions.current.mark or 0
     new_days = counted.partitions_changed_since(followed)
     if not new_days:
@@ -72,9 +82,18 @@ def extend_sessions(sessions: VersionedTable, counted: VersionedTable) -> None:
         F.max("order_time").alias("last_order_at"),
         F.count("*").alias("orders"),
     )
-    joined = join_spells(spells.drop("period").unionByName(sessions.read(in_reach).drop("last_day")))
-    dated = joined.withColumn("last_day", utc_date(F.col("last_order_at")))
-    sessions.replace(dated, in_reach, counted.current.version)
+    # Sessions that start over a day after the newest order are passed over by the scan.
+    near = sessions.read(in_reach).where(F.col("first_order_at") < _two_days_after(new_days[-1]))
+    joined = join_spells(spells.drop("period").unionByName(near, allowMissingColumns=True))
+    with cached(joined.where("has_news").withColumn("last_day", utc_date(F.col("last_order_at")))) as changed:
+        absorbed = changed.select("establishment_id", F.inline("absorbed"))
+        touched = sessions.partitions_of(changed.select("last_day").union(absorbed.select("last_day")))
+        kept = sessions.read(touched).join(absorbed, absorbed.columns, "left_anti")
+        sessions.replace(kept.unionByName(changed.select(*kept.columns)), touched, counted.current.version)
+
+
+def _two_days_after(day: str) -> Column:
+    return F.timestamp_seconds((F.unix_date(F.lit(day).cast("date")).cast("long") + 2) * DAY)
 
 
 def sessions_writer(

@@ -1,40 +1,24 @@
-"""The warehouse load as a job for an hourly schedule.
+"""The warehouse load as a job for an hourly schedule, and what each hour has brought."""
 
-Each start works off whatever has arrived since the last one. The landing and the two fact loads
-are streams with a checkpoint each, and their targets commit a batch together with its number. So a
-start may be stopped or repeated at any point, also between the two facts, and every response still
-enters each fact exactly once.
-"""
-
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse import schemas
 from tillhouse.functions.money import sum_to_cents
-from tillhouse.functions.times import HOUR, period_start, utc_date
-from tillhouse.operators.enrich import enrich_order_items, enrich_orders
-from tillhouse.operators.payloads import DELIVERY
 from tillhouse.plans.warehouse import (
-    CAFES_TABLE,
     ITEMS_TABLE,
-    MENU_TABLE,
+    LANDED_FOLDER,
     ORDERS_TABLE,
     Sources,
-    load_cafes,
-    load_menu,
+    load_warehouse,
+    with_run_hour,
 )
 from tillhouse.sinks import landing
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.tables import stream_arrivals
-from tillhouse.streaming.runner import drain
-from tillhouse.tasks import Retries, run_together
-
-# Where in the landing zone the hours accumulate, apart from the folders of single runs.
-HOURLY_FOLDER = "hourly"
+from tillhouse.tasks import Retries
 
 
 def run_waiting_hours(
@@ -44,56 +28,37 @@ def run_waiting_hours(
     warehouse: Warehouse,
     retries: Retries = Retries(),
 ) -> None:
-    """Land the new responses, then replace both dimensions and extend both facts.
+    """One scheduled start: work off all hours that no earlier start, of any kind, has loaded.
 
-    A step that fails is tried again on its own. The facts record in `run_hour` the UTC hour in
-    which a sale was fetched, so one that arrives after its hour was run still counts for it.
-    Progress is kept under `landing_dir`, which therefore belongs to this one warehouse.
+    A sale that arrives after its hour was run still counts for that hour.
     """
-    landed, progress = f"{landing_dir}/{HOURLY_FOLDER}", f"{landing_dir}/_checkpoints"
-
-    def land() -> None:
-        responses = stream_arrivals(spark, sources.responses, schemas.API_RESPONSES)
-        drain(landing.landing_writer(responses, landed, f"{progress}/landing"))
+    load_warehouse(spark, sources, landing_dir, warehouse, "hourly", retries)
 
-    def extend(table: str, kind: str, enrich: Callable[[DataFrame], DataFrame]) -> None:
-        rows = _with_run_hour(enrich(landing.stream_landed(spark, landed, kind)))
-        dated = rows.drop(*DELIVERY).withColumn("run_date", utc_date(F.col("run_hour")))
-        drain(warehouse.append_stream(table, dated, f"{progress}/{table}", "run_date"))
 
-    retries.run("landing", land)
-    run_together(
-        spark,
-        {
-            CAFES_TABLE: partial(load_cafes, spark, sources.cafes, warehouse),
-            MENU_TABLE: partial(load_menu, spark, sources.menu, warehouse),
-            ORDERS_TABLE: partial(extend, ORDERS_TABLE, landing.ORDERS, enrich_orders),
-            ITEMS_TABLE: partial(extend, ITEMS_TABLE, landing.ITEMS, enrich_order_items),
-        },
-        retries,
-    )
+def hourly_ledger(spark: SparkSession, landing_dir: str, warehouse: Warehouse) -> DataFrame:
+    """For each hour with a response, how many came and what the facts hold from it."""
+    receipts = landing.read_landed(spark, f"{landing_dir}/{LANDED_FOLDER}", landing.RECEIPTS)
+    return _ledger({"responses": with_run_hour(receipts).select("run_hour")} | _facts(warehouse), ["run_hour"])
 
 
-def _with_run_hour(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("run_hour", period_start(F.col("fetched_at"), HOUR))
+def ledger_by_start(warehouse: Warehouse) -> DataFrame:
+    """What the facts hold from each start and each hour in which sales were fetched."""
+    return _ledger(_facts(warehouse), ["loaded_by", "run_hour"]).withColumnRenamed("run_hour", "fetch_hour")
 
 
-def hourly_ledger(spark: SparkSession, landing_dir: str, warehouse: Warehouse) -> DataFrame:
-    """For each hour with a response, how many came and what the facts hold from it."""
+def _facts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    trace = "loaded_by string, run_hour timestamp"
+    return {
+        "orders_loaded": warehouse.read(ORDERS_TABLE, StructType.fromDDL(f"{trace}, total_amount double")),
+        "items_loaded": warehouse.read(ITEMS_TABLE, StructType.fromDDL(trace)),
+    }
 
-    def fact(table: str, columns: str) -> DataFrame:
-        return warehouse.read(table, StructType.fromDDL(columns))
 
-    receipts = landing.read_landed(spark, f"{landing_dir}/{HOURLY_FOLDER}", landing.RECEIPTS)
-    parts = {
-        "responses": _with_run_hour(receipts).select("run_hour"),
-        "orders_loaded": fact(ORDERS_TABLE, "run_hour timestamp, total_amount double"),
-        "items_loaded": fact(ITEMS_TABLE, "run_hour timestamp"),
-    }
+def _ledger(parts: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     tagged = [rows.withColumn("counts_as", F.lit(name)) for name, rows in parts.items()]
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-        .groupBy("run_hour")
+        .groupBy(*keys)
         .agg(
             *[F.count_if(F.col("counts_as") == name).alias(name) for name in parts],
             sum_to_cents(F.col("total_amount")).alias("order_amount"),

@@ -1,21 +1,25 @@
 """The warehouse load: two dimensions that are replaced and two facts that are appended to."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.money import sum_to_cents
+from tillhouse.functions.times import HOUR, period_start, utc_date
 from tillhouse.operators.enrich import enrich_cafes, enrich_menu, enrich_order_items, enrich_orders
-from tillhouse.plans.extract import land_run
+from tillhouse.operators.payloads import DELIVERY
 from tillhouse.sinks import landing
 from tillhouse.sinks.warehouse import ParquetWarehouse, Warehouse
 from tillhouse.sources.files import read_csv
 from tillhouse.sources.landed import landed_items, landed_orders
-from tillhouse.sources.tables import read_arrivals, read_table
-from tillhouse.tasks import run_together
+from tillhouse.sources.tables import read_table, stream_arrivals
+from tillhouse.streaming.runner import drain
+from tillhouse.tasks import NO_RETRIES, Retries, run_together
 from tillhouse.workspace import new_folder
 
 # The warehouse's tables.
@@ -24,6 +28,9 @@ MENU_TABLE = "menu_items_table"
 ORDERS_TABLE = "orders_table"
 ITEMS_TABLE = "orders_items_table"
 
+# Where in the landing zone the loads' sales accumulate, apart from the folders of mere extracts.
+LANDED_FOLDER = "hourly"
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -54,42 +61,71 @@ def append_order_items(items: DataFrame, warehouse: Warehouse) -> None:
     warehouse.append(ITEMS_TABLE, enrich_order_items(items))
 
 
-def load_warehouse(spark: SparkSession, sources: Sources, landing_dir: str, warehouse: Warehouse) -> str:
-    """Run the whole load once and return the folder in which its sales were landed.
-
-    The four tables are loaded side by side once the landing is complete, and any failure is
-    raised. Every response under `sources.responses` is loaded; `run_waiting_hours` is the variant
-    that remembers what it has loaded before.
+def load_warehouse(
+    spark: SparkSession,
+    sources: Sources,
+    landing_dir: str,
+    warehouse: Warehouse,
+    loaded_by: str = "load",
+    retries: Retries = NO_RETRIES,
+) -> str:
+    """Land the new responses, then replace both dimensions and extend both facts, side by side.
+
+    The landing and the two fact loads are streams with a checkpoint each, and their targets commit a
+    batch together with its number. So a start may be stopped or repeated at any point, also between
+    the two facts, and every response still enters each fact exactly once. That progress is kept under
+    `landing_dir`, which therefore belongs to this one warehouse, and all kinds of start share it.
+
+    The facts record the start in `loaded_by`, and in `run_hour` the UTC hour in which a sale was
+    fetched. A step that fails is tried again on its own, as often as `retries` says, and is then
+    raised. Returns the folder in which the sales are landed.
     """
-    run = land_run(read_arrivals(spark, sources.responses, schemas.API_RESPONSES), landing_dir)
-    orders = landing.read_landed(spark, run, landing.ORDERS).select(*schemas.ORDER.names)
-    items = landing.read_landed(spark, run, landing.ITEMS).select(*schemas.ORDER_ITEM.names)
+    landed, progress = f"{landing_dir}/{LANDED_FOLDER}", f"{landing_dir}/_checkpoints"
+
+    def land() -> None:
+        responses = stream_arrivals(spark, sources.responses, schemas.API_RESPONSES)
+        drain(landing.landing_writer(responses, landed, f"{progress}/landing"))
+
+    def extend(table: str, kind: str, enrich: Callable[[DataFrame], DataFrame]) -> None:
+        rows = with_run_hour(enrich(landing.stream_landed(spark, landed, kind))).drop(*DELIVERY)
+        traced = rows.withColumns({"loaded_by": F.lit(loaded_by), "run_date": utc_date(F.col("run_hour"))})
+        drain(warehouse.append_stream(table, traced, f"{progress}/{table}", "run_date"))
+
+    retries.run("landing", land)
     run_together(
         spark,
         {
             CAFES_TABLE: partial(load_cafes, spark, sources.cafes, warehouse),
             MENU_TABLE: partial(load_menu, spark, sources.menu, warehouse),
-            ORDERS_TABLE: partial(append_orders, orders, warehouse),
-            ITEMS_TABLE: partial(append_order_items, items, warehouse),
+            ORDERS_TABLE: partial(extend, ORDERS_TABLE, landing.ORDERS, enrich_orders),
+            ITEMS_TABLE: partial(extend, ITEMS_TABLE, landing.ITEMS, enrich_order_items),
         },
+        retries,
     )
-    return run
+    return landed
+
+
+def with_run_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("run_hour", period_start(F.col("fetched_at"), HOUR))
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows and a control sum for each class of each table, to check a load by."""
     measures = {
-        CAFES_TABLE: (F.col("establishment_type"), "avg_seats"),
-        MENU_TABLE: (F.col("price_category"), "gross_margin"),
-        ORDERS_TABLE: (F.col("day_period"), "total_amount"),
-        ITEMS_TABLE: (F.lit("all"), "total_price"),
+        CAFES_TABLE: ("establishment_type", "avg_seats"),
+        MENU_TABLE: ("price_category", "gross_margin"),
+        ORDERS_TABLE: ("day_period", "total_amount"),
+        ITEMS_TABLE: (None, "total_price"),
     }
-    labelled = [
-        warehouse.read(table).select(
-            F.lit(table).alias("table_name"), label.alias("label"), F.col(value).alias("value")
-        )
-        for table, (label, value) in measures.items()
-    ]
+
+    def measured(table: str, label: str | None, value: str) -> DataFrame:
+        # A fact without rows has no file that could tell its columns.
+        columns = StructType.fromDDL(f"{value} double" + (f", {label} string" if label else ""))
+        rows = warehouse.read(table, columns if table in (ORDERS_TABLE, ITEMS_TABLE) else None)
+        named = F.col(label) if label else F.lit("all")
+        return rows.select(F.lit(table).alias("table_name"), named.alias("label"), F.col(value).alias("value"))
+
+    labelled = [measured(table, *measure) for table, measure in measures.items()]
     return (
         reduce(DataFrame.unionByName, labelled)
         .groupBy("table_name", "label")

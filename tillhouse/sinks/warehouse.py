@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
+from tillhouse.sinks.folders import finish_replacing, readable_folder, replace_folder
 from tillhouse.sources.tables import read_parquet
 
 # The folder in which Spark lists the files that a stream has added to a table.
@@ -18,7 +19,7 @@ class Warehouse(Protocol):
     """What a load needs of its target; met by `ParquetWarehouse` and `Database`."""
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the table's whole contents, creating it if absent."""
+        """Make `rows` the table's whole contents, creating it if absent; a failure leaves the old ones."""
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add `rows` to those the table has, creating it if absent."""
@@ -47,11 +48,12 @@ class ParquetWarehouse:
         return f"{self.root}/{storage.plain_name(table)}"
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.path(table))
+        replace_folder(self.spark, self.path(table), rows.write.mode("overwrite").parquet)
 
     def append(self, table: str, rows: DataFrame) -> None:
         if storage.exists(self.spark, f"{self.path(table)}/{STREAM_LOG}"):
             raise ValueError(f"{self.path(table)} is appended to by a stream")
+        finish_replacing(self.spark, self.path(table))
         rows.write.mode("append").parquet(self.path(table))
 
     def append_stream(
@@ -62,9 +64,8 @@ class ParquetWarehouse:
         return writer.options(path=self.path(table), checkpointLocation=checkpoint)
 
     def read(self, table: str, columns: StructType | None = None) -> DataFrame:
-        if columns is None:
-            return self.spark.read.parquet(self.path(table))
-        return read_parquet(self.spark, self.path(table), columns)
+        path = readable_folder(self.spark, self.path(table))
+        return self.spark.read.parquet(path) if columns is None else read_parquet(self.spark, path, columns)
 
     def _check_continues(self, path: str, checkpoint: str) -> None:
         """Spark skips a batch whose number the table has seen, even if that was another stream's."""

@@ -9,6 +9,8 @@ from tillhouse.schemas import INPUT_TABLES
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 MAX_BATCH_SIZE = 256 * 2**30
+# By default a stream passes over files that are a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,7 +41,7 @@ def read_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def stream_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of `read_arrivals` as a stream that takes each file once, as it arrives."""
     reader = spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_SIZE
+        recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_SIZE, maxFileAge=MAX_FILE_AGE
     )
     if not storage.is_file(spark, path):
         return reader.parquet(path)

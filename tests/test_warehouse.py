@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.building import CAFES_CSV, MENU_CSV, at, frame, line, new_database, order, response, write_tables
 from tests.comparing import rows_of
-from tillhouse import schemas
-from tillhouse.plans.hourly import hourly_ledger, run_waiting_hours
+from tillhouse import schemas, storage
+from tillhouse.plans.hourly import hourly_ledger, ledger_by_start, run_waiting_hours
+from tillhouse.plans.landing_folder import BROKEN_FILES_TABLE, reload_landing_folder
+from tillhouse.plans.new_fields import append_with_extra_fields, extra_values
 from tillhouse.plans.warehouse import (
     CAFES_TABLE,
     ITEMS_TABLE,
@@ -94,6 +96,15 @@ def test_a_large_file_is_split_unless_a_record_spans_lines(spark, settings, tmp_
     assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
+def test_one_file_with_a_line_break_does_not_keep_the_others_whole(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    (tmp_path / "large.csv").write_text("id,name\n" + "".join(f"{n},Bean {n}\n" for n in range(2000)))
+    (tmp_path / "small one.csv").write_text('id,name\nlast,"Two\nLines"\n')
+    read = read_csv_text(spark, str(tmp_path))
+    assert rows_of(read) == sorted([*((str(n), f"Bean {n}") for n in range(2000)), ("last", "Two\nLines")])
+    assert read.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_declared_columns_are_found_by_name(spark, sources):
     menu = read_csv(spark, sources.menu, schemas.MENU_ITEMS)
     assert rows_of(menu, "id", "price", "cost") == [(1, "9.0", "3.0")]
@@ -172,15 +183,63 @@ def test_hours_accumulate_once_across_a_stop_between_the_facts(spark, tmp_path,
         ]
 
 
-@pytest.mark.parametrize("first, second", [("batch", "hourly"), ("hourly", "batch")])
-def test_batch_and_hourly_loads_cannot_share_a_parquet_fact(spark, tmp_path, sources, first, second):
+def test_one_off_and_hourly_starts_share_their_progress(spark, tmp_path, sources, warehouse):
+    landing = str(tmp_path / "landing")
+
+    def poll(number: int) -> None:
+        polled = frame(spark, schemas.API_RESPONSES, [sale(number, "2024-07-01 10:30")])
+        polled.write.parquet(f"{sources.responses}/poll={number}")
+
+    load_warehouse(spark, sources, landing, warehouse, "first")
+    poll(2)
+    with pytest.raises(ConnectionError):
+        load_warehouse(spark, sources, landing, Flaky(warehouse, ITEMS_TABLE, 1), "second")
+    poll(3)
+    run_waiting_hours(spark, sources, landing, warehouse, AT_ONCE)
+    load_warehouse(spark, sources, landing, warehouse, "last")
+    hour = at("2024-07-01 10:00")
+    assert rows_of(ledger_by_start(warehouse)) == [
+        ("first", hour, 1, 2, 10.0),
+        ("hourly", hour, 1, 4, 10.0),
+        ("second", hour, 1, 0, 10.0),
+    ]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_untracked_appends_cannot_hide_in_a_tracked_parquet_fact(spark, tmp_path, sources, step):
     warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
-    LOADS[first](spark, sources, str(tmp_path / "landing"), warehouse)
+    first, second = [
+        partial(append_orders, frame(spark, schemas.ORDER, [order(1)]), warehouse),
+        partial(load_warehouse, spark, sources, str(tmp_path / "landing"), warehouse),
+    ][::step]
+    first()
     with pytest.raises(ValueError, match="is appended to"):
-        LOADS[second](spark, sources, str(tmp_path / "landing"), warehouse)
+        second()
     assert warehouse.read(ORDERS_TABLE).count() == 1
 
 
+def test_a_failed_replace_keeps_the_old_table(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3))
+    with pytest.raises(Exception, match="stopped by the test"):
+        warehouse.replace("numbers", spark.range(9).where("id < 8 or raise_error('stopped by the test') is null"))
+    assert warehouse.read("numbers").count() == 3
+    warehouse.replace("numbers", spark.range(5))
+    assert warehouse.read("numbers").count() == 5
+
+
+@pytest.mark.parametrize("renames, readable", [(0, 3), (1, 3), (2, 4)])
+def test_a_stop_while_the_folders_change_places(spark, tmp_path, monkeypatch, renames, readable):
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.replace("numbers", spark.range(3))
+    steps = iter([storage.rename] * renames)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(storage, "rename", lambda *arguments: next(steps)(*arguments))
+        warehouse.replace("numbers", spark.range(4))
+    assert warehouse.read("numbers").count() == readable
+    warehouse.replace("numbers", spark.range(5))
+    assert warehouse.read("numbers").count() == 5
+
+
 def test_progress_and_warehouse_must_belong_together(spark, tmp_path, sources):
     def run(landing: str, warehouse: str) -> None:
         target = ParquetWarehouse(spark, str(tmp_path / warehouse))
@@ -220,3 +279,51 @@ def test_sales_landed_as_files_on_disk(spark, tmp_path):
     ((run_id, period),) = rows_of(warehouse.read(ORDERS_TABLE), "run_id", "day_period")
     assert period == "Manhã"
     assert rows_of(warehouse.read(ITEMS_TABLE), "run_id", "total_price") == [(run_id, 5.0)] * 2
+
+
+def test_a_landing_folder_is_reloaded_with_its_broken_files_set_aside(spark, tmp_path):
+    files = {
+        "1/orders_data.json": '{"id": 1,\n "total_amount": 2, "total_amount": 7.5}',
+        "1/orders_items_data.json": json.dumps([line(1, 1), 5, line(2, 1, unit_price=None)], indent=2),
+        "a b/2/orders_data.json": "",
+        "3/orders_items_data.json": '[{"id": 1}, {"id"',
+        "4/orders_data.json": "null",
+        "5/orders_items_data.json": "[]",
+        "6/Orders_data.json": json.dumps(order(6)),
+    }
+    for name, content in files.items():
+        (tmp_path / "landed" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landed" / name).write_text(content)
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+    for _ in range(2):
+        report = reload_landing_folder(spark, str(tmp_path / "landed"), warehouse)
+        assert rows_of(report, "file_id", "status", "row_count", "amount") == [
+            (1, "loaded", 1, 7.5),
+            (1, "loaded", 2, 5.0),
+            (2, "broken", 0, 0.0),
+            (3, "broken", 0, 0.0),
+            (4, "empty", 0, 0.0),
+            (5, "empty", 0, 0.0),
+        ]
+    paths = [path.partition("/landed/")[2] for (path,) in rows_of(warehouse.read(BROKEN_FILES_TABLE), "path")]
+    assert paths == ["3/orders_items_data.json", "a%20b/2/orders_data.json"]
+
+
+def test_new_fields_are_stored_without_changing_earlier_rows(spark, tmp_path):
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+    later = (
+        '{"order": {"id": 2, "tip": 1, "tip": 1.5, "Tip": "a \\"b\\"", "ID": true, "gone": null},'
+        ' "items": [null, {"quantity": "2", "extras": {"milk": [1, "oat"]}}]}'
+    )
+    for number, body in enumerate([{"order": order(1), "items": [line(1, 1)]}, later], 1):
+        append_with_extra_fields(frame(spark, schemas.API_RESPONSES, [response(number, body)]), warehouse)
+
+    assert rows_of(extra_values(warehouse)) == [
+        (ITEMS_TABLE, 2, 1, "extras", '{"milk":[1,"oat"]}'),
+        (ORDERS_TABLE, 2, 0, "ID", "true"),
+        (ORDERS_TABLE, 2, 0, "Tip", 'a "b"'),
+        (ORDERS_TABLE, 2, 0, "tip", "1.5"),
+    ]
+    orders = warehouse.read(ORDERS_TABLE).selectExpr("id", "day_period", "extra['tip'] AS tip")
+    assert rows_of(orders) == [(1, "Manhã", None), (2, "Fora do horário", "1.5")]
+    assert rows_of(warehouse.read(ITEMS_TABLE), "quantity", "total_price") == [(None, None), (1, 5.0)]

@@ -15,6 +15,7 @@ from tillhouse.plans.compaction import compact
 from tillhouse.plans.curated import publish_folder
 from tillhouse.plans.extract import poll_tills
 from tillhouse.plans.hourly import run_waiting_hours
+from tillhouse.plans.landing_folder import reload_landing_folder
 from tillhouse.plans.raw_layer import convert_csv_folder
 from tillhouse.plans.warehouse import Sources, load_warehouse
 from tillhouse.session import build_session
@@ -49,7 +50,7 @@ def _poll(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    load_warehouse(spark, _sources(arguments), arguments.landing, _warehouse(spark, arguments))
+    load_warehouse(spark, _sources(arguments), arguments.landing, _warehouse(spark, arguments), arguments.name)
 
 
 def _hourly(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -58,6 +59,11 @@ def _hourly(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_waiting_hours(spark, _sources(arguments), arguments.landing, warehouse, retries)
 
 
+def _reload(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    files = reload_landing_folder(spark, arguments.landing, ParquetWarehouse(spark, arguments.warehouse))
+    return files.groupBy("file_name", "status").count().orderBy("file_name", "status")
+
+
 def _convert(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return convert_csv_folder(spark, arguments.source, ParquetWarehouse(spark, arguments.raw))
 
@@ -72,6 +78,11 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"{before} files before, {after} after")
 
 
+def _retired(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for folder in VersionedTable.open(spark, arguments.table).retired_folders(arguments.keep_versions):
+        print(folder)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
     options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
     result = find_jobs()[arguments.job](spark, arguments.data_dir, **options)
@@ -85,7 +96,7 @@ def _add_load_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--responses", required=True, help="polled responses, as Parquet")
     command.add_argument("--cafes", required=True, help="the café CSV file")
     command.add_argument("--menu", required=True, help="the menu CSV file")
-    command.add_argument("--landing", required=True, help="folder for the raw JSON")
+    command.add_argument("--landing", required=True, help="folder for the raw JSON and the progress")
     target = command.add_mutually_exclusive_group(required=True)
     target.add_argument("--warehouse", help="folder for the Parquet tables")
     target.add_argument(
@@ -111,13 +122,19 @@ def _parser() -> argparse.ArgumentParser:
         help="a poll is made once per id; by default the id is the UTC hour",
     )
 
-    _add_load_options(command("load", _load, "load all given responses and both dimensions"))
+    load = command("load", _load, "load both dimensions and the responses that no start has loaded")
+    _add_load_options(load)
+    load.add_argument("--name", default="load", help="what the facts record in loaded_by")
 
-    hourly = command("hourly", _hourly, "load the responses that are new since the last start")
+    hourly = command("hourly", _hourly, "the same for a schedule: failed steps are tried again")
     _add_load_options(hourly)
     hourly.add_argument("--retries", type=int, default=Retries.count)
     hourly.add_argument("--retry-delay", type=float, default=Retries.delay_seconds, metavar="SECONDS")
 
+    reload = command("reload", _reload, "rebuild both facts from a folder of landed JSON files")
+    reload.add_argument("landing")
+    reload.add_argument("warehouse")
+
     convert = command("convert", _convert, "convert a folder of CSV sources to raw Parquet")
     convert.add_argument("source")
     convert.add_argument("raw")
@@ -128,6 +145,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("compact", _compact, "merge the small files of a versioned table").add_argument("table")
 
+    retired = command("retired", _retired, "name the folders of a versioned table that may be removed")
+    retired.add_argument("table")
+    retired.add_argument("--keep-versions", type=int, default=2)
+
     command("list", None, "name the jobs that `run` can run")
 
     run = command("run", _run, "run a job on a folder of input tables")

@@ -10,43 +10,54 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import parse_number
 from tillhouse.functions.times import DAY, MICROS, period_number
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.layout import forget_partitioning
 
 # Long against the time between two copies of the menu, so that few listings are repeated.
 BLOCK_SECONDS = 91 * DAY
 
 
-def price_listings(exports: DataFrame) -> DataFrame:
-    """Each `menu_item_id` in each copy of the menu, once: `exported_at` and numeric `menu_price`."""
-    price = parse_number(F.col("price")).alias("menu_price")
-    return exports.select(F.col("id").alias("menu_item_id"), "exported_at", price).distinct()
+def price_listings(exports: DataFrame, amount: str = "price") -> DataFrame:
+    """Each `menu_item_id` in each copy of the menu, once: `exported_at` and numeric `menu_<amount>`."""
+    number = parse_number(F.col(amount)).alias(f"menu_{amount}")
+    return exports.select(F.col("id").alias("menu_item_id"), "exported_at", number).distinct()
 
 
 def _block(time: Column) -> Column:
     return period_number(time, BLOCK_SECONDS)
 
 
-def _join_periods(sales: DataFrame, sale_block: Column, periods: DataFrame, last_block: Column) -> DataFrame:
-    """Each sale with the item's periods, from `exported_at` to before `until`, that hold its time."""
+def _join_periods(
+    sales: DataFrame, sale_block: Column, periods: DataFrame, last_block: Column, how: str = "inner"
+) -> DataFrame:
+    """Each sale with the item's periods, from `exported_at` to before `until`, that hold its time.
+
+    As in `lookup`, neither side keeps its partitioning, so that a hot item and block can be split.
+    """
     blocks = F.explode(F.sequence(_block(F.col("exported_at")), last_block))
-    keys = ["menu_item_id", "block"]
-    joined = lookup(sales.withColumn("block", sale_block), periods.withColumn("block", blocks), keys, "inner")
+    listed = periods.withColumnRenamed("menu_item_id", "listed_item").withColumn("listed_block", blocks)
     time, until = F.col("order_time"), F.col("until")
+    same_part = (F.col("menu_item_id") == F.col("listed_item")) & (F.col("block") == F.col("listed_block"))
     inside = (time >= F.col("exported_at")) & (until.isNull() | (time < until))
-    return joined.where(inside).drop("block", "until")
+    joined = sales.withColumn("block", sale_block).join(
+        forget_partitioning(listed, "listed_item"), same_part & inside, how
+    )
+    return forget_partitioning(joined.drop("block", "until", "listed_item", "listed_block"), "menu_item_id")
 
 
-def with_listing_in_force(sales: DataFrame, exports: DataFrame) -> DataFrame:
+def with_listing_in_force(
+    sales: DataFrame, exports: DataFrame, amount: str = "price", how: str = "inner"
+) -> DataFrame:
     """The sales whose item was listed by their `order_time`, each with its latest such listing.
 
-    A listing stays in force until the item's next one, even through copies that lack the item.
+    A listing stays in force until the item's next one, even through copies that lack the item. A
+    left join also keeps the sales without one.
     """
     in_time = Window.partitionBy("menu_item_id").orderBy("exported_at")
-    periods = price_listings(exports).withColumn("until", F.lead("exported_at").over(in_time))
+    periods = price_listings(exports, amount).withColumn("until", F.lead("exported_at").over(in_time))
     # Nothing changes after the last copy, so all later time counts as its block.
     final = exports.select(_block(F.max("exported_at"))).scalar()
     sale_block = F.least(_block(F.col("order_time")), final)
-    return _join_periods(sales, sale_block, periods, F.coalesce(_block(F.col("until")), final))
+    return _join_periods(sales, sale_block, periods, F.coalesce(_block(F.col("until")), final), how)
 
 
 def with_recent_listings(sales: DataFrame, exports: DataFrame, days: int) -> DataFrame:

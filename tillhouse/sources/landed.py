@@ -1,16 +1,17 @@
 """Sales that were landed as a pair of JSON documents, given as one row per file.
 
-The files may be the `landed_files` table, a stream of it, or `read_whole_files` of a folder.
+The files may be the `landed_files` table, a stream of it, or read from a folder.
 """
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse import schemas
 from tillhouse.functions.json import decode
 from tillhouse.operators.columns import compute_once
-from tillhouse.operators.layout import for_parsing
+from tillhouse.operators.layout import for_decoding
 
 # The two files of a landed sale.
 ORDER_FILE = "orders_data.json"
@@ -19,8 +20,32 @@ ITEMS_FILE = "orders_items_data.json"
 FILE_COLUMNS = ("file_id", "run_id", "landed_at")
 
 
+def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """`file_id`, `file_name`, `path` and `content` of every order and items file at or below `root`.
+
+    A file in a folder that is named by a number has that number as its id, any other a hash of its
+    folder.
+    """
+    names = f"{{{ORDER_FILE},{ITEMS_FILE}}}"
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+
+    def plain(path: str) -> Column:
+        return F.regexp_replace(path, "^(\\w+):///", "$1:/").alias("path")
+
+    # Spark lists the files of length 0 but does not read them, so they are taken from its listing.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())})).select(plain("path"))
+    filled = files.select(plain("_metadata.file_path"))
+    blank = listed.join(filled, "path", "left_anti").withColumn("content", F.lit(""))
+    rows = files.select(plain("_metadata.file_path"), F.col("content").cast("string")).union(blank)
+
+    folder, name = F.regexp_replace("path", "/[^/]*$", ""), F.substring_index("path", "/", -1)
+    file_id = F.coalesce(F.substring_index(folder, "/", -1).try_cast("bigint"), F.xxhash64(folder))
+    named = rows.select(file_id.alias("file_id"), name.alias("file_name"), "path", "content")
+    return named.where(F.col("file_name").isin(ORDER_FILE, ITEMS_FILE))
+
+
 def _documents(files: DataFrame, file_name: str, schema: StructType | ArrayType) -> DataFrame:
-    chosen = for_parsing(files.where(F.col("file_name") == file_name))
+    chosen = for_decoding(files.where(F.col("file_name") == file_name))
     decoded = compute_once(chosen, "document", decode(F.col("content"), schema))
     return decoded.where(F.col("document").isNotNull())
 

@@ -313,13 +313,13 @@ def test_new_fields_are_stored_without_changing_earlier_rows(spark, tmp_path):
     warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
     later = (
         '{"order": {"id": 2, "tip": 1, "tip": 1.5, "Tip": "a \\"b\\"", "ID": true, "gone": null},'
-        ' "items": [null, {"quantity": "2", "extras": {"milk": [1, "oat"]}}]}'
+        ' "items": [null, {"quantity": "2", "extras": {"z": 2.0, "milk": [1, "oat"]}}]}'
     )
     for number, body in enumerate([{"order": order(1), "items": [line(1, 1)]}, later], 1):
         append_with_extra_fields(frame(spark, schemas.API_RESPONSES, [response(number, body)]), warehouse)
 
     assert rows_of(extra_values(warehouse)) == [
-        (ITEMS_TABLE, 2, 1, "extras", '{"milk":[1,"oat"]}'),
+        (ITEMS_TABLE, 2, 1, "extras", '{"z":2.0,"milk":[1,"oat"]}'),
         (ORDERS_TABLE, 2, 0, "ID", "true"),
         (ORDERS_TABLE, 2, 0, "Tip", 'a "b"'),
         (ORDERS_TABLE, 2, 0, "tip", "1.5"),

@@ -94,11 +94,6 @@ def typed_fields(fields: Column, schema: StructType) -> list[Column]:
     return [_with_typed_leaves(fields[f.name], f.dataType).alias(f.name) for f in schema]
 
 
-def as_text(value: Column) -> Column:
-    """A string's own text, and any other variant as compact JSON."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).otherwise(F.to_json(value))
-
-
 def decode(text: Column, schema: StructType | ArrayType) -> Column:
     """The JSON text as a value of `schema`; null if it is invalid or of another shape.
 

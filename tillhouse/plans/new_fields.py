@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.functions.json import as_text, parse_document, typed_fields
+from tillhouse.functions.json import parse_document, typed_fields
 from tillhouse.operators.columns import compute_once
 from tillhouse.operators.layout import for_decoding
 from tillhouse.operators.payloads import answered
@@ -27,23 +27,36 @@ def append_with_extra_fields(responses: DataFrame, warehouse: ParquetWarehouse)
 
     An extra string is kept as its own text, any other value as compact JSON, and null not at all.
     """
-    sale = parse_document(F.col("body"), StructType.fromDDL(_OBJECTS))
-    parsed = compute_once(for_decoding(answered(responses)), "sale", sale)
-    with cached(parsed.select("fetch_id", "sale.*")) as sales:
-        orders = sales.select("fetch_id", F.lit(0).alias("position"), F.col("order").alias("object"))
-        items = sales.select("fetch_id", F.posexplode("items").alias("position", "object"))
+    body, order = F.col("body"), F.col("sale.order")
+    parsed = compute_once(for_decoding(answered(responses)), "sale", parse_document(body, StructType.fromDDL(_OBJECTS)))
+    # A variant sorts keys and respells numbers, so a body with extra fields is read once more, as text.
+    new_in_items = F.exists("sale.items", lambda item: _has_extra(item, schemas.ORDER_ITEM))
+    texts = {
+        "order_text": F.when(_has_extra(order, schemas.ORDER), F.from_json(body, "order string")["order"]),
+        "item_texts": F.when(new_in_items, F.from_json(body, "items array<string>")["items"]),
+    }
+    with cached(parsed.withColumns(texts).select("fetch_id", "sale.*", *texts)) as sales:
+        orders = sales.select("fetch_id", F.lit(0), "order", "order_text")
+        items = sales.select("fetch_id", F.posexplode(F.arrays_zip("items", F.coalesce("item_texts", F.array()))))
         append_orders(_with_fields(orders, schemas.ORDER), warehouse)
-        append_order_items(_with_fields(items, schemas.ORDER_ITEM), warehouse)
+        append_order_items(_with_fields(items.select("fetch_id", "pos", "col.*"), schemas.ORDER_ITEM), warehouse)
+
+
+def _has_extra(fields: Column, known: StructType) -> Column:
+    return F.exists(F.map_keys(fields), lambda key: ~key.isin(known.names))
 
 
 def _with_fields(objects: DataFrame, known: StructType) -> DataFrame:
-    def is_extra(key: Column, value: Column) -> Column:
-        return ~key.isin(known.names) & value.isNotNull() & ~F.is_variant_null(value)
+    """Rows of id, position, an object's variants and its text, with `known` fields and `extra` instead."""
+    objects = objects.toDF("fetch_id", "position", "fields", "text").where(F.col("fields").isNotNull())
+    objects = compute_once(objects, "written", F.map_entries(F.from_json("text", "map<string, string>")))
+
+    def last_written(key: Column, _: Column) -> Column:
+        return F.try_element_at(F.filter("written", lambda entry: entry["key"] == key), F.lit(-1))["value"]
 
-    extra = F.transform_values(F.map_filter("object", is_extra), lambda _, value: as_text(value))
-    return objects.where(F.col("object").isNotNull()).select(
-        "fetch_id", "position", *typed_fields(F.col("object"), known), extra.alias("extra")
-    )
+    unknown = F.transform_values(F.map_filter("fields", lambda key, _: ~key.isin(known.names)), last_written)
+    extra = F.map_filter(unknown, lambda _, value: value.isNotNull())
+    return objects.select("fetch_id", "position", *typed_fields(F.col("fields"), known), extra.alias("extra"))
 
 
 def extra_values(warehouse: ParquetWarehouse) -> DataFrame:

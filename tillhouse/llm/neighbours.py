@@ -24,6 +24,10 @@ NEIGHBOURS = 20
 BLOCK_VECTORS = 16384
 GROUP_QUERIES = 1024
 
+_PILOT_QUERIES = 8
+_PILOT_SHARE = 0.9
+_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -75,10 +79,11 @@ def nearest_neighbours(
         return copied.repartition(tasks, *keys).groupBy(*keys)
 
     keys = ("dimensions", "block", "group")
-    meetings = tiles(vectors, "block", blocks, "group", groups).cogroup(tiles(queries, "group", groups, "block", blocks))
+    indexed = tiles(vectors, "block", blocks, "group", groups)
+    meetings = indexed.cogroup(tiles(queries, "group", groups, "block", blocks))
 
     def search(block: pa.Table, group: pa.Table) -> pa.Table:
-        return _search(block, group, k, hashing)
+        return _Search(block, group, k, hashing).run() if len(block) and len(group) else _FOUND.empty_table()
 
     found = meetings.applyInArrow(search, "query_id long, vec_id long, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -110,61 +115,83 @@ def _into_unit_ball(vectors: np.ndarray, axis: int | None) -> np.ndarray:
 
 
 class _Index:
-    """One block: for each projection its sorted values, and the place of each vector among them."""
+    """One block: for each projection its sorted values, and in which 256th of them each vector lies."""
 
     def __init__(self, vectors: np.ndarray, hashing: Hashing):
-        self.points = _into_unit_ball(vectors, axis=None)
-        lift = np.sqrt(np.maximum(1 - (self.points**2).sum(axis=1), 0))
+        points = _into_unit_ball(vectors, axis=None)
+        lift = np.sqrt(np.maximum(1 - (points**2).sum(axis=1), 0))
         directions = np.random.default_rng(hashing.seed).normal(size=(hashing.projections, vectors.shape[1] + 1))
-        self.directions = directions[:, :-1]
-        projected = self.directions @ self.points.T + np.outer(directions[:, -1], lift)
+        self.directions, self.points = directions[:, :-1], points.astype(np.float32)
+        projected = self.directions @ points.T + np.outer(directions[:, -1], lift)
         order = np.argsort(projected, axis=1)
         self.sorted = np.take_along_axis(projected, order, axis=1)
-        self.places = np.argsort(order, axis=1).astype(np.min_scalar_type(len(vectors)))
+        self.cells, self._work = np.empty(order.shape, np.uint8), np.empty(order.shape, np.uint8)
+        np.put_along_axis(self.cells, order, self._cell(np.arange(len(vectors))), axis=1)
+
+    def _cell(self, places: np.ndarray) -> np.ndarray:
+        count = self.sorted.shape[1]
+        return (np.clip(places, 0, count - 1) * 256 // count).astype(np.uint8)
 
     def windows(self, queries: np.ndarray, half_widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each query and projection, the first place in the window and how many follow."""
+        """For each query and projection, the first cell that the window touches and how many follow."""
         arrays = list(zip(self.sorted, self.directions @ queries.T))
         first = np.stack([np.searchsorted(values, centres - half_widths) for values, centres in arrays], 1)
-        last = np.stack([np.searchsorted(values, centres + half_widths, "right") for values, centres in arrays], 1)
-        return first.astype(self.places.dtype), (last - first).astype(self.places.dtype)
+        end = np.stack([np.searchsorted(values, centres + half_widths, "right") for values, centres in arrays], 1)
+        return self._cell(first), self._cell(np.maximum(end - 1, first)) - self._cell(first)
 
     def collisions(self, first: np.ndarray, width: np.ndarray) -> np.ndarray:
-        """How many windows hold each vector. A place before a window wraps round to a large number."""
-        inside = self.places - first[:, None] < width[:, None]
-        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(first)))
-
-
-def _search(block: pa.Table, group: pa.Table, k: int, hashing: Hashing) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(block) and len(group):
-        (ids, vectors), (query_ids, queries) = _matrix(block), _matrix(group)
-        index, units, threshold = _Index(vectors, hashing), _into_unit_ball(queries, 1), hashing.collision_threshold()
-        radii, searching = np.full(len(queries), hashing.first_radius), np.arange(len(queries))
+        """How many windows hold each vector. A cell before a window wraps round to a large number."""
+        np.subtract(self.cells, first[:, None], out=self._work)
+        np.less_equal(self._work, width[:, None], out=self._work.view(bool))
+        return self._work.sum(axis=0, dtype=np.min_scalar_type(len(first)))
+
+
+class _Search:
+    """One group of queries in one block."""
+
+    def __init__(self, block: pa.Table, group: pa.Table, k: int, hashing: Hashing):
+        (self.ids, self.vectors), (self.query_ids, self.queries) = _matrix(block), _matrix(group)
+        self.index, self.units = _Index(self.vectors, hashing), _into_unit_ball(self.queries, axis=1)
+        self.k, self.hashing, self.threshold = k, hashing, hashing.collision_threshold()
+        # Beyond k, the rows that may fall away as repeats of an id or as the query's own.
+        self.spare = len(self.ids) - len(np.unique(self.ids)) + 1
+        self.found = []
+
+    def run(self) -> pa.Table:
+        # A few queries grow from the smallest radius; the others start just short of where those ended.
+        pilots, others = np.split(np.arange(len(self.queries)), [_PILOT_QUERIES])
+        radii = self._settle(pilots, self.hashing.first_radius)
+        self._settle(others, max(_PILOT_SHARE * min(np.median(radii), 2), self.hashing.first_radius))
+        return pa.table([np.concatenate(column) for column in zip(*self.found)], schema=_FOUND)
+
+    def _settle(self, queries: np.ndarray, radius: float) -> np.ndarray:
+        """Widen the queries' windows until each has its answer, and return the radii that took."""
+        radii, searching = np.full(len(queries), radius), np.arange(len(queries))
         while len(searching):
-            firsts, widths = index.windows(units[searching], hashing.half_width * radii[searching])
+            windows = self.index.windows(self.units[queries[searching]], self.hashing.half_width * radii[searching])
             unfinished = []
-            for query, first, width in zip(searching, firsts, widths):
-                everyone = width.min() == len(ids)
-                rows = np.flatnonzero(index.collisions(first, width) >= threshold)
-                rows = _best(rows[ids[rows] != query_ids[query]], ids, vectors, queries[query], k)
-                kth = math.inf if len(rows) < k else math.sqrt(max(2 - 2 * index.points[rows[-1]] @ units[query], 0))
-                if kth <= radii[query] or everyone:
-                    scores = np.cumsum(vectors[rows] * queries[query], axis=1)[:, -1]
-                    found.append((np.full(len(rows), query_ids[query]), ids[rows], scores))
+            for number, first, width in zip(searching, *windows):
+                colliding = np.flatnonzero(self.index.collisions(first, width) >= self.threshold)
+                rows, scores, kth = self._verify(colliding, queries[number])
+                if kth <= radii[number] or len(colliding) == len(self.ids):
+                    self.found.append((np.full(len(rows), self.query_ids[queries[number]]), self.ids[rows], scores))
                 else:
-                    radii[query] = min(radii[query] * hashing.growth, kth)
-                    unfinished.append(query)
+                    radii[number] = min(radii[number] * self.hashing.growth, kth)
+                    unfinished.append(number)
             searching = np.array(unfinished, int)
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-
-def _best(rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
-    """Verify the rows and return the best `k` with different ids, best first."""
-    scores = np.einsum("ij,j->i", vectors[rows], query)
-    repeated = np.count_nonzero(np.diff(ids[rows]) == 0)
-    if len(rows) > k + repeated:
-        shortlist = scores >= np.partition(scores, -(k + repeated))[-(k + repeated)]
-        rows, scores = rows[shortlist], scores[shortlist]
-    rows = rows[np.argsort(-scores, kind="stable")]
-    return rows[np.sort(np.unique(ids[rows], return_index=True)[1])[:k]]
+        return radii
+
+    def _verify(self, rows: np.ndarray, query: int) -> tuple[np.ndarray, np.ndarray, float]:
+        """The best k rows with different ids, their exact scores, and the distance of the k-th."""
+        unit, wanted = self.units[query], self.k + self.spare
+        if len(rows) > wanted:
+            # Single precision, with a margin for its rounding, rules out most of them.
+            rough = self.index.points.take(rows, axis=0) @ unit.astype(np.float32)
+            rows = rows[rough >= np.partition(rough, -wanted)[-wanted] - (len(unit) + 2) * 2.0**-22]
+        rows = rows[self.ids[rows] != self.query_ids[query]]
+        scores = np.cumsum(self.vectors[rows] * self.queries[query], axis=1)[:, -1]
+        best = np.argsort(-scores, kind="stable")
+        best = best[np.sort(np.unique(self.ids[rows[best]], return_index=True)[1])[: self.k]]
+        if len(best) < self.k:
+            return rows[best], scores[best], math.inf
+        return rows[best], scores[best], math.sqrt(max(2 - 2 * self.index.points[rows[best[-1]]] @ unit, 0))

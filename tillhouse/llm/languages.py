@@ -74,11 +74,15 @@ def fit_language_model(
     label = _language_code(F.col("lang"))
     rows = labelled.select(label.alias("language"), F.xxhash64("doc_id").alias("lot"), "text")
     rows = rows.where(~F.col("language").isin("", UNKNOWN))
-    frequent = rows.groupBy("language").count().orderBy(F.desc("count"), "language").limit(max_languages)
-    languages = (UNKNOWN, *sorted(row.language for row in frequent.collect()))
+    ids = rows.groupBy("language").agg(F.approx_count_distinct("lot").alias("ids"))
+    frequent = dict(ids.orderBy(F.desc("ids"), "language").limit(max_languages).collect())
+    languages = (UNKNOWN, *sorted(frequent))
 
+    # Only about twice the sample can be among the lowest, so no language goes whole to one task.
+    shares = [F.lit(value) for name, count in frequent.items() for value in (name, (2 * per_language + 50) / count)]
+    share = F.create_map(*shares).cast("map<string, double>")[F.col("language")]
     number = F.row_number().over(Window.partitionBy("language").orderBy("lot"))
-    lowest = rows.where(F.col("language").isin(*languages)).select("language", "lot", number.alias("number"))
+    lowest = rows.where(F.col("lot") / 2.0**64 + 0.5 <= share).select("language", "lot", number.alias("number"))
     limits = lowest.where(F.col("number") <= per_language).groupBy("language").agg(F.max("lot").alias("limit"))
     # There is one limit for each learned language.
     sample = rows.join(F.broadcast(limits), "language").where("lot <= limit").select("language", "text")

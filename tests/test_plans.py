@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.building import AS_IF_LARGE, NO_COALESCING, line, order, write_tables
+from tests.comparing import assert_as_expected
 from tillhouse.catalog import find_jobs
 from tillhouse.plans import curated, previews, star
 from tillhouse.reports import menu, trading
@@ -90,3 +91,34 @@ def test_a_giant_order_is_split_over_tasks(spark, settings, giant_order_dir, job
     result = job(spark, giant_order_dir)
     result.collect()
     assert "skew=true" in plan_of(result)
+
+
+# The jobs that bring lines to their orders, and how many shuffles each needs.
+SHUFFLES = {"join_items_orders": 2, "reconcile_order_totals": 2, "daily_cafe_sales": 3, "charged_price_audit": 6}
+
+
+@pytest.mark.parametrize("name", SHUFFLES)
+def test_lines_and_orders_are_each_shuffled_once(spark, settings, monkeypatch, awkward_dir, name):
+    settings(AS_IF_LARGE)
+    monkeypatch.setattr("tillhouse.operators.layout.SMALL_BYTES", 0)
+    monkeypatch.setattr("tillhouse.operators.joins.CROWDED_ROWS", 10_000)
+    plan = plan_of(JOBS[name](spark, awkward_dir))
+    assert plan.count("Exchange hashpartitioning") == SHUFFLES[name]
+    assert plan.count("Exchange hashpartitioning(order_id") == 2
+
+
+@pytest.mark.parametrize("name", [*SHUFFLES, "monthly_cafe_statements"])
+def test_crowded_orders_give_the_same_result(spark, settings, monkeypatch, awkward_dir, name):
+    settings(AS_IF_LARGE)
+    monkeypatch.setattr("tillhouse.operators.layout.SMALL_BYTES", 0)
+    monkeypatch.setattr("tillhouse.operators.joins.CROWDED_ROWS", 3)
+    assert_as_expected(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["join_items_orders", "reconcile_order_totals", "daily_cafe_sales"])
+def test_a_giant_order_stays_out_of_the_shuffle_by_order(spark, settings, monkeypatch, giant_order_dir, name):
+    settings(AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr("tillhouse.operators.layout.SMALL_BYTES", 0)
+    result = JOBS[name](spark, giant_order_dir)
+    assert "Not(EqualTo(order_id,0))" in plan_of(result)
+    assert_as_expected(JOBS[name], result, giant_order_dir)

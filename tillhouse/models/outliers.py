@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import strip
 from tillhouse.functions.times import utc_hour
-from tillhouse.operators.history import distinct_lines, distinct_orders
+from tillhouse.operators.history import distinct_orders, totals_per_order
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import materialise
@@ -30,7 +30,7 @@ def _signed_log(value: Column) -> Column:
 
 
 def _aspects(orders: DataFrame, items: DataFrame) -> DataFrame:
-    units = distinct_lines(items, "order_id", "quantity").groupBy("order_id")
+    units = totals_per_order(items, ["quantity"], F.sum("quantity").alias("units"))
     headers = distinct_orders(orders, "establishment_id", "order_time", "payment_method", "total_amount")
     # As a struct, the key also matches where a part of it is null.
     cell = F.struct(
@@ -38,7 +38,7 @@ def _aspects(orders: DataFrame, items: DataFrame) -> DataFrame:
         utc_hour(F.col("order_time")).alias("hour"),
         F.lower(strip(F.col("payment_method"))).alias("payment"),
     )
-    return headers.join(units.agg(F.sum("quantity").alias("units")), "order_id", "left").select(
+    return headers.join(units, "order_id", "left").select(
         "order_id",
         cell.alias("cell"),
         _signed_log(F.col("total_amount")).alias("amount"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import strip
 from tillhouse.operators.components import connected_groups
-from tillhouse.operators.history import distinct_lines, timed_orders
+from tillhouse.operators.history import lines_with_orders, timed_orders
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.listings import with_recent_listings
 from tillhouse.operators.products import cafe_prices
@@ -141,8 +141,8 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     changes in an item's own price count; it is null if no item's price ever changed.
     """
     bought = read_table(spark, data_dir, "sales_orders_items").where(F.col("quantity") > 0)
-    lines = distinct_lines(bought, "order_id", "menu_item_id", "quantity")
-    sales = lookup(lines, timed_orders(read_table(spark, data_dir, "sales_orders")), "order_id", "inner")
+    orders = timed_orders(read_table(spark, data_dir, "sales_orders"))
+    sales = lines_with_orders(bought, orders, "menu_item_id", "quantity")
     observations = (
         with_recent_listings(sales, read_table(spark, data_dir, "menu_exports"), SALES_WINDOW_DAYS)
         .where(F.col("menu_price") > 0)

@@ -3,12 +3,18 @@
 Rows that share an id are copies. They are dropped within each task first, so any number of them is
 harmless. Times are parsed before the shuffle, which then carries only the columns asked for, and
 leaves orders partitioned by id for a join with their lines.
+
+Lines that are wanted by order are shuffled only by order, and lose their copies there. Those of a
+crowded order would fill a task, so they alone go by their own id.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_time, utc_date
+from tillhouse.operators.joins import crowded_keys
 
 
 def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
@@ -35,3 +41,32 @@ def cafe_orders(orders: DataFrame, *columns: str) -> DataFrame:
 def distinct_lines(items: DataFrame, *columns: str) -> DataFrame:
     """`item_id` and the named columns of each order line."""
     return items.select(F.col("id").alias("item_id"), *columns).dropDuplicates(["item_id"])
+
+
+def totals_per_order(items: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`order_id` and the `aggregates` of the named columns of that order's distinct lines."""
+    usual, crowded = _lines_by_order(items, columns)
+    totals = usual.groupBy("order_id").agg(*aggregates)
+    if crowded is None:
+        return totals
+    large = distinct_lines(items.where(crowded & F.col("order_id").isNotNull()), "order_id", *columns)
+    return totals.unionByName(large.groupBy("order_id").agg(*aggregates))
+
+
+def lines_with_orders(items: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
+    """The distinct lines of the given distinct `orders`: `item_id`, the named columns and the order's."""
+    usual, crowded = _lines_by_order(items, columns)
+    joined = usual.join(orders, "order_id")
+    if crowded is None:
+        return joined
+    # The crowded keys are bounded in number, and each has one order at most.
+    large = distinct_lines(items.where(crowded), "order_id", *columns)
+    return joined.unionByName(large.join(F.broadcast(orders.where(crowded)), "order_id"))
+
+
+def _lines_by_order(items: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Column | None]:
+    """The distinct lines of all but the crowded orders, partitioned by order, and the test for those."""
+    crowded = crowded_keys(items, "order_id")
+    usual = (items if crowded is None else items.where(~crowded)).where(F.col("order_id").isNotNull())
+    lines = usual.select(F.col("id").alias("item_id"), "order_id", *columns)
+    return lines.repartition("order_id").dropDuplicates(["order_id", "item_id"]), crowded

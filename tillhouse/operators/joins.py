@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.layout import forget_partitioning, is_small
@@ -11,6 +11,10 @@ from tillhouse.operators.layout import forget_partitioning, is_small
 HOT_SHARE = 0.01
 HOT_PARTS = 1024
 
+# A key is crowded if a sample of about this many rows holds it this often: one row in 10,000.
+SAMPLE_ROWS = 1_000_000
+CROWDED_ROWS = 100
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to a `dimension` that has few rows per key, on equally named columns.
@@ -42,3 +46,35 @@ def salted_lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "
     parts = F.explode(F.sequence(F.lit(0), F.when(hot, HOT_PARTS - 1).otherwise(0)))
     known = dimension.where(F.col(key).isNotNull()).withColumn("_part", parts)
     return facts.withColumn("_part", part).join(known, [key, "_part"], how).drop("_part")
+
+
+def crowded_keys(rows: DataFrame, key: str) -> Column | None:
+    """A condition for the keys, null included, whose rows must not all go to one task; None if none is.
+
+    It is true of at most `SAMPLE_ROWS / CROWDED_ROWS` keys. The sample, which reads only the key
+    column, decides which way a row takes and never what comes of it.
+    """
+    if is_small(rows):
+        return None
+    sample = rows.select(key).sample(min(SAMPLE_ROWS / max(rows.count(), 1), 1.0), seed=0)
+    counts = sample.groupBy(key).count().where(F.col("count") >= CROWDED_ROWS)
+    keys = [row[key] for row in counts.orderBy(F.desc("count")).take(SAMPLE_ROWS // CROWDED_ROWS)]
+    if not keys:
+        return None
+    listed = F.col(key).isNotNull() & F.col(key).isin([value for value in keys if value is not None])
+    return listed | F.col(key).isNull() if None in keys else listed
+
+
+def partitioned_lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`salted_lookup` for a dimension that has one row per key and was just shuffled by that key.
+
+    The dimension stays where it is, so each side is shuffled once. The facts of crowded keys are not
+    shuffled at all: the bounded number of rows that they refer to is sent to them.
+    """
+    if is_small(facts):
+        return lookup(facts, dimension, key, how)
+    crowded = crowded_keys(facts, key)
+    if crowded is None:
+        return facts.join(dimension, key, how)
+    in_place = facts.where(crowded).join(F.broadcast(dimension.where(crowded)), key, how)
+    return facts.where(~crowded).join(dimension, key, how).unionByName(in_place)

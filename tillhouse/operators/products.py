@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import name_key, parse_number
-from tillhouse.operators.history import distinct_lines, distinct_orders
-from tillhouse.operators.joins import lookup, salted_lookup
+from tillhouse.operators.history import distinct_orders, lines_with_orders
+from tillhouse.operators.joins import salted_lookup
 
 
 def range_fingerprint() -> Column:
@@ -49,10 +49,9 @@ def basket_contents(items: DataFrame, menu: DataFrame) -> DataFrame:
 
 def units_sold(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The `units` of each `menu_item_id` sold by each `establishment_id` that took its orders."""
-    lines = distinct_lines(items.dropna(subset=["menu_item_id"]), "order_id", "menu_item_id", "quantity")
     cafes = distinct_orders(orders.dropna(subset=["establishment_id"]), "establishment_id")
     return (
-        lookup(lines, cafes, "order_id", "inner")
+        lines_with_orders(items.dropna(subset=["menu_item_id"]), cafes, "menu_item_id", "quantity")
         .groupBy("establishment_id", "menu_item_id")
         .agg(F.sum("quantity").alias("units"))
     )

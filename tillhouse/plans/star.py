@@ -3,6 +3,8 @@
 No load enforces them, so every join keeps the rows whose key is null or unknown.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tillhouse.functions import rules, times
 from tillhouse.operators.dimensions import cafe_dimension, menu_dimension
 from tillhouse.operators.enrich import enrich_order_items
 from tillhouse.operators.history import distinct_lines, distinct_orders
-from tillhouse.operators.joins import lookup, salted_lookup
+from tillhouse.operators.joins import lookup, partitioned_lookup, salted_lookup
 from tillhouse.sinks.warehouse import ParquetWarehouse
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import new_folder
@@ -18,9 +20,11 @@ from tillhouse.workspace import new_folder
 WIDE_TABLE = "sales_wide"
 
 
-def _attach(facts: DataFrame, dimension: DataFrame, key: str, found: str) -> DataFrame:
+def _attach(
+    facts: DataFrame, dimension: DataFrame, key: str, found: str, join: Callable[..., DataFrame] = salted_lookup
+) -> DataFrame:
     """The facts' columns, whether a row matched, and then the dimension's columns."""
-    joined = salted_lookup(facts, dimension.withColumn(found, F.lit(True)), key)
+    joined = join(facts, dimension.withColumn(found, F.lit(True)), key)
     attached = [name for name in dimension.columns if name != key]
     return joined.select(*facts.columns, F.col(found).isNotNull().alias(found), *attached)
 
@@ -40,7 +44,7 @@ def join_items_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_amount",
     ).withColumn("payment_method", F.trim("payment_method"))
     lines = _lines(spark, data_dir, "order_id", "menu_item_id", "quantity")
-    return _attach(lines, orders, "order_id", "order_found")
+    return _attach(lines, orders, "order_id", "order_found", partitioned_lookup)
 
 
 def join_items_menu(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import exact_total, sum_to_cents, to_cents
 from tillhouse.functions.rules import line_total
 from tillhouse.functions.times import month_label
-from tillhouse.operators.history import cafe_orders, distinct_lines
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.history import cafe_orders, lines_with_orders
 from tillhouse.operators.listings import with_listing_in_force
 from tillhouse.sinks.warehouse import ParquetWarehouse
 from tillhouse.sources.tables import read_table
@@ -24,8 +23,7 @@ def close_months(items: DataFrame, orders: DataFrame, exports: DataFrame) -> Dat
     as a sale or refund, but is left out of the profit.
     """
     priced = items.dropna(subset=["quantity", "unit_price"])
-    lines = distinct_lines(priced, "order_id", "menu_item_id", "quantity", "unit_price")
-    sold = lookup(lines, cafe_orders(orders), "order_id", "inner")
+    sold = lines_with_orders(priced, cafe_orders(orders), "menu_item_id", "quantity", "unit_price")
     costed = with_listing_in_force(sold, exports, amount="cost", how="left")
     costed = costed.withColumn("total", line_total(F.col("quantity"), F.col("unit_price")))
 

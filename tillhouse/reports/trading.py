@@ -11,7 +11,7 @@ from tillhouse.functions import times
 from tillhouse.functions.money import exact_sum, rejoined, split_sum, sum_to_cents, to_cents
 from tillhouse.functions.rules import day_period
 from tillhouse.operators.dimensions import cafe_dimension
-from tillhouse.operators.history import cafe_orders, distinct_lines, distinct_orders, timed_orders
+from tillhouse.operators.history import cafe_orders, distinct_orders, timed_orders, totals_per_order
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.tables import read_table
 
@@ -33,11 +33,8 @@ def _share_within(*group: str) -> Column:
 def daily_cafe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue, average ticket and units for each café and day."""
     orders = timed_orders(read_table(spark, data_dir, "sales_orders"), "establishment_id", "total_amount")
-    units = (
-        distinct_lines(read_table(spark, data_dir, "sales_orders_items"), "order_id", "quantity")
-        .groupBy("order_id")
-        .agg(F.sum("quantity").alias("units"))
-    )
+    items = read_table(spark, data_dir, "sales_orders_items")
+    units = totals_per_order(items, ["quantity"], F.sum("quantity").alias("units"))
     revenue = sum_to_cents(F.col("total_amount"))
     return (
         orders.join(units, "order_id", "left")

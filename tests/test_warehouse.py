@@ -4,6 +4,7 @@ import csv
 import json
 from dataclasses import dataclass, field, replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -327,3 +328,13 @@ def test_new_fields_are_stored_without_changing_earlier_rows(spark, tmp_path):
     orders = warehouse.read(ORDERS_TABLE).selectExpr("id", "day_period", "extra['tip'] AS tip")
     assert rows_of(orders) == [(1, "Manhã", None), (2, "Fora do horário", "1.5")]
     assert rows_of(warehouse.read(ITEMS_TABLE), "quantity", "total_price") == [(None, None), (1, 5.0)]
+
+
+def test_a_small_delivery_gives_each_day_one_file(spark, sources, tmp_path):
+    sales = [sale(number, f"2024-07-{1 + number % 3:02} 10:00") for number in range(48)]
+    (delivery,) = Path(write_tables(tmp_path / "july", api_responses=sales), "api_responses.parquet").iterdir()
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+    load_warehouse(spark, replace(sources, responses=str(delivery)), str(tmp_path / "landing"), warehouse)
+    for table, rows in ((ORDERS_TABLE, 48), (ITEMS_TABLE, 96)):
+        assert warehouse.read(table).count() == rows
+        assert len(warehouse.read(table).inputFiles()) == 3

@@ -83,7 +83,9 @@ def load_warehouse(
     landed, progress = f"{landing_dir}/{LANDED_FOLDER}", f"{landing_dir}/_checkpoints"
 
     def land() -> None:
-        responses = stream_arrivals(spark, sources.responses, schemas.API_RESPONSES)
+        # The facts have a folder per day, which gets a file from every task that holds some of that day.
+        day = F.unix_date(utc_date(F.col("fetched_at")))
+        responses = stream_arrivals(spark, sources.responses, schemas.API_RESPONSES, lot=day)
         drain(landing.landing_writer(responses, landed, f"{progress}/landing"))
 
     def extend(table: str, kind: str, enrich: Callable[[DataFrame], DataFrame]) -> None:

@@ -1,6 +1,6 @@
 """The chain's input tables: `<name>.parquet`, a file or a folder of files, in one data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
@@ -38,8 +38,11 @@ def read_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def stream_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of `read_arrivals` as a stream that takes each file once, as it arrives."""
+def stream_arrivals(spark: SparkSession, path: str, schema: StructType, lot: Column | None = None) -> DataFrame:
+    """The rows of `read_arrivals` as a stream that takes each file once, as it arrives.
+
+    A single small file is dealt to all cores, and rows with the same number `lot` to the same one.
+    """
     reader = spark.readStream.schema(schema).options(
         recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_SIZE, maxFileAge=MAX_FILE_AGE
     )
@@ -48,7 +51,9 @@ def stream_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataF
     # A file stream wants a folder or a pattern; this pattern matches just the one file.
     folder, separator, name = path.rpartition("/")
     rows = reader.parquet(f"{folder}{separator}{{{name}}}")
-    return deal_to_cores(rows) if is_small(read_arrivals(spark, path, schema)) else rows
+    if not is_small(read_arrivals(spark, path, schema)):
+        return rows
+    return deal_to_cores(rows) if lot is None else rows.repartitionById(spark.sparkContext.defaultParallelism, lot)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -42,8 +42,7 @@ def score_documents(
     if corpus is not None:
         texts = texts.unionByName(_roles(corpus, F.lit(None), scored=False, counted=True))
     blocks = Blocks.of(texts)
-    sizes = blocks.rows.select(F.inline(F.arrays_zip("n_words", "counted")))
-    corpus_words = sizes.where("counted").agg(F.sum("n_words")).first()[0] or 0
+    corpus_words = blocks.texts("n_words", "counted").where("counted").agg(F.sum("n_words")).first()[0] or 0
 
     tables = [blocks.corpus_counts(partial(_tally, n=n), table=n) for n in range(1, order + 1)]
     scores = blocks.join_counts(

@@ -2,13 +2,18 @@
 
 A corpus has about one n-gram per six bytes, and a shuffled row per n-gram would weigh many times
 the text. So the relations here travel column-wise. The texts are stored in blocks. A block explodes
-its texts into n-gram hashes, counts them, and sends each hash partition its share as one packed
-row. A partition sums what it receives into its part of the count table, and joins that to the
-n-grams of each sender. However frequent an n-gram is, a block sends it only once.
+its texts into n-gram hashes, counts them, and sends each range of hashes its share as one packed row.
+
+Were every block to send to every range, the rows would grow with the square of the corpus. So the
+counts are summed in hops, as in a tree aggregation. A *station* sums one range for one pool of
+senders, and passes the sums on to narrower ranges and wider pools; the totals return the same way.
+A block or station thus writes and reads about `FAN_OUT` rows at most, whatever the corpus's size and
+however frequent an n-gram is. Three hops serve 500 TB.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +23,63 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tillhouse.llm.steps import stored
 from tillhouse.llm.words import SLICE_BYTES, Words, slices
+from tillhouse.workspace import release
 
 # A partition of a count table is built from at most about this many entries.
 PARTITION_ENTRIES = 1_500_000
+FAN_OUT = 512
 
 # The texts of one block, with their other columns, as one array per column.
 Block = dict[str, pa.Array]
 
+_SHARES = "sender long, station long, hashes binary, counts binary"
+_ANSWERS = "sender long, station long, counts binary"
+
+
+@dataclass(frozen=True)
+class Hop:
+    """One step of the summing, with a station for each of `ranges` of hashes and `pools` of senders."""
+
+    ranges: int
+    pools: int
+
+    def shares(self, sender: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A sender's rising hashes and their counts, as one row for each station that gets any."""
+        owner = (hashes >> np.uint64(32)) * np.uint64(self.ranges) >> np.uint64(32)
+        owners, firsts = np.unique(owner.astype(np.int64), return_index=True)
+        gaps = [np.diff(part, prepend=np.uint64(0)) for part in np.split(hashes, firsts)[1:]]
+        return pa.table(
+            {
+                "sender": np.full(len(owners), sender),
+                "station": owners * self.pools + sender % self.pools,
+                "hashes": _packed(gaps),
+                "counts": _packed(np.split(counts, firsts)[1:]),
+            }
+        )
+
+
+def route(blocks: int, partitions: int, fan_out: int = FAN_OUT) -> tuple[Hop, ...]:
+    """The fewest hops from `blocks` senders to at least `partitions` ranges that sum all of them."""
+    hops = next(hops for hops in count(1) if fan_out**hops >= max(blocks, partitions))
+    split, merge = (next(root for root in count(1) if root**hops >= total) for total in (partitions, blocks))
+    return tuple(Hop(split**hop, merge ** (hops - hop)) for hop in range(1, hops + 1))
+
 
 @dataclass(frozen=True)
 class Blocks:
     """Texts stored in blocks: a row has its id, `block`, and one list for each column of the texts."""
 
     rows: DataFrame
-    partitions: int
+    words: int
+    hops: tuple[Hop, ...]
 
     @classmethod
     def of(
-        cls, texts: DataFrame, block_bytes: int = SLICE_BYTES, partition_entries: int = PARTITION_ENTRIES
+        cls,
+        texts: DataFrame,
+        block_bytes: int = SLICE_BYTES,
+        partition_entries: int = PARTITION_ENTRIES,
+        fan_out: int = FAN_OUT,
     ) -> "Blocks":
         """Store `texts`, which has a column `text`, and add the column `n_words`."""
 
@@ -49,30 +93,30 @@ class Blocks:
 
         schema = StructType([StructField(field.name, ArrayType(field.dataType)) for field in texts.schema])
         rows = texts.mapInArrow(cut, schema.add("n_words", ArrayType(LongType())))
-        rows = stored(rows.withColumn("block", F.monotonically_increasing_id()), "blocks")
-        (words,) = rows.select(F.explode("n_words").alias("n")).agg(F.sum("n")).first()
+        # The hash of a long is one-to-one, so the ids stay unique, and their remainders fill the pools evenly.
+        rows = stored(rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id())), "blocks")
+        block_words = F.aggregate("n_words", F.lit(0).cast("long"), lambda total, words: total + words)
+        blocks, words = rows.agg(F.count("*"), F.coalesce(F.sum(block_words), F.lit(0))).first()
         cores = texts.sparkSession.sparkContext.defaultParallelism
-        return cls(rows, max(cores, (words or 0) // partition_entries + 1))
+        return cls(rows, words, route(blocks, max(min(cores, fan_out), words // partition_entries + 1), fan_out))
+
+    def texts(self, *columns: str) -> DataFrame:
+        """The named columns with one row for each text again."""
+        return self.rows.select(F.inline(F.arrays_zip(*columns)))
 
     def corpus_counts(self, tally: Callable[[Block], tuple[np.ndarray, np.ndarray]], table: int = 0) -> DataFrame:
         """Sum over all blocks what `tally` gives for each: rising distinct hashes and their counts.
 
         The result is for `join_counts`, which tells several such results apart by `table`.
         """
-        partitions = self.partitions
+        first, *further = self.hops
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
-                    if shares := _shares(*tally(_block(batch, row)), partitions):
-                        sender = {"block": batch["block"][row].as_py()}
-                        yield pa.RecordBatch.from_pylist([sender | share for share in shares])
+                    yield from first.shares(batch["block"][row].as_py(), *tally(_block(batch, row))).to_batches()
 
-        shares = self.rows.mapInArrow(send, "block long, partition long, hashes binary, counts binary")
-        counts = shares.groupBy("partition").applyInArrow(
-            _count_and_join, "block long, partition long, counts binary"
-        )
-        return stored(counts.withColumn("table", F.lit(table)), "counts")
+        return _totals(self.rows.mapInArrow(send, _SHARES), further, table)
 
     def join_counts(
         self, counts: DataFrame, use: Callable[[Block, Callable[[int], np.ndarray]], pa.Table], schema: str
@@ -84,50 +128,79 @@ class Blocks:
         """
 
         def join(block: pa.Table, answers: pa.Table) -> pa.Table:
-            rows = answers.sort_by("partition").to_pylist()
-
             def counts_in(table: int) -> np.ndarray:
-                parts = [_unpack(row["counts"]) for row in rows if row["table"] == table]
-                return np.concatenate([np.zeros(0, np.uint64), *parts]).astype(np.int64)
+                return _in_hash_order(answers.filter(answers["table"].to_numpy() == table)).astype(np.int64)
 
             return use(_block(block, 0), counts_in)
 
-        return self.rows.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(join, schema)
+        return self.rows.groupBy("block").cogroup(counts.groupBy("sender")).applyInArrow(join, schema)
 
 
 def _block(rows: pa.RecordBatch | pa.Table, row: int) -> Block:
     return {name: rows[name][row].values for name in rows.schema.names if name != "block"}
 
 
-def _shares(hashes: np.ndarray, counts: np.ndarray, partitions: int) -> list[dict]:
-    """A block's counts, cut into the ranges of hashes that the partitions own."""
-    owner = (hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
-    owners, firsts = np.unique(owner, return_index=True)
-    parts = zip(owners.tolist(), np.split(hashes, firsts[1:]), np.split(counts, firsts[1:]))
-    return [
-        {"partition": owner, "hashes": _pack(np.diff(own, prepend=np.uint64(0))), "counts": _pack(tallied)}
-        for owner, own, tallied in parts
-    ]
+def _totals(shares: DataFrame, further: Sequence[Hop], table: int) -> DataFrame:
+    """Answer each share with the corpus counts of its hashes, which are whole after the `further` hops."""
+
+    def answer(received: pa.Table) -> pa.Table:
+        station = _Station(received)
+        return station.answers(station.sums)
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        station = _Station(received)
+        return further[0].shares(received["station"][0].as_py(), station.hashes, station.sums)
+
+    def pass_back(received: pa.Table, totals: pa.Table) -> pa.Table:
+        return _Station(received).answers(_in_hash_order(totals))
+
+    def kept(answers: DataFrame) -> DataFrame:
+        return stored(answers.withColumn("table", F.lit(table)), "counts")
+
+    if not further:
+        return kept(shares.groupBy("station").applyInArrow(answer, _ANSWERS))
+    shares = stored(shares, "shares")
+    totals = _totals(shares.groupBy("station").applyInArrow(pass_on, _SHARES), further[1:], table)
+    answers = kept(shares.groupBy("station").cogroup(totals.groupBy("sender")).applyInArrow(pass_back, _ANSWERS))
+    release(shares, totals)
+    return answers
+
+
+class _Station:
+    """The shares that meet at one station, with their distinct `hashes` and the `sums` of their counts."""
+
+    def __init__(self, shares: pa.Table):
+        sent = [np.cumsum(gaps) for gaps in _unpacked(shares["hashes"])]
+        self.senders, self.ends = shares.select(["sender", "station"]), np.cumsum([len(part) for part in sent])
+        self.hashes, self.entries = np.unique(np.concatenate(sent), return_inverse=True)
+        self.sums = np.zeros(len(self.hashes), np.uint64)
+        np.add.at(self.sums, self.entries, np.concatenate(_unpacked(shares["counts"])))
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """For each sender, the `totals` of the hashes that it sent."""
+        return self.senders.append_column("counts", _packed(np.split(totals[self.entries], self.ends[:-1])))
+
+
+def _in_hash_order(answers: pa.Table) -> np.ndarray:
+    """The counts in all answers to one sender."""
+    return np.concatenate([np.zeros(0, np.uint64), *_unpacked(answers.sort_by("station")["counts"])])
+
 
+def _packed(parts: Sequence[np.ndarray]) -> pa.Array:
+    """Arrays of unsigned integers, each compressed with its bytes of equal significance side by side."""
 
-def _count_and_join(shares: pa.Table) -> pa.Table:
-    """Build one partition of the count table and look up each sender's n-grams in it."""
-    hashes = [np.cumsum(_unpack(packed)) for packed in shares["hashes"].to_pylist()]
-    table, entry = np.unique(np.concatenate(hashes), return_inverse=True)
-    totals = np.zeros(len(table), np.uint64)
-    np.add.at(totals, entry, np.concatenate([_unpack(packed) for packed in shares["counts"].to_pylist()]))
-    joined = np.split(totals[entry], np.cumsum([len(sent) for sent in hashes])[:-1])
-    return shares.select(["block", "partition"]).append_column("counts", pa.array(map(_pack, joined)))
+    def pack(values: np.ndarray) -> bytes:
+        width = np.min_scalar_type(values.max()).itemsize
+        planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+        return bytes([width]) + len(values).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
+    return pa.array(map(pack, parts), pa.binary())
 
-def _pack(values: np.ndarray) -> bytes:
-    """Unsigned integers, compressed with their bytes of equal significance side by side."""
-    width = np.min_scalar_type(values.max()).itemsize
-    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
-    return bytes([width]) + len(values).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    def unpack(packed: bytes) -> np.ndarray:
+        width, length = packed[0], int.from_bytes(packed[1:5], "little")
+        planes = np.frombuffer(pa.decompress(packed[5:], width * length, "zstd"), np.uint8)
+        return planes.reshape(width, length).T.copy().view(f"<u{width}").ravel().astype(np.uint64)
 
-def _unpack(packed: bytes) -> np.ndarray:
-    width, count = packed[0], int.from_bytes(packed[1:5], "little")
-    planes = np.frombuffer(pa.decompress(packed[5:], width * count, "zstd"), np.uint8)
-    return planes.reshape(width, count).T.copy().view(f"<u{width}").ravel().astype(np.uint64)
+    return [unpack(packed) for packed in column.to_pylist()]

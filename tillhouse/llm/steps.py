@@ -1,5 +1,9 @@
 """The input tables of a corpus, and the stored steps that its jobs are made of."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,9 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
+# For each session with steps under way, the setting as each of them found it.
+_FOUND_SETTINGS: dict[SparkSession, list[str]] = {}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,13 +31,23 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     Spark would keep those until their plan is garbage collected, so that a job of several steps
     would hold several copies of the corpus on the executors' disks.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialise(rows, purpose, compression="zstd")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has only a setting for this. Whichever thread's step ends last restores what the first one found."""
+    with _SETTING_LOCK:
+        _FOUND_SETTINGS.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        with _SETTING_LOCK:
+            spark.conf.set(_FREE_SHUFFLES, _FOUND_SETTINGS[spark].pop())
+            if not _FOUND_SETTINGS[spark]:
+                del _FOUND_SETTINGS[spark]
 
 
 def whole_text(name: str = "text") -> Column:

@@ -1,6 +1,7 @@
 """Words and n-gram hashes of many texts at once, for use inside tasks."""
 
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -30,8 +31,10 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 def text_bytes(texts: pa.Array, translation: bytes | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the bounds between them. Null counts as empty."""
     # The arrays made from here live for milliseconds. NumPy would ask for a fresh huge page for each,
-    # which in a virtual machine can cost a hundred times the work that is done on it.
-    np._core.multiarray._set_madvise_hugepage(False)
+    # which in a virtual machine can cost a hundred times the work that is done on it. The switch is
+    # private, and only speed depends on it.
+    with suppress(AttributeError):
+        np._core.multiarray._set_madvise_hugepage(False)
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import backoff, languages, mixing, neighbours, packing, sharding, similarity
+from tillhouse.llm import backoff, languages, mixing, neighbours, packing, repeats, sharding, similarity, whitening
 from tillhouse.llm.licence_scan import scan_licences
 from tillhouse.llm.secret_scan import BASE_RULES, find_secrets
 from tillhouse.llm.steps import read_corpus_table, whole_text
@@ -11,6 +11,8 @@ from tillhouse.llm.steps import read_corpus_table, whole_text
 SHARDS = 24
 # Every vector whose id is a multiple of this is a query.
 QUERY_STEP = 20
+# The integer that stands for 0 in a quantised embedding.
+ZERO_POINT = 1_000_000
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +105,27 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score under the trigram counts of all other documents."""
     return backoff.score_documents(_documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened value in each of the leading components, with figures to check the fit by."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    vectors = whitening.quantise(vectors, zero_point=ZERO_POINT)
+    fit = whitening.fit_whitening(vectors)
+    rows = fit.apply(vectors).select("vec_id", fit.deviation(F.col("codes")).alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("number", "whitened")).select(
+        "vec_id",
+        (F.col("number") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fit.explained).cast("array<double>"), F.col("number")).alias("explained"),
+        F.lit(whitening.identity_error(rows)).cast("double").alias("identity_error"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses with its repeated passages, and a digest of the words that stay."""
+    spaced = F.trim(F.regexp_replace(whole_text(), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    cleaned = repeats.remove_repeats(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))

@@ -1,3 +1,8 @@
+import random
+from collections import Counter
+from itertools import product
+
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, ordered, prose, row, table, tuples
@@ -42,6 +47,74 @@ def test_each_kind_of_evidence_settles_a_doubtful_text(spark, model):
     assert [found[page] for page in range(1, 9)] == ["pt", "pt", "pt", "pt", "es", "und", "und", "pt"]
 
 
+def test_the_posterior_is_that_of_bayes_rule_worked_out_plainly(spark):
+    def trigrams(text: str) -> list[int]:
+        padded = f" {text} ".encode()
+        runs = [padded[at - 1 : at + 2] for at, byte in enumerate(padded) if byte != 32]
+        return [(int.from_bytes(run, "little") << 8) * 0x9E3779B1 % 2**32 >> 16 for run in runs]
+
+    def witness(named: str | None, trust: float) -> np.ndarray:
+        return np.array([trust if code == named else (1 - trust) / 2 for code in codes])
+
+    codes, taught = ("und", "de", "it"), {"de": prose(1, 4000), "it": prose(2, 4000)}
+    shares = [Counter(trigrams(text)) for text in taught.values()]
+    hosts = ["a.x.de", "b.x.de", "y.de", "a.x.it", "z.org"]
+    pages = [(n, prose(n, 2), hosts[n % 5], [None, "de", "it", "fr"][n % 4]) for n in range(10, 40)]
+    votes = {}
+    for page, text, _, declared in pages:
+        chances = [[2**-16, *[0.99 * own[one] / own.total() + 0.01 * 2**-16 for own in shares]] for one in trigrams(text)]
+        vote = np.prod(chances, axis=0) ** (1 / 3) * witness(declared, 0.9)
+        votes[page] = vote / vote.sum()
+    wanted = {}
+    for page, _, host, _ in pages:
+        prior = np.full(3, 1 / 3)
+        for depth in range(4):
+            near = [p for p, _, other, _ in pages if p != page and other.split(".")[::-1][:depth] == host.split(".")[::-1][:depth]]
+            prior = (sum(votes[p] for p in near) + 5 * prior) / (len(near) + 5)
+        posterior = votes[page] * prior * witness(host.split(".")[-1], 0.7)
+        wanted[page, codes[posterior.argmax()]] = posterior.max() / posterior.sum()
+
+    model = languages.fit_language_model(table(spark, [row(n, taught[code], code) for n, code in enumerate(taught)]))
+    evidence = spark.createDataFrame(pages, "id int, text string, host string, declared string")
+    found = languages.identify_languages(evidence, model, keep=["id"]).collect()
+    assert {(r.id, r.language): r.confidence for r in found} == pytest.approx(wanted, rel=1e-4)
+    assert min(wanted.values()) < 0.7
+
+
+def test_of_equally_likely_languages_the_first_wins(spark, model):
+    evidence = languages.document_evidence(table(spark, [row(1, prose(77, 30).replace("t", "q"), None)]), "doc_id")
+    (found,) = languages.identify_languages(evidence, model).collect()
+    assert (found.language, found.confidence) == ("it", pytest.approx(0.5))
+
+
+def test_every_one_of_many_languages_is_learned(spark):
+    def text(code: str, seed: int) -> str:
+        words = ["".join(random.Random(f"{code}{n}").choices("abcdefghijklmnopqrstuvwxyz", k=5)) for n in range(6)]
+        return " ".join(random.Random(seed).choices(words, k=40))
+
+    codes = ["".join(letters) for letters in product("abcdefghijklmnop", repeat=2)][:250]
+    model = languages.fit_language_model(table(spark, [row(n, text(code, 0), code) for n, code in enumerate(codes)]))
+    unlabelled = table(spark, [row(n, text(code, 1), None) for n, code in enumerate(codes)])
+    found = languages.identify_languages(languages.document_evidence(unlabelled, "doc_id"), model)
+    assert tuples(found, "doc_id", "language") == ordered(enumerate(codes))
+
+
+def test_markup_is_known_by_whole_names_and_takes_no_article_with_it(spark):
+    pages = {
+        "<nav-bar>Home</nav-bar><p>article</p>": ("Home article", None),
+        "<nav><a>Home</a></nav>article<footer class=x>Imprint</footer >": ("article", None),
+        "<nav>Home<p>article</p><nav>Next</nav><footer>Imprint": ("Home article Imprint", None),
+        "<script src=x /><style-guide>article</style-guide><script>a < b": ("article", None),
+        "if 1 < 2 the article stays, and 3 > 2": ("if 1 < 2 the article stays, and 3 > 2", None),
+        '<html data-lang="fr" lang="en">': ("", "en"),
+        '<html-view lang="fr"><meta content="de" http-equiv="content-language">': ("", "de"),
+        "<nav>" + "<b>x</b>" * 50_000 + "</nav>" + "<nav>" * 50_000 + "article": ("article", None),
+    }
+    rows = spark.createDataFrame([(n, None, html) for n, html in enumerate(pages)], "id int, url string, html string")
+    found = sorted(languages.page_evidence(rows, "id").collect())
+    assert [(" ".join(r.text.split()), r.declared) for r in found] == list(pages.values())
+
+
 def test_odd_rows_each_get_a_verdict(spark, model):
     found = languages.identify_languages(languages.document_evidence(table(spark, ODD_ROWS), "doc_id"), model)
     verdicts = tuples(found, "doc_id", "language", "confidence")

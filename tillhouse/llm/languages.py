@@ -14,19 +14,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.steps import stored, unused_name
 from tillhouse.llm.words import slices, text_bytes
 from tillhouse.operators.joins import lookup
+from tillhouse.workspace import release
 
 # The code for a text that has no letters or fits no known language.
 UNKNOWN = "und"
 
-# The model is fitted on at most this many labelled texts of each of this many languages.
+# The model is fitted on at most this many labelled texts of each language.
 SAMPLE_PER_LANGUAGE = 1000
-MAX_LANGUAGES = 200
+# A language's weights take 256 kB. One pass over the texts has those of this many broadcast.
+LANGUAGES_PER_PASS = 128
 
 # How often a declared language, and the language of a country's suffix, is the true one.
 DECLARED_TRUST = 0.9
@@ -50,60 +52,69 @@ _LEVELS = ("suffix", "domain", "host")
 
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.(?=[a-z]{2}$))?[^.]+)$"
-_HTML_LANGUAGE = r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([a-z]{2,3})\b"""
-_META_LANGUAGE = r"""(?i)<meta\b[^<>]*?content-language[^<>]*?\bcontent\s*=\s*["']?([a-z]{2,3})\b"""
-_NOT_PROSE = r"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
+_HTML_LANGUAGE = r"""(?i)<html(?=\s)[^<>]*?[\s"'](?:xml:)?lang\s*=\s*["']?([a-z]{2,3})\b"""
+_META_LANGUAGE = r"""(?i)<meta(?=\s[^<>]*?content-language)[^<>]*?[\s"']content\s*=\s*["']?([a-z]{2,3})\b"""
+_NOT_PROSE = "(?is)" + "|".join(
+    [
+        # As in a browser, these run to the end of the page unless they are closed.
+        r"<(script|style)(?=[\s>])[^<>]*+(?<!/)>.*?(?:</\1\s*>|\z)",
+        r"<!--.*?(?:-->|\z)",
+        # These take their contents along only if they are closed.
+        r"<(nav|footer)(?=[\s>])(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>",
+        r"<[a-z/!?][^<>]*>|&#?\w+;",
+    ]
+)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, `UNKNOWN` first, the log probability of every trigram bucket."""
+    """The `languages`, `UNKNOWN` first, and a table of how often each has `seen` each trigram `bucket`."""
 
     languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    counts: DataFrame
 
+    def log_probabilities(self, languages: Sequence[str]) -> np.ndarray:
+        """For each of these languages, the log probability of every bucket."""
+        cells = self.counts.where(F.col("language").isin(*languages)).toArrow()
+        counts = np.zeros((len(languages), _BUCKETS))
+        numbers = pc.index_in(cells["language"], pa.array(languages))
+        counts[numbers.to_numpy(), cells["bucket"].to_numpy()] = cells["seen"].to_numpy()
+        counts[np.equal(languages, UNKNOWN)] = 1
+        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        return np.log((1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / _BUCKETS).astype(np.float32)
 
-def fit_language_model(
-    labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES
-) -> LanguageModel:
+
+def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on `text` and `lang`, using the `per_language` ids of each language that hash lowest.
 
-    The `max_languages` most frequent labels are learned; rows without one are passed over. Under
-    `UNKNOWN` all trigrams are equally likely, so it wins where a text resembles no language.
+    Every label is learned, and rows without one are passed over. Under `UNKNOWN` all trigrams are
+    equally likely, so it wins where a text resembles no language. An empty table teaches only that.
     """
     label = _language_code(F.col("lang"))
     rows = labelled.select(label.alias("language"), F.xxhash64("doc_id").alias("lot"), "text")
     rows = rows.where(~F.col("language").isin("", UNKNOWN))
-    ids = rows.groupBy("language").agg(F.approx_count_distinct("lot").alias("ids"))
-    frequent = dict(ids.orderBy(F.desc("ids"), "language").limit(max_languages).collect())
-    languages = (UNKNOWN, *sorted(frequent))
+    ids = stored(rows.groupBy("language").agg(F.approx_count_distinct("lot").alias("ids")), "labels")
 
     # Only about twice the sample can be among the lowest, so no language goes whole to one task.
-    shares = [F.lit(value) for name, count in frequent.items() for value in (name, (2 * per_language + 50) / count)]
-    share = F.create_map(*shares).cast("map<string, double>")[F.col("language")]
+    near = lookup(rows, ids, "language").where((F.col("lot") / 2.0**64 + 0.5) * F.col("ids") <= 2 * per_language + 50)
     number = F.row_number().over(Window.partitionBy("language").orderBy("lot"))
-    lowest = rows.where(F.col("lot") / 2.0**64 + 0.5 <= share).select("language", "lot", number.alias("number"))
-    limits = lowest.where(F.col("number") <= per_language).groupBy("language").agg(F.max("lot").alias("limit"))
-    # There is one limit for each learned language.
-    sample = rows.join(F.broadcast(limits), "language").where("lot <= limit").select("language", "text")
+    lowest = near.select("language", "lot", number.alias("number")).where(F.col("number") <= per_language)
+    limits = stored(lowest.groupBy("language").agg(F.max("lot").alias("limit")), "limits")
+    sample = lookup(rows, limits, "language", "inner").where("lot <= limit").select("language", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(languages) * _BUCKETS, np.int64)
         for batch in batches:
-            numbers = pc.index_in(batch["language"], pa.array(languages)).to_numpy()
+            labels = batch["language"].dictionary_encode()
             for part in slices(batch["text"]):
                 buckets, bounds = _trigrams(batch["text"][part])
-                np.add.at(counts, np.repeat(numbers[part] * _BUCKETS, np.diff(bounds)) + buckets, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch([cells, counts[cells]], ["cell", "seen"])
+                numbers = np.repeat(labels.indices[part].to_numpy().astype(np.int64), np.diff(bounds))
+                cells, seen = np.unique(numbers * _BUCKETS + buckets, return_counts=True)
+                columns = [labels.dictionary.take(cells // _BUCKETS), cells % _BUCKETS, seen]
+                yield pa.record_batch(columns, ["language", "bucket", "seen"])
 
-    cells = sample.mapInArrow(count, "cell long, seen long").groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
-    counts = np.zeros((len(languages), _BUCKETS))
-    counts.flat[cells["cell"].to_numpy()] = cells["seen"].to_numpy()
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    probabilities = (1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / _BUCKETS
-    probabilities[0] = 1 / _BUCKETS
-    return LanguageModel(languages, np.log(probabilities).astype(np.float32))
+    counts = sample.mapInArrow(count, "language string, bucket long, seen long")
+    counts = stored(counts.groupBy("language", "bucket").agg(F.sum("seen").alias("seen")), "trigrams")
+    return LanguageModel((UNKNOWN, *sorted(row.language for row in ids.collect())), counts)
 
 
 def page_evidence(pages: DataFrame, *keep: str | Column) -> DataFrame:
@@ -129,16 +140,12 @@ def identify_languages(evidence: DataFrame, model: LanguageModel, keep: Sequence
     `evidence` has `text`, `host` and `declared`. Texts are read whole. One that is null or has no
     letters is `UNKNOWN` with confidence 1. A declared language that is null or not in the model says
     nothing, and rows without a host share one prior. Repeated rows each count and are each returned.
-    Of equally likely languages the first in the model wins.
+    Of equally likely languages the first in the model wins. An empty table gives no rows.
     """
     host = F.rtrim(F.lower(F.coalesce("host", F.lit(""))), F.lit("."))
-    rows = evidence.select(
-        F.struct(*keep).alias("kept"),
-        _likelihoods(evidence.sparkSession, model)(F.col("text")).alias("by_text"),
-        _language_code(F.col("declared")).alias("declared"),
-        host.alias("host"),
-    )
-    rows = stored(rows, "evidence")
+    declared = _language_code(F.col("declared"))
+    rows = evidence.select(F.struct(*keep).alias("kept"), "text", declared.alias("declared"), host.alias("host"))
+    rows = _with_likelihoods(rows, model)
     languages = F.lit(list(model.languages))
     suffix_languages = F.create_map(*[F.lit(code) for pair in SUFFIX_LANGUAGES.items() for code in pair])
     last_labels = F.substring_index("host", ".", -3)
@@ -239,12 +246,33 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (trigrams * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.intp), np.searchsorted(letters, bounds)
 
 
-def _likelihoods(spark: SparkSession, model: LanguageModel) -> Callable[[Column], Column]:
-    """A function from texts to their likelihoods, of which the largest is 1; null without letters."""
-    # The model has 256 kB for each of at most `max_languages`.
-    shared = spark.sparkContext.broadcast(model.log_probabilities)
+def _with_likelihoods(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """Replace `text` by its likelihoods, `by_text`, of which the largest is 1; null without letters."""
+    rows = rows.withColumn("logs", F.array().cast("array<double>"))
+    *earlier, last = (
+        model.languages[first : first + LANGUAGES_PER_PASS]
+        for first in range(0, len(model.languages), LANGUAGES_PER_PASS)
+    )
+
+    def scored(languages: Sequence[str]) -> DataFrame:
+        return rows.withColumn("logs", F.concat("logs", _log_likelihoods(model, languages)("text")))
+
+    def relative_to(best: Column) -> Column:
+        return F.transform("logs", lambda log: F.exp((log - best) / _OVERLAP))
+
+    for languages in earlier:
+        superseded, rows = rows, stored(scored(languages), "evidence")
+        release(superseded)
+    by_text = F.aggregate("logs", F.lit(-np.inf), lambda best, log: F.greatest(best, log), relative_to)
+    likelihoods = stored(scored(last).withColumn("by_text", by_text).drop("text", "logs"), "evidence")
+    release(rows)
+    return likelihoods
+
+
+def _log_likelihoods(model: LanguageModel, languages: Sequence[str]) -> Callable[[str], Column]:
+    shared = model.counts.sparkSession.sparkContext.broadcast(model.log_probabilities(languages))
 
-    def likelihoods(texts: pa.Array) -> pa.Array:
+    def log_likelihoods(texts: pa.Array) -> pa.Array:
         weights = shared.value
         scores, letterless = np.zeros((len(texts), len(weights))), np.ones(len(texts), bool)
         for part in slices(texts):
@@ -253,8 +281,7 @@ def _likelihoods(spark: SparkSession, model: LanguageModel) -> Callable[[Column]
             rows = np.flatnonzero(~letterless[part])
             for number, weight in enumerate(weights if len(rows) else []):
                 scores[part.start + rows, number] = np.add.reduceat(weight[buckets], bounds[rows], dtype=np.float64)
-        chances = np.exp((scores - scores.max(axis=1, keepdims=True)) / _OVERLAP)
         offsets = pa.array(np.arange(len(texts) + 1) * len(weights), pa.int32())
-        return pa.ListArray.from_arrays(offsets, chances.ravel(), mask=pa.array(letterless))
+        return pa.ListArray.from_arrays(offsets, scores.ravel(), mask=pa.array(letterless))
 
-    return F.arrow_udf(likelihoods, "array<double>")
+    return F.arrow_udf(log_likelihoods, "array<double>")

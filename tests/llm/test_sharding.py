@@ -1,4 +1,6 @@
+import hashlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -13,19 +15,60 @@ def test_the_tree_by_hand(spark):
     assert tuples(found, "shard", "lang", "source") == [(n // 2, "ab"[n // 6], f"s{n % 6}") for n in range(12)]
 
 
-def test_shards_are_even_and_only_heavy_groups_are_split(spark, settings):
+def plain_shards(rows: list[tuple], shards: int) -> dict[str, int]:
+    """Each text's shard, by sorting the units of one node after another."""
+    groups = defaultdict(list)
+    for _, text, lang, source, _ in rows:
+        groups[text].append((lang, source, len(text.encode()) + 8))
+    place = {text: [*map(min, zip(*own))] for text, own in groups.items()}
+    weight = {text: sum(size for *_, size in own) for text, own in groups.items()}
+
+    def extents(texts: list[str]) -> list[int]:
+        langs, sources, sizes = zip(*map(place.get, texts))
+        return [len(set(langs)) - 1, len(set(sources)) - 1, max(sizes) - min(sizes)]
+
+    def middles(texts: list[str]) -> dict[str, float]:
+        return {text: end - weight[text] / 2 for text, end in zip(texts, accumulate(map(weight.get, texts)))}
+
+    def split(texts: list[str], first: int, leaves: int) -> dict[str, int]:
+        if leaves == 1:
+            return dict.fromkeys(texts, first)
+        widths = [own / whole for own, whole in zip(extents(texts), extents(list(groups)))]
+        axis, lower = widths.index(max(widths)), leaves // 2
+        texts = sorted(texts, key=lambda text: (place[text][axis], hashlib.sha256(text.encode()).digest()))
+        cut = sum(map(weight.get, texts)) * lower / leaves
+        for text, middle in middles(texts).items():
+            if abs(middle - cut) < weight[text] / 2:
+                texts.remove(text)
+                texts.insert(len(texts) if middle >= cut else 0, text)
+        sides = [[text for text, middle in middles(texts).items() if (middle >= cut) == up] for up in (False, True)]
+        return split(sides[0], first, lower) | split(sides[1], first + lower, leaves - lower)
+
+    return split(list(groups), 0, shards)
+
+
+def test_the_tree_is_that_of_plain_weighted_medians(spark):
+    rows = [row(n, prose(n % 150, 1 + (n % 150) ** 2 % 211), "ed"[n % 2], f"s{n % 5}") for n in range(200)]
+    shards = plain_shards(rows, 7)
+    assert tuples(assign_shards(table(spark, rows), 7), "doc_id", "shard") == ordered((r[0], shards[r[1]]) for r in rows)
+
+
+def test_equal_texts_share_a_shard_and_the_others_are_even(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [row(n, prose(n % 500, 10 + n % 5), ["en", "de", None][n % 3], f"s{n % 7}") for n in range(1000)]
-    rows += [row(2000 + n, prose(0, 30)) for n in range(250)]
+    # One group outweighs a shard, and one fills half of another.
+    rows += [row(2000 + n, prose(0, 30)) for n in range(250)] + [row(3000 + n, prose(1, 30)) for n in range(55)]
     found = assign_shards(table(spark, rows), 5, keep=["text"]).collect()
     weights, slots, homes = Counter(), defaultdict(list), defaultdict(set)
     for r in found:
         weights[r.shard] += r.size
         slots[r.shard].append(r.slot)
         homes[r.text].add(r.shard)
-    assert weights == pytest.approx(dict.fromkeys(range(5), weights.total() / 5), abs=300)
+    assert {len(shards) for shards in homes.values()} == {1}
+    assert (homes[prose(0, 30)], len(slots[4])) == ({4}, 250)
+    del weights[4]
+    assert weights == pytest.approx(dict.fromkeys(range(4), weights.total() / 4), abs=300)
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
-    assert [text for text, shards in homes.items() if len(shards) > 1] == [prose(0, 30)]
 
 
 def test_odd_rows_are_each_written_once(spark, tmp_path):

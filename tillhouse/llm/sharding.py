@@ -4,6 +4,9 @@ A node of the tree is a run of shards. All nodes of a level are split at once, e
 dimension in which it is widest, at the weighted median of its bytes; a node with an odd number of
 shards gives each side its share instead. The medians are exact and come from running sums over
 ranges, so no node, source or value has to fit into one task. Only metadata is shuffled.
+
+The tree places *units*: all rows with one text. A unit that lies across a median goes to one side
+whole, and its neighbours make up for it. One that outweighs a shard gets a shard of its own.
 """
 
 import math
@@ -21,8 +24,6 @@ from tillhouse.workspace import release
 DIMENSIONS = ("lang", "source", "size")
 # What a document weighs besides its text: its id.
 ROW_BYTES = 8
-# Equal texts stay in one shard while together they weigh at most this share of a shard.
-LARGEST_GROUP = 0.25
 
 
 def assign_shards(
@@ -38,9 +39,10 @@ def assign_shards(
     text, none for null, plus `ROW_BYTES`. `dimensions` names columns, or `size`. A numeric dimension
     is as wide as its range, any other as its number of values, both relative to the whole corpus.
 
-    Rows with equal texts move as one, by their smallest metadata, unless that would unbalance the
-    shards. Null metadata sorts first. Ties go by a hash of the text and then by id, and repeated rows
-    each get a slot. No text is cut, so with very long texts or very few rows, shards may stay empty.
+    Rows with equal texts always share a shard, and go by their smallest metadata; null counts as
+    empty. Null metadata sorts first. Ties go by a hash of the text and then by id, and repeated rows
+    each get a slot. No text is cut, so a very long or often repeated one makes its shard too large,
+    and with very few rows shards stay empty. An empty table gives no rows.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("give either shards or target_bytes, as a positive number")
@@ -50,20 +52,15 @@ def assign_shards(
     rows = documents.select(
         F.struct(*kept).alias("kept"),
         size,
-        text_digest(whole_text()).alias("digest"),
+        text_digest(whole_text()).alias("unit"),
         F.monotonically_increasing_id().alias("row"),
         *[(size if name == "size" else F.col(name)).alias(axis) for name, axis in zip(dimensions, axes)],
     )
     rows = stored(rows, "metadata")
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    shards = shards or max(math.ceil(total / target_bytes), 1)
-
-    groups = rows.groupBy("digest").agg((F.sum("size") > LARGEST_GROUP * total / shards).alias("heavy"))
-    alone = F.when(F.col("heavy"), F.concat_ws(":", F.col("kept.doc_id").cast("string"), F.col("row").cast("string")))
-    unit = F.concat("digest", F.coalesce(alone, F.lit("")).cast("binary"))
-    rows = lookup(rows, groups.where("heavy"), "digest").withColumn("unit", unit)
     units = rows.groupBy("unit").agg(F.sum("size").alias("bytes"), *[F.min(axis).alias(axis) for axis in axes])
-    leaves = _grow_tree(units, axes, shards).select("unit", F.col("node").alias("shard"))
+    units = stored(units, "units")
+    total = units.agg(F.sum("bytes")).first()[0] or 0
+    leaves = _leaves(units, axes, total, shards or max(math.ceil(total / target_bytes), 1))
 
     placed = lookup(rows.select("kept", "size", "unit", "row", F.lit(1).alias("one")), leaves, "unit")
     slotted = running(placed, ["unit", F.col("kept.doc_id"), "row"], by=["shard"], sums=["one"])
@@ -84,9 +81,27 @@ def write_shards(documents: DataFrame, path: str, **options) -> None:
     rows.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _leaves(units: DataFrame, axes: Sequence[str], total: int, shards: int) -> DataFrame:
+    """Each `unit` with its `shard`. The last shards are those of the units that outweigh all other shards."""
+    alone, share = 0, total // shards
+    while True:
+        heavy = units.where(F.col("bytes") > share)
+        found, weight = heavy.agg(F.count("*"), F.sum("bytes")).first()
+        if found == alone:
+            break
+        alone, share = found, (total - weight) // (shards - found)
+
+    tree = _grow_tree(units.where(F.col("bytes") <= share), axes, shards - alone)
+    leaves = tree.select("unit", F.col("node").alias("shard"))
+    if not alone:
+        return leaves
+    numbered = running(heavy.select("unit", F.lit(1).alias("one")), ["unit"], sums=["one"])
+    return leaves.union(numbered.select("unit", (F.col("one_before") + shards - alone).cast("int")))
+
+
 def _grow_tree(units: DataFrame, axes: Sequence[str], shards: int) -> DataFrame:
     """Move every unit down to its leaf. A node is its first shard, `node`, and its number of `leaves`."""
-    units = stored(units.withColumns({"node": F.lit(0), "leaves": F.lit(shards)}), "nodes")
+    units = units.withColumns({"node": F.lit(0), "leaves": F.lit(shards)})
     numeric = [isinstance(units.schema[axis].dataType, NumericType) for axis in axes]
     extents = [_extent(axis, is_numeric) for axis, is_numeric in zip(axes, numeric)]
     whole = units.agg(F.count("*"), *extents).first()[1:]
@@ -98,19 +113,36 @@ def _grow_tree(units: DataFrame, axes: Sequence[str], shards: int) -> DataFrame:
         widest = units.groupBy("node").agg((F.array_position(widths, F.array_max(widths)) - 1).alias("widest"))
         along = [F.when(F.col("widest") == number, F.col(axis)) for number, axis in enumerate(axes)]
         summed = running(units.join(F.broadcast(widest), "node"), [*along, "unit"], by=["node"], sums=["bytes"])
-        lower = (F.col("leaves") / 2).cast("int")
-        middle = F.col("bytes_before") + F.col("bytes") / 2
-        goes_up = middle * F.col("leaves") >= F.col("bytes_total").cast("double") * lower
-        children = summed.select(
-            *["unit", "bytes", *axes],
-            (F.col("node") + F.when(goes_up, lower).otherwise(0)).alias("node"),
-            F.when(goes_up, F.col("leaves") - lower).otherwise(lower).alias("leaves"),
-        )
-        superseded, units = units, stored(children, "nodes")
+        superseded, units = units, stored(_split(summed, axes), "nodes")
         release(superseded)
     return units
 
 
+def _split(summed: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Move each unit to the child of its node in which its middle lies.
+
+    The unit across the cut moves to the far end of its side, so that the cut falls among the others.
+    """
+    before, size, lower = F.col("bytes_before"), F.col("bytes"), (F.col("leaves") / 2).cast("int")
+    cut = F.col("bytes_total").cast("double") * lower / F.col("leaves")
+    across = summed.where((before < cut) & (cut < before + size)).select(
+        "node", F.struct(before.alias("before"), size.alias("size"), (before + size / 2 >= cut).alias("up")).alias("it")
+    )
+    it = F.col("it")
+    moved = (
+        F.when(before == it.before, F.when(it.up, F.col("bytes_total")).otherwise(-size))
+        .when(it.up & (before > it.before), before - it["size"])
+        .when(~it.up & (before < it.before), before + it["size"])
+        .otherwise(before)
+    )
+    goes_up = moved + size / 2 >= cut
+    return summed.join(F.broadcast(across), "node", "left").select(
+        *["unit", "bytes", *axes],
+        (F.col("node") + F.when(goes_up, lower).otherwise(0)).alias("node"),
+        F.when(goes_up, F.col("leaves") - lower).otherwise(lower).alias("leaves"),
+    )
+
+
 def _extent(axis: str, numeric: bool) -> Column:
     if not numeric:
         return F.greatest(F.approx_count_distinct(axis) - 1, F.lit(0)).cast("double")

@@ -3,6 +3,7 @@
 import random
 import re
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,14 @@ def lower_ascii(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark's `xxhash64`, unsigned: each value's hash seeds the next."""
+    seed = 42
+    for value in values:
+        seed = xxhash.xxh64_intdigest(value, seed)
+    return seed
+
+
 def row(doc_id: int | None, text: str | None, lang: str | None = "en", source: str | None = "web") -> tuple:
     return doc_id, text, lang, source, None if text is None else len(text)
 

@@ -13,14 +13,20 @@ the number of slots. Every row is worked on alone; nothing is exploded or shuffl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.steps import WORD, unused_name
+from tillhouse.llm.steps import unused_name
 
 K = 2
 TUPLE_LENGTH = 2
 SLOTS = 64
 
-# What a token is: a word, or for scripts without spaces any one character but white space.
-WORDS, CHARACTERS = WORD, r"\S"
+# The scripts that are written without spaces: Thai to Myanmar, Khmer, and Chinese and Japanese.
+_UNSPACED = r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{9FFF}\x{20000}-\x{3FFFF}"
+LONGEST_WORD = 32
+
+# What a token is: any one character but white space, or a word. A run between spaces that is too long
+# for a word or has a script without spaces is taken character by character, so one edit changes little.
+CHARACTERS = r"\S"
+WORDS = rf"(?<!\S)[^\s{_UNSPACED}]{{1,{LONGEST_WORD}}}+(?!\S)|{CHARACTERS}"
 
 _SLOT_DIGITS = 4
 # A k-mer is one long: its hash in the upper bits, so that it sorts by that, and its place below.
@@ -41,7 +47,7 @@ def with_fingerprint(
 
     It depends on the tokens alone, so equal texts and repeated rows have equal fingerprints. Texts of
     any length are used whole. Fewer than `k` tokens make one k-mer, and all null, empty and blank
-    texts share one fingerprint. K-mers with equal hashes go by their place.
+    texts share one fingerprint. K-mers with equal hashes go by their place. An empty table stays empty.
     """
     if min(k, tuple_length, slots) < 1:
         raise ValueError("k, tuple_length and slots must be at least 1")

@@ -69,9 +69,35 @@ def test_similar_sets_share_a_signature_that_reaches_their_overlap(limits, perce
 @pytest.mark.parametrize("limits, comparisons", [((64, 8192), 32), ((2, 8), 0)])
 def test_components_are_those_of_all_pairs(spark, rows, limits, comparisons, monkeypatch):
     monkeypatch.setattr(similarity, "COMPARISONS_PER_POSTING", comparisons)
+    monkeypatch.setattr(similarity, "TILE", 16)
     assert tuples(similarity.jaccard_components(table(spark, rows), class_limits=limits)) == brute_force(rows)
 
 
+def two_versions(members: int) -> list[tuple]:
+    """Two groups of near copies that are 0.71 alike."""
+    pages = [" ".join(f"{'both' if at < 168 else version}{at}" for at in range(200)) for version in "ab"]
+    return [row(n, f"{pages[n % 2]} own{n}") for n in range(2 * members)]
+
+
+def test_two_groups_that_nearly_link_cost_their_sum_and_one_bridge_joins_them(spark, monkeypatch):
+    verified, compared = similarity._Index.verified, []
+
+    def counting(index, pairs):
+        compared.append(pairs.distinct().count())
+        return verified(index, pairs)
+
+    def components(rows: list[tuple]) -> list[tuple]:
+        compared.clear()
+        return tuples(similarity.jaccard_components(table(spark, rows)).select("component_id").distinct())
+
+    monkeypatch.setattr(similarity._Index, "verified", counting)
+    rows = two_versions(400)
+    assert components(rows) == [(0,), (1,)] and sum(compared) < 20 * len(rows)
+    bridge = [row(1000 + n, rows[n][1].rpartition(" ")[0] + " " + prose(5, 58)) for n in range(2)]
+    assert sum(linked(shingles(a[1]), shingles(b[1])) for a in [rows[0], bridge[0]] for b in [rows[1], bridge[1]]) == 1
+    assert components(rows + bridge) == [(0,)] and sum(compared) < 20 * len(rows)
+
+
 def test_links_between_different_texts_are_complete(spark, rows):
     rows = [r for r in rows if r[0] is not None and r[0] < 9000]
     first = {text: min(r[0] for r in rows if r[1] == text) for _, text, *_ in rows}

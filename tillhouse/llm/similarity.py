@@ -36,6 +36,8 @@ PERCENT = 75
 COMPARISONS_PER_POSTING = 4
 FIRST_PARTNERS = 8
 MORE_PARTNERS = 16
+# The comparisons at one signature are dealt to the tasks in squares with sides of about this many postings.
+TILE = 1024
 
 _SIGNATURES_PER_BATCH = 200_000
 
@@ -49,7 +51,7 @@ def jaccard_components(
     group of near copies costs about as much as it has texts, not pairs.
 
     Rows with the same id are separate documents. A null id links like any other, but never names a
-    component; where there is no other id, `component_id` is null.
+    component; where there is no other id, `component_id` is null. An empty table gives no rows.
     """
     index = _Index.of(documents, width, percent, class_limits)
     labelled = _labelled(index.texts(), index.groups())
@@ -92,8 +94,8 @@ def jaccard_links(
     near copies has links by the square of its size: to remove them, use `jaccard_components`.
     """
     index = _Index.of(documents, width, percent, class_limits)
-    everyone = index.postings.withColumns({"label": F.col("node"), "outsider": F.lit(True)})
-    links, texts = index.verified(index.pairs_across_labels(everyone, F.lit(True))), index.texts()
+    everyone = stored(index.unsettled(index.postings.withColumn("label", F.col("node"))), "postings")
+    links, texts = index.verified(index.pairs_across_labels(everyone)), index.texts()
     for side in ("one", "other"):
         links = lookup(links, texts.select(F.col("node").alias(side), F.col("first_id").alias(f"{side}_id")), side)
     ids = F.sort_array(F.array("one_id", "other_id"))
@@ -142,21 +144,28 @@ class _Index:
         Each signature's texts are first tried against one pivot, the text that reaches farthest and
         so lies most in their middle. That connects nearly all there is to connect. Signatures that
         still hold several groups are compared in full across them. Where that would be much work,
-        growing samples of partners come first, for as long as they connect anything.
+        growing samples of partners come first, for as long as they connect anything, and what they
+        leave is narrowed to the texts that have enough in common with other groups.
         """
         postings, partners = self.postings, FIRST_PARTNERS
         groups = connected_pairs(self.verified(self.pairs_with_pivots()), "one", "other")
+
+        def still_open(labelled: DataFrame) -> tuple[DataFrame, bool, int]:
+            """The unsettled postings, whether comparing them is much work, and the most at one signature."""
+            left = stored(self.unsettled(labelled), "postings")
+            release(postings)
+            excess = F.sum(F.when(F.col("outsider"), F.col("posted")).otherwise(0) - COMPARISONS_PER_POSTING)
+            return left, *left.agg(excess > 0, F.max("posted")).first()
+
         while True:
-            superseded, postings = postings, stored(self.unsettled(postings, groups), "postings")
-            release(superseded)
-            comparisons = F.sum(F.when(F.col("outsider"), F.col("posted")))
-            size, work, most = postings.agg(F.count("*"), comparisons, F.max("posted")).first()
-            if not size:
+            postings, much_work, most = still_open(_labelled(postings.drop("label"), groups))
+            if much_work and partners != FIRST_PARTNERS:
+                postings, much_work, most = still_open(self.narrowed(postings))
+            if not most:
                 return groups
-            last = work <= COMPARISONS_PER_POSTING * size or partners >= most
-            lot = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2.0**53
-            sampled = F.lit(True) if last else lot * F.col("posted") < partners
-            links = stored(self.verified(self.pairs_across_labels(postings, sampled)).select("one", "other"), "links")
+            last = not much_work or partners >= most
+            pairs = self.pairs_across_labels(postings, None if last else partners)
+            links = stored(self.verified(pairs).select("one", "other"), "links")
             if links.isEmpty():
                 partners = most
             else:
@@ -164,6 +173,22 @@ class _Index:
             if last:
                 return groups
 
+    def narrowed(self, postings: DataFrame) -> DataFrame:
+        """The postings that a link between two groups would need, with their reach cut down.
+
+        Such a link rests on a text's *foreign* shingles, which another group holds too, so their number
+        bounds its reach. Of a group's texts with the same foreign shingles, the smallest links
+        wherever any does, and stands for all. So two versions of a page cost their sum, not their product.
+        """
+        members = _linkable(self.sets).join(postings.select("node", "label").distinct(), "node")
+        held = members.select("node", "label", "size", F.explode("shingles").alias("shingle"))
+        crossing = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("crosses")).where("crosses")
+        foreign = lookup(held, stored(crossing, "crossing"), "shingle", "left_semi").groupBy("node", "label", "size")
+        foreign = foreign.agg(F.count("*").alias("foreign"), F.bit_xor("shingle").alias("which"))
+        smallest = foreign.groupBy("label", "foreign", "which").agg(F.min(F.struct("size", "node")).alias("first"))
+        needed = lookup(postings, stored(smallest.select("first.node", "foreign"), "needed"), "node", "inner")
+        return needed.withColumn("reach", F.least("reach", "foreign"))
+
     def indexed(self) -> Column:
         """Whether a posting can be that of the smaller set of a link, whose prefix is shorter."""
         return F.col("reach") * (100 + self.percent) >= 2 * self.percent * F.col("size")
@@ -173,15 +198,23 @@ class _Index:
         pivots = self.postings.where(self.indexed()).groupBy("signature").agg(farthest.alias("partner"))
         return self._within_reach(lookup(self.postings, pivots, "signature", "inner"))
 
-    def pairs_across_labels(self, postings: DataFrame, sampled: Column) -> DataFrame:
-        """Each outsider with the `sampled` postings of other labels, if one of the two is indexed."""
+    def pairs_across_labels(self, postings: DataFrame, partners: int | None = None) -> DataFrame:
+        """Each outsider with all postings of other labels, or about `partners`, if one of the two is indexed."""
+
+        def tiled(side: DataFrame, own: str, copied: str) -> DataFrame:
+            tiles = {name: F.ceil(size / TILE) for name, size in sizes.items()}
+            side = side.withColumn(own, F.pmod(F.xxhash64("node"), tiles[own]))
+            return side.withColumn(copied, F.explode(F.sequence(F.lit(0), tiles[copied] - 1)))
 
         def meet(probing: DataFrame, indexed: DataFrame) -> DataFrame:
             partner = F.struct("node", "size", "reach", "label").alias("partner")
-            met = probing.join(indexed.where(self.indexed()).select("signature", partner), "signature")
+            met = probing.join(indexed.where(self.indexed()).select("signature", *sizes, partner), ["signature", *sizes])
             return self._within_reach(met.where(F.col("label") != F.col("partner.label")))
 
-        outsiders, others = postings.where("outsider"), postings.where(sampled)
+        sizes = {"across": F.col("outsiders"), "down": F.least("posted", F.lit(partners))}
+        lot = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2.0**53
+        others = postings if partners is None else postings.where(lot * F.col("posted") < partners)
+        outsiders, others = tiled(postings.where("outsider"), "across", "down"), tiled(others, "down", "across")
         return meet(others, outsiders).union(meet(outsiders, others.where("not outsider")))
 
     def _within_reach(self, met: DataFrame) -> DataFrame:
@@ -193,15 +226,16 @@ class _Index:
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         return overlap * 100 >= self.percent * (sizes - overlap)
 
-    def unsettled(self, postings: DataFrame, groups: DataFrame) -> DataFrame:
-        """The postings of signatures that hold several groups; an `outsider` is not of the largest."""
-        labelled = _labelled(postings.select("signature", "reach", "node", "size"), groups)
+    def unsettled(self, labelled: DataFrame) -> DataFrame:
+        """The postings of signatures that hold several labels; an `outsider` is not of the largest."""
+        labelled = labelled.select("signature", "reach", "node", "size", "label")
         parts = labelled.groupBy("signature", "label").agg(
             F.count("*").alias("posted"), F.bool_or(self.indexed()).alias("indexed")
         )
         mixed = parts.groupBy("signature").agg(
             F.max_by("label", "posted").alias("largest"),
             F.sum("posted").alias("posted"),
+            (F.sum(parts["posted"]) - F.max(parts["posted"])).alias("outsiders"),
             ((F.count("*") > 1) & F.bool_or("indexed")).alias("open"),
         )
         joined = lookup(labelled, mixed.where("open").drop("open"), "signature", "inner")

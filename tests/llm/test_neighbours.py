@@ -1,9 +1,11 @@
 import math
+import os
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from tillhouse.llm.neighbours import Hashing, _Index, nearest_neighbours
+from tillhouse.llm.neighbours import Hashing, _Index, _matrix, _Search, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, block string, rank string"
 
@@ -31,9 +33,29 @@ def test_collisions_are_counted_in_windows_around_the_query():
     points = draw.normal(size=(256, 8))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     index = _Index(points, Hashing())
-    (first,), (width,) = index.windows(points[:1], np.array([0.9]))
+    windows = index.windows(points[:1], np.array([0.9]))
     wanted = (np.abs((points - points[0]) @ index.directions.T) <= 0.9).sum(axis=1)
-    assert index.collisions(first, width).tolist() == wanted.tolist()
+    assert index.collisions(*windows).tolist() == [wanted.tolist()]
+
+
+def test_few_of_the_sample_embeddings_are_verified():
+    block = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
+    ids, points = _matrix(block)
+    asked = ids % 20 == 0
+    scores = np.where(ids[asked, None] == ids, -math.inf, points[asked] @ points.T)
+    nearest = {(query, one) for query, own in zip(ids[asked], ids[np.argsort(-scores)[:, :20]]) for one in own}
+
+    search = _Search(block, 20, Hashing())
+    found = search.run(block.sort_by("vec_id").filter(asked)).to_pylist()
+    assert len(nearest & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.95 * len(nearest)
+    assert search.verified <= 0.2 * scores.size
+
+
+def test_only_the_queries_are_copied(spark):
+    table = vectors(spark, [(n, [1.0, float(n)]) for n in range(40)])
+    found = nearest_neighbours(table, table.where("vec_id < 9"), k=1, block_vectors=10, group_queries=2)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Generate explode") == 1
+    assert sorted(r.vec_id for r in found.collect()) == [1, *[39] * 8]
 
 
 def test_odd_vectors_ties_and_repeats(spark):

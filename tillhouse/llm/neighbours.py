@@ -7,11 +7,13 @@ Vectors that collide often enough are verified, until the k-th best lies within
 
 Inner products become distances by scaling a block into the unit ball and lifting it onto the sphere
 of one more dimension (Neyshabur and Srebro, 2015). Nothing is fitted, and every vector is indexed.
-Blocks and groups of queries are of bounded size, and each meeting of the two is one unit of work.
+A block is of bounded size and is shuffled and indexed once; the queries stream past it in groups.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,9 @@ BLOCK_VECTORS = 16384
 GROUP_QUERIES = 1024
 
 _PILOT_QUERIES = 8
-_PILOT_SHARE = 0.9
+_PILOT_SHARE = 0.98
+# Collisions are counted in this many projections at a time, whose cells stay in a processor's cache.
+_BAND = 15
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -36,11 +40,11 @@ class Hashing:
     A vector within the radius is overlooked with a chance of at most `miss_rate`.
     """
 
-    projections: int = 64
+    projections: int = 255
     half_width: float = 1.4
     first_radius: float = 0.25
-    growth: float = 2.0
-    miss_rate: float = 0.04
+    growth: float = 1.05
+    miss_rate: float = 0.12
     seed: int = 0
 
     def collision_threshold(self) -> int:
@@ -64,28 +68,28 @@ def nearest_neighbours(
     precision; the largest has rank 1, and ties go to the smaller id. A query does not find its own
     id, and only vectors of its own length. Rows without an id take no part, nor do vectors that are
     null, empty or zero or have a null or non-finite component. An id that has several rows is listed
-    once, with its best score.
+    once, with its best score. Without vectors or queries there are no rows.
     """
     if min(k, block_vectors, group_queries) < 1 or hashing.growth <= 1:
         raise ValueError("k and the sizes must be at least 1, and the radius must grow")
     vectors, queries = _usable(vectors), _usable(queries)
-    blocks, groups = vectors.count() // block_vectors + 1, queries.count() // group_queries + 1
-
-    def tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_count)).cast("int"))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        # The work is arithmetic, not bytes, so Spark must not merge these partitions.
-        tasks = max(min(2 * blocks * groups, 100_000), rows.sparkSession.sparkContext.defaultParallelism)
-        return copied.repartition(tasks, *keys).groupBy(*keys)
-
-    keys = ("dimensions", "block", "group")
-    indexed = tiles(vectors, "block", blocks, "group", groups)
-    meetings = indexed.cogroup(tiles(queries, "group", groups, "block", blocks))
-
-    def search(block: pa.Table, group: pa.Table) -> pa.Table:
-        return _Search(block, group, k, hashing).run() if len(block) and len(group) else _FOUND.empty_table()
-
-    found = meetings.applyInArrow(search, "query_id long, vec_id long, score double")
+    blocks = vectors.count() // block_vectors + 1
+    indexed = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int"))
+    asking = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    rows = indexed.withColumn("asks", F.lit(0)).union(asking.withColumn("asks", F.lit(1)))
+    keys = ("block", "dimensions", "asks")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        searches = {}
+        for (block, dimensions, asks), runs in groupby(_runs(batches, keys, group_queries), lambda run: run[0]):
+            tables = (table for _, table in runs)
+            if not asks:
+                searches = {(block, dimensions): _Search(pa.concat_tables(tables), k, hashing)}
+            elif (block, dimensions) in searches:
+                yield from map(searches[block, dimensions].run, tables)
+
+    in_order = rows.repartitionById(blocks, "block").sortWithinPartitions(*keys, "vec_id")
+    found = in_order.mapInArrow(search, "query_id long, vec_id long, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -101,6 +105,16 @@ def _usable(rows: DataFrame) -> DataFrame:
     return stored(rows.withColumn("dimensions", F.size("embedding")), "vectors")
 
 
+def _runs(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...], longest: int) -> Iterator[tuple[list, pa.Table]]:
+    """The rows in runs with equal integer `keys`, none longer than `longest`, each after its key."""
+    for batch in batches:
+        values = np.column_stack([batch[key].to_numpy() for key in keys])
+        changes = np.diff(values, axis=0, prepend=-1).any(axis=1)
+        changes[::longest] = True
+        for start, end in pairwise([*np.flatnonzero(changes), len(batch)]):
+            yield values[start].tolist(), pa.table(batch[start:end])
+
+
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Ids in rising order, and their vectors."""
     rows = rows.sort_by("vec_id")
@@ -125,7 +139,7 @@ class _Index:
         projected = self.directions @ points.T + np.outer(directions[:, -1], lift)
         order = np.argsort(projected, axis=1)
         self.sorted = np.take_along_axis(projected, order, axis=1)
-        self.cells, self._work = np.empty(order.shape, np.uint8), np.empty(order.shape, np.uint8)
+        self.cells = np.empty(order.shape, np.uint8)
         np.put_along_axis(self.cells, order, self._cell(np.arange(len(vectors))), axis=1)
 
     def _cell(self, places: np.ndarray) -> np.ndarray:
@@ -140,29 +154,41 @@ class _Index:
         return self._cell(first), self._cell(np.maximum(end - 1, first)) - self._cell(first)
 
     def collisions(self, first: np.ndarray, width: np.ndarray) -> np.ndarray:
-        """How many windows hold each vector. A cell before a window wraps round to a large number."""
-        np.subtract(self.cells, first[:, None], out=self._work)
-        np.less_equal(self._work, width[:, None], out=self._work.view(bool))
-        return self._work.sum(axis=0, dtype=np.min_scalar_type(len(first)))
+        """How many of each query's windows hold each vector. A cell before a window wraps round to a large number."""
+        counts = np.zeros((len(first), self.cells.shape[1]), np.min_scalar_type(len(self.cells)))
+        for band in (slice(start, start + _BAND) for start in range(0, len(self.cells), _BAND)):
+            inside = np.empty_like(self.cells[band])
+            for count, own_first, own_width in zip(counts, first[:, band, None], width[:, band, None]):
+                np.subtract(self.cells[band], own_first, out=inside)
+                np.less_equal(inside, own_width, out=inside.view(bool))
+                count += inside.sum(axis=0, dtype=np.uint8)
+        return counts
 
 
 class _Search:
-    """One group of queries in one block."""
+    """One indexed block, which answers one group of queries after another.
+
+    `verified` counts the vectors that passed the collision threshold in the queries' last windows.
+    """
 
-    def __init__(self, block: pa.Table, group: pa.Table, k: int, hashing: Hashing):
-        (self.ids, self.vectors), (self.query_ids, self.queries) = _matrix(block), _matrix(group)
-        self.index, self.units = _Index(self.vectors, hashing), _into_unit_ball(self.queries, axis=1)
+    def __init__(self, block: pa.Table, k: int, hashing: Hashing):
+        self.ids, self.vectors = _matrix(block)
+        self.index = _Index(self.vectors, hashing)
         self.k, self.hashing, self.threshold = k, hashing, hashing.collision_threshold()
         # Beyond k, the rows that may fall away as repeats of an id or as the query's own.
         self.spare = len(self.ids) - len(np.unique(self.ids)) + 1
-        self.found = []
-
-    def run(self) -> pa.Table:
-        # A few queries grow from the smallest radius; the others start just short of where those ended.
-        pilots, others = np.split(np.arange(len(self.queries)), [_PILOT_QUERIES])
-        radii = self._settle(pilots, self.hashing.first_radius)
-        self._settle(others, max(_PILOT_SHARE * min(np.median(radii), 2), self.hashing.first_radius))
-        return pa.table([np.concatenate(column) for column in zip(*self.found)], schema=_FOUND)
+        self.usual_radius, self.verified = None, 0
+
+    def run(self, group: pa.Table) -> pa.RecordBatch:
+        self.query_ids, self.queries = _matrix(group)
+        self.units, self.found = _into_unit_ball(self.queries, axis=1), []
+        others = np.arange(len(self.queries))
+        # A few queries grow from the smallest radius; all others start just short of where those ended.
+        if self.usual_radius is None:
+            pilots, others = np.split(others, [_PILOT_QUERIES])
+            self.usual_radius = min(np.median(self._settle(pilots, self.hashing.first_radius)), 2)
+        self._settle(others, max(_PILOT_SHARE * self.usual_radius, self.hashing.first_radius))
+        return pa.record_batch([np.concatenate(column) for column in zip(*self.found)], schema=_FOUND)
 
     def _settle(self, queries: np.ndarray, radius: float) -> np.ndarray:
         """Widen the queries' windows until each has its answer, and return the radii that took."""
@@ -170,10 +196,11 @@ class _Search:
         while len(searching):
             windows = self.index.windows(self.units[queries[searching]], self.hashing.half_width * radii[searching])
             unfinished = []
-            for number, first, width in zip(searching, *windows):
-                colliding = np.flatnonzero(self.index.collisions(first, width) >= self.threshold)
+            for number, collisions in zip(searching, self.index.collisions(*windows)):
+                colliding = np.flatnonzero(collisions >= self.threshold)
                 rows, scores, kth = self._verify(colliding, queries[number])
                 if kth <= radii[number] or len(colliding) == len(self.ids):
+                    self.verified += len(colliding)
                     self.found.append((np.full(len(rows), self.query_ids[queries[number]]), self.ids[rows], scores))
                 else:
                     radii[number] = min(radii[number] * self.hashing.growth, kth)

@@ -24,7 +24,8 @@ class Rule:
 
     The secret itself is the group `value`, or the whole match. It must have `min_length` characters
     and pass `check`. Patterns see every character beyond ASCII as `?`. A rule without keywords has a
-    pattern of the form `[class]+`, and its hits are runs of `min_length` such characters.
+    pattern of the form `[class]+`, and its hits are runs of `min_length` such characters. A secret that
+    is all `harmless` is reported but not redacted.
     """
 
     kind: str
@@ -32,6 +33,7 @@ class Rule:
     pattern: str
     min_length: int = 1
     check: Callable[[str], bool] | None = None
+    harmless: str | None = None
 
 
 # Secrets that are known by their context or their looks alone.
@@ -43,9 +45,13 @@ BASE_RULES = (
         min_length=6,
     ),
     Rule("access", ("akia",), r"AKIA[A-Z0-9]+", min_length=20),
-    Rule("hex", (), r"[0-9a-f]+", min_length=24),
+    Rule("hex", (), r"[0-9a-f]+", min_length=24, harmless=r"\d+(?:e\d{0,3})?"),
 )
 
+# Between the marks of a private key stand headers and Base64, with line breaks that may be escaped.
+_KEY_MARK = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_TEXT = r"[\w\s+/=\\:,.()]+"
+
 # Published formats of tokens and private keys.
 FORMAT_RULES = (
     Rule("github", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), r"gh[pousr]_[A-Za-z0-9]{36}", check=checksums.crc32_holds),
@@ -58,11 +64,7 @@ FORMAT_RULES = (
     ),
     Rule("wallet", ("xprv",), f"xprv[{checksums.BASE58}]{{107}}", check=checksums.base58check_holds),
     Rule("jwt", ("eyj",), r"(?<![\w-])eyJ[\w-]+\.[\w-]+\.[\w-]+", check=checksums.jwt_header_holds),
-    Rule(
-        "pem",
-        ("-----begin ",),
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{40,}-----END [A-Z ]{0,20}PRIVATE KEY-----",
-    ),
+    Rule("pem", ("-----begin ",), f"-----BEGIN {_KEY_MARK}{_KEY_TEXT}(?:-{_KEY_TEXT})*-----END {_KEY_MARK}", 92),
 )
 
 RULES = BASE_RULES + FORMAT_RULES
@@ -86,7 +88,7 @@ def secret_spans(text: Column, rules: Sequence[Rule] = RULES) -> Column:
 
 
 def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """`doc_id` and `secrets`, the spans of its text, for every row, repeated or not."""
+    """`doc_id` and `secrets`, the spans of its text, for every row, repeated or not; none for an empty table."""
     return documents.select("doc_id", secret_spans(F.col("text"), rules).alias("secrets"))
 
 
@@ -98,7 +100,7 @@ def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, mark: st
 
     def redact(texts: pa.Array) -> pa.Array:
         scanner = _Scanner(rules)
-        return pa.array([_redacted(text, scanner.spans(text), mark) for text in _strings(texts)], pa.string())
+        return pa.array([_redacted(text, scanner.harmful_values(text), mark) for text in _strings(texts)], pa.string())
 
     changed = F.arrow_udf(redact, "string")(F.col("text"))
     columns = {"text": F.coalesce(changed, "text")}
@@ -111,10 +113,10 @@ def _strings(texts: pa.Array) -> Iterator[str]:
     return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()))
 
 
-def _redacted(text: str, spans: list[tuple], mark: str) -> str | None:
+def _redacted(text: str, values: Iterator[tuple[int, int]], mark: str) -> str | None:
     """Null if there is nothing to redact, so that clean texts need not travel back."""
     parts, done = [], 0
-    for start, end in sorted((value_start, end) for _, _, end, value_start in spans):
+    for start, end in sorted(values):
         if start >= done:
             parts += [text[done:start], mark]
         done = max(done, end)
@@ -153,6 +155,12 @@ class _Scanner:
                     found.append((rule.kind, start, match.end(), match.start(value)))
         return found
 
+    def harmful_values(self, text: str) -> Iterator[tuple[int, int]]:
+        for kind, _, end, start in self.spans(text):
+            harmless = [rule.harmless for rule in self.rules if rule.kind == kind and rule.harmless]
+            if not any(re.fullmatch(pattern, text[start:end]) for pattern in harmless):
+                yield start, end
+
     def _hits(self, codes: bytes) -> Iterator[tuple[int, int]]:
         """Where a match may start, and of which rule."""
         if len(self.keywords):

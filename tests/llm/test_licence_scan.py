@@ -62,5 +62,24 @@ def test_matches_are_chained_over_gaps_and_in_order(spark):
     assert [[notice.label for notice in r.notices] for r in found[1:]] == [[], [], ["gpl-3.0"]]
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        {} General Public License as published by the Free Software Foundation{}"""
+    version = ", either version {} of the License, or (at your option) any later version."
+    notices = {
+        gnu.format("Affero", version.format(3)): ["agpl-3.0"],
+        gnu.format("Affero", "."): ["agpl"],
+        gnu.format("", version.format(3)): ["gpl-3.0"],
+        gnu.format("", version.format(2)): ["gpl-2.0"],
+        gnu.format("", "."): ["gpl"],
+        gnu.format("Lesser", version.format(2.1)): ["lgpl-2.1"],
+        "// SPDX-License-Identifier: Apache-2.0\n# SPDX-License-Identifier: MIT": ["apache-2.0", "mit"],
+        "Creative Commons Attribution-NoDerivatives 4.0 International": ["cc-by-nd-4.0"],
+        "CC BY-NC-SA 4.0": ["cc-by-nc-sa-4.0"],
+    }
+    found = scan_licences(table(spark, [*map(row, range(9), notices)])).orderBy("doc_id").collect()
+    assert [[notice.label for notice in r.notices] for r in found] == list(notices.values())
+
+
 def test_an_empty_table_has_no_licences(spark):
     assert scan_licences(table(spark, [])).collect() == []

@@ -1,5 +1,7 @@
 """What the licence scan looks for by default, as pairs of label and wording."""
 
+from collections.abc import Iterator
+
 # Phrases that count only where all their words stand together.
 PHRASES = (
     ("cc-by", "cc by"),
@@ -7,8 +9,53 @@ PHRASES = (
     ("reserved", "all rights reserved"),
 )
 
+# The GNU licences, with their versions, and the notice that all of them ask for.
+_GNU = {
+    "gpl": ("GNU General Public License", ("2", "3")),
+    "lgpl": ("GNU Lesser General Public License", ("2.1", "3")),
+    "agpl": ("GNU Affero General Public License", ("3",)),
+}
+_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of
+    the {name} as published by the Free Software Foundation"""
+_GNU_VERSION = "either version {version} of the License, or (at your option) any later version."
+
+# The six Creative Commons licences.
+_COMMONS = {
+    "by": "Attribution",
+    "by-sa": "Attribution-ShareAlike",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+
+# The SPDX identifiers of common licences besides those.
+_SPDX = """0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 EPL-1.0 EPL-2.0
+    EUPL-1.2 GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0 Unlicense Zlib""".split()
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for family, (name, versions) in _GNU.items():
+        notice = _GNU_NOTICE.format(name=name)
+        yield from ((family, name), (family, notice))
+        for version in versions:
+            label = f"{family}-{float(version)}"
+            yield label, f"{name}, version {version}"
+            yield label, f"{notice}, {_GNU_VERSION.format(version=version)}"
+
+
+def _commons_notices() -> Iterator[tuple[str, str]]:
+    for terms, name in _COMMONS.items():
+        yield f"cc-{terms}-4.0", f"Creative Commons {name} 4.0"
+        yield f"cc-{terms}-3.0", f"Creative Commons {name.replace('NoDerivatives', 'NoDerivs')} 3.0"
+        yield from ((f"cc-{terms}-{version}", f"CC {terms} {version}") for version in ("3.0", "4.0"))
+
+
 # The standard notices of common public licences, and the short statements that name them.
 NOTICES = (
+    *_gnu_notices(),
+    *_commons_notices(),
+    *[(name.lower(), f"SPDX-License-Identifier: {name}") for name in _SPDX],
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     (
         "apache-2.0",
@@ -27,26 +74,13 @@ NOTICES = (
         conditions and the following disclaimer in the documentation and/or other materials provided
         with the distribution.""",
     ),
-    ("cc-by-4.0", "Creative Commons Attribution 4.0 International"),
-    ("cc-by-nc-4.0", "CC BY-NC 4.0"),
-    ("cc-by-nc-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    ("cc-by-sa-4.0", "CC BY-SA 4.0"),
-    ("cc-by-sa-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
     ("cc0-1.0", "CC0 1.0 Universal"),
-    (
-        "gpl",
-        """This program is free software: you can redistribute it and/or modify it under the terms of
-        the GNU General Public License as published by the Free Software Foundation""",
-    ),
-    ("gpl-2.0", "GNU General Public License, version 2"),
-    ("gpl-3.0", "GNU General Public License, version 3"),
     (
         "isc",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
     ),
-    ("lgpl", "GNU Lesser General Public License"),
     ("mit", "under the MIT License"),
     (
         "mit",

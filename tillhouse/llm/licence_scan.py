@@ -3,7 +3,8 @@
 All templates share one automaton, so a text is streamed once however many there are. That gives,
 at each word, the longest stretch of any template that ends there. Long matches that follow one
 another both in the text and in a template are chained, and the share of the template that a chain
-covers is its score. The scan works on each row alone and shuffles nothing.
+covers is its score. Related licences share most of their wording, so of the chains over one passage
+only the one that covers the most words counts. The scan works on each row alone and shuffles nothing.
 """
 
 from collections import defaultdict
@@ -60,6 +61,7 @@ def scan_licences(
     of place; a notice also has its `coverage`. Every place of a phrase is listed. Words are runs of
     digits, letters and anything beyond ASCII, with A-Z in lower case. Texts of any length are
     scanned whole. A null or empty one has no words and no findings, and repeated rows each get theirs.
+    Of notices that cover a passage equally well, the first by label counts. An empty table gives no rows.
     """
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -78,6 +80,24 @@ class _Chain(NamedTuple):
     template_end: int
 
 
+class _Notice(NamedTuple):
+    label: str
+    start: int
+    end: int
+    coverage: float
+    covered: int
+
+
+def _unrivalled(notices: list[_Notice]) -> Iterator[_Notice]:
+    """The notices that do not lie mostly within better ones."""
+    claimed = set()
+    for notice in sorted(notices, key=lambda notice: (-notice.covered, -notice.coverage, notice.label)):
+        words = range(notice.start, notice.end)
+        if 2 * len(claimed.intersection(words)) <= len(words):
+            claimed.update(words)
+            yield notice
+
+
 class _Scanner:
     def __init__(self, notices: Sequence[tuple[str, str]], phrases: Sequence[tuple[str, str]], chaining: Chaining):
         self.chaining, self.n_phrases = chaining, len(phrases)
@@ -143,7 +163,8 @@ class _Scanner:
             if template < self.n_phrases:
                 phrases += [(label, end - length, end) for end, length, _ in own]
             else:
-                notices += [(label, chain.start, chain.end, chain.covered / size) for chain in self._chains(own, size)]
+                notices += [_Notice(label, c.start, c.end, c.covered / size, c.covered) for c in self._chains(own, size)]
+        notices = [notice[:4] for notice in _unrivalled(notices)]
         return tuple(sorted(found, key=lambda place: (place[1:3], place[0])) for found in (phrases, notices))
 
     def _chains(self, matches: list, size: int) -> list[_Chain]:

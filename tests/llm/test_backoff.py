@@ -1,23 +1,19 @@
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, prose, row, table
+from tests.llm.corpus import ODD_ROWS, prose, row, table, words_of
 from tillhouse.llm import backoff
+from tillhouse.llm.count_tables import CountTables
 from tillhouse.llm.counting import Blocks
 
+ROWS = [*[row(seed, prose(seed % 50, seed * 3).title()) for seed in range(60)], *ODD_ROWS]
 
-def test_scores_are_those_of_the_sql(spark, monkeypatch):
-    small = Blocks.of
-    monkeypatch.setattr(Blocks, "of", lambda texts: small(texts, block_bytes=2000, partition_entries=5000))
-    rows = table(spark, [*[row(seed, prose(seed % 50, seed * 3).title()) for seed in range(60)], *ODD_ROWS])
-    database = duckdb.connect()
-    database.register("documents", rows.toArrow())
-    wanted = database.sql((Path(backoff.__file__).parent / "sql/backoff_scores.sql").read_text()).fetchall()
-    found = backoff.score_documents(rows).collect()
 
+def assert_same_scores(found, wanted) -> None:
     def in_order(scores) -> list[tuple]:
         return sorted(map(tuple, scores), key=lambda score: (repr(score[:3]), score[3]))
 
@@ -26,12 +22,52 @@ def test_scores_are_those_of_the_sql(spark, monkeypatch):
         assert one == pytest.approx(other)
 
 
-def test_a_separate_corpus_by_hand(spark):
-    corpus = table(spark, [row(1, "a b c"), row(2, "a b d"), row(3, "b c")])
-    (score,) = backoff.score_documents(table(spark, [row(7, "A b c b z")]), corpus).collect()
+def plain_scores(rows: list[tuple]) -> list[tuple]:
+    """Each text under the counts of all others, by the recursive definition."""
+    texts = [tuple(words_of(r[1])) for r in rows]
+    own = [Counter(words[at : at + n] for n in range(4) for at in range(len(words) - max(n, 1) + 1)) for words in texts]
+    corpus, scores = Counter(), []
+    for counts in own:
+        corpus.update(counts)
+    for (doc_id, *_), words, counts in zip(rows, texts, own):
+
+        def seen(gram: tuple) -> int:
+            return corpus[gram] - counts[gram]
+
+        def score(gram: tuple) -> float:
+            return max(seen(gram), 1) / seen(gram[:-1]) if seen(gram) or len(gram) == 1 else 0.4 * score(gram[1:])
+
+        grams = [words[max(at - 2, 0) : at + 1] for at in range(len(words))]
+        total, backed_off = sum(math.log10(score(gram)) for gram in grams), sum(not seen(gram) for gram in grams[1:])
+        scores.append((doc_id, len(words), backed_off, total, 10 ** (-total / len(words)) if words else None))
+    return scores
+
+
+def test_scores_are_those_of_a_plain_count_also_from_stored_tables(spark, tmp_path):
+    documents, wanted = table(spark, ROWS), plain_scores(ROWS)
+    assert_same_scores(backoff.score_documents(documents).collect(), wanted)
+    CountTables(spark, f"{tmp_path}/model").write(documents)
+    assert_same_scores(CountTables(spark, f"{tmp_path}/model").score(documents, leave_own_out=True).collect(), wanted)
+
+
+def test_scores_are_those_of_the_sql(spark, monkeypatch):
+    small = Blocks.of
+    monkeypatch.setattr(Blocks, "of", lambda texts: small(texts, block_bytes=2000, partition_entries=5000))
+    rows = table(spark, ROWS)
+    database = duckdb.connect()
+    database.register("documents", rows.toArrow())
+    wanted = database.sql((Path(backoff.__file__).parent / "sql/backoff_scores.sql").read_text()).fetchall()
+    assert_same_scores(backoff.score_documents(rows).collect(), wanted)
+
+
+def test_a_separate_corpus_by_hand(spark, tmp_path):
+    corpus, text = table(spark, [row(1, "a b c"), row(2, "a b d"), row(3, "b c")]), table(spark, [row(7, "A b c b z")])
+    tables = CountTables(spark, f"{tmp_path}/model")
+    tables.write(corpus)
     words = [2 / 8, 2 / 2, 1 / 2, 0.4 * 0.4 * 3 / 8, 0.4 * 0.4 * 1 / 8]
-    assert score[:3] == (7, 5, 2)
-    assert score.log10_score == pytest.approx(math.log10(math.prod(words)))
+    for (score,) in (backoff.score_documents(text, corpus).collect(), tables.score(text).collect()):
+        assert score[:3] == (7, 5, 2)
+        assert score.log10_score == pytest.approx(math.log10(math.prod(words)))
 
 
 @pytest.mark.parametrize("rows", [[], [row(1, None)]])

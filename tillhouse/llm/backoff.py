@@ -1,8 +1,8 @@
 """Scoring documents under a stupid-backoff n-gram model (Brants et al., 2007), as joins.
 
-There is no model object: each order's count table is partitioned by hash and joined to the exploded
-n-grams of the documents (see `counting`), and the words' scores are summed per document. Nothing is
-pruned, collected or broadcast, so the model is as large as the corpus makes it.
+Each order's counts are partitioned by hash and joined to the exploded n-grams of the documents as they
+are summed (see `counting`), and the words' scores are summed per document. Nothing is pruned,
+collected or broadcast. To count a corpus once and score against it later, see `count_tables`.
 """
 
 from collections.abc import Callable
@@ -34,7 +34,8 @@ def score_documents(
     the row that is being scored, which would otherwise vouch for each of its own n-grams.
 
     A null or empty text has no words, score 0 and no perplexity. Texts of any length are scored
-    whole. Repeated rows are each counted and returned, and a null id stays null.
+    whole. Repeated rows are each counted and returned, and a null id stays null. An empty table
+    gives no rows.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")

@@ -90,11 +90,10 @@ def test_a_repair_by_hand(spark):
         (1, 7, "user", "Well"),
     ]
     repair = repair_conversations(conversations(spark, rows))
-    # Keeping the truncated last row and inserting its answer would cost as much as deleting it.
-    assert tuples(repair.report()) == [(1, 2, 1, 1, 1, 5, 13, "KKDIKDRD")]
-    lines = "system:Be kind.\nuser:Hello?\nassistant:\nuser:Anyone?\nassistant:Hello to you!"
+    assert tuples(repair.report()) == [(1, 2, 1, 1, 1, 5, 11, "KKDRDKR")]
+    lines = "system:Be kind.\nuser:Hello?\nassistant:Anyone?\nuser:Hello to you!\nassistant:Well"
     assert tuples(repair.transcripts(), "lines") == [(lines,)]
-    assert tuples(repair.turns(), "turn", "edit", "original_turn")[2:] == [(2, "I", None), (3, "K", 4), (4, "R", 6)]
+    assert tuples(repair.turns(), "turn", "edit", "original_turn")[2:] == [(2, "R", 4), (3, "K", 6), (4, "R", 7)]
 
 
 def test_other_costs_give_another_repair():

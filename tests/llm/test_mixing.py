@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import CLASHING, ODD_ROWS, ordered, prose, row, table, tuples, words_of
+from tests.llm.corpus import CLASHING, ODD_ROWS, ordered, prose, row, spark_hash, table, tuples, words_of
 from tillhouse.llm.mixing import cyclic_weights, mix_sources
 
 SOURCES = ["big"] * 6 + ["mid"] * 3 + ["Tiny", "é", None]
@@ -48,6 +48,29 @@ def test_sources_reach_their_targets_in_a_fair_order(spark, settings):
     assert tuples(again, "doc_id", "taken") == ordered((r.doc_id, r.taken) for r in report)
 
 
+def test_the_draws_are_those_of_a_plain_queue_also_where_they_tie(spark):
+    # Two sources of equal weight and equal documents finish every draw at the same time.
+    rows = [row(n, prose(n, 6 if n % 3 else 1 + n % 11), source="cab"[n % 3]) for n in range(90)]
+    weights, draws = {"a": 2, "b": 2, "c": 1}, []
+    for source, weight in weights.items():
+        queue = []
+        for epoch in range(2):
+            for doc_id, text, *_ in (r for r in rows if r[3] == source):
+                unit = f"{doc_id}:{len(words_of(text))}:+{source}".encode()
+                lot = spark_hash(unit, epoch.to_bytes(4, "little"), bytes(4)) ^ 2**63
+                queue.append((epoch, lot, doc_id, len(words_of(text))))
+        served = 0
+        for epoch, _, doc_id, size in sorted(queue):
+            served += size
+            draws.append((served / weight, source, epoch, doc_id, size))
+    wanted, position, budget = [], 0, 1.5 * sum(len(words_of(r[1])) for r in rows)
+    for _, source, epoch, doc_id, size in sorted(draws):
+        if position + size / 2 < budget:
+            wanted.append((position, doc_id, source, epoch, size))
+        position += size
+    assert tuples(mix_sources(table(spark, rows), weights).schedule()) == ordered(wanted)
+
+
 def test_odd_rows_are_reported_and_repeated_as_drawn(spark):
     documents = table(spark, ODD_ROWS)
     mix = mix_sources(documents, {"web": 1, None: 1, "é": 0}, budget_share=3)

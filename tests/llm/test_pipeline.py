@@ -1,7 +1,12 @@
+import os
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, prose, row, table, tuples, write_documents
+from tillhouse.llm.packing import CAPACITY, TOKENIZER_FILE, build_sequences
 from tillhouse.llm.steps import DOCUMENT_COLUMNS, stored
 
 
@@ -32,6 +37,14 @@ def test_each_stage_takes_effect(spark):
     assert ids("mixing").total() > ids("secrets").total()
     assert Counter(r.doc_id for r in seen["packing"] if r.piece == 0) == ids("mixing")
 
+    tokenizer, wanted, packed = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"), Counter(), Counter()
+    for r in seen["mixing"]:
+        tokens = (*tokenizer.encode(r.text, add_special_tokens=False).ids, 0)
+        wanted.update((r.doc_id, tokens[start : start + CAPACITY]) for start in range(0, len(tokens), CAPACITY))
+    for r in build_sequences(docs).collect():
+        packed.update(zip(r.doc_ids, map(tuple, np.split(np.frombuffer(r.ids, "<u4"), r.offsets[1:]))))
+    assert packed == wanted
+
 
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_documents(spark, tmp_path, []))) == []

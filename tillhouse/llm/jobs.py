@@ -76,15 +76,10 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The place of each piece of the documents, with a checksum in place of its token ids."""
-    pieces = packing.cut_pieces(documents)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_plan(_documents(spark, data_dir))
+    """Where each piece of each document lies in the training sequences, with a checksum for its token ids."""
+    pieces = packing.cut_pieces(_documents(spark, data_dir))
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

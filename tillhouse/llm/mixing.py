@@ -83,7 +83,8 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight gets nothing. A null or
     empty text has size 0. Rows that agree in id, source and size are drawn together. Ties in time
-    go by source, epoch and id, so the same rows and `seed` always give the same mix.
+    go by source, epoch and id, so the same rows and `seed` always give the same mix. An empty table
+    gives an empty one.
     """
     if max_epochs < 1 or budget_share < 0:
         raise ValueError("max_epochs must be at least 1, and budget_share not negative")

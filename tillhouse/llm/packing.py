@@ -39,6 +39,7 @@ def cut_pieces(
     Only a document longer than `capacity` is cut, into full pieces and a rest. `ids` holds
     little-endian unsigned 32-bit integers. Every row is cut on its own, also a repeated one or one
     without an id. The tokenizer is a `tokenizers` file, by default in the folder `TOKENIZER_DIR`.
+    An empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -104,6 +105,18 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
+def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+    """The placed pieces of the documents, with their `ids` and a checksum of those, `ids_crc32`.
+
+    The ids are stored once and wait there while the places are worked out without them.
+    """
+    pieces = cut_pieces(documents, tokenizer_path, capacity)
+    pieces = stored(pieces.withColumns({"ids_crc32": F.crc32("ids"), "key": F.monotonically_increasing_id()}), "tokens")
+    places = place_pieces(pieces.select("key", "doc_id", "piece", "length"), capacity)
+    placed = pieces.join(stored(places.select("key", "sequence_id", "offset"), "places"), "key", "left")
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+
+
 def build_sequences(placed: DataFrame) -> DataFrame:
     """The sequences of placed pieces: `sequence_id`, its `ids`, and the pieces' `doc_ids` and `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")

@@ -2,13 +2,13 @@
 
 Each stage takes what the one before it kept, and its result is stored as Parquet before the next
 begins, so a lost executor costs at most part of one stage. All but the last return documents.
-Every stage ignores extra columns and accepts nulls, repeated rows and an empty table.
+Every stage reads texts of any length whole, ignores extra columns, accepts nulls and repeated rows,
+and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm import languages, mixing, similarity
-from tillhouse.llm.jobs import packing_plan
+from tillhouse.llm import languages, mixing, packing, similarity
 from tillhouse.llm.secret_scan import redact_secrets
 from tillhouse.llm.steps import DOCUMENT_COLUMNS, read_corpus_table, stored
 from tillhouse.workspace import release
@@ -18,7 +18,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop what has no letters, fits no language or is in doubt, and set `lang` for the rest.
 
     The languages are learned from the labels of the stage's input. Without any label nothing can
-    be judged, and all rows stay.
+    be judged, and all rows stay. A text that fits two languages equally well is in doubt.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return languages.keep_languages(docs, languages.fit_language_model(docs))
@@ -38,14 +38,21 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix draws it: not at all, once or twice, under its own id."""
+    """Return each document as often as the mix draws it: not at all, once or twice, under its own id.
+
+    Draws that finish at the same time go by source, epoch and id.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs)).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, also of a repeated one, its sequence and its offset there."""
-    return packing_plan(docs)
+    """Every piece of every row, also of a repeated one, with its token ids, its sequence and its offset there.
+
+    Only a text longer than a sequence is cut. Pieces of equal length are dealt by a hash of their id.
+    `packing.build_sequences` puts the pieces of each sequence together.
+    """
+    return packing.pack_documents(docs)
 
 
 STAGES = [

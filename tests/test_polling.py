@@ -1,10 +1,13 @@
 """Polling and landing. No test opens a connection: the network is replaced by made-up answers."""
 
 import email.message
+import http.client
 import io
+import time
 import urllib.error
 import urllib.response
 import uuid
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,7 +16,7 @@ from tests.comparing import rows_of
 from tillhouse import schemas
 from tillhouse.plans.extract import land_run, poll_tills
 from tillhouse.sinks import landing
-from tillhouse.sources.endpoints import http_get
+from tillhouse.sources.endpoints import _ask, http_get
 from tillhouse.sources.tables import read_arrivals
 
 
@@ -64,6 +67,56 @@ def test_http_answers_and_error_statuses(monkeypatch):
         http_get("file:///tmp/sale.json", 10)
 
 
+class Drip(io.RawIOBase):
+    """A connection that gives some bytes at once, and then one more every few milliseconds without end."""
+
+    def __init__(self, at_once: bytes):
+        self.waiting = io.BytesIO(at_once)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        time.sleep(0.005)
+        return self.waiting.readinto(buffer) or io.BytesIO(b"x").readinto(buffer)
+
+
+def answer_from(connection: io.IOBase):
+    def urlopen(request, timeout):
+        answer = http.client.HTTPResponse(SimpleNamespace(makefile=lambda mode: io.BufferedReader(connection)))
+        answer.begin()
+        return answer
+
+    return urlopen
+
+
+@pytest.mark.parametrize("start", [b"HTTP/1.1 200 ", b"HTTP/1.1 200 OK\r\n\r\n", b"HTTP/1.1 200 OK\r\nContent-Length: 9999\r\n\r\n"])
+def test_an_answer_that_drips_is_given_up_at_the_deadline(monkeypatch, start):
+    with Drip(start) as connection:
+        monkeypatch.setattr("urllib.request.urlopen", answer_from(connection))
+        began = time.monotonic()
+        assert _ask("https://till.example/", http_get, 0.3)["error"] == "TimeoutError: no whole answer in 0.3 seconds"
+        assert 0.3 <= time.monotonic() - began < 5
+
+
+def test_an_answer_that_breaks_off_is_an_error(monkeypatch):
+    connection = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\n{}")
+    monkeypatch.setattr("urllib.request.urlopen", answer_from(connection))
+    assert _ask("https://till.example/", http_get, 10)["error"].startswith("IncompleteRead")
+
+
+def test_a_till_that_never_finishes_lands_as_an_error_after_ten_seconds(spark, tmp_path):
+    def fetch(url: str, timeout: float) -> tuple[int, str]:
+        time.sleep(3600 if url == "slow" else 0)
+        return 200, "{}"
+
+    answers = poll_tills(frame(spark, "url string", [("fine",), ("slow",)]), str(tmp_path), "a", fetch)
+    assert rows_of(answers, "url", "status_code", "error") == [
+        ("fine", 200, None),
+        ("slow", None, "TimeoutError: no whole answer in 10 seconds"),
+    ]
+
+
 def test_landing_splits_sales_from_rejects(spark, tmp_path):
     responses = [
         response(1, {"order": order(10), "items": [line(1, 10), 5, line(2, 10)]}),

@@ -1,18 +1,20 @@
 """Polling the tills' sales service from the executors."""
 
 import sys
+import threading
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from http.client import HTTPException
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from http.client import HTTPException, IncompleteRead
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# For the whole request, from looking up the host to the last byte of the answer.
 TIMEOUT_SECONDS = 10
 REQUESTS_PER_TASK = 16
 
@@ -34,7 +36,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
-    """GET a URL. An error status is an answer like any other."""
+    """GET a URL. An error status is an answer like any other, and a body is given up after `timeout`."""
+    deadline = time.monotonic() + timeout
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError(f"not an HTTP URL: {url}")
     request = urllib.request.Request(url, headers={"Accept": "application/json"})
@@ -43,14 +46,43 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
     except urllib.error.HTTPError as error:
         response = error
     with response:
-        charset = response.headers.get_content_charset() or "utf-8"
-        return response.status, response.read().decode(charset, errors="replace")
+        body = bytearray()
+        while part := response.read1(2**16):
+            body += part
+            if time.monotonic() > deadline:
+                raise _too_slow(timeout)
+        if missing := getattr(response, "length", None):
+            raise IncompleteRead(bytes(body), missing)
+        return response.status, body.decode(response.headers.get_content_charset() or "utf-8", errors="replace")
+
+
+def _too_slow(timeout: float) -> TimeoutError:
+    return TimeoutError(f"no whole answer in {timeout} seconds")
+
+
+def _fetch_in_time(url: str, fetch: Fetch, timeout: float) -> tuple[int, str | None]:
+    """A socket's timeout starts anew with every byte, and a name lookup has none.
+
+    So the request runs in a thread of its own, which is left behind when its time is up.
+    """
+    outcome = Future()
+
+    def request() -> None:
+        try:
+            outcome.set_result(fetch(url, timeout))
+        except Exception as error:
+            outcome.set_exception(error)
+
+    threading.Thread(target=request, daemon=True).start()
+    if wait([outcome], timeout).not_done:
+        raise _too_slow(timeout)
+    return outcome.result()
 
 
 def _ask(url: str, fetch: Fetch, timeout: float) -> dict:
     answer = {"url": url}
     try:
-        answer["status_code"], answer["body"] = fetch(url, timeout)
+        answer["status_code"], answer["body"] = _fetch_in_time(url, fetch, timeout)
     except (OSError, HTTPException, ValueError, LookupError) as error:
         answer["error"] = f"{type(error).__name__}: {error}"
     return answer | {"fetched_at": time.time_ns() // 1000}
@@ -62,7 +94,7 @@ def request_sales(
     timeout: float = TIMEOUT_SECONDS,
     tasks: int | None = None,
 ) -> DataFrame:
-    """Ask each distinct `url` once: the columns of `api_responses`, and `error` if none came.
+    """Ask each distinct `url` once: the columns of `api_responses`, and `error` if none came whole in time.
 
     Every action on the result asks again and may get other sales, so store it before using it.
     """

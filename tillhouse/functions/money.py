@@ -5,9 +5,12 @@ were partitioned or batched. Halves round away from zero, going by a double's sh
 1.005 gives 1.01. A sum that is a double again can be added further without loss, up to 15 digits.
 
 An amount too large for a decimal is surely a till's mistake, but must neither stop a job nor vanish.
-Such amounts are added up apart, as doubles, in a sum's *excess*.
+Such amounts are added up apart, as doubles, in a sum's *excess*. Doubles cannot take an amount out
+again, so a running total that loses one has its excess summed afresh.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,27 +22,45 @@ _WHOLE_DIGITS = 22
 
 def exact(amount: Column, places: int = PLACES) -> Column:
     """The amount as a decimal; 0 if it is all `excess`."""
-    return F.when(_is_huge(amount), 0).otherwise(amount).cast(f"decimal({_WHOLE_DIGITS + places},{places})")
+    return F.when(is_huge(amount), 0).otherwise(amount).cast(f"decimal({_WHOLE_DIGITS + places},{places})")
 
 
 def excess(amount: Column) -> Column:
     """The amount if it is too large for a decimal, else 0."""
-    return F.when(_is_huge(amount), amount.cast("double")).otherwise(0.0)
+    return F.when(is_huge(amount), amount.cast("double")).otherwise(0.0)
 
 
-def _is_huge(amount: Column) -> Column:
+def is_huge(amount: Column) -> Column:
     return F.abs(amount) >= 10.0**_WHOLE_DIGITS
 
 
 def split_sum(amount: Column, name: str, places: int = PLACES) -> tuple[Column, Column]:
     """Aggregates: the sum as the columns `name` and `name_excess`, with nulls as 0.
 
-    Each part can be added to and subtracted from on its own, so this is how running totals are kept.
+    Each part can be added to on its own, so this is how running totals are kept.
     """
     parts = {name: exact(amount, places), f"{name}_excess": excess(amount)}
     return tuple(F.coalesce(F.sum(part), F.lit(0)).alias(column) for column, part in parts.items())
 
 
+def with_fresh_excess(totals: DataFrame, name: str, rows: DataFrame, amount: str, keys: Sequence[str]) -> DataFrame:
+    """The `totals` per key, with the excess of their `split_sum` made anew from all `rows` that they count.
+
+    Huge amounts of one binary magnitude are added as integers, and those sums from the largest down, so
+    the result depends on the amounts alone. The scan skips the files that have none.
+    """
+    key, value, limit = F.struct(*keys).alias("_key"), F.col(amount), 10.0**_WHOLE_DIGITS
+    huge = rows.where((value >= limit) | (value <= -limit))
+    # A double has 53 bits, so it is a whole number of these units.
+    huge = huge.select(key, value, F.pow(2.0, F.floor(F.log2(F.abs(value))) - 60).alias("unit"))
+    units = F.sum((value / F.col("unit")).try_cast("long").cast("decimal(28)")).cast("double")
+    magnitudes = huge.groupBy("_key", "unit").agg(F.coalesce(units * F.col("unit"), F.sum(value)).alias("total"))
+    in_order = F.sort_array(F.collect_list(F.struct("unit", "total")), asc=False)["total"]
+    fresh = magnitudes.groupBy("_key").agg(F.aggregate(in_order, F.lit(0.0), lambda total, one: total + one).alias("_fresh"))
+    joined = totals.select("*", key).join(fresh, "_key", "left")
+    return joined.withColumn(f"{name}_excess", F.coalesce("_fresh", F.lit(0.0))).drop("_key", "_fresh")
+
+
 def split_columns(name: str) -> str:
     """The columns of a `split_sum`, as DDL."""
     return f"{name} decimal(38,{PLACES}), {name}_excess double"

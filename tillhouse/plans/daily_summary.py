@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import rejoined, split_columns, split_sum, sum_to_cents
+from tillhouse.functions.money import is_huge, rejoined, split_columns, split_sum, sum_to_cents, with_fresh_excess
 from tillhouse.functions.times import parse_time, utc_date
 from tillhouse.operators.columns import compute_once
 from tillhouse.plans.merges import merge_orders, order_changes, orders_store
@@ -27,15 +27,24 @@ def refresh_summary(summary: VersionedTable, orders: VersionedTable) -> None:
     summary records the version of the orders that it reflects, so it also catches up on merges
     after which a job stopped early.
     """
+    sign, amount = F.col("sign"), F.col("total_amount")
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return compute_once(rows, "order_date", utc_date(parse_time(F.col("created_at")))).dropna(subset=list(CAFE_DAY))
+
+    def finish(totals: DataFrame) -> DataFrame:
+        if increments.where("huge").count():
+            totals = with_fresh_excess(totals, "revenue", dated(orders.read()), "total_amount", CAFE_DAY)
+        return totals.where(F.col("orders") > 0)
+
     with order_changes(orders, summary.current.mark or 0) as changes:
-        dated = compute_once(changes, "order_date", utc_date(parse_time(F.col("created_at"))))
         increments = (
-            dated.dropna(subset=list(CAFE_DAY))
+            dated(changes)
             .groupBy(*CAFE_DAY)
-            .agg(F.sum("sign").alias("orders"), *split_sum(F.col("sign") * F.col("total_amount"), "revenue"))
-            .where((F.col("orders") != 0) | (rejoined("revenue") != 0))
+            .agg(F.sum(sign).alias("orders"), *split_sum(sign * amount, "revenue"), F.bool_or(is_huge(amount)).alias("huge"))
+            .where("orders != 0 or revenue != 0 or huge")
         )
-        add_to_totals(summary, increments, CAFE_DAY, orders.current.version, keep=F.col("orders") > 0)
+        add_to_totals(summary, increments, CAFE_DAY, orders.current.version, finish)
 
 
 def summary_changes(summary: VersionedTable, version: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Incremental changes to versioned tables, at a cost that follows the change and not the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sinks.versioned import VersionedTable
@@ -14,12 +14,12 @@ def add_to_totals(
     increments: DataFrame,
     keys: Sequence[str],
     mark: int,
-    keep: Column | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> None:
     """Add `increments`, one row per key, to the table's other columns, once per `mark`.
 
-    Only the partitions that the increments fall into are read and rewritten. Rows that end up
-    failing `keep` are removed.
+    Only the partitions that the increments fall into are read and rewritten. Their new totals pass
+    through `finish`, while the increments are still cached.
     """
     if table.has_reached(mark):
         return
@@ -27,8 +27,8 @@ def add_to_totals(
     with cached(increments):
         touched = table.partitions_of(increments)
         stored = table.read(touched)
-        totals = stored.unionByName(increments).groupBy(*keys).agg(*sums)
-        table.replace(totals if keep is None else totals.where(keep), touched, mark)
+        totals = stored.unionByName(increments.select(*stored.columns)).groupBy(*keys).agg(*sums)
+        table.replace(finish(totals), touched, mark)
 
 
 def append_unseen(table: VersionedTable, rows: DataFrame, mark: int) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.money import in_cents, split_columns, split_sum
+from tillhouse.functions.money import in_cents, is_huge, split_columns, split_sum, with_fresh_excess
 from tillhouse.operators.payloads import answered
 from tillhouse.plans.merges import merge_orders, order_changes, orders_store
 from tillhouse.sinks.versioned import VersionedTable
@@ -36,8 +36,8 @@ def refresh_latest_times(times: VersionedTable, orders: VersionedTable) -> None:
 def refresh_cafe_totals(totals: VersionedTable, times: VersionedTable, orders: VersionedTable) -> None:
     """Apply to the totals what has changed in `orders` since they last followed it.
 
-    Counts and sums move by the difference. A latest time cannot be subtracted, so it is looked up in
-    `times`, but only if a café has lost its latest order and got no newer one.
+    Counts and sums move by the difference, except for huge amounts. A latest time cannot be subtracted
+    either, so it is looked up in `times`, but only if a café has lost its latest order and got no newer one.
     """
     if orders.current.version == 0 or totals.has_reached(orders.current.version):
         return
@@ -47,12 +47,16 @@ def refresh_cafe_totals(totals: VersionedTable, times: VersionedTable, orders: V
         moves = changes.groupBy(_CAFE).agg(
             F.sum(sign).alias("orders"),
             *split_sum(sign * F.col("total_amount"), "revenue"),
+            F.bool_or(is_huge(F.col("total_amount"))).alias("huge"),
             F.max(F.when(sign > 0, fetched_at)).alias("added"),
             F.max(F.when(sign < 0, fetched_at)).alias("removed"),
         )
         with cached(moves):
             touched = totals.partitions_of(moves)
-            with cached(_moved(totals.read(touched), moves)) as updated:
+            updated = _moved(totals.read(touched), moves)
+            if moves.where("huge").count():
+                updated = with_fresh_excess(updated, "revenue", orders.read(), "total_amount", [_CAFE])
+            with cached(updated):
                 totals.replace(_with_latest_times(updated, times), touched, orders.current.version)
 
 

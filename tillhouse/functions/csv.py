@@ -20,10 +20,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
 
 
-def is_whole_record(line: Column) -> Column:
-    """Whether every quoted field that opens in the line also closes in it."""
-    field = f'(?:{_QUOTED}|(?!")[^,]*+)'
-    return ~line.contains('"') | matches(line, f"\ufeff?+{field}(?:,{field})*+")
+def ends_in_quotes(line: Column, begins_in_quotes: bool = False) -> Column:
+    """Whether a quoted field is still open at the end of the line. Only a field's first character opens one."""
+    still_open = rf'\ufeff?+(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+{_QUOTED[:-1]}'
+    whole = F.concat(F.lit('"'), line) if begins_in_quotes else line
+    return F.when(line.contains('"'), matches(whole, still_open)).otherwise(begins_in_quotes)
 
 
 def header_names(content: Column) -> Column:

@@ -2,7 +2,6 @@
 
 import json
 import re
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from tillhouse.plans.curated import publish_curated_tables
 from tillhouse.plans.daily_summary import refresh_daily_sales
 from tillhouse.quality.values import CHECKS, quarantine_unreadable_values
 from tillhouse.sinks.versioned import VersionedTable, label_of
+from tillhouse.sinks.warehouse import ParquetWarehouse
 from tillhouse.sources.tables import read_table
 
 COLUMNS = "day string, n bigint"
@@ -209,13 +209,13 @@ def test_one_month_can_be_reloaded_alone(spark, tmp_path, tables, out):
     history = [order(1, "2024-01-31 23:30-03:00"), order(2, "2024-01-05"), order(3, "soon")]
     data_dir = tables(sales_orders=history)
     backfill_orders_fact(spark, data_dir, out)
-    january = sorted(Path(out, MONTHLY_TABLE, "order_month=2024-01").iterdir())
+    january = ParquetWarehouse(spark, out).release().table(MONTHLY_TABLE).partitions()["2024-01"]
 
     tables(sales_orders=[history[0], order(4, "2024-02-10"), order(5, "2024-01-10"), order(6, None)])
     backfill_orders_fact(spark, data_dir, out, month="2024-02")
     fact = backfill_orders_fact(spark, data_dir, out, month="undated")
     assert rows_of(fact, "id") == [(1,), (2,), (3,), (4,), (6,)]
-    assert sorted(Path(out, MONTHLY_TABLE, "order_month=2024-01").iterdir()) == january
+    assert ParquetWarehouse(spark, out).release().table(MONTHLY_TABLE).partitions()["2024-01"] == january
     with pytest.raises(ValueError):
         backfill_orders_fact(spark, data_dir, out, month="../2024-01")
 

@@ -15,6 +15,7 @@ from tests.comparing import assert_as_expected, rows_of, run_shared
 from tillhouse import schemas, storage, workspace
 from tillhouse.models import baskets, categories, forecast, lookalikes, outliers, prices, recommendations, segments
 from tillhouse.models.recommendations import menu_recommendations, recommend
+from tillhouse.sinks.warehouse import ParquetWarehouse
 from tillhouse.sources.tables import read_table
 
 
@@ -226,7 +227,7 @@ def test_accents_are_folded_and_the_accuracy_is_stored(spark, tables, tmp_path):
     data_dir = tables(menu_items=[{"id": n, "name": name, "category": kind} for n, (name, kind) in names.items()])
     proposals = categories.fill_menu_categories(spark, data_dir, str(tmp_path))
     assert rows_of(proposals, "menu_item_id", "predicted_category") == [(5, "food"), (10, "food"), (15, "tea")]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/{categories.ACCURACY_TABLE}")) == [(2 / 3,)]
+    assert rows_of(ParquetWarehouse(spark, str(tmp_path)).read(categories.ACCURACY_TABLE)) == [(2 / 3,)]
 
 
 def test_a_single_label_is_enough(spark):

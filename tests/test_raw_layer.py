@@ -140,7 +140,7 @@ def test_franchisees_are_published_by_the_rules_of_the_chain(spark, data_dir, tm
             for record in records
         ]
         expected = enrich(frame(spark, f"folder string, {schema.toDDL()}", rows))
-        assert rows_of(spark.read.parquet(f"{tmp_path}/{table}")) == rows_of(expected)
+        assert rows_of(ParquetWarehouse(spark, str(tmp_path)).read(table)) == rows_of(expected)
         sizes |= Counter((row[0], table) for row in rows)
     reported = rows_of(profile.where("column_name = 'id'"), "folder", "table_name", "row_count")
     assert reported == sorted((*key, size) for key, size in sizes.items())

@@ -16,6 +16,7 @@ from tillhouse.streaming import corrections, facts, matching, resent, sessions,
 JOBS = {
     facts.stream_orders_fact: 0,
     facts.stream_order_items_fact: 0,
+    facts.stream_whole_sales: 1,
     resent.stream_drop_resent_orders: 1,
     totals.stream_hourly_cafe_revenue: 1,
     totals.stream_category_profit: 1,

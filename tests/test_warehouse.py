@@ -2,17 +2,19 @@
 
 import csv
 import json
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.building import CAFES_CSV, MENU_CSV, at, frame, line, new_database, order, response, write_tables
 from tests.comparing import rows_of
-from tillhouse import schemas, storage
+from tillhouse import schemas
 from tillhouse.plans.hourly import hourly_ledger, ledger_by_start, run_waiting_hours
 from tillhouse.plans.landing_folder import BROKEN_FILES_TABLE, reload_landing_folder
 from tillhouse.plans.new_fields import append_with_extra_fields, extra_values
@@ -60,21 +62,26 @@ def warehouse(request, spark, tmp_path) -> Warehouse:
 
 @dataclass
 class Flaky:
-    """A warehouse that fails the first calls for one table, and notes all calls."""
+    """A warehouse whose loads fail the first writes to one table, and note all writes."""
 
     inner: Warehouse
     table: str
     failures: int
     calls: list[str] = field(default_factory=list)
 
-    def __getattr__(self, method: str):
-        def call(table: str, *arguments):
+    def mark(self, name: str) -> str | None:
+        return self.inner.mark(name)
+
+    @contextmanager
+    def load(self, *arguments, **options):
+        def call(write, table: str, *content) -> None:
             self.calls.append(table)
             if table == self.table and self.calls.count(table) <= self.failures:
                 raise ConnectionError(table)
-            return getattr(self.inner, method)(table, *arguments)
+            write(table, *content)
 
-        return call
+        with self.inner.load(*arguments, **options) as load:
+            yield SimpleNamespace(replace=partial(call, load.replace), append=partial(call, load.append))
 
 
 def test_csv_keeps_quotes_padding_and_backslashes(spark, sources):
@@ -85,8 +92,8 @@ def test_csv_keeps_quotes_padding_and_backslashes(spark, sources):
     ]
 
 
-@pytest.mark.parametrize("last_name, is_split", [('5" sub', True), ("Two\nLines", False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(spark, settings, tmp_path, last_name, is_split):
+@pytest.mark.parametrize("last_name", ['5" sub', "Two\nLines"])
+def test_a_large_file_is_split_even_if_a_record_spans_lines(spark, settings, tmp_path, last_name):
     settings({"spark.sql.files.maxPartitionBytes": "4k"})
     rows = [(str(n), f'The "{n}", Ltd') for n in range(2000)] + [("last", last_name)]
     with open(tmp_path / "large.csv", "w", newline="", encoding="utf-8-sig") as file:
@@ -94,7 +101,7 @@ def test_a_large_file_is_split_unless_a_record_spans_lines(spark, settings, tmp_
 
     read = read_csv_text(spark, str(tmp_path / "large.csv"))
     assert rows_of(read, "id", "name") == sorted(rows)
-    assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    assert read.select(F.spark_partition_id()).distinct().count() > 5
 
 
 def test_one_file_with_a_line_break_does_not_keep_the_others_whole(spark, settings, tmp_path):
@@ -158,7 +165,7 @@ def test_a_table_name_cannot_reach_outside_its_folder(spark, tmp_path, table):
 
 def test_a_failed_step_fails_the_run(spark, tmp_path, sources):
     warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(StreamingQueryException, match="PATH_NOT_FOUND"):
         load_warehouse(spark, replace(sources, menu=f"{tmp_path}/none.csv"), f"{tmp_path}/in", warehouse)
 
 
@@ -168,13 +175,11 @@ def test_hours_accumulate_once_across_a_stop_between_the_facts(spark, tmp_path,
 
     quiet = response(2, None, "2024-07-01 11:05", status=None)
     write_tables(tmp_path, api_responses=[quiet, sale(3, "2024-07-02 00:00"), sale(4, "2024-07-01 10:59")])
-    with pytest.raises(ConnectionError):
+    Path(sources.menu).write_text(MENU_CSV + "2,1,Tea,tea,1,2,True,True,True,2024-01-01\n", encoding="utf-8")
+    with pytest.raises(StreamingQueryException, match="ConnectionError"):
         run_waiting_hours(spark, sources, landing, Flaky(warehouse, ITEMS_TABLE, 3), AT_ONCE)
-    assert (warehouse.read(ORDERS_TABLE).count(), warehouse.read(ITEMS_TABLE).count()) == (3, 2)
+    assert [rows.count() for rows in warehouse.read_together(MENU_TABLE, ORDERS_TABLE, ITEMS_TABLE)] == [1, 1, 2]
 
-    # As if the process had died after storing the orders but before noting that it had.
-    for note in (tmp_path / "landing" / "_checkpoints" / ORDERS_TABLE / "commits").glob("*1*"):
-        note.unlink()
     for _ in range(2):
         run_waiting_hours(spark, sources, landing, warehouse, AT_ONCE)
         assert rows_of(hourly_ledger(spark, landing, warehouse)) == [
@@ -182,6 +187,19 @@ def test_hours_accumulate_once_across_a_stop_between_the_facts(spark, tmp_path,
             (at("2024-07-01 11:00"), 1, 0, 0, 0.0),
             (at("2024-07-02 00:00"), 1, 1, 2, 10.0),
         ]
+        # As if the process had died after publishing the load but before noting that it had.
+        for note in (tmp_path / "landing" / "_checkpoints" / "facts" / "commits").glob("*1*"):
+            note.unlink()
+    assert warehouse.read(MENU_TABLE).count() == 2
+
+
+def test_of_two_loads_that_move_one_mark_only_the_first_counts(spark, warehouse):
+    for size in (1, 2):
+        with pytest.raises(RuntimeError, match="moved the mark"), warehouse.load({"feed": "slow"}) as slow:
+            slow.append("numbers", spark.range(9))
+            with warehouse.load({"feed": f"quick {size}"}) as quick:
+                quick.append("numbers", spark.range(1))
+        assert (warehouse.mark("feed"), warehouse.read("numbers").count()) == (f"quick {size}", size)
 
 
 def test_one_off_and_hourly_starts_share_their_progress(spark, tmp_path, sources, warehouse):
@@ -193,17 +211,13 @@ def test_one_off_and_hourly_starts_share_their_progress(spark, tmp_path, sources
 
     load_warehouse(spark, sources, landing, warehouse, "first")
     poll(2)
-    with pytest.raises(ConnectionError):
+    with pytest.raises(StreamingQueryException, match="ConnectionError"):
         load_warehouse(spark, sources, landing, Flaky(warehouse, ITEMS_TABLE, 1), "second")
     poll(3)
     run_waiting_hours(spark, sources, landing, warehouse, AT_ONCE)
     load_warehouse(spark, sources, landing, warehouse, "last")
     hour = at("2024-07-01 10:00")
-    assert rows_of(ledger_by_start(warehouse)) == [
-        ("first", hour, 1, 2, 10.0),
-        ("hourly", hour, 1, 4, 10.0),
-        ("second", hour, 1, 0, 10.0),
-    ]
+    assert rows_of(ledger_by_start(warehouse)) == [("first", hour, 1, 2, 10.0), ("hourly", hour, 2, 4, 20.0)]
 
 
 @pytest.mark.parametrize("step", [1, -1])
@@ -214,7 +228,7 @@ def test_untracked_appends_cannot_hide_in_a_tracked_parquet_fact(spark, tmp_path
         partial(load_warehouse, spark, sources, str(tmp_path / "landing"), warehouse),
     ][::step]
     first()
-    with pytest.raises(ValueError, match="is appended to"):
+    with pytest.raises((ValueError, StreamingQueryException), match="has other columns"):
         second()
     assert warehouse.read(ORDERS_TABLE).count() == 1
 
@@ -228,19 +242,6 @@ def test_a_failed_replace_keeps_the_old_table(spark, warehouse):
     assert warehouse.read("numbers").count() == 5
 
 
-@pytest.mark.parametrize("renames, readable", [(0, 3), (1, 3), (2, 4)])
-def test_a_stop_while_the_folders_change_places(spark, tmp_path, monkeypatch, renames, readable):
-    warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
-    warehouse.replace("numbers", spark.range(3))
-    steps = iter([storage.rename] * renames)
-    with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(storage, "rename", lambda *arguments: next(steps)(*arguments))
-        warehouse.replace("numbers", spark.range(4))
-    assert warehouse.read("numbers").count() == readable
-    warehouse.replace("numbers", spark.range(5))
-    assert warehouse.read("numbers").count() == 5
-
-
 def test_progress_and_warehouse_must_belong_together(spark, tmp_path, sources):
     def run(landing: str, warehouse: str) -> None:
         target = ParquetWarehouse(spark, str(tmp_path / warehouse))
@@ -306,8 +307,17 @@ def test_a_landing_folder_is_reloaded_with_its_broken_files_set_aside(spark, tmp
             (4, "empty", 0, 0.0),
             (5, "empty", 0, 0.0),
         ]
-    paths = [path.partition("/landed/")[2] for (path,) in rows_of(warehouse.read(BROKEN_FILES_TABLE), "path")]
-    assert paths == ["3/orders_items_data.json", "a%20b/2/orders_data.json"]
+    paths = rows_of(warehouse.read(BROKEN_FILES_TABLE), "path")
+    assert paths == [("3/orders_items_data.json",), ("a b/2/orders_data.json",)]
+
+
+def test_numbers_in_new_fields_keep_every_digit(spark, tmp_path):
+    values = ["0.12345678901234567890123", "1e400", "0.0001", "12345678.5", "-0", "1" * 45, '[1.50,{"a\\"1":-2E-7},"3.0"]']
+    fields = ", ".join(f'"f{number}": {value}' for number, value in enumerate(values))
+    body = f'{{"order": {{"id": 1, {fields}, "text": "1.0 \\\\"}}, "items": [{{{fields}}}]}}'
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+    append_with_extra_fields(frame(spark, schemas.API_RESPONSES, [response(1, body)]), warehouse)
+    assert [row[-1] for row in rows_of(extra_values(warehouse))] == [*values, *values, "1.0 \\"]
 
 
 def test_new_fields_are_stored_without_changing_earlier_rows(spark, tmp_path):

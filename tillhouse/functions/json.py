@@ -23,6 +23,10 @@ from pyspark.sql.types import (
 
 # Drawn anew by every process, so that no sender can put it into a text.
 _END_MARK = uuid.uuid4().hex
+_NUMBER_MARK = uuid.uuid4().hex
+
+# All up to the next number that is not inside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -55,6 +59,16 @@ def parse_document(text: Column, shape: DataType = VariantType()) -> Column:
     )
 
 
+def protect_numbers(text: Column) -> Column:
+    """Valid JSON with each number made a marked string, which a parser will not round or respell."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(part: Column) -> Column:
+    """Any part of such a text, or the contents of one of its strings, with the numbers as they were written."""
+    return F.regexp_replace(part, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+
+
 def json_type(value: Column) -> Column:
     """The JSON name of a variant's type."""
     return _bind(

@@ -88,5 +88,5 @@ def fill_menu_categories(spark: SparkSession, data_dir: str, output_dir: str | N
     accuracy = holdout_accuracy(proposals)
     reports = ParquetWarehouse(spark, output_dir or new_folder(spark, "categories"))
     reports.replace(ACCURACY_TABLE, spark.range(1).select(F.lit(accuracy).cast("double").alias("accuracy")))
-    log.info("accuracy on held-out menu items: %s, stored in %s", accuracy, reports.path(ACCURACY_TABLE))
+    log.info("accuracy on held-out menu items: %s, stored in %s", accuracy, reports.root)
     return proposals

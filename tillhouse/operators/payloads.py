@@ -34,9 +34,11 @@ def answered(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("status_code") < FIRST_ERROR_STATUS)
 
 
-def _decoded(responses: DataFrame, *parts: str) -> DataFrame:
+def decoded_sales(responses: DataFrame, *parts: str) -> DataFrame:
+    """Each answered response's delivery, and as `sale` the named parts of its body: `order`, `items` or both."""
     wanted = StructType([schemas.SALE[part] for part in parts])
-    return compute_once(for_decoding(answered(responses)), "sale", decode(F.col("body"), wanted))
+    sales = compute_once(for_decoding(answered(responses)), "sale", decode(F.col("body"), wanted))
+    return sales.select(*DELIVERY, "sale")
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -61,23 +63,28 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def orders_of(sales: DataFrame) -> DataFrame:
+    """One row per order object of some `decoded_sales`, with its fields exactly as delivered."""
+    return sales.where(F.col("sale.order").isNotNull()).select(*DELIVERY, "sale.order.*")
+
+
+def items_of(sales: DataFrame) -> DataFrame:
+    """One row per item object of some `decoded_sales`, with its `position` in the response's array."""
+    elements = sales.select(*DELIVERY, F.posexplode("sale.items").alias("position", "item"))
+    return elements.where(F.col("item").isNotNull()).select(*DELIVERY, "position", "item.*")
+
+
 def delivered_orders(responses: DataFrame) -> DataFrame:
-    """One row per order object, with its fields exactly as delivered."""
-    sales = _decoded(responses, "order").where(F.col("sale.order").isNotNull())
-    return sales.select(*DELIVERY, "sale.order.*")
+    return orders_of(decoded_sales(responses, "order"))
 
 
 def delivered_items(responses: DataFrame) -> DataFrame:
-    """One row per item object, with its `position` in the response's array."""
-    elements = _decoded(responses, "items").select(
-        *DELIVERY, F.posexplode("sale.items").alias("position", "item")
-    )
-    return elements.where(F.col("item").isNotNull()).select(*DELIVERY, "position", "item.*")
+    return items_of(decoded_sales(responses, "items"))
 
 
 def delivered_baskets(responses: DataFrame) -> DataFrame:
     """One row per response that has both an order id and item objects: `order_id`, `items`."""
-    baskets = _decoded(responses, "order", "items").select(
+    baskets = decoded_sales(responses, "order", "items").select(
         *DELIVERY,
         F.col("sale.order.id").alias("order_id"),
         F.array_compact("sale.items").alias("items"),

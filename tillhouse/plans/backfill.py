@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import month_label, parse_time, utc_date
 from tillhouse.operators.enrich import enrich_orders
 from tillhouse.operators.layout import for_partitioned_write
-from tillhouse.sinks.folders import finish_replacing, replace_folder
-from tillhouse.sources.tables import read_parquet, read_table
+from tillhouse.sinks.releases import Layout
+from tillhouse.sinks.warehouse import ParquetWarehouse
+from tillhouse.sources.tables import read_table
 from tillhouse.workspace import new_folder
 
 MONTHLY_TABLE = "orders_by_month"
+BY_MONTH = Layout(partition_by="order_month")
 
 # The partition of orders without a readable time.
 UNDATED = "undated"
@@ -25,12 +27,14 @@ def _month_of(time: Column) -> Column:
     return F.coalesce(month_label(utc_date(time)), F.lit(UNDATED))
 
 
-def rebuild_orders(orders: DataFrame, path: str) -> None:
-    """Replace the fact with one row per order, in one partition per `order_month`."""
+def _fact(orders: DataFrame) -> DataFrame:
     rows = enrich_orders(orders.distinct()).withColumn("order_month", _month_of(F.col("created_at")))
-    writer = for_partitioned_write(rows, "order_month").write.partitionBy("order_month")
-    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-    replace_folder(orders.sparkSession, path, writer.parquet)
+    return for_partitioned_write(rows, "order_month")
+
+
+def rebuild_orders(orders: DataFrame, warehouse: ParquetWarehouse) -> None:
+    """Replace the fact with one row per order, in one partition per `order_month`."""
+    warehouse.replace(MONTHLY_TABLE, _fact(orders), BY_MONTH)
 
 
 def orders_of_month(orders: DataFrame, month: str) -> DataFrame:
@@ -48,24 +52,23 @@ def orders_of_month(orders: DataFrame, month: str) -> DataFrame:
     return orders.where(_month_of(parse_time(F.col("created_at"))) == month)
 
 
-def reload_month(orders: DataFrame, path: str, month: str) -> None:
+def reload_month(orders: DataFrame, warehouse: ParquetWarehouse, month: str) -> None:
     """Replace one `yyyy-MM` month, or `UNDATED`, from the history; the others are not touched.
 
-    The month's own folder is written, so a month that no longer has orders ends up empty.
+    A month that no longer has orders ends up empty.
     """
-    writer = enrich_orders(orders_of_month(orders, month).distinct()).write.mode("overwrite")
-    finish_replacing(orders.sparkSession, path)
-    replace_folder(orders.sparkSession, f"{path}/order_month={month}", writer.parquet)
+    rows, stored = _fact(orders_of_month(orders, month)), warehouse.release().tables.get(MONTHLY_TABLE)
+    warehouse.append(MONTHLY_TABLE, rows, BY_MONTH, instead_of=stored.partitions().get(month, ()) if stored else ())
 
 
 def backfill_orders_fact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str | None = None
 ) -> DataFrame:
     """Rebuild the orders fact free of repeats, or only the given month of it, and return it."""
-    path = f"{output_dir or new_folder(spark, 'warehouse')}/{MONTHLY_TABLE}"
+    warehouse = ParquetWarehouse(spark, output_dir or new_folder(spark, "warehouse"))
     orders = read_table(spark, data_dir, "sales_orders")
     if month is None:
-        rebuild_orders(orders, path)
+        rebuild_orders(orders, warehouse)
     else:
-        reload_month(orders, path, month)
-    return read_parquet(spark, path, enrich_orders(orders).schema)
+        reload_month(orders, warehouse, month)
+    return warehouse.read(MONTHLY_TABLE).drop("order_month")

@@ -5,7 +5,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.money import sum_to_cents
 from tillhouse.plans.warehouse import (
@@ -47,11 +46,9 @@ def ledger_by_start(warehouse: Warehouse) -> DataFrame:
 
 
 def _facts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    trace = "loaded_by string, run_hour timestamp"
-    return {
-        "orders_loaded": warehouse.read(ORDERS_TABLE, StructType.fromDDL(f"{trace}, total_amount double")),
-        "items_loaded": warehouse.read(ITEMS_TABLE, StructType.fromDDL(trace)),
-    }
+    orders, items = warehouse.read_together(ORDERS_TABLE, ITEMS_TABLE)
+    trace = ("loaded_by", "run_hour")
+    return {"orders_loaded": orders.select(*trace, "total_amount"), "items_loaded": items.select(*trace)}
 
 
 def _ledger(parts: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -1,10 +1,16 @@
-"""Rebuilding both facts from a folder of landed JSON files, one document to a file."""
+"""Loading both facts from a folder of landed JSON files, one document to a file.
 
+The executors find and read the files (see `sources.listing`). Every fact row names its file in
+`file_id`. A file that is blank or not one JSON value affects no other, and is listed with its path in
+`broken_files`. `read_files` lists all that were read. The four tables change in one step.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from tillhouse import schemas
 from tillhouse.functions.json import decode, parse_document
@@ -13,62 +19,77 @@ from tillhouse.operators.columns import compute_once
 from tillhouse.operators.enrich import enrich_order_items, enrich_orders
 from tillhouse.operators.layout import for_decoding
 from tillhouse.plans.warehouse import ITEMS_TABLE, ORDERS_TABLE
-from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.landed import ITEMS_FILE, ORDER_FILE, read_landing_folder
+from tillhouse.sinks.warehouse import Warehouse, exclusive
+from tillhouse.sources.landed import ITEMS_FILE, ORDER_FILE, list_landing_folder, read_landing_folder
 from tillhouse.tasks import run_together
 from tillhouse.workspace import materialise
 
 BROKEN_FILES_TABLE = "broken_files"
+READ_FILES_TABLE = "read_files"
 
 # What became of a file.
 LOADED = "loaded"
 EMPTY = "empty"
 BROKEN = "broken"
 
+# A file that differs in any of these from all that were read is new.
+_IDENTITY = ["path", "size", "modified_at"]
+
 
 def reload_landing_folder(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
     """Replace both facts with the sales in the files below `root`, and say what each file gave.
 
-    Every fact row names its file in `file_id`. A file that is blank or not one JSON value affects no
-    other, and is listed with its path in the table `broken_files`. The facts are replaced whole, so
-    running this again changes nothing.
+    The facts are replaced whole, so running this again changes nothing.
     """
-    files = _decoded(read_landing_folder(spark, root))
-    orders = files.where(F.col("order").isNotNull()).select("file_id", "order.*")
-    tables = {
-        ORDERS_TABLE: enrich_orders(orders),
-        ITEMS_TABLE: enrich_order_items(files.select("file_id", F.inline("items"))),
-        BROKEN_FILES_TABLE: files.where("broken").select("file_id", "file_name", "path"),
-    }
-    run_together(spark, {name: partial(warehouse.replace, name, rows) for name, rows in tables.items()})
+    with warehouse.load(exclusive(READ_FILES_TABLE)) as load:
+        files = _store(read_landing_folder(spark, root), load.replace)
+    orders, items = warehouse.read_together(ORDERS_TABLE, ITEMS_TABLE)
 
-    def stored(table: str, amount: str, file_name: str) -> DataFrame:
-        rows = warehouse.read(table, StructType.fromDDL(f"file_id bigint, {amount} double"))
-        return rows.select("file_id", F.lit(file_name).alias("file_name"), F.col(amount).alias("amount"))
+    def amounts(fact: DataFrame, amount: str, file_name: str) -> DataFrame:
+        return fact.select("file_id", F.lit(file_name).alias("file_name"), F.col(amount).alias("amount"))
 
-    facts = stored(ORDERS_TABLE, "total_amount", ORDER_FILE).union(stored(ITEMS_TABLE, "total_price", ITEMS_FILE))
+    facts = amounts(orders, "total_amount", ORDER_FILE).union(amounts(items, "total_price", ITEMS_FILE))
     totals = facts.groupBy("file_id", "file_name").agg(
         F.count("*").alias("row_count"), sum_to_cents(F.col("amount")).alias("amount")
     )
-    status = F.when(F.col("broken"), BROKEN).when(F.col("row_count") > 0, LOADED).otherwise(EMPTY)
-    return (
-        files.join(totals, ["file_id", "file_name"], "left")
-        .select("file_id", "file_name", status.alias("status"), "row_count", "amount")
-        .fillna(0, ["row_count", "amount"])
-    )
+    report = files.select("file_id", "file_name", "status").join(totals, ["file_id", "file_name"], "left")
+    return report.fillna(0, ["row_count", "amount"])
+
+
+def load_new_files(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
+    """Append the sales in the files below `root` that have not been read yet, and list those files.
+
+    No other file is opened, so one that a failed poll has left in place is not loaded again. A file
+    that was overwritten, or was still being written the last time, counts as new.
+    """
+    with warehouse.load(exclusive(READ_FILES_TABLE)) as load:
+        unread = list_landing_folder(spark, root)
+        if warehouse.mark(READ_FILES_TABLE):
+            unread = materialise(unread.join(warehouse.read(READ_FILES_TABLE), _IDENTITY, "left_anti"), "unread")
+        return _store(read_landing_folder(spark, root, unread), load.append)
+
+
+def _store(documents: DataFrame, write: Callable[[str, DataFrame], None]) -> DataFrame:
+    """Write the four tables' rows, and return those of `read_files`."""
+    files = _decoded(documents)
+    tables = {
+        ORDERS_TABLE: enrich_orders(files.where(F.col("order").isNotNull()).select("file_id", "order.*")),
+        ITEMS_TABLE: enrich_order_items(files.select("file_id", F.inline("items"))),
+        BROKEN_FILES_TABLE: files.where(F.col("status") == BROKEN).select("file_id", "file_name", "path"),
+        READ_FILES_TABLE: files.drop("order", "items"),
+    }
+    run_together(files.sparkSession, {name: partial(write, name, rows) for name, rows in tables.items()})
+    return tables[READ_FILES_TABLE]
 
 
 def _decoded(files: DataFrame) -> DataFrame:
-    """Each file's `order` or `items`, and whether it is `broken`; stored, so that no file is opened twice."""
+    """Each file's `order` or `items`, and its `status`; stored, so that no file is opened twice."""
     content, is_order = F.col("content"), F.col("file_name") == ORDER_FILE
     sale = F.struct(
         F.when(is_order, decode(content, schemas.ORDER)).alias("order"),
-        F.when(~is_order, decode(content, ArrayType(schemas.ORDER_ITEM))).alias("items"),
-    )
-    broken = F.col("sale.order").isNull() & F.col("sale.items").isNull() & parse_document(content).isNull()
-    decoded = compute_once(for_decoding(files), "sale", sale).select(
-        *["file_id", "file_name", "path", "sale.order"],
-        F.array_compact("sale.items").alias("items"),
-        broken.alias("broken"),
+        F.when(~is_order, F.array_compact(decode(content, ArrayType(schemas.ORDER_ITEM)))).alias("items"),
     )
-    return materialise(decoded, "files")
+    holds_sale = F.col("sale.order").isNotNull() | (F.size("sale.items") > 0)
+    status = F.when(holds_sale, LOADED).when(parse_document(content).isNull(), BROKEN).otherwise(EMPTY)
+    decoded = compute_once(for_decoding(files), "sale", sale)
+    return materialise(decoded.select("file_id", "file_name", *_IDENTITY, status.alias("status"), "sale.*"), "files")

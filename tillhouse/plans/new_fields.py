@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.functions.json import parse_document, typed_fields
+from tillhouse.functions.json import parse_document, protect_numbers, restore_numbers, typed_fields
 from tillhouse.operators.columns import compute_once
 from tillhouse.operators.layout import for_decoding
 from tillhouse.operators.payloads import answered
@@ -19,27 +19,28 @@ from tillhouse.sinks.warehouse import ParquetWarehouse
 from tillhouse.workspace import cached
 
 _OBJECTS = "order map<string, variant>, items array<map<string, variant>>"
-_TRACE = "fetch_id bigint, position int, extra map<string, string>"
 
 
 def append_with_extra_fields(responses: DataFrame, warehouse: ParquetWarehouse) -> None:
     """Append every order and line of the responses, each with its `fetch_id`, `position` and `extra`.
 
     An extra string is kept as its own text, any other value as compact JSON, and null not at all.
+    Numbers stay as they were written. Both facts change in one step.
     """
     body, order = F.col("body"), F.col("sale.order")
     parsed = compute_once(for_decoding(answered(responses)), "sale", parse_document(body, StructType.fromDDL(_OBJECTS)))
     # A variant sorts keys and respells numbers, so a body with extra fields is read once more, as text.
     new_in_items = F.exists("sale.items", lambda item: _has_extra(item, schemas.ORDER_ITEM))
+    text = protect_numbers(body)
     texts = {
-        "order_text": F.when(_has_extra(order, schemas.ORDER), F.from_json(body, "order string")["order"]),
-        "item_texts": F.when(new_in_items, F.from_json(body, "items array<string>")["items"]),
+        "order_text": F.when(_has_extra(order, schemas.ORDER), F.from_json(text, "order string")["order"]),
+        "item_texts": F.when(new_in_items, F.from_json(text, "items array<string>")["items"]),
     }
-    with cached(parsed.withColumns(texts).select("fetch_id", "sale.*", *texts)) as sales:
+    with cached(parsed.withColumns(texts).select("fetch_id", "sale.*", *texts)) as sales, warehouse.load() as load:
         orders = sales.select("fetch_id", F.lit(0), "order", "order_text")
         items = sales.select("fetch_id", F.posexplode(F.arrays_zip("items", F.coalesce("item_texts", F.array()))))
-        append_orders(_with_fields(orders, schemas.ORDER), warehouse)
-        append_order_items(_with_fields(items.select("fetch_id", "pos", "col.*"), schemas.ORDER_ITEM), warehouse)
+        append_orders(_with_fields(orders, schemas.ORDER), load)
+        append_order_items(_with_fields(items.select("fetch_id", "pos", "col.*"), schemas.ORDER_ITEM), load)
 
 
 def _has_extra(fields: Column, known: StructType) -> Column:
@@ -52,7 +53,8 @@ def _with_fields(objects: DataFrame, known: StructType) -> DataFrame:
     objects = compute_once(objects, "written", F.map_entries(F.from_json("text", "map<string, string>")))
 
     def last_written(key: Column, _: Column) -> Column:
-        return F.try_element_at(F.filter("written", lambda entry: entry["key"] == key), F.lit(-1))["value"]
+        last = F.try_element_at(F.filter("written", lambda entry: entry["key"] == key), F.lit(-1))
+        return restore_numbers(last["value"])
 
     unknown = F.transform_values(F.map_filter("fields", lambda key, _: ~key.isin(known.names)), last_written)
     extra = F.map_filter(unknown, lambda _, value: value.isNotNull())
@@ -62,9 +64,9 @@ def _with_fields(objects: DataFrame, known: StructType) -> DataFrame:
 def extra_values(warehouse: ParquetWarehouse) -> DataFrame:
     """One row for each stored extra value: `table_name`, `fetch_id`, `position`, `field` and `value`."""
 
-    def of(table: str) -> DataFrame:
+    def of(table: str, rows: DataFrame) -> DataFrame:
         values = F.explode("extra").alias("field", "value")
-        rows = warehouse.read(table, StructType.fromDDL(_TRACE))
         return rows.select(F.lit(table).alias("table_name"), "fetch_id", "position", values)
 
-    return of(ORDERS_TABLE).union(of(ITEMS_TABLE))
+    orders, items = warehouse.read_together(ORDERS_TABLE, ITEMS_TABLE)
+    return of(ORDERS_TABLE, orders).union(of(ITEMS_TABLE, items))

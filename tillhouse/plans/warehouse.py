@@ -1,12 +1,10 @@
 """The warehouse load: two dimensions that are replaced and two facts that are appended to."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.money import sum_to_cents
@@ -14,11 +12,12 @@ from tillhouse.functions.times import HOUR, period_start, utc_date
 from tillhouse.operators.enrich import enrich_cafes, enrich_menu, enrich_order_items, enrich_orders
 from tillhouse.operators.payloads import DELIVERY
 from tillhouse.sinks import landing
-from tillhouse.sinks.warehouse import ParquetWarehouse, Warehouse
+from tillhouse.sinks.releases import Layout
+from tillhouse.sinks.warehouse import Load, ParquetWarehouse, Warehouse
 from tillhouse.sources.files import read_csv
 from tillhouse.sources.landed import landed_items, landed_orders
-from tillhouse.sources.tables import read_table, stream_arrivals
-from tillhouse.streaming.runner import drain
+from tillhouse.sources.tables import empty_table, read_table, stream_arrivals
+from tillhouse.streaming.runner import drain, loading_writer
 from tillhouse.tasks import NO_RETRIES, Retries, run_together
 from tillhouse.workspace import new_folder
 
@@ -30,6 +29,17 @@ ITEMS_TABLE = "orders_items_table"
 
 # Where in the landing zone the loads' sales accumulate, apart from the folders of mere extracts.
 LANDED_FOLDER = "hourly"
+# The mark that says how far both facts have followed them.
+LANDED_MARK = "landed_sales"
+
+# Each table's class label and the column of its control sum.
+MEASURES = {
+    CAFES_TABLE: ("establishment_type", "avg_seats"),
+    MENU_TABLE: ("price_category", "gross_margin"),
+    ORDERS_TABLE: ("day_period", "total_amount"),
+    ITEMS_TABLE: ("'all'", "total_price"),
+}
+_FACTS = {ORDERS_TABLE: (landing.ORDERS, enrich_orders), ITEMS_TABLE: (landing.ITEMS, enrich_order_items)}
 
 
 @dataclass(frozen=True)
@@ -41,22 +51,22 @@ class Sources:
     menu: str
 
 
-def load_cafes(spark: SparkSession, csv_path: str, warehouse: Warehouse) -> None:
+def load_cafes(spark: SparkSession, csv_path: str, warehouse: Warehouse | Load) -> None:
     """Replace the café dimension with the enriched café file."""
     warehouse.replace(CAFES_TABLE, enrich_cafes(read_csv(spark, csv_path, schemas.CAFES)))
 
 
-def load_menu(spark: SparkSession, csv_path: str, warehouse: Warehouse) -> None:
+def load_menu(spark: SparkSession, csv_path: str, warehouse: Warehouse | Load) -> None:
     """Replace the menu dimension with the enriched menu file."""
     warehouse.replace(MENU_TABLE, enrich_menu(read_csv(spark, csv_path, schemas.MENU_ITEMS)))
 
 
-def append_orders(orders: DataFrame, warehouse: Warehouse) -> None:
+def append_orders(orders: DataFrame, warehouse: Warehouse | Load) -> None:
     """Enrich raw orders and append them; an order that comes again is appended again."""
     warehouse.append(ORDERS_TABLE, enrich_orders(orders))
 
 
-def append_order_items(items: DataFrame, warehouse: Warehouse) -> None:
+def append_order_items(items: DataFrame, warehouse: Warehouse | Load) -> None:
     """Enrich raw order lines and append them."""
     warehouse.append(ITEMS_TABLE, enrich_order_items(items))
 
@@ -71,9 +81,9 @@ def load_warehouse(
 ) -> str:
     """Land the new responses, then replace both dimensions and extend both facts, side by side.
 
-    The landing and the two fact loads are streams with a checkpoint each, and their targets commit a
-    batch together with its number. So a start may be stopped or repeated at any point, also between
-    the two facts, and every response still enters each fact exactly once. That progress is kept under
+    Readers see the changes to all four tables at once, together with one mark of how far the facts
+    have come. So a start may be stopped or repeated at any point: no order is ever seen without its
+    lines, and every response enters each fact exactly once. The rest of the progress is kept under
     `landing_dir`, which therefore belongs to this one warehouse, and all kinds of start share it.
 
     The facts record the start in `loaded_by`, and in `run_hour` the UTC hour in which a sale was
@@ -88,22 +98,25 @@ def load_warehouse(
         responses = stream_arrivals(spark, sources.responses, schemas.API_RESPONSES, lot=day)
         drain(landing.landing_writer(responses, landed, f"{progress}/landing"))
 
-    def extend(table: str, kind: str, enrich: Callable[[DataFrame], DataFrame]) -> None:
-        rows = with_run_hour(enrich(landing.stream_landed(spark, landed, kind))).drop(*DELIVERY)
+    def extend(table: str, lines: DataFrame, load: Load) -> None:
+        kind, enrich = _FACTS[table]
+        rows = with_run_hour(enrich(landing.parse_lines(lines, kind))).drop(*DELIVERY)
         traced = rows.withColumns({"loaded_by": F.lit(loaded_by), "run_date": utc_date(F.col("run_hour"))})
-        drain(warehouse.append_stream(table, traced, f"{progress}/{table}", "run_date"))
+        load.append(table, traced, Layout(partition_by="run_date"))
+
+    def write(lines: DataFrame, load: Load) -> None:
+        dimensions = {
+            CAFES_TABLE: partial(load_cafes, spark, sources.cafes, load),
+            MENU_TABLE: partial(load_menu, spark, sources.menu, load),
+        }
+        run_together(spark, dimensions | {table: partial(extend, table, lines, load) for table in _FACTS}, retries)
 
     retries.run("landing", land)
-    run_together(
-        spark,
-        {
-            CAFES_TABLE: partial(load_cafes, spark, sources.cafes, warehouse),
-            MENU_TABLE: partial(load_menu, spark, sources.menu, warehouse),
-            ORDERS_TABLE: partial(extend, ORDERS_TABLE, landing.ORDERS, enrich_orders),
-            ITEMS_TABLE: partial(extend, ITEMS_TABLE, landing.ITEMS, enrich_order_items),
-        },
-        retries,
-    )
+    lines, reached = landing.stream_sale_lines(spark, landed), warehouse.mark(LANDED_MARK)
+    drain(loading_writer(lines, f"{progress}/facts", warehouse, LANDED_MARK, write, retries))
+    if warehouse.mark(LANDED_MARK) == reached:
+        with warehouse.load(retries=retries) as load:
+            write(empty_table(spark, lines.schema), load)
     return landed
 
 
@@ -113,21 +126,10 @@ def with_run_hour(rows: DataFrame) -> DataFrame:
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows and a control sum for each class of each table, to check a load by."""
-    measures = {
-        CAFES_TABLE: ("establishment_type", "avg_seats"),
-        MENU_TABLE: ("price_category", "gross_margin"),
-        ORDERS_TABLE: ("day_period", "total_amount"),
-        ITEMS_TABLE: (None, "total_price"),
-    }
-
-    def measured(table: str, label: str | None, value: str) -> DataFrame:
-        # A fact without rows has no file that could tell its columns.
-        columns = StructType.fromDDL(f"{value} double" + (f", {label} string" if label else ""))
-        rows = warehouse.read(table, columns if table in (ORDERS_TABLE, ITEMS_TABLE) else None)
-        named = F.col(label) if label else F.lit("all")
-        return rows.select(F.lit(table).alias("table_name"), named.alias("label"), F.col(value).alias("value"))
-
-    labelled = [measured(table, *measure) for table, measure in measures.items()]
+    labelled = [
+        rows.selectExpr(f"'{table}' as table_name", f"{label} as label", f"double({value}) as value")
+        for (table, (label, value)), rows in zip(MEASURES.items(), warehouse.read_together(*MEASURES))
+    ]
     return (
         reduce(DataFrame.unionByName, labelled)
         .groupBy("table_name", "label")
@@ -135,6 +137,15 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def table_totals(warehouse: Warehouse) -> DataFrame:
+    """Rows and the control sum of each whole table, also of an empty one."""
+    totals = [
+        rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"), sum_to_cents(rows[value]).alias("value_sum"))
+        for (table, (_, value)), rows in zip(MEASURES.items(), warehouse.read_together(*MEASURES))
+    ]
+    return reduce(DataFrame.union, totals)
+
+
 def orders_by_date(warehouse: Warehouse) -> DataFrame:
     """Rows, distinct orders and revenue per day in the orders fact; the gap shows repeats."""
     return (

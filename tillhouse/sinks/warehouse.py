@@ -1,82 +1,140 @@
-"""Named tables that can be replaced, appended to and read back."""
+"""Named tables that can be replaced, appended to and read back, one at a time or several in one step."""
 
-from dataclasses import dataclass
+import threading
+import uuid
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, suppress
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from tillhouse import storage
-from tillhouse.sinks.folders import finish_replacing, readable_folder, replace_folder
-from tillhouse.sources.tables import read_parquet
+from tillhouse.operators.layout import for_partitioned_write
+from tillhouse.sinks.releases import Layout, Release, Table
+from tillhouse.tasks import NO_RETRIES, Retries
 
-# The folder in which Spark lists the files that a stream has added to a table.
-STREAM_LOG = "_spark_metadata"
+_publishing = threading.Lock()
+
+
+class Load(Protocol):
+    """Changes to tables, which may be made from several threads. An absent table is created."""
+
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+        """Make `rows` the table's whole contents."""
+
+    def append(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+        """Add `rows` to those the table has."""
 
 
 class Warehouse(Protocol):
     """What a load needs of its target; met by `ParquetWarehouse` and `Database`."""
 
+    def load(self, marks: Mapping[str, str] | None = None, retries: Retries = NO_RETRIES) -> AbstractContextManager[Load]:
+        """Readers see the block's changes and the new `marks` all at once when it ends, or never if it fails.
+
+        A mark says how far some input has been loaded. The load fails if another has moved one of its
+        marks meanwhile, so nothing is loaded twice. `retries` applies to this last step alone.
+        """
+
+    def mark(self, name: str) -> str | None:
+        """The value that a load last gave the mark."""
+
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the table's whole contents, creating it if absent; a failure leaves the old ones."""
+        """A load that replaces one table."""
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add `rows` to those the table has, creating it if absent."""
+        """A load that appends to one table."""
+
+    def read(self, table: str) -> DataFrame:
+        """The table's current rows."""
 
-    def append_stream(
-        self, table: str, rows: DataFrame, checkpoint: str, partition_by: str
-    ) -> DataStreamWriter:
-        """A writer that adds each batch of a stream exactly once, also across restarts."""
+    def read_together(self, *tables: str) -> list[DataFrame]:
+        """Several tables, as of one moment where the warehouse can offer that."""
 
-    def read(self, table: str, columns: StructType | None = None) -> DataFrame:
-        """The table's current rows, with all columns or the given ones."""
+
+def exclusive(name: str) -> dict[str, str]:
+    """The marks for a load that builds on what it reads: of two at the same time, only one is published."""
+    return {name: uuid.uuid4().hex}
 
 
 @dataclass(frozen=True)
 class ParquetWarehouse:
-    """One plain Parquet folder per table under `root`.
-
-    A table that a stream appends to is read through the stream's own log of files, which would
-    hide any others. So a table is appended to either in batch or by one stream, and all else fails.
-    """
+    """Parquet tables under `root`, whose every load ends in one release (see `releases`)."""
 
     spark: SparkSession
     root: str
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{storage.plain_name(table)}"
+    def release(self, number: int | None = None) -> Release:
+        """All tables as they are now, or as an earlier release had them."""
+        return Release.latest(self.spark, self.root) if number is None else Release.numbered(self.spark, self.root, number)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        replace_folder(self.spark, self.path(table), rows.write.mode("overwrite").parquet)
+    @contextmanager
+    def load(self, marks: Mapping[str, str] | None = None, retries: Retries = NO_RETRIES) -> Iterator["ParquetLoad"]:
+        load = ParquetLoad(self, {name: (self.mark(name), value) for name, value in (marks or {}).items()})
+        yield load
+        retries.run("publishing", load.publish)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        if storage.exists(self.spark, f"{self.path(table)}/{STREAM_LOG}"):
-            raise ValueError(f"{self.path(table)} is appended to by a stream")
-        finish_replacing(self.spark, self.path(table))
-        rows.write.mode("append").parquet(self.path(table))
-
-    def append_stream(
-        self, table: str, rows: DataFrame, checkpoint: str, partition_by: str
-    ) -> DataStreamWriter:
-        self._check_continues(self.path(table), checkpoint)
-        writer = rows.writeStream.format("parquet").partitionBy(partition_by)
-        return writer.options(path=self.path(table), checkpointLocation=checkpoint)
-
-    def read(self, table: str, columns: StructType | None = None) -> DataFrame:
-        path = readable_folder(self.spark, self.path(table))
-        return self.spark.read.parquet(path) if columns is None else read_parquet(self.spark, path, columns)
-
-    def _check_continues(self, path: str, checkpoint: str) -> None:
-        """Spark skips a batch whose number the table has seen, even if that was another stream's."""
-
-        def has_batches(log: str) -> bool:
-            return any(name[0].isdigit() for name in storage.list_names(self.spark, log))
-
-        names = storage.list_names(self.spark, path)
-        if names and STREAM_LOG not in names:
-            raise ValueError(f"{path} is appended to in batch")
-        # A batch is noted under `offsets` before it is stored, and under `commits` after.
-        stored = has_batches(f"{path}/{STREAM_LOG}")
-        if stored != has_batches(f"{checkpoint}/{'offsets' if stored else 'commits'}"):
-            raise ValueError(f"{path} and the progress in {checkpoint} do not belong together")
+    def mark(self, name: str) -> str | None:
+        return self.release().marks.get(name)
+
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+        with self.load() as load:
+            load.replace(table, rows, layout)
+
+    def append(self, table: str, rows: DataFrame, layout: Layout = Layout(), instead_of: Collection[str] = ()) -> None:
+        with self.load() as load:
+            load.append(table, rows, layout, instead_of)
+
+    def read(self, table: str) -> DataFrame:
+        return self.release().read(table)
+
+    def read_together(self, *tables: str) -> list[DataFrame]:
+        return list(map(self.release().read, tables))
+
+    def compact(self, table: str) -> None:
+        """Rewrite each partition that several loads have added to as one folder. Loads may go on meanwhile."""
+        release = self.release()
+        stored = release.table(table)
+        if scattered := [folder for own in stored.partitions().values() if len(own) > 1 for folder in own]:
+            rows, column = release.read(table, scattered), stored.layout.partition_by
+            gathered = for_partitioned_write(rows, column) if column else rows.hint("rebalance")
+            self.append(table, gathered, stored.layout, scattered)
+
+
+@dataclass(frozen=True)
+class ParquetLoad:
+    """Rows that are written but not yet published, and for each mark its old and its new value."""
+
+    warehouse: ParquetWarehouse
+    marks: Mapping[str, tuple[str | None, str]]
+    # A table's name, what was written, and the folders that it takes the place of; None means all.
+    changes: list[tuple[str, Table, frozenset[str] | None]] = field(default_factory=list)
+
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+        self.changes.append((table, Table.written(self.warehouse.root, table, rows, layout), None))
+
+    def append(self, table: str, rows: DataFrame, layout: Layout = Layout(), instead_of: Collection[str] = ()) -> None:
+        """The rows must have the table's columns and layout. They may take the place of some of its folders."""
+        self.changes.append((table, Table.written(self.warehouse.root, table, rows, layout), frozenset(instead_of)))
+
+    def publish(self) -> None:
+        """Apply the changes to the latest release, and do so again if another process was quicker."""
+        while True:
+            with _publishing, suppress(FileExistsError):
+                return self._applied_to(self.warehouse.release()).publish()
+
+    def _applied_to(self, latest: Release) -> Release:
+        tables, marks = dict(latest.tables), dict(latest.marks)
+        for name, (old, new) in self.marks.items():
+            if marks.get(name) != old:
+                raise RuntimeError(f"another load has moved the mark {name}")
+            marks[name] = new
+        for name, written, superseded in self.changes:
+            if superseded is not None and (stored := tables.get(name)):
+                if not written.fits(stored):
+                    raise ValueError(f"{name} has other columns or another layout: {stored.schema.names}, {stored.layout}")
+                if not superseded <= stored.folders:
+                    raise RuntimeError(f"another load has rewritten {name}")
+                written = replace(stored, folders=stored.folders - superseded | written.folders)
+            tables[name] = written
+        return replace(latest, number=latest.number + 1, tables=tables, marks=marks)

@@ -3,8 +3,7 @@
 The files may be the `landed_files` table, a stream of it, or read from a folder.
 """
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -12,6 +11,7 @@ from tillhouse import schemas
 from tillhouse.functions.json import decode
 from tillhouse.operators.columns import compute_once
 from tillhouse.operators.layout import for_decoding
+from tillhouse.sources.listing import list_files, read_files
 
 # The two files of a landed sale.
 ORDER_FILE = "orders_data.json"
@@ -20,28 +20,31 @@ ITEMS_FILE = "orders_items_data.json"
 FILE_COLUMNS = ("file_id", "run_id", "landed_at")
 
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """`file_id`, `file_name`, `path` and `content` of every order and items file at or below `root`.
+def list_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """`path`, `size` and `modified_at` of every order and items file below `root`."""
+    return list_files(spark, root, (ORDER_FILE, ITEMS_FILE))
+
+
+def read_landing_folder(spark: SparkSession, root: str, listed: DataFrame | None = None) -> DataFrame:
+    """Those files, or only the `listed` ones, with `file_id`, `file_name` and their text as `content`.
 
     A file in a folder that is named by a number has that number as its id, any other a hash of its
     folder.
     """
-    names = f"{{{ORDER_FILE},{ITEMS_FILE}}}"
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
-
-    def plain(path: str) -> Column:
-        return F.regexp_replace(path, "^(\\w+):///", "$1:/").alias("path")
+    files = read_files(list_landing_folder(spark, root) if listed is None else listed, root)
+    folder = F.regexp_replace("path", r"/?[^/]*\z", "")
+    return files.withColumns(
+        {
+            "file_id": F.coalesce(F.substring_index(folder, "/", -1).try_cast("bigint"), F.xxhash64(folder)),
+            "file_name": F.substring_index("path", "/", -1),
+            "content": F.col("content").cast("string"),
+        }
+    )
 
-    # Spark lists the files of length 0 but does not read them, so they are taken from its listing.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())})).select(plain("path"))
-    filled = files.select(plain("_metadata.file_path"))
-    blank = listed.join(filled, "path", "left_anti").withColumn("content", F.lit(""))
-    rows = files.select(plain("_metadata.file_path"), F.col("content").cast("string")).union(blank)
 
-    folder, name = F.regexp_replace("path", "/[^/]*$", ""), F.substring_index("path", "/", -1)
-    file_id = F.coalesce(F.substring_index(folder, "/", -1).try_cast("bigint"), F.xxhash64(folder))
-    named = rows.select(file_id.alias("file_id"), name.alias("file_name"), "path", "content")
-    return named.where(F.col("file_name").isin(ORDER_FILE, ITEMS_FILE))
+def _traces(files: DataFrame) -> list[str]:
+    """The columns by which a row names its file."""
+    return [name for name in (*FILE_COLUMNS, "path") if name in files.columns]
 
 
 def _documents(files: DataFrame, file_name: str, schema: StructType | ArrayType) -> DataFrame:
@@ -52,15 +55,15 @@ def _documents(files: DataFrame, file_name: str, schema: StructType | ArrayType)
 
 def landed_orders(files: DataFrame) -> DataFrame:
     """One row per order file that holds a JSON object; null, blank and broken files give none."""
-    return _documents(files, ORDER_FILE, schemas.ORDER).select(*FILE_COLUMNS, "document.*")
+    return _documents(files, ORDER_FILE, schemas.ORDER).select(*_traces(files), "document.*")
 
 
 def landed_item_lists(files: DataFrame) -> DataFrame:
     """One row per items file that holds a JSON array, with the objects in it as `items`."""
     documents = _documents(files, ITEMS_FILE, ArrayType(schemas.ORDER_ITEM))
-    return documents.select(*FILE_COLUMNS, F.array_compact("document").alias("items"))
+    return documents.select(*_traces(files), F.array_compact("document").alias("items"))
 
 
 def landed_items(files: DataFrame) -> DataFrame:
     """One row per item object. A cut-off file gives none, not even its complete elements."""
-    return landed_item_lists(files).select(*FILE_COLUMNS, F.inline("items"))
+    return landed_item_lists(files).select(*_traces(files), F.inline("items"))

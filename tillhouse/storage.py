@@ -43,11 +43,10 @@ def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def rename(spark: SparkSession, path: str, unused_path: str) -> None:
+def resolved_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of an existing path, past any default file system, mount table or link."""
     system, location = _locate(spark, path)
-    _, target = _locate(spark, unused_path)
-    if system.exists(target) or not system.rename(location, target):
-        raise OSError(f"could not rename {path} to {unused_path}")
+    return system.resolvePath(location).toUri().toASCIIString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -69,7 +68,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+        raise FileExistsError(path) if system.exists(location) else OSError(f"could not create {path}")
 
 
 def remove_scratch(spark: SparkSession, folder: str) -> None:

@@ -1,12 +1,23 @@
 """Appending polled sales to the two facts as they arrive. Late and repeated sales stay."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.money import sum_to_cents
 from tillhouse.operators.enrich import enrich_order_items, enrich_orders
-from tillhouse.operators.payloads import delivered_items, delivered_orders
-from tillhouse.sources.tables import read_parquet, stream_table
-from tillhouse.streaming.runner import append_writer, drain
-from tillhouse.workspace import new_folder
+from tillhouse.operators.payloads import decoded_sales, delivered_items, delivered_orders, items_of, orders_of
+from tillhouse.plans.warehouse import ITEMS_TABLE, ORDERS_TABLE
+from tillhouse.sinks.warehouse import Load, ParquetWarehouse, Warehouse
+from tillhouse.sources.tables import empty_table, read_parquet, stream_table
+from tillhouse.streaming.runner import append_writer, drain, loading_writer
+from tillhouse.tasks import run_together
+from tillhouse.workspace import cached, new_folder
+
+# The mark that says how far both facts have followed the polled responses.
+POLLED_MARK = "polled_sales"
 
 
 def order_facts(responses: DataFrame) -> DataFrame:
@@ -34,3 +45,36 @@ def stream_order_items_fact(spark: SparkSession, data_dir: str, output_dir: str
     """Append the newly polled lines to the order items fact, and return the fact."""
     responses = stream_table(spark, data_dir, "api_responses")
     return _catch_up(item_facts(responses), output_dir or new_folder(spark, "order-items"))
+
+
+def _append_sales(sales: DataFrame, load: Load) -> None:
+    with cached(sales):
+        facts = {ORDERS_TABLE: enrich_orders(orders_of(sales)), ITEMS_TABLE: enrich_order_items(items_of(sales))}
+        run_together(sales.sparkSession, {table: partial(load.append, table, rows) for table, rows in facts.items()})
+
+
+def whole_sales_writer(responses: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
+    """Append each batch to both facts in one step, so that no reader sees an order without its lines.
+
+    Each body is decoded once. The facts are created at once, so that they can be read before a sale has come.
+    """
+    sales = decoded_sales(responses, "order", "items")
+    if warehouse.mark(POLLED_MARK) is None:
+        with warehouse.load() as load:
+            _append_sales(empty_table(responses.sparkSession, sales.schema), load)
+    return loading_writer(sales, checkpoint, warehouse, POLLED_MARK, _append_sales)
+
+
+def stream_whole_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the newly polled sales to both facts together, and say what they hold of each response."""
+    folder = output_dir or new_folder(spark, "sales")
+    warehouse = ParquetWarehouse(spark, folder)
+    drain(whole_sales_writer(stream_table(spark, data_dir, "api_responses"), warehouse, f"{folder}/_checkpoint"))
+    orders, lines = warehouse.read_together(ORDERS_TABLE, ITEMS_TABLE)
+    both = orders.select("fetch_id", "total_amount").unionByName(lines, allowMissingColumns=True)
+    return both.groupBy("fetch_id").agg(
+        F.count_if(F.col("position").isNull()).alias("orders"),
+        F.count("position").alias("lines"),
+        sum_to_cents(F.col("total_amount")).alias("order_amount"),
+        sum_to_cents(F.col("total_price")).alias("line_amount"),
+    )

@@ -1,11 +1,15 @@
 """Writers that keep their progress beside their output, and running one until it has caught up."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse import storage
 from tillhouse.functions.json import accept_repeated_keys
+from tillhouse.sinks.warehouse import Load, Warehouse
+from tillhouse.tasks import NO_RETRIES, Retries
 
 
 def append_writer(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -20,6 +24,39 @@ def batch_writer(rows: DataFrame, path: str, on_batch: Callable[[DataFrame, int]
     return rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", _progress(path))
 
 
+def loading_writer(
+    rows: DataFrame,
+    checkpoint: str,
+    warehouse: Warehouse,
+    mark: str,
+    write: Callable[[DataFrame, Load], None],
+    retries: Retries = NO_RETRIES,
+) -> DataStreamWriter:
+    """Make what `write` does with each batch one load of the warehouse, exactly once across restarts.
+
+    The load also sets `mark` to the stream's id and the batch's number. That is one high-water mark for
+    all tables that it changes, and it tells whether a batch that comes again after a stop is in them.
+    """
+    spark = rows.sparkSession
+
+    def reached(number: int) -> str | None:
+        if number < 0 or not storage.exists(spark, f"{checkpoint}/metadata"):
+            return None
+        return f"{json.loads(storage.read_text(spark, f'{checkpoint}/metadata'))['id']}:{number}"
+
+    def load_batch(batch: DataFrame, number: int) -> None:
+        if warehouse.mark(mark) != reached(number):
+            with warehouse.load({mark: reached(number)}, retries) as load:
+                write(batch, load)
+
+    # Spark notes a batch as done after it is loaded, so the warehouse may be one ahead.
+    noted = max(map(int, filter(str.isdigit, storage.list_names(spark, f"{checkpoint}/commits"))), default=-1)
+    if warehouse.mark(mark) not in (reached(noted), reached(noted + 1)):
+        raise ValueError(f"the warehouse and the progress in {checkpoint} do not belong together")
+    accept_repeated_keys(spark)
+    return rows.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process all input that has arrived, then stop. A failure is raised."""
     query = writer.trigger(availableNow=True).start()

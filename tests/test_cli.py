@@ -10,6 +10,7 @@ from tests.comparing import assert_as_expected, rows_of
 from tillhouse import cli, workspace
 from tillhouse.reports.trading import payment_method_mix
 from tillhouse.sinks.versioned import VersionedTable
+from tillhouse.sinks.warehouse import ParquetWarehouse
 
 
 @pytest.fixture(autouse=True)
@@ -46,10 +47,22 @@ def test_a_wrong_call_is_refused(arguments):
         cli.main(["run", *arguments])
 
 
-def test_hourly_starts_load_a_response_once(spark, tmp_path, load_options):
+def test_a_warehouse_is_loaded_once_queried_archived_and_tidied(spark, tmp_path, load_options, capsys):
+    def printed(*arguments: str) -> list[str]:
+        cli.main(arguments)
+        return capsys.readouterr().out.splitlines()
+
+    live, archive, count = f"{tmp_path}/warehouse", f"{tmp_path}/archive", "SELECT count(*) AS n FROM orders_table"
     for _ in range(2):
-        cli.main(["hourly", *load_options, "--retries=0", f"--warehouse={tmp_path}/warehouse"])
-    assert spark.read.parquet(f"{tmp_path}/warehouse/orders_table").count() == 1
+        cli.main(["hourly", *load_options, "--retries=0", f"--warehouse={live}"])
+    (folder,) = printed("folders", live, "orders_table")
+    assert spark.read.parquet(folder).count() == 1
+
+    cli.main(["archive", live, archive, "--before=2024-08-01"])
+    cli.main(["compact", live])
+    asked = [(live, count), (live, count, "--release=1"), (archive, count)]
+    assert [printed("sql", *question)[3] for question in asked] == ["|  0|", "|  1|", "|  1|"]
+    assert folder.rpartition("/")[0] in printed("retired", live, "--keep-versions=1")
 
 
 def test_database_settings_come_from_the_environment(spark, load_options, monkeypatch):
@@ -75,7 +88,7 @@ def test_a_folder_of_source_files_is_published(spark, tmp_path):
     cli.main(["publish", f"{tmp_path}/source", f"{tmp_path}/curated"])
 
     def published(table: str, column: str) -> list:
-        return [value for (value,) in rows_of(spark.read.parquet(f"{tmp_path}/curated/{table}"), column)]
+        return [value for (value,) in rows_of(ParquetWarehouse(spark, f"{tmp_path}/curated").read(table), column)]
 
     assert published("cafes", "avg_seats") == [5, 50]
     assert published("menu_items", "margin_percentage") == [66.67]

@@ -5,17 +5,18 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import find_jobs
+from tillhouse.plans.archive import archive_before
 from tillhouse.plans.compaction import compact
 from tillhouse.plans.curated import publish_folder
 from tillhouse.plans.extract import poll_tills
 from tillhouse.plans.hourly import run_waiting_hours
-from tillhouse.plans.landing_folder import reload_landing_folder
+from tillhouse.plans.landing_folder import load_new_files, reload_landing_folder
 from tillhouse.plans.raw_layer import convert_csv_folder
 from tillhouse.plans.warehouse import Sources, load_warehouse
 from tillhouse.session import build_session
@@ -59,11 +60,28 @@ def _hourly(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_waiting_hours(spark, _sources(arguments), arguments.landing, warehouse, retries)
 
 
-def _reload(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    files = reload_landing_folder(spark, arguments.landing, ParquetWarehouse(spark, arguments.warehouse))
+def _load_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    load = reload_landing_folder if arguments.command == "reload" else load_new_files
+    files = load(spark, arguments.landing, ParquetWarehouse(spark, arguments.warehouse))
     return files.groupBy("file_name", "status").count().orderBy("file_name", "status")
 
 
+def _archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    live, archive = (ParquetWarehouse(spark, root) for root in (arguments.warehouse, arguments.archive))
+    archive_before(live, archive, arguments.before)
+
+
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    release = ParquetWarehouse(spark, arguments.warehouse).release(arguments.release)
+    for name in release.tables:
+        release.read(name).createOrReplaceTempView(f"`{name}`")
+    return spark.sql(arguments.query)
+
+
+def _folders(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(*ParquetWarehouse(spark, arguments.warehouse).release().paths(arguments.table), sep="\n")
+
+
 def _convert(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return convert_csv_folder(spark, arguments.source, ParquetWarehouse(spark, arguments.raw))
 
@@ -73,13 +91,23 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    states = compact(VersionedTable.open(spark, arguments.table))
+    warehouse = ParquetWarehouse(spark, arguments.path)
+    if tables := warehouse.release().tables:
+        for table in tables:
+            warehouse.compact(table)
+        return
+    states = compact(VersionedTable.open(spark, arguments.path))
     before, after = (sum(found.files for found in state.values()) for state in states)
     print(f"{before} files before, {after} after")
 
 
 def _retired(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    for folder in VersionedTable.open(spark, arguments.table).retired_folders(arguments.keep_versions):
+    release = ParquetWarehouse(spark, arguments.path).release()
+    if release.tables:
+        folders = release.unlisted_paths(arguments.keep_versions - 1)
+    else:
+        folders = VersionedTable.open(spark, arguments.path).retired_folders(arguments.keep_versions)
+    for folder in folders:
         print(folder)
 
 
@@ -131,9 +159,25 @@ def _parser() -> argparse.ArgumentParser:
     hourly.add_argument("--retries", type=int, default=Retries.count)
     hourly.add_argument("--retry-delay", type=float, default=Retries.delay_seconds, metavar="SECONDS")
 
-    reload = command("reload", _reload, "rebuild both facts from a folder of landed JSON files")
-    reload.add_argument("landing")
-    reload.add_argument("warehouse")
+    summaries = {"reload": "rebuild both facts from", "ingest": "append to both facts what is new in"}
+    for name, summary in summaries.items():
+        files = command(name, _load_files, f"{summary} a folder of landed JSON files")
+        files.add_argument("landing")
+        files.add_argument("warehouse")
+
+    archive = command("archive", _archive, "move old orders with their lines to another warehouse")
+    archive.add_argument("warehouse")
+    archive.add_argument("archive")
+    archive.add_argument("--before", type=date.fromisoformat, required=True, help="the first UTC day that stays")
+
+    sql = command("sql", _sql, "run a query on the tables of a warehouse")
+    sql.add_argument("warehouse")
+    sql.add_argument("query")
+    sql.add_argument("--release", type=int, help="see the tables as an earlier release had them")
+
+    folders = command("folders", _folders, "name the folders that hold a table's rows, for other readers")
+    folders.add_argument("warehouse")
+    folders.add_argument("table")
 
     convert = command("convert", _convert, "convert a folder of CSV sources to raw Parquet")
     convert.add_argument("source")
@@ -143,10 +187,10 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("source", help="holds cafes.csv, menu_items.csv and the sales' JSON files")
     publish.add_argument("curated")
 
-    command("compact", _compact, "merge the small files of a versioned table").add_argument("table")
+    command("compact", _compact, "merge the small files of a warehouse or versioned table").add_argument("path")
 
-    retired = command("retired", _retired, "name the folders of a versioned table that may be removed")
-    retired.add_argument("table")
+    retired = command("retired", _retired, "name the folders of either that may be removed while no load runs")
+    retired.add_argument("path")
     retired.add_argument("--keep-versions", type=int, default=2)
 
     command("list", None, "name the jobs that `run` can run")

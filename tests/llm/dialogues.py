@@ -49,7 +49,8 @@ def plain_repair(rows: list[tuple]) -> tuple[tuple, list[tuple]]:
         if fault in (None, "truncated"):
             edits += [(bool(fault), "K", [(role, text)])]
             edits += [(2 + bool(fault), "R", [(other, text)]) for other in ("user", "assistant")]
-        repairs = best((c + cost, a + edit, t + turn) for c, a, t in with_insertions(repairs) for cost, edit, turn in edits)
+        longer = [(c + cost, a + edit, t + turn) for c, a, t in with_insertions(repairs) for cost, edit, turn in edits]
+        repairs = best(longer)
     cost, audit, turns = min(r for r in with_insertions(repairs) if WELL_FORMED.fullmatch(initials(r[2])))
 
     numbers = {turn for turn, _, _ in rows if turn is not None}

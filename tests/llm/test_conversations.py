@@ -66,7 +66,8 @@ def test_the_editor_agrees_with_trying_every_sequence_of_edits():
             stays = [] if fault == "b" else [("K", flaw, initial), ("R", 2 + flaw, "u"), ("R", 2 + flaw, "a")]
             choices += [insertions, [("D", 3, ""), *stays]]
         repairs = (list(zip(*edits)) for edits in product(*choices, [*insertions, ("II", 4, "ua")]))
-        best = min((sum(costs), "".join(audit)) for audit, costs, roles in repairs if WELL_FORMED.fullmatch("".join(roles)))
+        valid = [(costs, audit) for audit, costs, roles in repairs if WELL_FORMED.fullmatch("".join(roles))]
+        best = min((sum(costs), "".join(audit)) for costs, audit in valid)
         path = editor.cheapest("".join(s[0] for s in symbols), "".join(s[1] for s in symbols))
         assert (path.cost, path.audit) == best
 

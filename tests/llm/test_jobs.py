@@ -29,7 +29,8 @@ COLUMNS = {
     "corpus_languages": "doc_id bigint, page_id bigint, language string, confidence double",
     "packed_pieces": """doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint,
         sequence_id bigint, offset bigint""",
-    "document_shards": "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int",
+    "document_shards": """doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint,
+        grown_shard int""",
     "nearest_vectors": "query_id bigint, rank int, vec_id bigint, score double",
     "backoff_scores": "doc_id bigint, n_words bigint, n_backed_off bigint, log10_score double, perplexity double",
     "whitened_embeddings": """vec_id bigint, component int, n bigint, deviation bigint, whitened double,
@@ -122,7 +123,7 @@ def test_whitened_embeddings(result):
     codes = np.floor(64 * POINTS).astype(int) + 1_000_000
     left, singular, _ = np.linalg.svd(codes - codes.mean(axis=0), full_matrices=False)
     deviations, found = ((90 * codes - codes.sum(axis=0)) ** 2).sum(axis=1), sorted(result("whitened_embeddings"))
-    assert [r[:4] for r in found] == [(n, component, 90, deviations[n]) for n in range(90) for component in range(1, 33)]
+    assert [r[:4] for r in found] == [(n, number, 90, deviations[n]) for n in range(90) for number in range(1, 33)]
     values = np.reshape([r.whitened for r in found], (90, 32))
     assert values * np.sign(values[0]) == pytest.approx(left[:, :32] * np.sign(left[0, :32]) * 90**0.5, abs=1e-8)
     assert [r.explained for r in found] == pytest.approx([*(singular**2 / (singular**2).sum())[:32]] * 90)

@@ -62,14 +62,16 @@ def test_the_posterior_is_that_of_bayes_rule_worked_out_plainly(spark):
     pages = [(n, prose(n, 2), hosts[n % 5], [None, "de", "it", "fr"][n % 4]) for n in range(10, 40)]
     votes = {}
     for page, text, _, declared in pages:
-        chances = [[2**-16, *[0.99 * own[one] / own.total() + 0.01 * 2**-16 for own in shares]] for one in trigrams(text)]
+        seen = [[2**-16, *[own[one] / own.total() for own in shares]] for one in trigrams(text)]
+        chances = 0.99 * np.array(seen) + 0.01 * 2**-16
         vote = np.prod(chances, axis=0) ** (1 / 3) * witness(declared, 0.9)
         votes[page] = vote / vote.sum()
     wanted = {}
     for page, _, host, _ in pages:
         prior = np.full(3, 1 / 3)
         for depth in range(4):
-            near = [p for p, _, other, _ in pages if p != page and other.split(".")[::-1][:depth] == host.split(".")[::-1][:depth]]
+            ending = {name: name.split(".")[::-1][:depth] for name in hosts}
+            near = [p for p, _, other, _ in pages if p != page and ending[other] == ending[host]]
             prior = (sum(votes[p] for p in near) + 5 * prior) / (len(near) + 5)
         posterior = votes[page] * prior * witness(host.split(".")[-1], 0.7)
         wanted[page, codes[posterior.argmax()]] = posterior.max() / posterior.sum()

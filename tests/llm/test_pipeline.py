@@ -37,7 +37,8 @@ def test_each_stage_takes_effect(spark):
     assert ids("mixing").total() > ids("secrets").total()
     assert Counter(r.doc_id for r in seen["packing"] if r.piece == 0) == ids("mixing")
 
-    tokenizer, wanted, packed = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"), Counter(), Counter()
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
+    wanted, packed = Counter(), Counter()
     for r in seen["mixing"]:
         tokens = (*tokenizer.encode(r.text, add_special_tokens=False).ids, 0)
         wanted.update((r.doc_id, tokens[start : start + CAPACITY]) for start in range(0, len(tokens), CAPACITY))

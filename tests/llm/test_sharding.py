@@ -50,7 +50,8 @@ def plain_shards(rows: list[tuple], shards: int) -> dict[str, int]:
 def test_the_tree_is_that_of_plain_weighted_medians(spark):
     rows = [row(n, prose(n % 150, 1 + (n % 150) ** 2 % 211), "ed"[n % 2], f"s{n % 5}") for n in range(200)]
     shards = plain_shards(rows, 7)
-    assert tuples(assign_shards(table(spark, rows), 7), "doc_id", "shard") == ordered((r[0], shards[r[1]]) for r in rows)
+    found = assign_shards(table(spark, rows), 7)
+    assert tuples(found, "doc_id", "shard") == ordered((r[0], shards[r[1]]) for r in rows)
 
 
 def test_equal_texts_share_a_shard_and_the_others_are_even(spark, settings):

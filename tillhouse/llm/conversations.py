@@ -214,7 +214,8 @@ def _edited(segments: DataFrame, costs: Costs) -> DataFrame:
 
     edits = F.arrow_udf(edit, "audit string, cost long, steps array<struct<edit: string, source: int, role: string>>")
     edited = segments.withColumn("edits", edits("initials", "faults", "entry", "goal"))
-    return edited.select(*segments.columns, "edits.audit", "edits.cost", F.transform("edits.steps", turn).alias("repaired"))
+    repaired = F.transform("edits.steps", turn).alias("repaired")
+    return edited.select(*segments.columns, "edits.audit", "edits.cost", repaired)
 
 
 def _steps(audit: str, initials: str, state: int) -> Iterator[tuple[str, int | None, str | None]]:

@@ -163,7 +163,8 @@ class _Scanner:
             if template < self.n_phrases:
                 phrases += [(label, end - length, end) for end, length, _ in own]
             else:
-                notices += [_Notice(label, c.start, c.end, c.covered / size, c.covered) for c in self._chains(own, size)]
+                for covered, start, end, _ in self._chains(own, size):
+                    notices.append(_Notice(label, start, end, covered / size, covered))
         notices = [notice[:4] for notice in _unrivalled(notices)]
         return tuple(sorted(found, key=lambda place: (place[1:3], place[0])) for found in (phrases, notices))
 

@@ -208,7 +208,8 @@ class _Index:
 
         def meet(probing: DataFrame, indexed: DataFrame) -> DataFrame:
             partner = F.struct("node", "size", "reach", "label").alias("partner")
-            met = probing.join(indexed.where(self.indexed()).select("signature", *sizes, partner), ["signature", *sizes])
+            key = ["signature", *sizes]
+            met = probing.join(indexed.where(self.indexed()).select(*key, partner), key)
             return self._within_reach(met.where(F.col("label") != F.col("partner.label")))
 
         sizes = {"across": F.col("outsiders"), "down": F.least("posted", F.lit(partners))}

@@ -99,7 +99,8 @@ class Editor:
         initial, fault = symbol
         flaw = self.costs.truncated * (fault == TRUNCATED)
         found = []
-        for audit, cost, at in (Path("", 0, state), Path(INSERT, self.costs.insert, after_role(state, due_role(state)))):
+        inserted = Path(INSERT, self.costs.insert, after_role(state, due_role(state)))
+        for audit, cost, at in (Path("", 0, state), inserted):
             found.append(Path(audit + DELETE, cost + self.costs.delete, at))
             if fault not in (BLANK, DUPLICATE):
                 found.append(Path(audit + REROLE, cost + flaw + self.costs.rerole, after_role(at, due_role(at))))

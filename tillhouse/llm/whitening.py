@@ -60,7 +60,8 @@ class Whitening:
         whole, rest = ([divmod(total, self.n)[part] for total in self.sums] for part in (0, 1))
         scaled = F.zip_with(codes, _longs(whole), lambda code, mean: F.try_multiply(code - mean, F.lit(self.n)))
         centred = F.zip_with(scaled, _longs(rest), F.try_subtract)
-        return F.aggregate(centred, F.lit(0).cast("long"), lambda total, one: F.try_add(total, F.try_multiply(one, one)))
+        zero = F.lit(0).cast("long")
+        return F.aggregate(centred, zero, lambda total, one: F.try_add(total, F.try_multiply(one, one)))
 
 
 def quantise(vectors: DataFrame, steps: float = STEPS, zero_point: int = 0) -> DataFrame:

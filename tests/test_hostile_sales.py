@@ -83,8 +83,9 @@ def test_correcting_a_huge_amount_gives_the_cents_back(spark, huge_dir, tables,
 
 def test_several_huge_amounts_leave_no_trace_once_they_are_corrected(spark, tables, tmp_path):
     def revenues(number: int, amounts: dict[int, float]) -> list[list]:
-        sales = [response(10 * number + key, {"order": order(key, total_amount=amount)}) for key, amount in amounts.items()]
-        data_dir, jobs = tables(api_responses=sales), {"stream_corrected_cafe_totals": "revenue", "refresh_daily_sales": "revenue_after"}
+        orders = [order(key, total_amount=amount) for key, amount in amounts.items()]
+        data_dir = tables(api_responses=[response(10 * number + sold["id"], {"order": sold}) for sold in orders])
+        jobs = {"stream_corrected_cafe_totals": "revenue", "refresh_daily_sales": "revenue_after"}
         return [rows_of(JOBS[job](spark, data_dir, str(tmp_path / job)), column) for job, column in jobs.items()]
 
     assert revenues(1, {1: 1e25, 2: 3e30, 3: 1.7e308, 4: -1.7e308}) == [[(1e25 + 3e30,)]] * 2

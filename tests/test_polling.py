@@ -90,9 +90,9 @@ def answer_from(connection: io.IOBase):
     return urlopen
 
 
-@pytest.mark.parametrize("start", [b"HTTP/1.1 200 ", b"HTTP/1.1 200 OK\r\n\r\n", b"HTTP/1.1 200 OK\r\nContent-Length: 9999\r\n\r\n"])
+@pytest.mark.parametrize("start", [b"", b"OK\r\n\r\n", b"OK\r\nContent-Length: 9999\r\n\r\n"])
 def test_an_answer_that_drips_is_given_up_at_the_deadline(monkeypatch, start):
-    with Drip(start) as connection:
+    with Drip(b"HTTP/1.1 200 " + start) as connection:
         monkeypatch.setattr("urllib.request.urlopen", answer_from(connection))
         began = time.monotonic()
         assert _ask("https://till.example/", http_get, 0.3)["error"] == "TimeoutError: no whole answer in 0.3 seconds"

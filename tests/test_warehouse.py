@@ -312,7 +312,8 @@ def test_a_landing_folder_is_reloaded_with_its_broken_files_set_aside(spark, tmp
 
 
 def test_numbers_in_new_fields_keep_every_digit(spark, tmp_path):
-    values = ["0.12345678901234567890123", "1e400", "0.0001", "12345678.5", "-0", "1" * 45, '[1.50,{"a\\"1":-2E-7},"3.0"]']
+    values = ["0.12345678901234567890123", "1e400", "0.0001", "12345678.5", "-0", "1" * 45]
+    values.append('[1.50,{"a\\"1":-2E-7},"3.0"]')
     fields = ", ".join(f'"f{number}": {value}' for number, value in enumerate(values))
     body = f'{{"order": {{"id": 1, {fields}, "text": "1.0 \\\\"}}, "items": [{{{fields}}}]}}'
     warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))

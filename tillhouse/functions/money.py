@@ -56,7 +56,8 @@ def with_fresh_excess(totals: DataFrame, name: str, rows: DataFrame, amount: str
     units = F.sum((value / F.col("unit")).try_cast("long").cast("decimal(28)")).cast("double")
     magnitudes = huge.groupBy("_key", "unit").agg(F.coalesce(units * F.col("unit"), F.sum(value)).alias("total"))
     in_order = F.sort_array(F.collect_list(F.struct("unit", "total")), asc=False)["total"]
-    fresh = magnitudes.groupBy("_key").agg(F.aggregate(in_order, F.lit(0.0), lambda total, one: total + one).alias("_fresh"))
+    summed = F.aggregate(in_order, F.lit(0.0), lambda total, one: total + one)
+    fresh = magnitudes.groupBy("_key").agg(summed.alias("_fresh"))
     joined = totals.select("*", key).join(fresh, "_key", "left")
     return joined.withColumn(f"{name}_excess", F.coalesce("_fresh", F.lit(0.0))).drop("_key", "_fresh")
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_to_cents
+from tillhouse.functions.times import month_label, utc_date
 from tillhouse.operators.enrich import enrich_order_items, enrich_orders
 from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.layout import for_partitioned_write
@@ -80,7 +81,8 @@ def all_sales(live: ParquetWarehouse, archive: ParquetWarehouse) -> dict[str, Da
         stores["archive"] = archive.release(json.loads(mark)["archive"] if mark else 0)
 
     def fact(table: str) -> DataFrame:
-        parts = [one.read(table).withColumn("store", F.lit(name)) for name, one in stores.items() if table in one.tables]
+        holding = {name: release for name, release in stores.items() if table in release.tables}
+        parts = [release.read(table).withColumn("store", F.lit(name)) for name, release in holding.items()]
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     return {table: fact(table) for table in FACTS}
@@ -98,8 +100,8 @@ class _Move:
     @classmethod
     def planned(cls, live: Release, archive: Release, cut_off: str) -> "_Move":
         stores = [one for one in (live, archive) if ORDERS_TABLE in one.tables]
-        orders = reduce(DataFrame.union, [one.read(ORDERS_TABLE).select("id", "order_date") for one in stores])
-        old = materialise(_months(orders.where(F.col("order_date") < cut_off), "moves_to"), "old-orders")
+        orders = reduce(DataFrame.union, [one.read(ORDERS_TABLE).select("id", "created_at") for one in stores])
+        old = materialise(_months(orders.where(_before(cut_off)), "moves_to"), "old-orders")
         move = cls(live, cut_off, old, {})
 
         def holding(table: str) -> frozenset[str]:
@@ -127,12 +129,16 @@ class _Move:
     def _judged(self, table: str, rows: DataFrame) -> DataFrame:
         """The rows with the month of the archive that each `moves_to`, or null if it stays."""
         if table == ORDERS_TABLE:
-            return rows.withColumn("moves_to", F.when(F.col("order_date") < self.cut_off, _month()))
+            return rows.withColumn("moves_to", F.when(_before(self.cut_off), _month()))
         return salted_lookup(rows, self.old, "order_id")
 
 
+def _before(day: str) -> Column:
+    return F.col("created_at") < F.lit(f"{day}T00:00:00Z").cast("timestamp")
+
+
 def _month() -> Column:
-    return F.substring_index("order_date", "-", 2)
+    return month_label(utc_date(F.col("created_at")))
 
 
 def _months(orders: DataFrame, name: str) -> DataFrame:
@@ -157,7 +163,8 @@ def archive_old_sales(
     folder = output_dir or new_folder(spark, "sales")
     live, archive = (ParquetWarehouse(spark, f"{folder}/{store}") for store in ("live", "archive"))
     if not live.release().tables:
-        store_history(read_table(spark, data_dir, "sales_orders"), read_table(spark, data_dir, "sales_orders_items"), live)
+        orders, items = (read_table(spark, data_dir, name) for name in ("sales_orders", "sales_orders_items"))
+        store_history(orders, items, live)
     for cut_off in cut_offs:
         archive_before(live, archive, cut_off)
 

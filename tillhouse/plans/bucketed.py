@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import compute_once
 from tillhouse.operators.enrich import enrich_order_items
 from tillhouse.operators.history import distinct_orders
 from tillhouse.sinks.releases import Layout
@@ -62,7 +63,8 @@ class BucketedSales:
             stored, buckets = release.read(ORDERS_TABLE), release.table(LINES_TABLE).layout.buckets
             crowded = _crowded_orders(items, items.count(), buckets)
             grown = stored.where(F.col("part") == 0).drop("part").join(F.broadcast(crowded), "order_id", "left_semi")
-            unknown = _headers(orders).withColumn("part", F.lit(0)).join(stored, KEY, "left_anti").drop("part")
+            # If Spark saw that the part is constant, it would join on the id alone and shuffle the stored orders.
+            unknown = compute_once(_headers(orders), "part", F.lit(0)).join(stored, KEY, "left_anti").drop("part")
             copies = _in_parts(unknown.unionByName(grown), crowded.unionByName(release.read(PARTS_TABLE)))
             _store(load.append, copies.join(stored, KEY, "left_anti"), items, crowded, buckets)
 

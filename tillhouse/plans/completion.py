@@ -26,10 +26,10 @@ PLACEHOLDER = "placeholder"
 
 def completed_menu(menu: DataFrame, exports: DataFrame, lines: DataFrame) -> DataFrame:
     """The enriched menu with `origin` and `restored_from`, and a row for each `menu_item_id` of `lines`."""
-    listings = exports.select(*menu.columns, F.col("exported_at").alias("restored_from"))
-    last_listings = listings.groupBy("id").agg(F.max_by(F.struct("*"), "restored_from").alias("last")).select("last.*")
-    restored = enrich_menu(last_listings).withColumn("origin", F.lit(RESTORED))
-    missing = _unlisted(lines.select("menu_item_id"), menu).join(restored, "id", "left")
+    unlisted = materialise(_unlisted(lines.select("menu_item_id"), menu), "unlisted")
+    listings = exports.join(unlisted, "id").select(*menu.columns, F.col("exported_at").alias("restored_from"))
+    last = listings.groupBy("id").agg(F.max_by(F.struct("*"), "restored_from").alias("listing")).select("listing.*")
+    missing = unlisted.join(enrich_menu(last).withColumn("origin", F.lit(RESTORED)), "id", "left")
     return _with_missing(enrich_menu(menu), missing.fillna({"origin": PLACEHOLDER}))
 
 
@@ -41,7 +41,7 @@ def completed_cafes(cafes: DataFrame, menu: DataFrame, orders: DataFrame) -> Dat
 
 def _unlisted(keys: DataFrame, dimension: DataFrame) -> DataFrame:
     """The ids that the dimension lacks. They are made distinct first, so a best seller is one row."""
-    return keys.toDF("id").dropna().distinct().exceptAll(dimension.select("id"))
+    return keys.toDF("id").dropna().distinct().join(dimension, "id", "left_anti")
 
 
 def _with_missing(current: DataFrame, missing: DataFrame) -> DataFrame:
@@ -78,6 +78,6 @@ def complete_dimensions(spark: SparkSession, data_dir: str, output_dir: str | No
         )
 
     cafes = cafes.withColumn("restored_from", F.lit(None).cast("timestamp"))
-    return listed(MENU_TABLE, menu, "price_category", distinct_lines(lines, "menu_item_id"), "menu_item_id").union(
-        listed(CAFES_TABLE, cafes, "establishment_type", distinct_orders(orders, "establishment_id"), "establishment_id")
-    )
+    lines, orders = distinct_lines(lines, "menu_item_id"), distinct_orders(orders, "establishment_id")
+    items = listed(MENU_TABLE, menu, "price_category", lines, "menu_item_id")
+    return items.union(listed(CAFES_TABLE, cafes, "establishment_type", orders, "establishment_id"))

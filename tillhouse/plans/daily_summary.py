@@ -28,6 +28,7 @@ def refresh_summary(summary: VersionedTable, orders: VersionedTable) -> None:
     after which a job stopped early.
     """
     sign, amount = F.col("sign"), F.col("total_amount")
+    huge = F.bool_or(is_huge(amount)).alias("huge")
 
     def dated(rows: DataFrame) -> DataFrame:
         return compute_once(rows, "order_date", utc_date(parse_time(F.col("created_at")))).dropna(subset=list(CAFE_DAY))
@@ -41,7 +42,7 @@ def refresh_summary(summary: VersionedTable, orders: VersionedTable) -> None:
         increments = (
             dated(changes)
             .groupBy(*CAFE_DAY)
-            .agg(F.sum(sign).alias("orders"), *split_sum(sign * amount, "revenue"), F.bool_or(is_huge(amount)).alias("huge"))
+            .agg(F.sum(sign).alias("orders"), *split_sum(sign * amount, "revenue"), huge)
             .where("orders != 0 or revenue != 0 or huge")
         )
         add_to_totals(summary, increments, CAFE_DAY, orders.current.version, finish)

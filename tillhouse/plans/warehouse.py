@@ -139,11 +139,13 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 def table_totals(warehouse: Warehouse) -> DataFrame:
     """Rows and the control sum of each whole table, also of an empty one."""
-    totals = [
-        rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"), sum_to_cents(rows[value]).alias("value_sum"))
-        for (table, (_, value)), rows in zip(MEASURES.items(), warehouse.read_together(*MEASURES))
-    ]
-    return reduce(DataFrame.union, totals)
+
+    def totals(table: str, rows: DataFrame) -> DataFrame:
+        _, value = MEASURES[table]
+        control_sum = sum_to_cents(F.col(value)).alias("value_sum")
+        return rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"), control_sum)
+
+    return reduce(DataFrame.union, map(totals, MEASURES, warehouse.read_together(*MEASURES)))
 
 
 def orders_by_date(warehouse: Warehouse) -> DataFrame:

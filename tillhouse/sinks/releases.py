@@ -11,7 +11,7 @@ a table's folder directly fails instead of showing the rows of all releases.
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
@@ -146,9 +146,12 @@ class Release:
         listed = {path for release in releases for name in release.tables for path in release.paths(name)}
         in_use = {path.rpartition("/")[0] for path in listed}
 
-        def unlisted(folder: str) -> list[str]:
-            paths = [f"{folder}/{name}" for name in storage.list_names(self.spark, folder) if "=" in name]
-            return [found for path in paths if path not in listed for found in (unlisted(path) if path in in_use else [path])]
+        def unlisted(folder: str) -> Iterator[str]:
+            for path in (f"{folder}/{name}" for name in storage.list_names(self.spark, folder) if "=" in name):
+                if path in in_use:
+                    yield from unlisted(path)
+                elif path not in listed:
+                    yield path
 
         return [path for name in self.tables for path in unlisted(_data_folder(self.root, name))]
 

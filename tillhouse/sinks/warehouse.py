@@ -29,7 +29,9 @@ class Load(Protocol):
 class Warehouse(Protocol):
     """What a load needs of its target; met by `ParquetWarehouse` and `Database`."""
 
-    def load(self, marks: Mapping[str, str] | None = None, retries: Retries = NO_RETRIES) -> AbstractContextManager[Load]:
+    def load(
+        self, marks: Mapping[str, str] | None = None, retries: Retries = NO_RETRIES
+    ) -> AbstractContextManager[Load]:
         """Readers see the block's changes and the new `marks` all at once when it ends, or never if it fails.
 
         A mark says how far some input has been loaded. The load fails if another has moved one of its
@@ -66,7 +68,9 @@ class ParquetWarehouse:
 
     def release(self, number: int | None = None) -> Release:
         """All tables as they are now, or as an earlier release had them."""
-        return Release.latest(self.spark, self.root) if number is None else Release.numbered(self.spark, self.root, number)
+        if number is None:
+            return Release.latest(self.spark, self.root)
+        return Release.numbered(self.spark, self.root, number)
 
     @contextmanager
     def load(self, marks: Mapping[str, str] | None = None, retries: Retries = NO_RETRIES) -> Iterator["ParquetLoad"]:
@@ -132,7 +136,7 @@ class ParquetLoad:
         for name, written, superseded in self.changes:
             if superseded is not None and (stored := tables.get(name)):
                 if not written.fits(stored):
-                    raise ValueError(f"{name} has other columns or another layout: {stored.schema.names}, {stored.layout}")
+                    raise ValueError(f"{name} has other columns or layout: {stored.schema.names}, {stored.layout}")
                 if not superseded <= stored.folders:
                     raise RuntimeError(f"another load has rewritten {name}")
                 written = replace(stored, folders=stored.folders - superseded | written.folders)

@@ -16,6 +16,11 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Without its native library, Hadoop starts a process for each checksum file and renamed checkpoint.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

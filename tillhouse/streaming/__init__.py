@@ -3,8 +3,8 @@
 Sales reach the feed days late and may be corrected at any time, so no job uses a watermark, which
 would drop them, nor Spark's state store, which without one grows for ever. What a job must remember
 is in Parquet tables partitioned by day or id, and a batch reads and rewrites only the partitions it
-touches. Each table commits the batch's number with its rows, so a batch that is replayed after a
-stop counts once.
+touches. Each table, or set of tables that change in step, commits the batch's number with its rows,
+so a batch that is replayed after a stop counts once.
 
 Every job comes as a `*_writer`, to start with any trigger, and as a function of
 `(spark, data_dir, output_dir)` that works off what has arrived and returns the stored result.

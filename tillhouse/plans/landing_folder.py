@@ -72,11 +72,13 @@ def load_new_files(spark: SparkSession, root: str, warehouse: Warehouse) -> Data
 def _store(documents: DataFrame, write: Callable[[str, DataFrame], None]) -> DataFrame:
     """Write the four tables' rows, and return those of `read_files`."""
     files = _decoded(documents)
+    # A file that came in pieces is loaded if any of them is.
+    status = F.max_by("status", F.col("status") == LOADED).alias("status")
     tables = {
         ORDERS_TABLE: enrich_orders(files.where(F.col("order").isNotNull()).select("file_id", "order.*")),
         ITEMS_TABLE: enrich_order_items(files.select("file_id", F.inline("items"))),
         BROKEN_FILES_TABLE: files.where(F.col("status") == BROKEN).select("file_id", "file_name", "path"),
-        READ_FILES_TABLE: files.drop("order", "items"),
+        READ_FILES_TABLE: files.groupBy("file_id", "file_name", *_IDENTITY).agg(status),
     }
     run_together(files.sparkSession, {name: partial(write, name, rows) for name, rows in tables.items()})
     return tables[READ_FILES_TABLE]

@@ -131,7 +131,7 @@ class Release:
         if layout.buckets:
             pattern = f"{base}/{{{','.join(folders)}}}"
             return read_buckets(self.spark, pattern, table.schema, layout.bucket_by, layout.buckets)
-        reader = self.spark.read.schema(table.schema).option("basePath", base)
+        reader = self.spark.read.schema(table.schema).options(**{"basePath": base} if layout.partition_by else {})
         return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*map(named, table.schema.names))
 
     def located(self, name: str) -> DataFrame:

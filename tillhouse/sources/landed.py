@@ -1,4 +1,4 @@
-"""Sales that were landed as a pair of JSON documents, given as one row per file.
+"""Sales that were landed as a pair of JSON documents, given as rows of files.
 
 The files may be the `landed_files` table, a stream of it, or read from a folder.
 """
@@ -11,6 +11,7 @@ from tillhouse import schemas
 from tillhouse.functions.json import decode
 from tillhouse.operators.columns import compute_once
 from tillhouse.operators.layout import for_decoding
+from tillhouse.sources.arrays import PIECE_BYTES, read_in_pieces
 from tillhouse.sources.listing import list_files, read_files
 
 # The two files of a landed sale.
@@ -29,9 +30,13 @@ def read_landing_folder(spark: SparkSession, root: str, listed: DataFrame | None
     """Those files, or only the `listed` ones, with `file_id`, `file_name` and their text as `content`.
 
     A file in a folder that is named by a number has that number as its id, any other a hash of its
-    folder.
+    folder. A large items file comes as several rows, each with some of its items.
     """
-    files = read_files(list_landing_folder(spark, root) if listed is None else listed, root)
+    listed = list_landing_folder(spark, root) if listed is None else listed
+    large = F.col("path").endswith(ITEMS_FILE) & (F.col("size") > PIECE_BYTES)
+    files = read_files(listed.where(~large), root)
+    if listed.where(large).count():
+        files = files.unionByName(read_in_pieces(listed.where(large), root, PIECE_BYTES))
     folder = F.regexp_replace("path", r"/?[^/]*\z", "")
     return files.withColumns(
         {

@@ -27,6 +27,8 @@ FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
 SENTENCE_ENDS = (".", "!", "?")
 
 _WHITE_SPACE = " \t\n\v\f\r"
+# Spark samples the sort key on the driver to find the ranges, so the key holds no whole text.
+_SORTED_CHARACTERS = 48
 _ILLEGAL_PAIR = "(?!su|ua|au).(?=.)"
 
 _WAY = pa.struct([("entry", pa.int64()), ("goal", pa.int64()), ("cost", pa.int64()), ("turns", pa.int64())])
@@ -92,9 +94,10 @@ def repair_conversations(rows: DataFrame, costs: Costs = Costs(), segment_bytes:
     as a blank or duplicate one must be. Empty turns may be inserted anywhere. Of equally cheap repairs
     the one with the ASCII-least audit is taken.
 
-    Rows go by turn, null first, and ties by role and then text, so a repeated row is a duplicate. A
-    null text is blank, a null role is none of the three, and the rows without an id are one
-    conversation. Texts and conversations may have any length. An empty table gives no rows.
+    Rows go by turn, null first. Ties go by role and then by text, or by its hash if two begin alike,
+    so a repeated row is a duplicate. A null text is blank, a null role is none of the three, and the
+    rows without an id are one conversation. Texts and conversations may have any length. An empty
+    table gives no rows.
     """
     numbered = rows.select(
         "conv_id",
@@ -128,7 +131,8 @@ def _with_faults(rows: DataFrame) -> DataFrame:
 
 def _segments(rows: DataFrame, segment_bytes: int) -> DataFrame:
     """Runs of one conversation's `rows`, numbered in order, with one letter for each row's role and fault."""
-    order, fields = ["conv_id", "turn", "role", "text", "row"], ["turn", "role", "text", "fault"]
+    order = ["conv_id", "turn", "role", F.substring("text", 1, _SORTED_CHARACTERS), F.xxhash64("said"), "row"]
+    fields = ["turn", "role", "text", "fault"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

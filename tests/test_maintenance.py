@@ -240,4 +240,4 @@ def test_each_row_is_either_clean_or_quarantined(spark, awkward, awkward_dir, ou
     for name in CHECKS:
         ids = sorted({row["id"] for row in awkward[name]})
         expected = [(n, "quarantined" if (name, n) in listed else "clean") for n in ids]
-        assert rows_of(spark.read.parquet(f"{out}/{name}"), "id", "status") == expected
+        assert rows_of(ParquetWarehouse(spark, out).read(name), "id", "status") == expected

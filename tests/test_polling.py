@@ -41,6 +41,8 @@ def test_each_till_is_asked_once_and_errors_are_kept(spark, tmp_path):
 
 def test_a_completed_poll_is_not_made_again(spark, tmp_path):
     tills = frame(spark, "url string", [(f"till-{n}",) for n in range(40)])
+    # What a poll that was stopped leaves behind.
+    (tmp_path / "poll=a" / "attempt=1" / "_temporary").mkdir(parents=True)
     first, again, later = (
         rows_of(poll_tills(tills, str(tmp_path), poll_id, made_up_network())) for poll_id in "aab"
     )

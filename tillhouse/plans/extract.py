@@ -21,14 +21,16 @@ def poll_tills(
     """Ask every till's `url` for its current sale, and store each answer or error once.
 
     A poll that was completed under the same id is not made again, so a retried run cannot swap its
-    sales for newer ones. Returns the stored poll.
+    sales for newer ones. One that was stopped is made again in a new folder. Returns the stored poll.
     """
     spark = tills.sparkSession
     folder = f"{responses_dir}/poll={storage.plain_name(poll_id)}"
     answers = request_sales(tills, fetch, timeout)
-    if not storage.exists(spark, f"{folder}/_SUCCESS"):
-        answers.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(answers.schema).parquet(folder)
+    attempt = len(storage.list_names(spark, folder))
+    if not storage.exists(spark, f"{folder}/attempt={attempt}/_SUCCESS"):
+        attempt += 1
+        answers.write.parquet(f"{folder}/attempt={attempt}")
+    return spark.read.schema(answers.schema).parquet(f"{folder}/attempt={attempt}")
 
 
 def land_run(responses: DataFrame, landing_dir: str) -> str:

@@ -10,6 +10,8 @@ from tillhouse.functions.rules import fewest_seats
 from tillhouse.functions.text import parse_flag, parse_number
 from tillhouse.functions.times import parse_time
 from tillhouse.operators.enrich import AMENITIES, MENU_AMOUNTS
+from tillhouse.sinks.releases import Layout
+from tillhouse.sinks.warehouse import ParquetWarehouse
 from tillhouse.sources.tables import read_table
 from tillhouse.tasks import run_together
 from tillhouse.workspace import new_folder
@@ -44,24 +46,22 @@ def with_problems(rows: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
     return rows.withColumn("problems", F.array_compact(F.array(*found)))
 
 
-def quarantine(rows: DataFrame, checks: Mapping[str, Check], path: str) -> DataFrame:
-    """Store each distinct row under `status=clean` or `status=quarantined`; return the latter."""
+def quarantine(rows: DataFrame, checks: Mapping[str, Check], store: ParquetWarehouse, table: str) -> DataFrame:
+    """Replace `table` with each distinct row, under `status=clean` or `status=quarantined`; return the latter."""
     status = F.when(F.size("problems") > 0, QUARANTINED).otherwise(CLEAN)
     checked = with_problems(rows.distinct(), checks).withColumn("status", status)
-    writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("status").parquet(path)
-    stored = rows.sparkSession.read.schema(checked.schema).parquet(path)
-    return stored.where(F.col("status") == QUARANTINED)
+    store.replace(table, checked, Layout(partition_by="status"))
+    return store.read(table).where(F.col("status") == QUARANTINED)
 
 
 def quarantine_unreadable_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Set rows with unreadable values aside from the clean ones, and list those values."""
-    folder = output_dir or new_folder(spark, "quarantine")
+    store = ParquetWarehouse(spark, output_dir or new_folder(spark, "quarantine"))
 
     def sort_out(table: str) -> DataFrame:
-        held = quarantine(read_table(spark, data_dir, table), CHECKS[table], f"{folder}/{table}")
+        held = quarantine(read_table(spark, data_dir, table), CHECKS[table], store, table)
         return held.select(F.lit(table).alias("table_name"), "id", F.inline("problems"))
 
     found = run_together(spark, {table: partial(sort_out, table) for table in CHECKS})

@@ -70,17 +70,17 @@ def test_http_answers_and_error_statuses(monkeypatch):
 
 
 class Drip(io.RawIOBase):
-    """A connection that gives some bytes at once, and then one more every few milliseconds without end."""
+    """A connection that gives some bytes at once, and then one more every few milliseconds until it is `ended`."""
 
     def __init__(self, at_once: bytes):
-        self.waiting = io.BytesIO(at_once)
+        self.waiting, self.ended = io.BytesIO(at_once), False
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer) -> int:
         time.sleep(0.005)
-        return self.waiting.readinto(buffer) or io.BytesIO(b"x").readinto(buffer)
+        return self.waiting.readinto(buffer) or io.BytesIO(b"" if self.ended else b"x").readinto(buffer)
 
 
 def answer_from(connection: io.IOBase):
@@ -94,11 +94,13 @@ def answer_from(connection: io.IOBase):
 
 @pytest.mark.parametrize("start", [b"", b"OK\r\n\r\n", b"OK\r\nContent-Length: 9999\r\n\r\n"])
 def test_an_answer_that_drips_is_given_up_at_the_deadline(monkeypatch, start):
-    with Drip(b"HTTP/1.1 200 " + start) as connection:
-        monkeypatch.setattr("urllib.request.urlopen", answer_from(connection))
-        began = time.monotonic()
-        assert _ask("https://till.example/", http_get, 0.3)["error"] == "TimeoutError: no whole answer in 0.3 seconds"
-        assert 0.3 <= time.monotonic() - began < 5
+    connection = Drip(b"HTTP/1.1 200 " + start)
+    monkeypatch.setattr("urllib.request.urlopen", answer_from(connection))
+    began = time.monotonic()
+    answer = _ask("https://till.example/", http_get, 0.3)
+    connection.ended = True
+    assert answer["error"] == "TimeoutError: no whole answer in 0.3 seconds"
+    assert 0.3 <= time.monotonic() - began < 5
 
 
 def test_an_answer_that_breaks_off_is_an_error(monkeypatch):

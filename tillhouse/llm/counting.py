@@ -159,10 +159,10 @@ def _totals(shares: DataFrame, further: Sequence[Hop], table: int) -> DataFrame:
 
     if not further:
         return kept(shares.groupBy("station").applyInArrow(answer, _ANSWERS))
-    shares = stored(shares, "shares")
+    # The shares are made a second time for the way back. Kept on disk, they would outweigh the text.
     totals = _totals(shares.groupBy("station").applyInArrow(pass_on, _SHARES), further[1:], table)
     answers = kept(shares.groupBy("station").cogroup(totals.groupBy("sender")).applyInArrow(pass_back, _ANSWERS))
-    release(shares, totals)
+    release(totals)
     return answers
 
 

@@ -5,7 +5,9 @@ from itertools import accumulate
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, ordered, prose, row, table, tuples
+from tillhouse.llm import sharding
 from tillhouse.llm.sharding import assign_shards, write_shards
+from tillhouse.operators.running import running
 
 
 def test_the_tree_by_hand(spark):
@@ -54,6 +56,22 @@ def test_the_tree_is_that_of_plain_weighted_medians(spark):
     assert tuples(found, "doc_id", "shard") == ordered((r[0], shards[r[1]]) for r in rows)
 
 
+def test_only_the_units_around_a_median_are_sorted(spark, monkeypatch):
+    sorted_units = []
+
+    def counting(rows, *arguments, **options):
+        if {"unit", "node"} <= set(rows.columns):
+            sorted_units.append(rows.count())
+        return running(rows, *arguments, **options)
+
+    monkeypatch.setattr(sharding, "running", counting)
+    rows = [row(n, f"{n} {'x' * (n * 7 % 401)}", "eed"[n % 3], f"s{n % 11 // 4}") for n in range(3000)]
+    shards = plain_shards(rows, 8)
+    found = assign_shards(table(spark, rows), 8)
+    assert tuples(found, "doc_id", "shard") == ordered((r[0], shards[r[1]]) for r in rows)
+    assert len(sorted_units) == 3 and max(sorted_units) < len(rows) / 30
+
+
 def test_equal_texts_share_a_shard_and_the_others_are_even(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [row(n, prose(n % 500, 10 + n % 5), ["en", "de", None][n % 3], f"s{n % 7}") for n in range(1000)]

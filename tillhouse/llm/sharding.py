@@ -2,8 +2,9 @@
 
 A node of the tree is a run of shards. All nodes of a level are split at once, each along the
 dimension in which it is widest, at the weighted median of its bytes; a node with an odd number of
-shards gives each side its share instead. The medians are exact and come from running sums over
-ranges, so no node, source or value has to fit into one task. Only metadata is shuffled.
+shards gives each side its share instead. The medians are exact: a weighted histogram finds the bins
+around each, and only their contents are sorted. Both use running sums over ranges, so no node, source
+or value has to fit into one task. Only metadata is shuffled.
 
 The tree places *units*: all rows with one text. A unit that lies across a median goes to one side
 whole, and its neighbours make up for it. One that outweighs a shard gets a shard of its own.
@@ -108,23 +109,66 @@ def _grow_tree(units: DataFrame, axes: Sequence[str], shards: int) -> DataFrame:
     widths = [F.coalesce(extent / (full or 1.0), F.lit(0.0)) for extent, full in zip(extents, whole)]
     widths = F.array(*widths, F.lit(0.0))
 
+    # A bin is one value of the widest axis. Many units share a label, so their digest's first byte divides it further.
+    along = [F.when(F.col("widest") == number, F.col(axis)).alias(axis) for number, axis in enumerate(axes)]
+    is_number = F.col("widest").isin([number for number, is_numeric in enumerate(numeric) if is_numeric])
+    own_bin = F.struct(*along, F.when(~is_number, F.substring("unit", 1, 1)).alias("part"))
+
     for _ in range((shards - 1).bit_length()):
-        # There is one row for each node, so never more than there are shards.
+        # Both tables that are broadcast have one row for each node, so never more than there are shards.
         widest = units.groupBy("node").agg((F.array_position(widths, F.array_max(widths)) - 1).alias("widest"))
-        along = [F.when(F.col("widest") == number, F.col(axis)) for number, axis in enumerate(axes)]
-        summed = running(units.join(F.broadcast(widest), "node"), [*along, "unit"], by=["node"], sums=["bytes"])
-        superseded, units = units, stored(_split(summed, axes), "nodes")
-        release(superseded)
+        borders = stored(_borders(units.join(F.broadcast(widest), "node"), own_bin), "borders")
+        sides = _with_sides(units.join(F.broadcast(borders), "node"), own_bin)
+        children = sides.select(
+            *["unit", "bytes", *axes],
+            (F.col("node") + F.when(F.col("up"), _lower_leaves()).otherwise(0)).alias("node"),
+            F.when(F.col("up"), F.col("leaves") - _lower_leaves()).otherwise(_lower_leaves()).alias("leaves"),
+        )
+        superseded, units = units, stored(children, "nodes")
+        release(superseded, borders)
     return units
 
 
-def _split(summed: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Move each unit to the child of its node in which its middle lies.
+def _lower_leaves() -> Column:
+    return (F.col("leaves") / 2).cast("int")
+
+
+def _cut() -> Column:
+    """How many of a node's bytes are due to its lower child."""
+    return F.col("bytes_total").cast("double") * _lower_leaves() / F.col("leaves")
+
+
+def _borders(units: DataFrame, own_bin: Column) -> DataFrame:
+    """For each node, the `first` and `last` bin in which its cut can fall, the bytes `below` them and its `total`.
+
+    The unit across the cut shifts it by its own weight, so by no more than the heaviest of its bin.
+    """
+    bins = units.groupBy("node", "leaves", "widest", own_bin.alias("bin"))
+    weighed = bins.agg(F.sum("bytes").alias("bytes"), F.max("bytes").alias("heaviest"))
+    histogram = running(weighed, ["bin"], by=["node"], sums=["bytes"])
+    start, end, reach = F.col("bytes_before"), F.col("bytes_before") + F.col("bytes"), F.col("reach")
+    reaches = histogram.where((start <= _cut()) & (_cut() < end)).select("node", F.col("heaviest").alias("reach"))
+    around = histogram.join(F.broadcast(reaches), "node").where((start <= _cut() + reach) & (_cut() - reach <= end))
+    return around.groupBy("node", "widest", F.col("bytes_total").alias("total")).agg(
+        F.min("bin").alias("first"), F.max("bin").alias("last"), F.min(start).alias("below")
+    )
+
+
+def _with_sides(units: DataFrame, own_bin: Column) -> DataFrame:
+    """Add `up`, whether a unit goes to the upper child. Only those between their node's borders are shuffled."""
+    is_near = own_bin.between(F.col("first"), F.col("last"))
+    near = running(units.where(is_near), [own_bin, "unit"], by=["node"], sums=["bytes"])
+    near = near.withColumns({"bytes_before": F.col("bytes_before") + F.col("below"), "bytes_total": F.col("total")})
+    far = units.where(~is_near).withColumn("up", own_bin > F.col("last"))
+    return far.union(_split(near).select(*far.columns))
+
+
+def _split(summed: DataFrame) -> DataFrame:
+    """Add `up`, whether a unit's middle lies beyond its node's cut.
 
     The unit across the cut moves to the far end of its side, so that the cut falls among the others.
     """
-    before, size, lower = F.col("bytes_before"), F.col("bytes"), (F.col("leaves") / 2).cast("int")
-    cut = F.col("bytes_total").cast("double") * lower / F.col("leaves")
+    before, size, cut = F.col("bytes_before"), F.col("bytes"), _cut()
     across = summed.where((before < cut) & (cut < before + size)).select(
         "node", F.struct(before.alias("before"), size.alias("size"), (before + size / 2 >= cut).alias("up")).alias("it")
     )
@@ -135,12 +179,7 @@ def _split(summed: DataFrame, axes: Sequence[str]) -> DataFrame:
         .when(~it.up & (before < it.before), before + it["size"])
         .otherwise(before)
     )
-    goes_up = moved + size / 2 >= cut
-    return summed.join(F.broadcast(across), "node", "left").select(
-        *["unit", "bytes", *axes],
-        (F.col("node") + F.when(goes_up, lower).otherwise(0)).alias("node"),
-        F.when(goes_up, F.col("leaves") - lower).otherwise(lower).alias("leaves"),
-    )
+    return summed.join(F.broadcast(across), "node", "left").withColumn("up", moved + size / 2 >= cut)
 
 
 def _extent(axis: str, numeric: bool) -> Column:

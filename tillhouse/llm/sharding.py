@@ -102,7 +102,8 @@ def _leaves(units: DataFrame, axes: Sequence[str], total: int, shards: int) -> D
 
 def _grow_tree(units: DataFrame, axes: Sequence[str], shards: int) -> DataFrame:
     """Move every unit down to its leaf. A node is its first shard, `node`, and its number of `leaves`."""
-    units = units.withColumns({"node": F.lit(0), "leaves": F.lit(shards)})
+    # If Spark saw that the root's `node` is constant, its joins would lose their key.
+    units = stored(units.withColumns({"node": F.lit(0), "leaves": F.lit(shards)}), "nodes")
     numeric = [isinstance(units.schema[axis].dataType, NumericType) for axis in axes]
     extents = [_extent(axis, is_numeric) for axis, is_numeric in zip(axes, numeric)]
     whole = units.agg(F.count("*"), *extents).first()[1:]

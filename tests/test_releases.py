@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -69,6 +70,33 @@ def test_a_load_that_another_process_overtakes_keeps_both_changes(spark, warehou
     assert (warehouse.release().number, warehouse.mark("rival"), warehouse.read("numbers").count()) == (2, "first", 2)
 
 
+def test_of_writers_that_publish_at_the_same_moment_exactly_one_wins(spark, tmp_path):
+    writers, names = Barrier(6), [f"{number} %.json" for number in range(60)]
+
+    def publish(name: str, writer: int) -> str:
+        writers.wait()
+        storage.publish_text(spark, f"file:{tmp_path}/{name}", str(writer))
+        return str(writer)
+
+    with ThreadPoolExecutor(writers.parties) as pool:
+        for name in names:
+            tries = [pool.submit(publish, name, writer) for writer in range(writers.parties)]
+            winners = [one.result() for one in tries if not isinstance(one.exception(), FileExistsError)]
+            assert winners == [(tmp_path / name).read_text()]
+    assert sorted(path.name for path in tmp_path.iterdir()) == sorted(names)
+
+
+def test_a_folder_without_hard_links_can_be_published_to(spark, tmp_path, monkeypatch):
+    def refuse(*paths: str) -> None:
+        raise PermissionError(paths)
+
+    monkeypatch.setattr("os.link", refuse)
+    storage.publish_text(spark, str(tmp_path / "file"), "first")
+    with pytest.raises(FileExistsError):
+        storage.publish_text(spark, str(tmp_path / "file"), "second")
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["first"]
+
+
 def test_the_latest_of_any_number_of_releases_is_found(spark, warehouse):
     for number in range(1, 19):
         Release(spark, warehouse.root, number, {}, {}).publish()

@@ -1,7 +1,9 @@
 """Folder listings and small control files, on whichever file system a path names."""
 
+import os
 import re
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -67,10 +69,21 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+    created = _claim(system, draft, location)
+    system.delete(draft, False)
+    if not created:
         raise FileExistsError(path) if system.exists(location) else OSError(f"could not create {path}")
 
 
+def _claim(system, draft, location) -> bool:
+    """Give the draft a name unless that is taken. In a mounted folder a rename would replace a rival's file."""
+    if system.getUri().getScheme() == "file":
+        with suppress(OSError):
+            os.link(*(system.makeQualified(one).toUri().getPath() for one in (draft, location)))
+            return True
+    return not system.exists(location) and system.rename(draft, location)
+
+
 def remove_scratch(spark: SparkSession, folder: str) -> None:
     """Delete a folder that this run has made under a name of its own choosing."""
     system, location = _locate(spark, folder)

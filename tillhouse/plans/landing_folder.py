@@ -60,7 +60,8 @@ def load_new_files(spark: SparkSession, root: str, warehouse: Warehouse) -> Data
     """Append the sales in the files below `root` that have not been read yet, and list those files.
 
     No other file is opened, so one that a failed poll has left in place is not loaded again. A file
-    that was overwritten, or was still being written the last time, counts as new.
+    that was overwritten, or was still being written the last time, counts as new. One that changes
+    between being listed and being read counts as broken this time, so that the next pass alone loads it.
     """
     with warehouse.load(exclusive(READ_FILES_TABLE)) as load:
         unread = list_landing_folder(spark, root)

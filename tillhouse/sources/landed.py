@@ -10,9 +10,11 @@ from pyspark.sql.types import ArrayType, StructType
 from tillhouse import schemas
 from tillhouse.functions.json import decode
 from tillhouse.operators.columns import compute_once
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.layout import for_decoding
 from tillhouse.sources.arrays import PIECE_BYTES, read_in_pieces
 from tillhouse.sources.listing import list_files, read_files
+from tillhouse.workspace import materialise
 
 # The two files of a landed sale.
 ORDER_FILE = "orders_data.json"
@@ -22,28 +24,31 @@ FILE_COLUMNS = ("file_id", "run_id", "landed_at")
 
 
 def list_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """`path`, `size` and `modified_at` of every order and items file below `root`."""
-    return list_files(spark, root, (ORDER_FILE, ITEMS_FILE))
+    """`file_id`, `path`, `size` and `modified_at` of every order and items file below `root`.
+
+    A file's id is the number that names its folder. If there is none, or another folder has it too, as
+    the days of two months do, the id is a hash of the folder's path.
+    """
+    folder = F.regexp_replace("path", r"/?[^/]*\z", "")
+    number, hashed = F.substring_index(folder, "/", -1).try_cast("bigint"), F.xxhash64(folder)
+    files = list_files(spark, root, (ORDER_FILE, ITEMS_FILE)).withColumn("file_id", F.coalesce(number, hashed))
+    shared = files.groupBy("file_id").agg((F.min(hashed) != F.max(hashed)).alias("shared")).where("shared")
+    own_id = F.when(F.col("shared"), hashed).otherwise(F.col("file_id"))
+    return materialise(lookup(files, shared, "file_id").withColumn("file_id", own_id).drop("shared"), "landed")
 
 
 def read_landing_folder(spark: SparkSession, root: str, listed: DataFrame | None = None) -> DataFrame:
-    """Those files, or only the `listed` ones, with `file_id`, `file_name` and their text as `content`.
+    """Those files, or only the `listed` ones, with `file_name` and their text as `content`.
 
-    A file in a folder that is named by a number has that number as its id, any other a hash of its
-    folder. A large items file comes as several rows, each with some of its items.
+    A large items file comes as several rows, each with some of its items.
     """
     listed = list_landing_folder(spark, root) if listed is None else listed
     large = F.col("path").endswith(ITEMS_FILE) & (F.col("size") > PIECE_BYTES)
     files = read_files(listed.where(~large), root)
     if listed.where(large).count():
         files = files.unionByName(read_in_pieces(listed.where(large), root, PIECE_BYTES))
-    folder = F.regexp_replace("path", r"/?[^/]*\z", "")
     return files.withColumns(
-        {
-            "file_id": F.coalesce(F.substring_index(folder, "/", -1).try_cast("bigint"), F.xxhash64(folder)),
-            "file_name": F.substring_index("path", "/", -1),
-            "content": F.col("content").cast("string"),
-        }
+        {"file_name": F.substring_index("path", "/", -1), "content": F.col("content").cast("string")}
     )
 
 

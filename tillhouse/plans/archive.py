@@ -4,14 +4,15 @@ The archive is a warehouse of its own, usually on cheaper storage, so a move tak
 first adds the rows to both archived facts. With them it publishes a mark that names the cut-off and
 the release of the live facts that they came from. The second takes them out of both live facts and
 repeats that mark there. Marks that differ thus show a move that was stopped, and say all that is
-needed to finish it, even if more sales were loaded in between.
+needed to finish it, even if more sales were loaded or the facts were compacted in between.
 
 Only the live folders that hold a moving row are rewritten.
 """
 
+import hashlib
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
 
@@ -53,32 +54,42 @@ def archive_before(live: ParquetWarehouse, archive: ParquetWarehouse, cut_off: d
     order was archived follows it the next time. The live facts may have any layout.
     """
     finish_archiving(live, archive)
-    archived = archive.release()
-    move = _Move.planned(live.release(), archived, cut_off.isoformat())
+    source = live.release()
+    move = _Move.planned(source, _in_step(archive, source), cut_off.isoformat())
     if any(move.folders.values()):
-        mark = json.dumps({"cut_off": move.cut_off, "live": move.live.number, "archive": archived.number + 1})
-        with archive.load({MARK: mark}) as load:
-            _append_by_month(load, {table: move.leaving(table) for table in FACTS})
+        mark = json.dumps({"cut_off": move.cut_off, "live": source.number, "digest": _digest(source)})
+        # This fails if another move has reached the archive since `source`, so no row is added twice.
+        load = ParquetLoad(archive, {MARK: (source.marks.get(MARK), mark)})
+        _append_by_month(load, {table: move.leaving(table) for table in FACTS})
+        load.publish()
         move.clear(live, mark)
 
 
 def finish_archiving(live: ParquetWarehouse, archive: ParquetWarehouse) -> None:
-    """Take out of the live facts what a stopped move has already added to the archive."""
-    archived = archive.release()
-    mark = archived.marks.get(MARK)
-    if mark != live.mark(MARK):
-        if mark is None:
-            raise ValueError(f"{archive.root} is not the archive of {live.root}")
-        stopped = json.loads(mark)
-        _Move.planned(live.release(stopped["live"]), archived, stopped["cut_off"]).clear(live, mark)
+    """Take out of the live facts what a stopped move has already added to the archive.
+
+    If the folders that held those rows have been rewritten since, the move is undone and made anew.
+    """
+    archived, current = archive.release(), live.release()
+    settled = _in_step(archive, current)
+    if settled.number >= archived.number:
+        return
+    stopped = json.loads(archived.marks[MARK])
+    source = live.release(min(stopped["live"], current.number))
+    if _digest(source) != stopped["digest"]:
+        raise _mismatch(archive, current)
+    move = _Move.planned(source, archived, stopped["cut_off"])
+    if all(folders <= current.table(table).folders for table, folders in move.folders.items()):
+        move.clear(live, archived.marks[MARK])
+    else:
+        replace(settled, number=archived.number + 1).publish()
+        archive_before(live, archive, date.fromisoformat(move.cut_off))
 
 
 def all_sales(live: ParquetWarehouse, archive: ParquetWarehouse) -> dict[str, DataFrame]:
     """Both facts with every row once, even in the middle of a move, and with the `store` that holds it."""
-    stores = {"live": live.release(), "archive": archive.release()}
-    mark = stores["live"].marks.get(MARK)
-    if mark != stores["archive"].marks.get(MARK):
-        stores["archive"] = archive.release(json.loads(mark)["archive"] if mark else 0)
+    current = live.release()
+    stores = {"live": current, "archive": _in_step(archive, current)}
 
     def fact(table: str) -> DataFrame:
         holding = {name: release for name, release in stores.items() if table in release.tables}
@@ -88,6 +99,26 @@ def all_sales(live: ParquetWarehouse, archive: ParquetWarehouse) -> dict[str, Da
     return {table: fact(table) for table in FACTS}
 
 
+def _in_step(archive: ParquetWarehouse, live: Release) -> Release:
+    """The archive's latest release that holds just what has left these live facts."""
+    release = archive.release()
+    while release.marks.get(MARK) != live.marks.get(MARK):
+        if release.number == 0:
+            raise _mismatch(archive, live)
+        release = archive.release(release.number - 1)
+    return release
+
+
+def _digest(release: Release) -> str:
+    """Tells a release from those of other warehouses, as no two writes have the same folder."""
+    folders = sorted(folder for table in release.tables.values() for folder in table.folders)
+    return hashlib.sha256(json.dumps(folders).encode()).hexdigest()
+
+
+def _mismatch(archive: ParquetWarehouse, live: Release) -> ValueError:
+    return ValueError(f"{archive.root} is not the archive of {live.root}")
+
+
 @dataclass(frozen=True)
 class _Move:
     """What leaves one release of the live facts: the `old` order ids, and the `folders` that hold such rows."""

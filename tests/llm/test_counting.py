@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, ordered, prose, row, table, tuples
@@ -46,3 +47,16 @@ def test_steps_in_several_threads_leave_the_session_as_it_was(spark, settings):
         sizes = pool.map(lambda size: steps.stored(spark.range(size).distinct(), "step").count(), range(8))
     assert list(sizes) == list(range(8))
     assert spark.conf.get(steps._FREE_SHUFFLES) == "false"
+
+
+def test_blocks_and_counts_are_stored_so_that_a_reader_holds_few_at_once(spark, settings):
+    def group_sizes(step) -> list[int]:
+        files = [pq.read_metadata(path.removeprefix("file:")) for path in step.inputFiles()]
+        return [file.row_group(number).num_rows for file in files for number in range(file.num_row_groups)]
+
+    settings({"spark.sql.shuffle.partitions": "1"})
+    texts = table(spark, [row(n, prose(n, 200)) for n in range(60)]).select("text").coalesce(1)
+    blocks = Blocks.of(texts, block_bytes=500, partition_entries=400)
+    assert group_sizes(blocks.rows) == [1] * 60
+    counts = blocks.corpus_counts(lambda block: np.unique(Words.of(block["text"]).hashes(), return_counts=True))
+    assert max(group_sizes(counts)) == FAN_OUT

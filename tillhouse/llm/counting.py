@@ -94,7 +94,9 @@ class Blocks:
         schema = StructType([StructField(field.name, ArrayType(field.dataType)) for field in texts.schema])
         rows = texts.mapInArrow(cut, schema.add("n_words", ArrayType(LongType())))
         # The hash of a long is one-to-one, so the ids stay unique, and their remainders fill the pools evenly.
-        rows = stored(rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id())), "blocks")
+        rows = rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id()))
+        # With a row group for each block, no task holds all blocks of a file at once.
+        rows = stored(rows, "blocks", group_rows=1)
         block_words = F.aggregate("n_words", F.lit(0).cast("long"), lambda total, words: total + words)
         blocks, words = rows.agg(F.count("*"), F.coalesce(F.sum(block_words), F.lit(0))).first()
         cores = texts.sparkSession.sparkContext.defaultParallelism
@@ -155,7 +157,7 @@ def _totals(shares: DataFrame, further: Sequence[Hop], table: int) -> DataFrame:
         return _Station(received).answers(_in_hash_order(totals))
 
     def kept(answers: DataFrame) -> DataFrame:
-        return stored(answers.withColumn("table", F.lit(table)), "counts")
+        return stored(answers.withColumn("table", F.lit(table)), "counts", group_rows=FAN_OUT)
 
     if not further:
         return kept(shares.groupBy("station").applyInArrow(answer, _ANSWERS))

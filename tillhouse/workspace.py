@@ -32,15 +32,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillhouse/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, purpose: str = "step", compression: str | None = None) -> DataFrame:
+def materialise(
+    rows: DataFrame, purpose: str = "step", compression: str | None = None, group_rows: int | None = None
+) -> DataFrame:
     """Compute `rows` once and continue from a copy that outlives any executor.
 
     A written table is used because it also gives the planner a true size for the next joins;
     `checkpoint()` would pass on an estimate that grows with every iteration of a loop.
+
+    Parquet is written and read thousands of rows at a time, whatever they weigh, but never across row
+    groups. So very large rows need `group_rows`, the most that a group may hold.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path, compression=compression)
+    limits = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
+    rows.write.options(**limits).parquet(path, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(path)
     _FOLDERS[stored] = path
     return stored

@@ -1,11 +1,14 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, ordered, prose, row, table, tuples
 from tillhouse.llm.counting import Blocks
 from tillhouse.llm.repeats import doubling_lengths, remove_repeats
+from tillhouse.llm.words import SLICE_BYTES
 
 
 def plain_removal(texts: list[str | None], window: int = 35) -> list[tuple[int, list[int], list[str]]]:
@@ -94,3 +97,19 @@ def test_the_doubling_ends_when_no_candidate_survives(spark, levels):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(table(spark, [])).collect() == []
+
+
+def test_a_counting_task_gets_its_blocks_a_few_at_a_time(spark):
+    def batch_size(block) -> tuple[np.ndarray, np.ndarray]:
+        """A block's texts are a view of all those in its batch."""
+        return np.ones(1, np.uint64), np.array([block["text"].get_total_buffer_size()])
+
+    def summed(block, counts_in) -> pa.Table:
+        return pa.table({"bytes": counts_in(0)})
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(8, numPartitions=1).selectExpr(f"repeat(repeat('x', 1023) || ' ', {SLICE_BYTES // 1024}) text")
+    blocks = Blocks.of(texts)
+    sums = blocks.join_counts(blocks.corpus_counts(batch_size), summed, "bytes long").collect()
+    assert len(sums) == 8 and sums[0].bytes / 8 < 3 * SLICE_BYTES
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before

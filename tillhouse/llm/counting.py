@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from tillhouse.llm.steps import stored
+from tillhouse.llm.steps import batches_of, stored
 from tillhouse.llm.words import SLICE_BYTES, Words, slices
 from tillhouse.workspace import release
 
@@ -118,7 +118,8 @@ class Blocks:
                 for row in range(len(batch)):
                     yield from first.shares(batch["block"][row].as_py(), *tally(_block(batch, row))).to_batches()
 
-        return _totals(self.rows.mapInArrow(send, _SHARES), further, table)
+        with batches_of(self.rows.sparkSession, SLICE_BYTES):
+            return _totals(self.rows.mapInArrow(send, _SHARES), further, table)
 
     def join_counts(
         self, counts: DataFrame, use: Callable[[Block, Callable[[int], np.ndarray]], pa.Table], schema: str

@@ -261,6 +261,22 @@ def test_suggestions_are_the_best_sums_over_whole_charts(spark, monkeypatch):
     assert expected[0][:3] == (0, 1, "shared")
 
 
+def test_recommendations_broadcast_no_table_that_grows_with_the_chain(spark, monkeypatch):
+    plans = []
+
+    def noting_plan(rows, purpose):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return workspace.materialise(rows, purpose)
+
+    monkeypatch.setattr(recommendations, "materialise", noting_plan)
+    sales = [(cafe, f"p{(cafe + n) % 12}", 1 + n) for cafe in range(10) for n in range(3)]
+    table = frame(spark, "establishment_id bigint, product string, units bigint", sales)
+    assert recommend(table, table.drop("units")).count() == 50
+    broadcast_joins = [step for plan in plans for step in plan.splitlines() if "BroadcastHashJoin" in step]
+    # Only what ranks carry from one range to the next is sent to all tasks.
+    assert len(plans) >= 6 and all("_of__range" in step for step in broadcast_joins)
+
+
 def test_recommendations_find_hidden_products_better_than_popularity(spark):
     chance = random.Random(10)
     sales, hidden = [], {}

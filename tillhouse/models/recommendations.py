@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, never_broadcast
 from tillhouse.operators.products import cafe_menus, menu_products, units_bought
 from tillhouse.operators.running import running
 from tillhouse.sources.tables import read_table
@@ -33,6 +33,11 @@ _CAFE = "establishment_id"
 _VOTE = "decimal(13,12)"
 
 
+def _lookup(facts: DataFrame, dimension: DataFrame, keys: str | list[str]) -> DataFrame:
+    """Every table here grows with the chain and packs very well, and the joins are many, so none is broadcast."""
+    return lookup(facts, never_broadcast(dimension), keys, "inner")
+
+
 def _peer_groups(shares: DataFrame, cafes: DataFrame) -> DataFrame:
     uniform = (F.shiftrightunsigned(F.xxhash64("product", "lottery"), 11) + 0.5) / 2.0**53
     drawn = F.min_by(F.xxhash64("lottery", "product"), -F.ln(uniform) / F.col("share"))
@@ -61,21 +66,21 @@ def recommend(sales: DataFrame, listings: DataFrame, suggestions: int = SUGGESTI
     """
     sales, listings = materialise(sales, "sales"), materialise(listings, "menus")
     totals = sales.groupBy(_CAFE).agg(F.sum("units").alias("total"))
-    shares = lookup(sales, totals, _CAFE, "inner").withColumn("share", F.col("units") / F.col("total"))
+    shares = _lookup(sales, totals, _CAFE).withColumn("share", F.col("units") / F.col("total"))
     cafes = (
         listings.select(_CAFE, F.lit(1).alias("listed"))
         .unionByName(totals.select(_CAFE, F.lit(0).alias("listed")))
         .groupBy(_CAFE)
         .agg((F.sum("listed") + suggestions).alias("depth"))
     )
-    members = materialise(_peer_groups(shares, cafes.select(_CAFE)).join(cafes, _CAFE), "peers")
+    members = materialise(_peer_groups(shares, cafes.select(_CAFE)).join(never_broadcast(cafes), _CAFE), "peers")
     charts = materialise(_charts(shares, members), "charts")
 
     found = []
     while not found or not members.isEmpty():
         best = materialise(_best_of_heads(members, charts, listings, suggestions), "suggestions")
         found.append(best.where("settled"))
-        deeper = members.join(best.where("not settled"), _CAFE, "left_semi")
+        deeper = members.join(never_broadcast(best.where("not settled")), _CAFE, "left_semi")
         members = materialise(deeper.withColumn("depth", F.col("depth") * DEEPENING), "peers")
     score = (F.col("votes") / (LOTTERIES + 1)).cast("double").alias("score")
     return reduce(DataFrame.union, found).select(_CAFE, "position", "product", score)
@@ -85,9 +90,9 @@ def _charts(shares: DataFrame, members: DataFrame) -> DataFrame:
     """Each group's products, ranked from 0 by their `vote`."""
     # Shares are added as decimals, so that equal votes stay equal and ties break by name.
     summed = F.sum(F.col("share").cast(_VOTE)).alias("sum")
-    weights = shares.join(members, _CAFE).groupBy("group", "product").agg(summed)
+    weights = shares.join(never_broadcast(members), _CAFE).groupBy("group", "product").agg(summed)
     sizes = members.groupBy("group").agg((F.count("*") + SMALL_GROUP_PENALTY).alias("voters"))
-    votes = lookup(weights, sizes, "group", "inner").select(
+    votes = _lookup(weights, sizes, "group").select(
         "group", "product", (F.col("sum") / F.col("voters")).cast(_VOTE).alias("vote"), F.lit(1).alias("rank")
     )
     ranked = running(votes, [F.desc("vote"), "product"], by=["group"], sums=["rank"])
@@ -102,16 +107,18 @@ def _best_of_heads(members: DataFrame, charts: DataFrame, listings: DataFrame, s
     """
     rank, depth = F.col("rank"), F.col("depth")
     requests = members.withColumn("page", F.explode(F.sequence(F.lit(0).cast("long"), _page(depth))))
-    heads = lookup(requests, charts.withColumn("page", _page(rank)), ["group", "page"], "inner").where(rank <= depth)
+    heads = _lookup(requests, charts.withColumn("page", _page(rank)), ["group", "page"]).where(rank <= depth)
     bounds = heads.where(rank == depth).groupBy(_CAFE).agg(F.sum("vote").alias("bound"))
-    candidates = heads.select(_CAFE, "product").distinct().join(listings, [_CAFE, "product"], "left_anti")
+    offered = heads.select(_CAFE, "product").distinct()
+    candidates = offered.join(never_broadcast(listings), [_CAFE, "product"], "left_anti")
     scores = (
-        lookup(lookup(candidates, members, _CAFE, "inner"), charts, ["group", "product"], "inner")
+        _lookup(_lookup(candidates, members, _CAFE), charts, ["group", "product"])
         .groupBy(_CAFE, "product")
         .agg(F.sum("vote").alias("votes"))
     )
     position = F.row_number().over(Window.partitionBy(_CAFE).orderBy(F.desc("votes"), "product"))
-    best = scores.withColumn("position", position).where(F.col("position") <= suggestions).join(bounds, _CAFE, "left")
+    best = scores.withColumn("position", position).where(F.col("position") <= suggestions)
+    best = best.join(never_broadcast(bounds), _CAFE, "left")
     settled = F.col("bound").isNull() | (F.min("votes").over(Window.partitionBy(_CAFE)) > F.col("bound"))
     return best.withColumn("settled", settled)
 
@@ -120,7 +127,7 @@ def product_sales(items: DataFrame, orders: DataFrame, menu: DataFrame) -> DataF
     """The `units` of each `product` bought at each `establishment_id`."""
     products = menu_products(menu).select("menu_item_id", "product")
     return (
-        lookup(units_bought(items, orders), products, "menu_item_id", "inner")
+        _lookup(units_bought(items, orders), products, "menu_item_id")
         .groupBy(_CAFE, "product")
         .agg(F.sum("units").alias("units"))
     )

@@ -31,6 +31,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     return forget_partitioning(joined, keys[0])
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of these rows shuffle and merge both its sides, however small they look.
+
+    Spark decides on a broadcast by compressed bytes. Millions of rows with few distinct values stay
+    under its threshold, and are then unpacked on the driver.
+    """
+    return rows.hint("merge")
+
+
 def salted_lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """`lookup` for facts that come straight from storage, repeated rows included.
 

@@ -31,7 +31,7 @@ from tillhouse.plans.warehouse import (
     load_warehouse,
     orders_by_date,
 )
-from tillhouse.sinks.warehouse import ParquetWarehouse, Warehouse
+from tillhouse.sinks.warehouse import ParquetLoad, ParquetWarehouse, Warehouse
 from tillhouse.sources.files import read_csv, read_csv_text, read_whole_files
 from tillhouse.sources.landed import landed_items, landed_orders
 from tillhouse.tasks import NO_RETRIES, Retries
@@ -341,6 +341,23 @@ def test_new_fields_are_stored_without_changing_earlier_rows(spark, tmp_path):
     assert rows_of(warehouse.read(ITEMS_TABLE), "quantity", "total_price") == [(None, None), (1, 5.0)]
 
 
+def test_both_facts_are_fed_from_stored_typed_rows_that_are_freed_afterwards(spark, tmp_path, monkeypatch):
+    plans, files, append = [], set(), ParquetLoad.append
+
+    def noting_source(load, table, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        files.update(rows.inputFiles())
+        append(load, table, rows)
+
+    monkeypatch.setattr(ParquetLoad, "append", noting_source)
+    bodies = [{"order": order(1, tip=2), "items": [line(1, 1), line(2, 1)]}, {"items": [line(3, 2, note="hot")]}]
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+    append_with_extra_fields(frame(spark, schemas.API_RESPONSES, list(map(response, (1, 2), bodies))), warehouse)
+    assert len(plans) == 2 and not any("InMemory" in plan or "variant" in plan.lower() for plan in plans)
+    assert files and not any(Path(name.removeprefix("file:")).exists() for name in files)
+    assert rows_of(extra_values(warehouse)) == [(ITEMS_TABLE, 2, 0, "note", "hot"), (ORDERS_TABLE, 1, 0, "tip", "2")]
+
+
 def test_a_small_delivery_gives_each_day_one_file(spark, sources, tmp_path):
     sales = [sale(number, f"2024-07-{1 + number % 3:02} 10:00") for number in range(48)]
     (delivery,) = Path(write_tables(tmp_path / "july", api_responses=sales), "api_responses.parquet").iterdir()

@@ -16,7 +16,7 @@ from tillhouse.operators.layout import for_decoding
 from tillhouse.operators.payloads import answered
 from tillhouse.plans.warehouse import ITEMS_TABLE, ORDERS_TABLE, append_order_items, append_orders
 from tillhouse.sinks.warehouse import ParquetWarehouse
-from tillhouse.workspace import cached
+from tillhouse.workspace import materialise, release
 
 _OBJECTS = "order map<string, variant>, items array<map<string, variant>>"
 
@@ -36,21 +36,43 @@ def append_with_extra_fields(responses: DataFrame, warehouse: ParquetWarehouse)
         "order_text": F.when(_has_extra(order, schemas.ORDER), F.from_json(text, "order string")["order"]),
         "item_texts": F.when(new_in_items, F.from_json(text, "items array<string>")["items"]),
     }
-    with cached(parsed.withColumns(texts).select("fetch_id", "sale.*", *texts)) as sales, warehouse.load() as load:
-        orders = sales.select("fetch_id", F.lit(0), "order", "order_text")
-        items = sales.select("fetch_id", F.posexplode(F.arrays_zip("items", F.coalesce("item_texts", F.array()))))
-        append_orders(_with_fields(orders, schemas.ORDER), load)
-        append_order_items(_with_fields(items.select("fetch_id", "pos", "col.*"), schemas.ORDER_ITEM), load)
+    # Only typed values are kept for the two appends. As variants they would weigh several times the bodies.
+    objects = materialise(_typed_objects(parsed.withColumns(texts)), "objects")
+
+    def rows(kind: str) -> DataFrame:
+        return objects.where(F.col(kind).isNotNull()).select("fetch_id", "position", f"{kind}.*")
+
+    try:
+        with warehouse.load() as load:
+            append_orders(rows("order"), load)
+            append_order_items(rows("item"), load)
+    finally:
+        release(objects)
 
 
 def _has_extra(fields: Column, known: StructType) -> Column:
     return F.exists(F.map_keys(fields), lambda key: ~key.isin(known.names))
 
 
-def _with_fields(objects: DataFrame, known: StructType) -> DataFrame:
-    """Rows of id, position, an object's variants and its text, with `known` fields and `extra` instead."""
-    objects = objects.toDF("fetch_id", "position", "fields", "text").where(F.col("fields").isNotNull())
+def _typed_objects(sales: DataFrame) -> DataFrame:
+    """One row for each object of a sale: `fetch_id`, `position`, and either its `order` or an `item`."""
+    variants = F.concat(F.array("sale.order"), F.coalesce("sale.items", F.array()))
+    texts = F.concat(F.array("order_text"), F.coalesce("item_texts", F.array()))
+    both = F.arrays_zip(variants.alias("fields"), texts.alias("text"))
+    objects = sales.select("fetch_id", F.posexplode(both)).select("fetch_id", "pos", "col.*")
+    objects = objects.toDF("fetch_id", "place", "fields", "text").where(F.col("fields").isNotNull())
     objects = compute_once(objects, "written", F.map_entries(F.from_json("text", "map<string, string>")))
+    place = F.col("place")
+    return objects.select(
+        "fetch_id",
+        F.greatest(place - 1, F.lit(0)).alias("position"),
+        F.when(place == 0, _with_fields(schemas.ORDER)).alias("order"),
+        F.when(place > 0, _with_fields(schemas.ORDER_ITEM)).alias("item"),
+    )
+
+
+def _with_fields(known: StructType) -> Column:
+    """An object's `known` fields and `extra`, from its variants in `fields` and their texts in `written`."""
 
     def last_written(key: Column, _: Column) -> Column:
         last = F.try_element_at(F.filter("written", lambda entry: entry["key"] == key), F.lit(-1))
@@ -58,7 +80,7 @@ def _with_fields(objects: DataFrame, known: StructType) -> DataFrame:
 
     unknown = F.transform_values(F.map_filter("fields", lambda key, _: ~key.isin(known.names)), last_written)
     extra = F.map_filter(unknown, lambda _, value: value.isNotNull())
-    return objects.select("fetch_id", "position", *typed_fields(F.col("fields"), known), extra.alias("extra"))
+    return F.struct(*typed_fields(F.col("fields"), known), extra.alias("extra"))
 
 
 def extra_values(warehouse: ParquetWarehouse) -> DataFrame:

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.building import AS_IF_LARGE, NO_COALESCING, line, order, write_tables
-from tests.comparing import assert_as_expected
+from tests.comparing import assert_as_expected, rows_of
 from tillhouse.catalog import find_jobs
+from tillhouse.expected import expected_sql
+from tillhouse.operators.layout import for_grouping
 from tillhouse.plans import curated, previews, star
 from tillhouse.reports import menu, trading
+from tillhouse.sources.tables import read_table
 
 JOBS = find_jobs()
 ANALYSES = [name for name, job in JOBS.items() if job.__module__.split(".")[1] in ("reports", "quality")]
@@ -122,3 +125,35 @@ def test_a_giant_order_stays_out_of_the_shuffle_by_order(spark, settings, monkey
     result = JOBS[name](spark, giant_order_dir)
     assert "Not(EqualTo(order_id,0))" in plan_of(result)
     assert_as_expected(JOBS[name], result, giant_order_dir)
+
+
+GROUPING_BY_ORDER = [
+    "reconcile_order_totals",
+]
+
+
+@pytest.mark.parametrize("name", GROUPING_BY_ORDER)
+def test_the_tasks_that_group_lines_follow_their_number_not_their_bytes(
+    spark, settings, monkeypatch, awkward_dir, name
+):
+    settings(AS_IF_LARGE)
+    monkeypatch.setattr("tillhouse.operators.layout.SMALL_BYTES", 0)
+    monkeypatch.setattr("tillhouse.operators.joins.CROWDED_ROWS", 10_000)
+    items = read_table(spark, awkward_dir, "sales_orders_items")
+    task_rows = max(items.count() // (4 * spark.sparkContext.defaultParallelism), 1)
+    monkeypatch.setattr("tillhouse.operators.layout.TASK_ROWS", task_rows)
+    loads = []
+
+    def noting_load(lines: DataFrame, key: str) -> DataFrame:
+        grouped = for_grouping(lines, key)
+        loads.append(lines.count() / grouped.rdd.getNumPartitions())
+        return grouped
+
+    monkeypatch.setattr("tillhouse.operators.history.for_grouping", noting_load)
+    result = JOBS[name](spark, awkward_dir)
+    assert loads and max(loads) <= task_rows
+    if expected_sql(JOBS[name]):
+        assert_as_expected(JOBS[name], result, awkward_dir)
+    else:
+        monkeypatch.undo()
+        assert rows_of(result) == rows_of(JOBS[name](spark, awkward_dir))

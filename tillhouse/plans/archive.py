@@ -6,7 +6,8 @@ the release of the live facts that they came from. The second takes them out of
 repeats that mark there. Marks that differ thus show a move that was stopped, and say all that is
 needed to finish it, even if more sales were loaded or the facts were compacted in between.
 
-Only the live folders that hold a moving row are rewritten.
+Only the live folders that hold a moving row are rewritten. A month's folder that moves whole is copied
+to the archive as it is and then dropped, without a join or a shuffle.
 """
 
 import hashlib
@@ -25,7 +26,7 @@ from tillhouse.operators.enrich import enrich_order_items, enrich_orders
 from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.layout import for_partitioned_write
 from tillhouse.plans.warehouse import ITEMS_TABLE, ORDERS_TABLE
-from tillhouse.sinks.releases import Layout, Release, folders_of
+from tillhouse.sinks.releases import Layout, Release, verdicts_on_folders
 from tillhouse.sinks.warehouse import ParquetLoad, ParquetWarehouse
 from tillhouse.sources.tables import read_table
 from tillhouse.tasks import run_together
@@ -44,7 +45,7 @@ def store_history(orders: DataFrame, items: DataFrame, live: ParquetWarehouse) -
     orders = enrich_orders(orders).withColumn("order_month", _month())
     lines = salted_lookup(enrich_order_items(items), _months(orders, "order_month"), "order_id")
     with live.load() as load:
-        _append_by_month(load, {ORDERS_TABLE: orders, ITEMS_TABLE: lines})
+        _append_by_month(load, {ORDERS_TABLE: _gathered(orders), ITEMS_TABLE: _gathered(lines)})
 
 
 def archive_before(live: ParquetWarehouse, archive: ParquetWarehouse, cut_off: date) -> None:
@@ -121,34 +122,46 @@ def _mismatch(archive: ParquetWarehouse, live: Release) -> ValueError:
 
 @dataclass(frozen=True)
 class _Move:
-    """What leaves one release of the live facts: the `old` order ids, and the `folders` that hold such rows."""
+    """What leaves one release of the live facts: the `old` order ids, and the `folders` that hold such rows.
+
+    Those among them whose rows all move, and keep their month, are `whole`.
+    """
 
     live: Release
     cut_off: str
     old: DataFrame
     folders: dict[str, frozenset[str]]
+    whole: dict[str, frozenset[str]]
 
     @classmethod
     def planned(cls, live: Release, archive: Release, cut_off: str) -> "_Move":
         stores = [one for one in (live, archive) if ORDERS_TABLE in one.tables]
         orders = reduce(DataFrame.union, [one.read(ORDERS_TABLE).select("id", "created_at") for one in stores])
         old = materialise(_months(orders.where(_before(cut_off)), "moves_to"), "old-orders")
-        move = cls(live, cut_off, old, {})
+        move = cls(live, cut_off, old, {}, {})
 
-        def holding(table: str) -> frozenset[str]:
-            return folders_of(move._judged(table, live.located(table)).where(F.col("moves_to").isNotNull()))
+        def verdicts(table: str) -> dict[str, frozenset[str]]:
+            month = F.col("moves_to")
+            by_month = live.table(table).layout == BY_MONTH
+            as_it_is = month.isNotNull() & month.eqNullSafe(F.col("order_month")) if by_month else F.lit(False)
+            rows = move._judged(table, live.located(table))
+            return verdicts_on_folders(rows, moving=F.count(month) > 0, whole=F.every(as_it_is))
 
-        return cls(live, cut_off, old, run_together(live.spark, {table: partial(holding, table) for table in FACTS}))
+        found = run_together(live.spark, {table: partial(verdicts, table) for table in FACTS})
+        moving, whole = ({table: found[table][name] for table in FACTS} for name in ("moving", "whole"))
+        return cls(live, cut_off, old, moving, whole)
 
     def leaving(self, table: str) -> DataFrame:
-        rows = self._judged(table, self.live.read(table, self.folders[table])).where(F.col("moves_to").isNotNull())
-        return rows.withColumn("order_month", F.col("moves_to")).drop("moves_to")
+        """The rows for the archive, with those of a month in few tasks."""
+        rows = self._to_sort_out(table).where(F.col("moves_to").isNotNull())
+        rows = _gathered(rows.withColumn("order_month", F.col("moves_to")).drop("moves_to"))
+        return rows.unionByName(self.live.read(table, self.whole[table])) if self.whole[table] else rows
 
     def clear(self, live: ParquetWarehouse, mark: str) -> None:
         """Put the rows that stay in place of the folders."""
 
         def rewrite(table: str) -> None:
-            rows = self._judged(table, self.live.read(table, self.folders[table]))
+            rows = self._to_sort_out(table)
             staying, layout = rows.where(F.col("moves_to").isNull()).drop("moves_to"), self.live.table(table).layout
             if layout.partition_by:
                 staying = for_partitioned_write(staying, layout.partition_by)
@@ -157,6 +170,9 @@ class _Move:
         with live.load({MARK: mark}) as load:
             run_together(live.spark, {table: partial(rewrite, table) for table in FACTS})
 
+    def _to_sort_out(self, table: str) -> DataFrame:
+        return self._judged(table, self.live.read(table, self.folders[table] - self.whole[table]))
+
     def _judged(self, table: str, rows: DataFrame) -> DataFrame:
         """The rows with the month of the archive that each `moves_to`, or null if it stays."""
         if table == ORDERS_TABLE:
@@ -176,11 +192,12 @@ def _months(orders: DataFrame, name: str) -> DataFrame:
     return orders.groupBy(F.col("id").alias("order_id")).agg(F.min(_month()).alias(name))
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    return for_partitioned_write(rows, "order_month")
+
+
 def _append_by_month(load: ParquetLoad, facts: dict[str, DataFrame]) -> None:
-    steps = {
-        table: partial(load.append, table, for_partitioned_write(rows, "order_month"), BY_MONTH)
-        for table, rows in facts.items()
-    }
+    steps = {table: partial(load.append, table, rows, BY_MONTH) for table, rows in facts.items()}
     run_together(load.warehouse.spark, steps)
 
 

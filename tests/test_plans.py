@@ -130,6 +130,7 @@ def test_a_giant_order_stays_out_of_the_shuffle_by_order(spark, settings, monkey
 GROUPING_BY_ORDER = [
     "reconcile_order_totals",
     "daily_cafe_sales",
+    "price_elasticity",
 ]
 
 

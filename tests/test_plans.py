@@ -131,6 +131,7 @@ GROUPING_BY_ORDER = [
     "reconcile_order_totals",
     "daily_cafe_sales",
     "price_elasticity",
+    "unusual_order_scores",
 ]
 
 

@@ -132,6 +132,7 @@ GROUPING_BY_ORDER = [
     "daily_cafe_sales",
     "price_elasticity",
     "unusual_order_scores",
+    "charged_price_audit",
 ]
 
 

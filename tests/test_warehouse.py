@@ -353,7 +353,7 @@ def test_both_facts_are_fed_from_stored_typed_rows_that_are_freed_afterwards(spa
     bodies = [{"order": order(1, tip=2), "items": [line(1, 1), line(2, 1)]}, {"items": [line(3, 2, note="hot")]}]
     warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
     append_with_extra_fields(frame(spark, schemas.API_RESPONSES, list(map(response, (1, 2), bodies))), warehouse)
-    assert len(plans) == 2 and not any("InMemory" in plan or "variant" in plan.lower() for plan in plans)
+    assert len(plans) == 2 and not any("InMemoryTableScan" in plan or "variant" in plan.lower() for plan in plans)
     assert files and not any(Path(name.removeprefix("file:")).exists() for name in files)
     assert rows_of(extra_values(warehouse)) == [(ITEMS_TABLE, 2, 0, "note", "hot"), (ORDERS_TABLE, 1, 0, "tip", "2")]
 

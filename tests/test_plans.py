@@ -4,11 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.building import AS_IF_LARGE, NO_COALESCING, line, order, write_tables
+from tests.building import AS_IF_LARGE, NO_COALESCING, at, line, order, write_tables
 from tests.comparing import assert_as_expected, rows_of
 from tillhouse.catalog import find_jobs
 from tillhouse.expected import expected_sql
+from tillhouse.operators.history import distinct_orders, totals_per_order
 from tillhouse.operators.layout import for_grouping
 from tillhouse.plans import curated, previews, star
 from tillhouse.reports import menu, trading
@@ -161,3 +163,61 @@ def test_the_tasks_that_group_lines_follow_their_number_not_their_bytes(
     else:
         monkeypatch.undo()
         assert rows_of(result) == rows_of(JOBS[name](spark, awkward_dir))
+
+
+BUSY_ORDERS = 12_000
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory) -> str:
+    """One café, one item, one order and the copies of another each hold much of their table."""
+    orders = [
+        order(n, f"2024-07-{1 + n % 28:02} 09:00", establishment_id=n % 2 and n % 499, total_amount=1.0 + n % 7)
+        for n in range(BUSY_ORDERS)
+    ]
+    lines = [
+        line(n, n % 5 and n // 2, menu_item_id=(n % 3 and n % 997) if n % 11 else None, quantity=1 + n % 4)
+        for n in range(2 * BUSY_ORDERS)
+    ]
+    exports = [
+        {"id": n, "exported_at": at(f"2024-07-{day:02}"), "price": f"{6 + day + n % 5}", "cost": "2"}
+        for n in range(997)
+        for day in (1, 15)
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("busy"),
+        sales_orders=orders + orders[:500] + [orders[7]] * 3000,
+        sales_orders_items=lines + lines[:500],
+        menu_exports=exports,
+        menu_items=[{"id": n, "category": f"kind {n % 3}"} for n in range(997)],
+    )
+
+
+@pytest.fixture
+def task_rows(spark, settings, monkeypatch) -> int:
+    """Makes the busy tables count as large in rows, though not in bytes, for a session of few partitions."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"})
+    rows = BUSY_ORDERS // (2 * max(spark.sparkContext.defaultParallelism, 8))
+    monkeypatch.setattr("tillhouse.operators.layout.SMALL_BYTES", 0)
+    monkeypatch.setattr("tillhouse.operators.layout.TASK_ROWS", rows)
+    return rows
+
+
+def largest_task(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_orders_meet_their_totals_in_tasks_of_bounded_size(spark, busy_dir, task_rows):
+    orders = distinct_orders(read_table(spark, busy_dir, "sales_orders"), "total_amount")
+    items = read_table(spark, busy_dir, "sales_orders_items")
+    units = totals_per_order(items, ["quantity"], F.sum("quantity").alias("units"))
+    assert largest_task(orders) <= task_rows
+    assert largest_task(orders.join(units, "order_id", "left").where(F.coalesce("units", F.lit(1)) > 0)) <= task_rows
+    assert_as_expected(trading.daily_cafe_sales, trading.daily_cafe_sales(spark, busy_dir), busy_dir)
+
+
+def test_the_many_copies_of_an_order_stay_out_of_the_shuffle_by_order(spark, settings, busy_dir, task_rows):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    orders = distinct_orders(read_table(spark, busy_dir, "sales_orders"), "total_amount")
+    assert "Not(EqualTo(id,7))" in plan_of(orders)
+    assert sorted(row.order_id for row in orders.collect()) == list(range(BUSY_ORDERS))

@@ -10,8 +10,10 @@ from tests.building import AS_IF_LARGE, NO_COALESCING, at, line, order, write_ta
 from tests.comparing import assert_as_expected, rows_of
 from tillhouse.catalog import find_jobs
 from tillhouse.expected import expected_sql
+from tillhouse.models import prices
 from tillhouse.operators.history import distinct_orders, totals_per_order
 from tillhouse.operators.layout import for_grouping
+from tillhouse.operators.listings import with_recent_listings
 from tillhouse.plans import curated, previews, star
 from tillhouse.reports import menu, trading
 from tillhouse.sources.tables import read_table
@@ -221,3 +223,17 @@ def test_the_many_copies_of_an_order_stay_out_of_the_shuffle_by_order(spark, set
     orders = distinct_orders(read_table(spark, busy_dir, "sales_orders"), "total_amount")
     assert "Not(EqualTo(id,7))" in plan_of(orders)
     assert sorted(row.order_id for row in orders.collect()) == list(range(BUSY_ORDERS))
+
+
+def test_sales_meet_recent_listings_in_tasks_of_bounded_size(spark, monkeypatch, busy_dir, task_rows):
+    matched = []
+
+    def noting_rows(*arguments) -> DataFrame:
+        matched.append(with_recent_listings(*arguments))
+        return matched[-1]
+
+    monkeypatch.setattr(prices, "with_recent_listings", noting_rows)
+    result = prices.price_elasticity(spark, busy_dir)
+    # A sale matches two listings at most.
+    assert largest_task(matched[0]) <= 2 * 2 * task_rows
+    assert_as_expected(prices.price_elasticity, result, busy_dir)

@@ -144,7 +144,7 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = timed_orders(read_table(spark, data_dir, "sales_orders"))
     sales = lines_with_orders(bought, orders, "menu_item_id", "quantity")
     observations = (
-        with_recent_listings(sales, read_table(spark, data_dir, "menu_exports"), SALES_WINDOW_DAYS)
+        with_recent_listings(sales, read_table(spark, data_dir, "menu_exports"), SALES_WINDOW_DAYS, bought)
         .where(F.col("menu_price") > 0)
         .groupBy("menu_item_id", "exported_at", "menu_price")
         .agg(F.sum("quantity").alias("units"))

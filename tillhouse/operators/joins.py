@@ -1,11 +1,13 @@
 """Joining many rows to the one they refer to, when a few keys hold most of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.layout import forget_partitioning, is_small
+from tillhouse.operators.layout import forget_partitioning, is_small, tasks_needed
 
 # A key is hot from this share of the rows on, so at most 100 are. Each is split into this many parts.
 HOT_SHARE = 0.01
@@ -15,6 +17,9 @@ HOT_PARTS = 1024
 SAMPLE_ROWS = 1_000_000
 CROWDED_ROWS = 100
 
+# Parts of keys fall to tasks by chance, so each is only a fraction of what a task should hold.
+PARTS_PER_TASK = 8
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to a `dimension` that has few rows per key, on equally named columns.
@@ -65,15 +70,22 @@ def crowded_keys(rows: DataFrame, key: str) -> Column | None:
     """
     if is_small(rows):
         return None
-    sample = rows.select(key).sample(min(SAMPLE_ROWS / max(rows.count(), 1), 1.0), seed=0)
-    counts = sample.groupBy(key).count().where(F.col("count") >= CROWDED_ROWS)
-    keys = [row[key] for row in counts.orderBy(F.desc("count")).take(SAMPLE_ROWS // CROWDED_ROWS)]
+    keys = [value for value, _ in _crowded_shares(rows, key)]
     if not keys:
         return None
     listed = F.col(key).isNotNull() & F.col(key).isin([value for value in keys if value is not None])
     return listed | F.col(key).isNull() if None in keys else listed
 
 
+def _crowded_shares(rows: DataFrame, key: str) -> list[tuple[object, float]]:
+    """The crowded keys, each with its estimated share of the rows."""
+    total = max(rows.count(), 1)
+    sample = rows.select(key).sample(min(SAMPLE_ROWS / total, 1.0), seed=0)
+    counts = sample.groupBy(key).count().where(F.col("count") >= CROWDED_ROWS)
+    most = counts.orderBy(F.desc("count")).take(SAMPLE_ROWS // CROWDED_ROWS)
+    return [(value, count / min(SAMPLE_ROWS, total)) for value, count in most]
+
+
 def partitioned_lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """`salted_lookup` for a dimension that has one row per key and was just shuffled by that key.
 
@@ -87,3 +99,43 @@ def partitioned_lookup(facts: DataFrame, dimension: DataFrame, key: str, how: st
         return facts.join(dimension, key, how)
     in_place = facts.where(crowded).join(F.broadcast(dimension.where(crowded)), key, how)
     return facts.where(~crowded).join(dimension, key, how).unionByName(in_place)
+
+
+class JoinParts:
+    """Deals the facts of a large join to tasks of bounded size, however few partitions the session has.
+
+    Adaptive execution splits no hot key in a stated number of partitions. So the facts of a crowded
+    key are split here, into as many parts as they need, and the dimension's rows go to each of them.
+    The join must be on `columns` as well.
+
+    `stored` is the table that the facts come from, which is cheap to count and to sample. It decides
+    where a row goes and never what comes of it. If it is small or not given, both sides stay as they are.
+    """
+
+    def __init__(self, stored: DataFrame | None, key: str):
+        self.key = key
+        self.tasks = None if stored is None else tasks_needed(stored)
+        self.columns = ["_part"] if self.tasks else []
+        self._parts = self._parts_of_keys(stored) if self.tasks else None
+
+    def _parts_of_keys(self, stored: DataFrame) -> Column:
+        # A hash stands in for any key, be it null or a struct. Powers of two keep the cases few.
+        code = F.xxhash64(F.col(self.key).try_cast(stored.schema[self.key].dataType))
+        codes = defaultdict(list)
+        for value, share in _crowded_shares(stored.select(code.alias("code")), "code"):
+            if (needed := share * self.tasks * PARTS_PER_TASK) > 1:
+                codes[2 ** math.ceil(math.log2(needed))].append(value)
+        return F.coalesce(*[F.when(code.isin(values), parts) for parts, values in codes.items()], F.lit(1))
+
+    def deal(self, facts: DataFrame, row_id: str, *more_keys: str) -> DataFrame:
+        """The facts, shuffled for the join; `row_id` tells the rows of a key apart."""
+        if not self.tasks:
+            return facts
+        part = F.pmod(F.xxhash64(row_id), self._parts).cast("int")
+        return facts.withColumn("_part", part).repartition(self.tasks, self.key, *more_keys, "_part")
+
+    def repeat(self, dimension: DataFrame) -> DataFrame:
+        """The dimension's rows, once for each part of their key."""
+        if not self.tasks:
+            return dimension
+        return dimension.withColumn("_part", F.explode(F.sequence(F.lit(0), self._parts - 1)))

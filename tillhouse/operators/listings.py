@@ -3,6 +3,9 @@
 Joining on the item alone would compare every line with the item's whole history, and send the
 chain's best seller to one task. So time is cut into blocks, a listing is repeated for each block it
 reaches into, and the block is part of the join key.
+
+Sales are costly to count, as they come from a join. Given the stored `lines` that they were made from,
+the tasks are sized by the number of those, and the sales of a best seller are split by their `item_id`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import parse_number
 from tillhouse.functions.times import DAY, MICROS, period_number
+from tillhouse.operators.joins import JoinParts
 from tillhouse.operators.layout import forget_partitioning
 
 # Long against the time between two copies of the menu, so that few listings are repeated.
@@ -27,21 +31,28 @@ def _block(time: Column) -> Column:
 
 
 def _join_periods(
-    sales: DataFrame, sale_block: Column, periods: DataFrame, last_block: Column, how: str = "inner"
+    sales: DataFrame,
+    sale_block: Column,
+    periods: DataFrame,
+    last_block: Column,
+    how: str = "inner",
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Each sale with the item's periods, from `exported_at` to before `until`, that hold its time.
 
     As in `lookup`, neither side keeps its partitioning, so that a hot item and block can be split.
     """
+    parts = JoinParts(lines, "menu_item_id")
+    keys = {key: f"listed_{key}" for key in ("menu_item_id", "block", *parts.columns)}
     blocks = F.explode(F.sequence(_block(F.col("exported_at")), last_block))
-    listed = periods.withColumnRenamed("menu_item_id", "listed_item").withColumn("listed_block", blocks)
+    listed = parts.repeat(periods.withColumn("block", blocks)).withColumnsRenamed(keys)
     time, until = F.col("order_time"), F.col("until")
-    same_part = (F.col("menu_item_id") == F.col("listed_item")) & (F.col("block") == F.col("listed_block"))
+    same_part = [F.col(key) == F.col(listed_key) for key, listed_key in keys.items()]
     inside = (time >= F.col("exported_at")) & (until.isNull() | (time < until))
-    joined = sales.withColumn("block", sale_block).join(
-        forget_partitioning(listed, "listed_item"), same_part & inside, how
+    joined = parts.deal(sales.withColumn("block", sale_block), "item_id", "block").join(
+        forget_partitioning(listed, keys["menu_item_id"]), [*same_part, inside], how
     )
-    return forget_partitioning(joined.drop("block", "until", "listed_item", "listed_block"), "menu_item_id")
+    return forget_partitioning(joined.drop("block", "until", *parts.columns, *keys.values()), "menu_item_id")
 
 
 def with_listing_in_force(
@@ -60,8 +71,8 @@ def with_listing_in_force(
     return _join_periods(sales, sale_block, periods, F.coalesce(_block(F.col("until")), final), how)
 
 
-def with_recent_listings(sales: DataFrame, exports: DataFrame, days: int) -> DataFrame:
+def with_recent_listings(sales: DataFrame, exports: DataFrame, days: int, lines: DataFrame | None = None) -> DataFrame:
     """Each sale once for every listing of its item in the `days` up to its `order_time`."""
     until = F.timestamp_micros(F.unix_micros("exported_at") + days * DAY * MICROS)
     periods = price_listings(exports).withColumn("until", until)
-    return _join_periods(sales, _block(F.col("order_time")), periods, _block(F.col("until")))
+    return _join_periods(sales, _block(F.col("order_time")), periods, _block(F.col("until")), lines=lines)

@@ -10,7 +10,7 @@ from tests.building import AS_IF_LARGE, NO_COALESCING, at, line, order, write_ta
 from tests.comparing import assert_as_expected, rows_of
 from tillhouse.catalog import find_jobs
 from tillhouse.expected import expected_sql
-from tillhouse.models import prices
+from tillhouse.models import outliers, prices
 from tillhouse.operators.history import distinct_orders, totals_per_order
 from tillhouse.operators.layout import for_grouping
 from tillhouse.operators.listings import with_recent_listings
@@ -237,3 +237,10 @@ def test_sales_meet_recent_listings_in_tasks_of_bounded_size(spark, monkeypatch,
     # A sale matches two listings at most.
     assert largest_task(matched[0]) <= 2 * 2 * task_rows
     assert_as_expected(prices.price_elasticity, result, busy_dir)
+
+
+def test_orders_meet_their_norms_in_tasks_of_bounded_size(spark, monkeypatch, busy_dir, task_rows):
+    result = outliers.unusual_order_scores(spark, busy_dir)
+    assert largest_task(result) <= 2 * task_rows
+    monkeypatch.undo()
+    assert rows_of(result) == rows_of(outliers.unusual_order_scores(spark, busy_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import strip
 from tillhouse.functions.times import utc_hour
 from tillhouse.operators.history import distinct_orders, totals_per_order
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import JoinParts, lookup
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import materialise
 
@@ -46,7 +46,7 @@ def _aspects(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _norms(aspects: DataFrame) -> DataFrame:
+def _norms(aspects: DataFrame, tasks: int | None) -> DataFrame:
     """For each café, hour and payment method that occur together: what is usual at that café."""
     moments = [
         aggregate.alias(f"{name}_{power}")
@@ -54,6 +54,8 @@ def _norms(aspects: DataFrame) -> DataFrame:
         for power, aggregate in enumerate([F.count(name), F.sum(name), F.sum(F.col(name) ** 2)])
     ]
     cells = aspects.groupBy("cell").agg(F.count("*").alias("orders"), *moments).select("*", "cell.*")
+    if tasks:
+        cells = cells.repartition(tasks, "establishment_id")
 
     cafe = Window.partitionBy("establishment_id")
     norms = {}
@@ -77,7 +79,11 @@ def score_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     A missing hour or payment method is a value like any other; a missing amount is no surprise.
     """
-    aspects = materialise(_aspects(orders, items), "aspects")
+    stored = materialise(_aspects(orders, items), "aspects")
+    # Dealt out before the norms are summed too: a task that reads the table would hold millions of cells.
+    split = JoinParts(stored, "cell")
+    aspects = split.deal(stored, "order_id")
+    norms = split.repeat(_norms(aspects, split.tasks))
 
     def surprise(name: str) -> Column:
         squared = (F.col(name) - F.col(f"{name}_mean")) ** 2 / F.col(f"{name}_variance")
@@ -86,7 +92,7 @@ def score_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     parts = {name: F.round(surprise(name), 6) for name in MEASURES}
     parts |= {name: F.round(f"{name}_surprise", 6) for name in HABITS}
-    scored = lookup(aspects, _norms(aspects), "cell", "inner").select(
+    scored = lookup(aspects, norms, ["cell", *split.columns], "inner").select(
         "order_id",
         "cell.establishment_id",
         *[value.alias(f"{name}_surprise") for name, value in parts.items()],

@@ -13,7 +13,7 @@ from tillhouse.expected import expected_sql
 from tillhouse.models import outliers, prices
 from tillhouse.operators.history import distinct_orders, totals_per_order
 from tillhouse.operators.layout import for_grouping
-from tillhouse.operators.listings import with_recent_listings
+from tillhouse.operators.listings import with_listing_in_force, with_recent_listings
 from tillhouse.plans import curated, previews, star
 from tillhouse.reports import menu, trading
 from tillhouse.sources.tables import read_table
@@ -244,3 +244,18 @@ def test_orders_meet_their_norms_in_tasks_of_bounded_size(spark, monkeypatch, bu
     assert largest_task(result) <= 2 * task_rows
     monkeypatch.undo()
     assert rows_of(result) == rows_of(outliers.unusual_order_scores(spark, busy_dir))
+
+
+@pytest.mark.parametrize("name", ["charged_price_audit", "monthly_cafe_statements"])
+def test_sales_meet_the_listing_in_force_in_tasks_of_bounded_size(spark, monkeypatch, busy_dir, task_rows, name):
+    matched = []
+
+    def noting_rows(*arguments, **named) -> DataFrame:
+        matched.append(with_listing_in_force(*arguments, **named))
+        return matched[-1]
+
+    monkeypatch.setattr(f"{JOBS[name].__module__}.with_listing_in_force", noting_rows)
+    result = JOBS[name](spark, busy_dir)
+    # The listing's time is asked for, or a left join that adds nothing could be left out.
+    assert largest_task(matched[0].where(F.col("exported_at").isNull() | (F.year("exported_at") > 0))) <= 2 * task_rows
+    assert_as_expected(JOBS[name], result, busy_dir)

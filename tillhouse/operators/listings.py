@@ -56,7 +56,7 @@ def _join_periods(
 
 
 def with_listing_in_force(
-    sales: DataFrame, exports: DataFrame, amount: str = "price", how: str = "inner"
+    sales: DataFrame, exports: DataFrame, amount: str = "price", how: str = "inner", lines: DataFrame | None = None
 ) -> DataFrame:
     """The sales whose item was listed by their `order_time`, each with its latest such listing.
 
@@ -68,7 +68,7 @@ def with_listing_in_force(
     # Nothing changes after the last copy, so all later time counts as its block.
     final = exports.select(_block(F.max("exported_at"))).scalar()
     sale_block = F.least(_block(F.col("order_time")), final)
-    return _join_periods(sales, sale_block, periods, F.coalesce(_block(F.col("until")), final), how)
+    return _join_periods(sales, sale_block, periods, F.coalesce(_block(F.col("until")), final), how, lines)
 
 
 def with_recent_listings(sales: DataFrame, exports: DataFrame, days: int, lines: DataFrame | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ def close_months(items: DataFrame, orders: DataFrame, exports: DataFrame) -> Dat
     """
     priced = items.dropna(subset=["quantity", "unit_price"])
     sold = lines_with_orders(priced, cafe_orders(orders), "menu_item_id", "quantity", "unit_price")
-    costed = with_listing_in_force(sold, exports, amount="cost", how="left")
+    costed = with_listing_in_force(sold, exports, amount="cost", how="left", lines=priced)
     costed = costed.withColumn("total", line_total(F.col("quantity"), F.col("unit_price")))
 
     def totals_where(condition: Column) -> Column:
